@@ -133,7 +133,7 @@ class Groups:
         grouped = materialize(rows).withColumn("_group", F.struct(F.lit(0), *self.keys))
         blocked = self._with_block(grouped, order)
         totals = (
-            blocked.where(self._is_oversized() & F.col("_block").isNotNull())
+            blocked.where(self._is_oversized())
             .groupBy("_group", "_block")
             .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
         )
@@ -155,7 +155,7 @@ class Groups:
         return _key_hash(self.keys).isin(*self.oversized)
 
     def _with_block(self, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-        """Add ``_block``: how many of its group's cuts lie at or before the row; null if the group is not cut.
+        """Add ``_block``: how many of its group's cuts lie at or before the row.
 
         Positions become cuts by their hash, so the cuts are the same whenever they are computed. Any choice of cuts
         gives the right result, so the limit on their number costs balance at worst.
@@ -173,7 +173,7 @@ class Groups:
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         )
         rows = rows.join(F.broadcast(cuts), "_group", "left")
-        rows = rows.withColumns({"_position": position, "_block": F.when(F.col("_cuts").isNotNull(), 0)})
+        rows = rows.withColumns({"_position": position, "_block": F.lit(0)})
         # A binary search, unrolled into one projection per step so that it stays in generated code.
         for bit in reversed(range((2 * self.blocks_in_largest).bit_length())):
             further = F.col("_block") + (1 << bit)
