@@ -4,11 +4,11 @@ The model learns by standing at earlier days whose outcome is already known, so
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,27 +24,38 @@ _HALF_LIFE_DAYS = 90
 _FEATURES = ("recency", "rate", "recent_visits")
 
 
+@dataclass(frozen=True)
+class RepurchaseModel:
+    """The log odds of buying again are the intercept plus each feature times its weight."""
+
+    intercept: float
+    weights: dict[str, float]
+
+
 def purchase_days(lines: DataFrame) -> DataFrame:
     """Each ``customer_id`` and ``day`` with a purchase, stored because fitting and scoring both read it."""
     purchases = lines.where(is_purchase() & has_all("customer_id", "invoice_date"))
     return materialize(purchases.select("customer_id", invoice_day().alias("day")).distinct())
 
 
-def fit_repurchase(days: DataFrame, today: date) -> PipelineModel:
+def fit_repurchase(days: DataFrame, today: date) -> RepurchaseModel:
     """Learn from the purchase days before ``today``."""
     stands = [today - timedelta(HORIZON_DAYS + offset) for offset in _TRAINING_OFFSETS]
     examples = _customers_at(days.where(F.col("day") < today), stands).select(*_FEATURES, "bought_again")
     # One neutral example of each outcome, so that a short or one-sided history still gives a cautious model.
     neutral = days.sparkSession.range(2, numPartitions=1).select(*(F.lit(0.0) for _ in _FEATURES), F.col("id") == 1)
-    training = _with_features(materialize(examples.union(neutral)))
-    regression = LogisticRegression(probabilityCol="chances", regParam=0.005, tol=1e-4)
-    return Pipeline(stages=[regression]).fit(training.withColumn("label", F.col("bought_again").cast("double")))
+    training = materialize(examples.union(neutral)).select(
+        array_to_vector(F.array(*_FEATURES)).alias("features"), F.col("bought_again").cast("double").alias("label")
+    )
+    fitted = LogisticRegression(regParam=0.005, tol=1e-4).fit(training)
+    return RepurchaseModel(fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.toArray().tolist())))
 
 
-def score_repurchase(model: PipelineModel, days: DataFrame, today: date) -> DataFrame:
+def score_repurchase(model: RepurchaseModel, days: DataFrame, today: date) -> DataFrame:
     """The ``probability`` for each customer known before ``today``, and whether they have ``bought_again`` since."""
-    scored = model.transform(_with_features(_customers_at(days, [today])))
-    return scored.select("customer_id", "bought_again", F.round(vector_to_array("chances")[1], 6).alias("probability"))
+    log_odds = model.intercept + sum(weight * F.col(feature) for feature, weight in model.weights.items())
+    probability = F.round(1 / (1 + F.exp(-log_odds)), 6)
+    return _customers_at(days, [today]).select("customer_id", "bought_again", probability.alias("probability"))
 
 
 def _customers_at(days: DataFrame, stands: Sequence[date]) -> DataFrame:
@@ -62,7 +73,3 @@ def _customers_at(days: DataFrame, stands: Sequence[date]) -> DataFrame:
         )
     )
     return customers.where(has_all("recency"))
-
-
-def _with_features(customers: DataFrame) -> DataFrame:
-    return customers.withColumn("features", array_to_vector(F.array(*_FEATURES)))

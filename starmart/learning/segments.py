@@ -1,36 +1,56 @@
 """Customer segments: k-means over recency, orders and revenue."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from dataclasses import dataclass, replace
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.lines import has_all, is_purchase
 from starmart.operators.customers import customer_measures, identified_sales
 
+# They count by their logarithms. Without, the few largest accounts would take all segments but one.
 MEASURES = ("recency_days", "n_invoices", "revenue")
 
 
-def paying_customers(lines: DataFrame) -> DataFrame:
-    """The measures of each customer over its invoiced purchases at a positive price."""
-    paid = identified_sales(lines).where(is_purchase() & has_all("invoice_no") & (F.col("unit_price") > 0))
-    return customer_measures(paid)
+@dataclass(frozen=True)
+class SegmentModel:
+    """The mean and deviation that scale the logarithm of each measure, and each segment's centre on that scale."""
 
+    means: list[float]
+    deviations: list[float]
+    centres: list[list[float]]
 
-def fit_segments(customers: DataFrame, n_segments: int = 4, seed: int = 1) -> PipelineModel:
-    """Learn the scaling and the centres of the segments."""
-    scaler = StandardScaler(inputCol="logs", outputCol="point", withMean=True)
-    k_means = KMeans(featuresCol="point", predictionCol="segment", k=n_segments, tol=0.01, maxIter=50, seed=seed)
-    return Pipeline(stages=[scaler, k_means]).fit(_with_logs(customers))
+    def point(self) -> list[Column]:
+        """A customer's coordinates. A measure that does not vary counts for nothing."""
+        return [
+            (F.log1p(measure) - mean) / deviation if deviation else F.lit(0.0)
+            for measure, mean, deviation in zip(MEASURES, self.means, self.deviations)
+        ]
 
 
-def assign_segments(model: PipelineModel, customers: DataFrame) -> DataFrame:
-    """Add the ``segment`` of known or new customers."""
-    return model.transform(_with_logs(customers)).select(*customers.columns, "segment")
+def paying_customers(lines: DataFrame) -> DataFrame:
+    """The measures of each customer over its invoiced purchases at a positive price."""
+    paid = identified_sales(lines).where(is_purchase() & has_all("invoice_no") & (F.col("unit_price") > 0))
+    return customer_measures(paid)
 
 
-def _with_logs(customers: DataFrame) -> DataFrame:
-    # Without logarithms, the few largest accounts would take all segments but one.
-    return customers.withColumn("logs", array_to_vector(F.array(*map(F.log1p, MEASURES))))
+def fit_segments(customers: DataFrame, n_segments: int = 4, seed: int = 1) -> SegmentModel:
+    """Learn the scaling and the centres. Customers who are all alike form a single segment."""
+    logs = [F.log1p(measure) for measure in MEASURES]
+    means, deviations = customers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    undivided = SegmentModel(means, deviations, [[0.0] * len(MEASURES)])
+    if not any(deviations):
+        return undivided
+    points = customers.select(array_to_vector(F.array(*undivided.point())).alias("features"))
+    centres = KMeans(k=n_segments, tol=0.02, maxIter=50, seed=seed).fit(points).clusterCenters()
+    # Numbered by revenue, segments keep their meaning from one fit to the next.
+    return replace(undivided, centres=sorted((centre.tolist() for centre in centres), key=lambda centre: centre[-1]))
+
+
+def assign_segments(model: SegmentModel, customers: DataFrame) -> DataFrame:
+    """Add the ``segment`` with the nearest centre to known or new customers."""
+    point = model.point()
+    distances = F.array(*(sum((own - at) ** 2 for own, at in zip(point, centre)) for centre in model.centres))
+    return customers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

@@ -1,23 +1,25 @@
-"""Keeping fitted models. A new model goes beside the old one and becomes current once it is complete."""
+"""Keeping fitted models. A model is a handful of numbers, stored as JSON that any later job can score with."""
 
-from uuid import uuid4
+from dataclasses import asdict
+from typing import Any, TypeVar
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from starmart.sources.files import Folder
 
-_CURRENT = "_current.json"
+_FILE = "model.json"
 
+Model = TypeVar("Model")
 
-def store_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    folder, name = Folder(spark, path), f"model-{uuid4().hex[:8]}"
-    model.save(folder / name)
-    folder.publish_json(_CURRENT, {"model": name})
 
+def store_model(spark: SparkSession, model: Any, path: str) -> None:
+    """Make the model the current one of the folder, in one step."""
+    Folder(spark, path).publish_json(_FILE, asdict(model))
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    folder = Folder(spark, path)
-    if not folder.exists(_CURRENT):
+
+def load_model(spark: SparkSession, kind: type[Model], path: str) -> Model:
+    """The folder's current model, which is of the given class."""
+    parameters = Folder(spark, path).read_json(_FILE)
+    if parameters is None:
         raise FileNotFoundError(f"no stored model at {path}")
-    return PipelineModel.load(folder / folder.read_json(_CURRENT)["model"])
+    return kind(**parameters)
