@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.errors import InvalidHeader, NoInputFiles
@@ -44,7 +44,7 @@ def csv_files(spark: SparkSession, folder: str, days: Iterable[date] | None = No
     return names
 
 
-def with_origin(text: DataFrame) -> DataFrame:
+def with_origin(text: DataFrame, *also: Column) -> DataFrame:
     """The rows of a text source as ``line_text``, with ``source_file`` and the start of the split they lie in."""
     encoded = F.col("_metadata.file_name")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
@@ -52,6 +52,7 @@ def with_origin(text: DataFrame) -> DataFrame:
         F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
+        *also,
     )
 
 

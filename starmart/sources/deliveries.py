@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from starmart.functions.dates import file_day
 from starmart.operators.parsing import parse_lines
 from starmart.operators.skew import Groups, running_count
 from starmart.schemas import CSV_HEADER, LINE_COLUMNS
-from starmart.sources.day_files import read_text_lines, with_line_no, with_row_id
+from starmart.sources.day_files import TEXT_OPTIONS, day_file_name, with_line_no, with_origin, with_row_id
 from starmart.sources.inputs import read_input
 from starmart.sources.scratch import materialize
 
@@ -31,15 +32,18 @@ class Deliveries:
         return cls(read_input(spark, data_dir, "day_files"), read_input(spark, data_dir, "day_file_lines"))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Deliveries:
-        """The CSV files of a drop folder. A file counts as a new delivery whenever its time or size changes."""
-        stored = materialize(with_row_id(read_text_lines(spark, folder)))
-        listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv").select(
-            F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-            F.substring_index("path", "/", -1).alias("source_file"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
-        )
-        lines = Groups.measure(stored, ["source_file"]).lookup(with_line_no(stored, stored), listing, "inner")
+    def from_folder(cls, spark: SparkSession, folder: str, days: Iterable[date] | None = None) -> Deliveries:
+        """The CSV files of a drop folder, or only those of some days.
+
+        A file counts as a new delivery whenever its time or size changes.
+        """
+        pattern = "*.csv" if days is None else f"{{{','.join(map(day_file_name, days))}}}"
+        text = spark.read.text(folder, **TEXT_OPTIONS | {"pathGlobFilter": pattern})
+        path, modified, size = (F.col(f"_metadata.file_{name}") for name in ("path", "modification_time", "size"))
+        file_id, delivered_at = F.xxhash64(path, modified, size), modified.cast("timestamp_ntz")
+        stored = with_row_id(with_origin(text, file_id.alias("file_id"), delivered_at.alias("delivered_at")))
+        stored = materialize(stored)
+        lines = with_line_no(stored, stored)
         headers = lines.where((F.col("split_start") == 0) & (F.col("line_no") == 1))
         return cls(
             headers.selectExpr("file_id", "source_file AS file_name", "delivered_at", "line_text AS header_line"),
