@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.operators.frames import join_on_values
+from starmart.operators.cleaning import by_natural_key
+from starmart.operators.frames import join_on_values, narrowed, stack
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.inputs import batches
-from starmart.sources.tables import BatchId, Table, Write, by_day
+from starmart.sources.tables import WEEK, BatchId, Table, Write, by_period
 
 # The batch number of the rows that a table starts from.
 INITIAL_LOAD = None
 
+# The stretch of time in one partition of a table of lines. Choose ``DAY`` once a day's lines fill several files.
+DEFAULT_PERIOD = WEEK
+
+# Copies of a line agree on these, and so do lines that compete for a sequence number.
+INVOICE = ("invoice_no", "invoice_date")
+
 
 class IncrementalTable(Protocol):
     def apply(self, batch_no: BatchId, raw: DataFrame) -> object:
@@ -30,39 +38,86 @@ def apply_batches(table: IncrementalTable, incoming: DataFrame) -> None:
         table.apply(batch_no, raw)
 
 
+def related_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """At least the stored rows that share their partition and keys with one of ``rows``; ``None`` if there are none.
+
+    Other partitions are not read. After a small batch, nearly nothing else is shuffled either.
+    """
+    stored = table.partitions()
+    sizes = table.rows_per_partition(rows) if stored else {}
+    if touched := stored & set(sizes):
+        return narrowed(table.read(touched), rows, keys, sum(sizes.values()))
+    return None
+
+
+def partitions_where(table: Table, condition: Column) -> Column:
+    """An aggregate: the names of the table's partitions that the rows meeting the condition belong to."""
+    return F.collect_set(F.when(condition, table.partition_name))
+
+
+def upsert(
+    table: Table,
+    batch: BatchId,
+    rows: DataFrame,
+    key: Sequence[str],
+    rewritten: Collection[str],
+    figures: Mapping[str, int] | None = None,
+) -> Write:
+    """Store rows in place of those with the same key, which all lie in ``rewritten``. Other partitions only grow."""
+    if rewritten:
+        replacements = rows.where(table.partition_name.isin(*rewritten)).select(*key)
+        rows = rows.unionByName(join_on_values(table.read(rewritten), replacements, key, "left_anti"))
+    return table.add(rows, batch, rewritten, figures)
+
+
+def merge_into(table: Table, batch: BatchId, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Write:
+    """Rewrite the partitions that the changes fall in as ``merge`` of their stored rows and the changes."""
+    if touched := table.partitions_touched_by(changes):
+        changes = changes.unionByName(table.read(touched))
+    return table.add(merge(changes), batch, superseding=touched)
+
+
 class Ledger:
     """An append-only table of distinct rows, which tells what is new in a batch however late a repeat comes.
 
-    It also remembers what each batch added. A job that stops after writing the ledger, but before the table that
-    depends on it, gets the same new rows when it is started again.
+    Rows are the same if they agree on ``identity``; of any other column, the least value in a row's first batch is
+    kept. The ledger also remembers what each batch added. A job that stops after writing it, but before the table
+    that depends on it, gets the same new rows when it is started again.
     """
 
     def __init__(self, table: Table, identity: Sequence[str]):
         self.table = table
         self.identity = identity
 
-    @classmethod
-    def of_lines(cls, spark: SparkSession, path: str) -> Ledger:
-        """A ledger of invoice lines. Copies share their day, so only the days of a batch are searched."""
-        return cls(Table(spark, path, by_day("invoice_date")), LINE_COLUMNS)
-
-    def admit(self, batch: BatchId, distinct_rows: DataFrame) -> Write:
-        """Append those of the rows that the ledger lacks."""
+    def admit(self, batch: BatchId, rows: DataFrame) -> Write:
+        """Append, once each, those of the rows that the ledger lacks."""
         if done := self.table.applied(batch):
             return done
-        if touched := self.table.partitions_touched_by(distinct_rows):
-            distinct_rows = join_on_values(distinct_rows, self.table.read(touched), self.identity, "left_anti")
-        return self.table.add(distinct_rows, batch)
+        held = related_rows(self.table, rows, [name for name in INVOICE if name in self.identity])
+        if held is None:
+            return self._admit_all(batch, rows)
+        both = stack([rows, held.select(*self.identity, F.lit(True).alias("_held"))])
+        return self.table.add(self._once_each(both).where(F.isnull("_held")).drop("_held"), batch)
 
-    def new_rows(self, batch: BatchId, distinct_rows: DataFrame) -> DataFrame:
+    def new_rows(self, batch: BatchId, rows: DataFrame) -> DataFrame:
         """Admit the rows and return those that were new."""
-        return self.table.rows_of(self.admit(batch, distinct_rows))
+        return self.table.rows_of(self.admit(batch, rows))
 
+    def _admit_all(self, batch: BatchId, rows: DataFrame) -> Write:
+        return self.table.add(self._once_each(rows), batch)
 
-def merge_into(table: Table, batch: BatchId, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Write:
-    """Rewrite the partitions that the changes fall in as ``merge`` of their stored rows and the changes."""
-    if done := table.applied(batch):
-        return done
-    if touched := table.partitions_touched_by(changes):
-        changes = changes.unionByName(table.read(touched))
-    return table.add(merge(changes), batch, superseding=touched)
+    def _once_each(self, rows: DataFrame) -> DataFrame:
+        least = [F.min(name).alias(name) for name in rows.columns if name not in self.identity]
+        return rows.groupBy(*self.identity).agg(*least) if least else rows.distinct()
+
+
+class LineLedger(Ledger):
+    """A ledger of invoice lines as they were sent. Copies share their time, so only a batch's periods are searched."""
+
+    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
+        super().__init__(Table(spark, path, by_period("invoice_date", period)), LINE_COLUMNS)
+
+    def _admit_all(self, batch: BatchId, rows: DataFrame) -> Write:
+        """A first load is the whole history, so it is shuffled only once, both to drop copies and to be laid out."""
+        lines = by_natural_key(rows).apply(rows, lambda group, _: self._once_each(group), ranged=True)
+        return self.table.add(lines, batch, clustered=True)

@@ -1,34 +1,39 @@
 """Dimensions that equal a full rebuild after every batch.
 
-The stored rows are mergeable summaries. Minima, maxima and latest values do not mind repeats; the counts do, so a
-ledger makes sure that each order or line is counted once.
+The stored rows are mergeable summaries, and a batch is merged into them without a look at older lines. Minima, maxima
+and latest values do not mind repeats; the counts do, so a ledger makes sure that each order or line is counted once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.incremental.base import Ledger, merge_into
+from starmart.functions.lines import has_all, is_sale
+from starmart.incremental.base import DEFAULT_PERIOD, Ledger, LineLedger, merge_into
 from starmart.operators import dimensions
-from starmart.operators.cleaning import distinct_sales
-from starmart.sources.tables import BatchId, Table, Write, by_hash
+from starmart.schemas import LINE_COLUMNS
+from starmart.sources.tables import BatchId, Layout, Table, Write
 
-# A batch rewrites only the partitions of its members. The number must stay the same for the life of a table.
-DIMENSION_PARTITIONS = 16
+_ORDER = ("customer_id", "invoice_no")
+
+
+def _by_invoice_range(n_digits: int = 6, n_partitions: int = 4096) -> Layout:
+    """Invoices are numbered in sequence, so all but their last digits put a batch's orders in few partitions."""
+    invoice_range = F.left("invoice_no", F.length("invoice_no") - n_digits)
+    partition = F.pmod(F.xxhash64(invoice_range), F.lit(n_partitions))
+    return Layout(f"{n_partitions} hashes of invoice_no less {n_digits} digits", partition)
 
 
 class CustomerDimension:
     """The customer dimension. A late row never overrides the country of a newer one."""
 
-    def __init__(self, spark: SparkSession, path: str, n_partitions: int = DIMENSION_PARTITIONS):
-        self.table = Table(spark, f"{path}/members", by_hash("customer_id", n_partitions))
-        # Invoices are numbered in sequence, so all but the last five digits put a batch's orders in few partitions.
-        invoice_range = F.left("invoice_no", F.length("invoice_no") - 5)
-        self.orders = Ledger(Table(spark, f"{path}/orders", by_hash(invoice_range, 256)), ["customer_id", "invoice_no"])
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, f"{path}/members")
+        self.orders = Ledger(Table(spark, f"{path}/orders", _by_invoice_range()), _ORDER)
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
         if done := self.table.applied(batch_no):
             return done
-        new_orders = self.orders.new_rows(batch_no, dimensions.customer_orders(raw))
+        new_orders = self.orders.new_rows(batch_no, raw.where(has_all("invoice_no")).select(*_ORDER))
         changes = dimensions.customer_summaries(raw, new_orders)
         return merge_into(self.table, batch_no, changes, dimensions.merge_customer_summaries)
 
@@ -39,14 +44,15 @@ class CustomerDimension:
 class ProductDimension:
     """The product dimension. A line that is sent again is not counted again."""
 
-    def __init__(self, spark: SparkSession, path: str, n_partitions: int = DIMENSION_PARTITIONS):
-        self.table = Table(spark, f"{path}/members", by_hash("stock_code", n_partitions))
-        self.sales = Ledger.of_lines(spark, f"{path}/sales")
+    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
+        self.table = Table(spark, f"{path}/members")
+        self.sales = LineLedger(spark, f"{path}/sales", period)
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
         if done := self.table.applied(batch_no):
             return done
-        changes = dimensions.product_summaries(self.sales.new_rows(batch_no, distinct_sales(raw)))
+        new_sales = self.sales.new_rows(batch_no, raw.where(is_sale()).select(*LINE_COLUMNS))
+        changes = dimensions.product_summaries(new_sales)
         return merge_into(self.table, batch_no, changes, dimensions.merge_product_summaries)
 
     def read(self) -> DataFrame:

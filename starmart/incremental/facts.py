@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.lines import has_all, lacks_any
-from starmart.incremental.base import Ledger
-from starmart.operators.cleaning import distinct_lines
+from starmart.incremental.base import DEFAULT_PERIOD, INVOICE, partitions_where, related_rows, upsert
+from starmart.operators.cleaning import by_natural_key, copies
 from starmart.operators.frames import stack
-from starmart.operators.staging import facts_from_raw
+from starmart.operators.skew import Groups
+from starmart.operators.staging import fact_order_lines, facts_from_raw, with_line_seq, with_staged_columns
 from starmart.plans.parallel import side_by_side
-from starmart.schemas import NATURAL_KEY
-from starmart.sources.scratch import materialize, new_workspace
-from starmart.sources.tables import BatchId, Table, Write, by_day
+from starmart.schemas import FACT_COLUMNS, LINE_COLUMNS, NATURAL_KEY
+from starmart.sources.scratch import materialize, materialize_with_figures, new_workspace
+from starmart.sources.tables import BatchId, Table, Write, by_period
 
 logger = logging.getLogger(__name__)
 
+_KEY = ("order_line_id",)
+
 
 @dataclass(frozen=True)
 class UpsertReport:
@@ -32,24 +35,21 @@ class UpsertReport:
 class UpsertedFacts:
     """Facts upserted by surrogate key. Each batch is keyed on its own, so a corrected line replaces its original.
 
-    A key contains its line's time, so the rows that it replaces can only lie in the partition of the same day.
-    Rows without a key cannot be upserted and collect in ``unkeyed``.
+    A key contains its line's time, so the rows that it replaces can only lie in the same partition. Rows without a
+    key cannot be upserted and collect in ``unkeyed``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
         self.spark = spark
-        self.table = Table(spark, f"{path}/facts", by_day("date_day"))
+        self.table = Table(spark, f"{path}/facts", by_period("date_day", period))
         self.unkeyed = Table(spark, f"{path}/unkeyed")
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
-        def facts(rows: DataFrame) -> DataFrame:
-            return facts_from_raw(rows).withColumn("batch_no", F.lit(batch_no or 0))
-
         keyed, unkeyed = raw.where(has_all(*NATURAL_KEY)), raw.where(lacks_any(*NATURAL_KEY))
         write, _ = side_by_side(
             self.spark,
-            lambda: self.table.applied(batch_no) or self._upsert(batch_no, facts(keyed)),
-            lambda: self.unkeyed.applied(batch_no) or self.unkeyed.add(facts(unkeyed), batch_no),
+            lambda: self.table.applied(batch_no) or self._upsert(batch_no, keyed),
+            lambda: self.unkeyed.applied(batch_no) or self.unkeyed.add(_facts_of_batch(batch_no, unkeyed), batch_no),
         )
         return write
 
@@ -58,62 +58,70 @@ class UpsertedFacts:
         write = self.table.applied(batch_no)
         if write.figures:
             return UpsertReport(**write.figures)
-        return UpsertReport(self.table.rows_of(write).select("order_line_id").distinct().count(), 0)
+        return UpsertReport(self.table.rows_of(write).select(*_KEY).distinct().count(), 0)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _upsert(self, batch_no: BatchId, facts: DataFrame) -> Write:
+    def _upsert(self, batch_no: BatchId, raw: DataFrame) -> Write:
         if not self.table.exists():
-            return self.table.add(facts, batch_no)
+            return self.table.add(_facts_of_batch(batch_no, raw, by_time=True), batch_no, clustered=True)
         with new_workspace(self.spark) as workspace:
-            facts = materialize(facts, workspace)
-            held = self.table.read(self.table.partitions_touched_by(facts))
-            keys = (
-                stack([facts.withColumn("sent", F.lit(True)), held.withColumn("sent", F.lit(False))])
-                .groupBy("order_line_id", "date_day")
-                .agg(F.bool_or("sent").alias("is_sent"), F.bool_and("sent").alias("is_new"))
-                .where("is_sent")
-            )
+            facts = materialize(_facts_of_batch(batch_no, raw), workspace)
+            sides = [facts.withColumn("sent", F.lit(True))]
+            if (held := related_rows(self.table, facts, _KEY)) is not None:
+                sides.append(held.withColumn("sent", F.lit(False)))
+            keys = stack(sides).groupBy(*_KEY, "date_day")
+            keys = keys.agg(F.bool_or("sent").alias("is_sent"), F.bool_and("sent").alias("is_new")).where("is_sent")
             is_held = ~F.col("is_new")
-            *counts, days = keys.agg(
-                F.count_if("is_new"), F.count_if(is_held), F.collect_set(F.when(is_held, self.table.partition))
-            ).first()
-            report = UpsertReport(*counts)
-            logger.info("batch %s: %d keys inserted, %d replaced", batch_no, report.n_inserted, report.n_replaced)
+            outcome = keys.agg(F.count_if("is_new"), F.count_if(is_held), partitions_where(self.table, is_held))
+            n_inserted, n_replaced, rewritten = outcome.first()
+            logger.info("batch %s: %d keys inserted, %d replaced", batch_no, n_inserted, n_replaced)
+            return upsert(self.table, batch_no, facts, _KEY, rewritten, asdict(UpsertReport(n_inserted, n_replaced)))
 
-            # Days that only gain rows are appended to; the others are rewritten without the replaced rows.
-            kept = self.table.read(days).join(facts, "order_line_id", "left_anti")
-            return self.table.add(facts.unionByName(kept), batch_no, days, asdict(report))
+
+def _facts_of_batch(batch_no: BatchId, raw: DataFrame, by_time: bool = False) -> DataFrame:
+    return facts_from_raw(raw, by_time).withColumn("batch_no", F.lit(batch_no or 0))
 
 
 class AccumulatedFacts:
-    """Facts that equal a full rebuild from all rows so far, whatever their order of arrival."""
+    """Facts that equal a full rebuild from all rows so far, whatever their order of arrival.
+
+    Beside each fact, the table keeps the rest of its line as it was sent, to recognise copies and to renumber.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/facts", by_day("date_day"))
-        self.lines = Ledger.of_lines(spark, f"{path}/lines")
+    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
+        self.table = Table(spark, f"{path}/facts", by_period("invoice_date", period))
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
-        """Append the facts of new lines. Where one shares its natural key with an older line, renumber that day."""
+        """Append the facts of new lines. A period is rewritten only if a new line changes the key of a stored one."""
         if done := self.table.applied(batch_no):
             return done
-        ledger = self.lines.table
-        admitted = self.lines.admit(batch_no, distinct_lines(raw))
-        lines = ledger.rows_of(admitted)
-        renumbered = self._days_with_shared_keys(lines, self.table.partitions() & set(ledger.partitions_of(admitted)))
-        if renumbered:
-            lines = lines.where(~ledger.partition.isin(renumbered)).unionByName(ledger.read(renumbered))
-        return self.table.add(facts_from_raw(lines.withColumn("source_file", F.lit(0))), batch_no, renumbered)
+        rows = raw.select(*LINE_COLUMNS, F.lit(False).alias("is_held"), F.lit(None).cast("string").alias("held_key"))
+        held = related_rows(self.table, rows, INVOICE)
+        if held is None:
+            return self.table.add(self._facts(rows, by_time=True).drop("is_held", "held_key"), batch_no, clustered=True)
+
+        held = held.withColumn("customer_id", F.col("customer_id").try_cast("bigint"))
+        facts = self._facts(rows.union(held.select(*LINE_COLUMNS, F.lit(True), "order_line_id")))
+        with new_workspace(self.table.spark) as workspace:
+            changes, found = materialize_with_figures(
+                facts.where("NOT is_held OR order_line_id <> held_key"),
+                workspace,
+                rewritten=partitions_where(self.table, F.col("is_held")),
+            )
+            return upsert(self.table, batch_no, changes.drop("is_held", "held_key"), LINE_COLUMNS, found["rewritten"])
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().select(*FACT_COLUMNS)
+
+    @staticmethod
+    def _facts(rows: DataFrame, by_time: bool = False) -> DataFrame:
+        """The facts of new and held rows, numbered together. Each says whether it ``is_held``, and by which key."""
+
+        def numbered(group: DataFrame, keys: Groups) -> DataFrame:
+            lines = copies(group).agg(F.bool_or("is_held").alias("is_held"), F.max("held_key").alias("held_key"))
+            return with_line_seq(lines, keys)
 
-    def _days_with_shared_keys(self, new_lines: DataFrame, days: set[str]) -> set[str]:
-        """Those of the days on which the ledger, which has the new lines already, has more under one of their keys."""
-        if not days:
-            return set()
-        ledger = self.lines.table
-        both = stack([new_lines.withColumn("is_new", F.lit(True)), ledger.read(days)]).where(has_all(*NATURAL_KEY))
-        keys = both.groupBy(*NATURAL_KEY).agg(F.count("is_new").alias("n_new"), F.count("*").alias("n"))
-        return ledger.partitions_touched_by(keys.where("n_new > 0 AND n > 2 * n_new"))
+        staged = with_staged_columns(by_natural_key(rows).apply(rows, numbered, by_time))
+        return fact_order_lines(staged, "description", "country", "is_held", "held_key")

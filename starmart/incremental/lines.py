@@ -8,22 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import total
-from starmart.incremental.base import Ledger
-from starmart.operators.cleaning import CLEAN_COLUMNS, first_copies, tidy
-from starmart.operators.frames import join_on_values
+from starmart.functions.lines import has_all
+from starmart.incremental.base import DEFAULT_PERIOD, INVOICE, LineLedger, partitions_where, related_rows, upsert
+from starmart.operators.cleaning import CLEAN_COLUMNS, by_natural_key, copies, first_copies, tidy
+from starmart.operators.frames import stack
 from starmart.schemas import LINE_COLUMNS
-from starmart.sources.tables import BatchId, Table, Write, by_day, by_name
+from starmart.sources.scratch import materialize_with_figures, new_workspace
+from starmart.sources.tables import BatchId, Table, Write, by_name, by_period
 
 logger = logging.getLogger(__name__)
 
-# Lines are compared as they were sent, so a table of clean lines keeps the unstripped description as well.
-_AS_SENT = tuple("sent_description" if name == "description" else name for name in LINE_COLUMNS)
-
-
-def _comparable_lines(raw: DataFrame) -> DataFrame:
-    return tidy(first_copies(raw).withColumn("sent_description", F.col("description")))
-
 
 class RawFiles:
     """Raw rows with one partition per source file. A file that is sent again replaces its earlier version."""
@@ -41,16 +35,19 @@ class RawFiles:
 
 
 class CleanLines:
-    """Clean lines that are only ever appended. A line keeps the file that it first arrived in."""
+    """Clean lines that are only ever appended. A line keeps the file that it first arrived in.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.ledger = Ledger(Table(spark, path, by_day("invoice_date")), _AS_SENT)
+    Later rows are compared with the lines as they were sent, so descriptions are stored so and stripped on reading.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
+        self.lines = LineLedger(spark, f"{path}/lines", period)
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
-        return self.ledger.admit(batch_no, _comparable_lines(raw).drop("n_copies"))
+        return self.lines.admit(batch_no, raw.select(*LINE_COLUMNS, "source_file"))
 
     def read(self) -> DataFrame:
-        return self.ledger.table.read().select(*CLEAN_COLUMNS)
+        return tidy(self.lines.table.read()).select(*CLEAN_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -62,13 +59,16 @@ class MergeReport:
 
 
 class StagingLines:
-    """Clean lines that equal a full reload after every batch, down to the file that each line is credited to."""
+    """Clean lines that equal a full reload after every batch, down to the file that each line is credited to.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, by_day("invoice_date"))
+    As in ``CleanLines``, descriptions are stored as they were sent.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
+        self.table = Table(spark, path, by_period("invoice_date", period))
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> MergeReport:
-        """Append the new lines. A day is rewritten only if one of its lines came again in a file that sorts earlier."""
+        """Append the new lines. A period is rewritten only if a line of it came again in a file that sorts earlier."""
         write = self.table.applied(batch_no) or self._merge(batch_no, raw)
         n_added = write.figures.get("n_added", write.n_rows)
         report = MergeReport(n_added, write.figures["n_rows_raw"] - n_added)
@@ -76,23 +76,24 @@ class StagingLines:
         return report
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*CLEAN_COLUMNS)
+        return tidy(self.table.read()).select(*CLEAN_COLUMNS)
 
     def _merge(self, batch_no: BatchId, raw: DataFrame) -> Write:
-        lines = _comparable_lines(raw)
-        touched = self.table.partitions_touched_by(raw)
-        if not touched:
-            return self.table.add(lines.drop("n_copies"), batch_no, figures={"n_rows_raw": raw.count()})
-
-        held = self.table.read(touched).select(*_AS_SENT, F.col("source_file").alias("held_file"))
-        compared = join_on_values(lines, held, _AS_SENT, "left")
-        is_new, is_earlier = F.isnull("held_file"), F.col("source_file") < F.col("held_file")
-        n_rows_raw, n_added, rewritten = compared.agg(
-            total("n_copies"), F.count_if(is_new), F.collect_set(F.when(is_earlier, self.table.partition))
-        ).first()
-
-        rows = compared.where(is_new | is_earlier).drop("n_copies", "held_file")
-        if rewritten:
-            same_line = rows.unionByName(self.table.read(rewritten)).groupBy(*rows.drop("source_file").columns)
-            rows = same_line.agg(F.min("source_file").alias("source_file"))
-        return self.table.add(rows, batch_no, rewritten, {"n_rows_raw": n_rows_raw, "n_added": n_added})
+        figures = {"n_rows_raw": raw.count()}
+        held = related_rows(self.table, raw, INVOICE)
+        if held is None:
+            lines = by_natural_key(raw).apply(raw, lambda rows, _: first_copies(rows), ranged=True)
+            return self.table.add(lines.drop("n_copies"), batch_no, figures=figures, clustered=True)
+
+        both = stack([raw, held.withColumnRenamed("source_file", "held_file")])
+        lines = copies(both).agg(*(F.min(name).alias(name) for name in ("source_file", "held_file")))
+        is_held = has_all("held_file")
+        with new_workspace(self.table.spark) as workspace:
+            changes, found = materialize_with_figures(
+                lines.where(~is_held | (F.col("source_file") < F.col("held_file"))),
+                workspace,
+                n_added=F.count_if(~is_held),
+                rewritten=partitions_where(self.table, is_held),
+            )
+            rows, rewritten = changes.select(*LINE_COLUMNS, "source_file"), found.pop("rewritten")
+            return upsert(self.table, batch_no, rows, LINE_COLUMNS, rewritten, figures | found)

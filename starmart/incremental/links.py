@@ -6,50 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import each_day, invoice_day
-from starmart.functions.lines import is_purchase
-from starmart.incremental.base import Ledger
-from starmart.operators.cleaning import distinct_lines
+from starmart.functions.lines import is_cancellation
+from starmart.incremental.base import DEFAULT_PERIOD, LineLedger
 from starmart.operators.frames import stack
-from starmart.operators.returns import LINK_COLUMNS, LOOK_BACK, TIMELINE, cancellation_lines, link_to_sales
-from starmart.operators.skew import Groups
-from starmart.sources.tables import BatchId, Table, Write, by_month
+from starmart.operators.returns import LINK_COLUMNS, LOOK_BACK, TIMELINE, link_to_sales, linkable_purchases
+from starmart.plans.parallel import side_by_side
+from starmart.schemas import LINE_COLUMNS
+from starmart.sources.tables import MONTH, BatchId, Table, Write, by_period
 
 
 class CancellationLinks:
-    """Each cancellation with the best sale seen so far."""
+    """Each cancellation with the best sale seen so far.
 
-    def __init__(self, spark: SparkSession, path: str, look_back: timedelta = LOOK_BACK):
-        self.table = Table(spark, f"{path}/links", by_month("invoice_date"))
-        self.lines = Ledger.of_lines(spark, f"{path}/lines")
+    Only cancellations need a ledger. A purchase that comes twice changes no link, so purchases are simply appended.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, look_back: timedelta = LOOK_BACK, period: str = DEFAULT_PERIOD):
+        self.table = Table(spark, f"{path}/links", by_period("invoice_date", MONTH))
+        self.cancellations = LineLedger(spark, f"{path}/cancellations", MONTH)
+        self.purchases = Table(spark, f"{path}/purchases", by_period("invoice_date", period))
         self.look_back = look_back
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
+        purchases = linkable_purchases(raw)
+        # The links take the batch's purchases as they come, so it does not matter whether those are stored yet.
+        write, _ = side_by_side(
+            self.table.spark,
+            lambda: self.table.applied(batch_no) or self._link(batch_no, raw.where(is_cancellation()), purchases),
+            lambda: self.purchases.add(purchases, batch_no),
+        )
+        return write
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _link(self, batch_no: BatchId, cancelled: DataFrame, purchases: DataFrame) -> Write:
         """Link the new cancellations, and let the new purchases compete for the stored ones within their reach.
 
-        A stored link has already beaten all older sales, so only new cancellations have to search the ledger, and
-        only in the days that they look back over.
+        A stored link has already beaten all older sales, so only new cancellations have to search the stored
+        purchases, and only in the periods that they look back over.
         """
-        if done := self.table.applied(batch_no):
-            return done
-        new_lines = self.lines.new_rows(batch_no, distinct_lines(raw))
-        cancellations, candidates, revised = cancellation_lines(new_lines), [new_lines], set()
+        cancellations = self.cancellations.new_rows(batch_no, cancelled.select(*LINE_COLUMNS)).select(*LINK_COLUMNS)
+        candidates, revised = [purchases], set()
         if self.table.exists():
             reach = self.look_back.days + 1
-            searched = self.lines.table.partitions_touched_by(_days_around(cancellations, -reach, 0))
-            earlier = self.lines.table.read(searched).select(*LINK_COLUMNS)
-            wanted = cancellations.select(*TIMELINE).distinct()
-            candidates.append(Groups.measure(earlier, TIMELINE).lookup(earlier, wanted, "left_semi"))
-
-            revised = self.table.partitions_touched_by(_days_around(new_lines.where(is_purchase()), 0, reach))
+            searched = self.purchases.partitions_touched_by(_days_around(cancellations, -reach, 0))
+            revised = self.table.partitions_touched_by(_days_around(purchases, 0, reach))
             links = self.table.read(revised)
-            cancellations = cancellations.unionByName(links.select(*LINK_COLUMNS))
             winners = ("sale_invoice_no AS invoice_no", "sale_date AS invoice_date", "sale_quantity AS quantity")
-            candidates.append(links.selectExpr(*TIMELINE, *winners))
+            candidates += [self.purchases.read(searched), links.selectExpr(*TIMELINE, *winners)]
+            cancellations = cancellations.unionByName(links.select(*LINK_COLUMNS))
         return self.table.add(link_to_sales(cancellations, stack(candidates), self.look_back), batch_no, revised)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 def _days_around(lines: DataFrame, first_offset: int, last_offset: int) -> DataFrame:
     """As ``invoice_date``, the days within the offsets of a day that has a line."""

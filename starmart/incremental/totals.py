@@ -6,60 +6,65 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import cancelled_amount, money_total, revenue, total
 from starmart.functions.dates import invoice_day
 from starmart.functions.lines import has_all
-from starmart.incremental.base import Ledger, merge_into
-from starmart.operators.cleaning import distinct_lines
+from starmart.incremental.base import DEFAULT_PERIOD, LineLedger, merge_into
 from starmart.operators.revenue import hourly_totals
-from starmart.sources.tables import BatchId, Table, Write, by_day, by_month
+from starmart.schemas import LINE_COLUMNS
+from starmart.sources.tables import MONTH, BatchId, Table, Write, by_period
 
 
-def _dated_lines(raw: DataFrame) -> DataFrame:
-    return distinct_lines(raw.where(has_all("invoice_date")))
+def _dated_rows(raw: DataFrame) -> DataFrame:
+    return raw.where(has_all("invoice_date")).select(*LINE_COLUMNS)
 
 
 class DailyTotals:
     """Lines, invoices and money per day, with the last batch that brought the day a line."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/totals", by_month("date_day"))
-        self.lines = Ledger.of_lines(spark, f"{path}/lines")
+    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
+        self.table = Table(spark, f"{path}/totals", by_period("date_day", MONTH))
+        self.lines = LineLedger(spark, f"{path}/lines", period)
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
         """Sum up again the days that gain a line. Adding to them would not do, as an invoice may span batches."""
         if done := self.table.applied(batch_no):
             return done
-        admitted = self.lines.admit(batch_no, _dated_lines(raw).withColumn("batch_no", F.lit(batch_no).cast("int")))
-        days = list(self.lines.table.partitions_of(admitted))
-        totals = (
-            self.lines.table.read(days)
-            .groupBy(invoice_day().alias("date_day"))
-            .agg(
-                F.count("*").alias("n_lines"),
-                F.count_distinct("invoice_no").alias("n_invoices"),
-                revenue().alias("revenue"),
-                cancelled_amount().alias("cancelled_amount"),
-                F.max("batch_no").alias("last_batch_no"),
-            )
-        )
-        if months := self.table.partitions() & {f"{day[:-2]}01" for day in days}:
-            totals = totals.unionByName(self.table.read(months).where(~by_day("date_day").isin(days)))
-        return self.table.add(totals, batch_no, superseding=months)
+        ledger = self.lines.table
+        admitted = self.lines.admit(batch_no, _dated_rows(raw).withColumn("batch_no", F.lit(batch_no).cast("int")))
+        if not self.table.exists():
+            return self.table.add(self._totals(ledger.read()), batch_no)
+
+        gains = ledger.rows_of(admitted).select(invoice_day().alias("date_day")).distinct()
+        month_of_day = dict(gains.select(F.unix_date("date_day"), self.table.partition_name).collect())
+        lines = ledger.read(ledger.partitions_of(admitted)).where(F.unix_date(invoice_day()).isin(list(month_of_day)))
+        months = set(month_of_day.values())
+        other_days = self.table.read(months).where(~F.unix_date("date_day").isin(list(month_of_day)))
+        return self.table.add(self._totals(lines).unionByName(other_days), batch_no, superseding=months)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @staticmethod
+    def _totals(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(invoice_day().alias("date_day")).agg(
+            F.count("*").alias("n_lines"),
+            F.count_distinct("invoice_no").alias("n_invoices"),
+            revenue().alias("revenue"),
+            cancelled_amount().alias("cancelled_amount"),
+            F.max("batch_no").alias("last_batch_no"),
+        )
+
 
 class HourlyTotals:
     """Lines and money per hour and country."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/totals", by_month("hour_start"))
-        self.lines = Ledger.of_lines(spark, f"{path}/lines")
+    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
+        self.table = Table(spark, f"{path}/totals", by_period("hour_start", MONTH))
+        self.lines = LineLedger(spark, f"{path}/lines", period)
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
         """Add the totals of the new lines to the stored ones."""
         if done := self.table.applied(batch_no):
             return done
-        gains = hourly_totals(self.lines.new_rows(batch_no, _dated_lines(raw)))
+        gains = hourly_totals(self.lines.new_rows(batch_no, _dated_rows(raw)))
         return merge_into(self.table, batch_no, gains, self._add_up)
 
     def read(self) -> DataFrame:

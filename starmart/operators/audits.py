@@ -2,15 +2,15 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import money_total, total
 from starmart.functions.dates import invoice_day, month_start
 from starmart.functions.lines import amount, customer_key, has_all, is_cancellation, is_sale, lacks_any
 from starmart.operators.calendar import trading_days
-from starmart.operators.cleaning import distinct_lines, first_copies
-from starmart.operators.frames import stack
+from starmart.operators.cleaning import by_natural_key, distinct_lines, first_copies
+from starmart.operators.frames import narrowed, stack
 from starmart.operators.ranks import exact_quantiles
 from starmart.operators.skew import Groups, Span, running_count
 from starmart.schemas import LINE_COLUMNS, NATURAL_KEY, REQUIRED_COLUMNS
@@ -27,13 +27,16 @@ def incomplete_lines(raw: DataFrame) -> DataFrame:
 
 def repeated_natural_keys(raw: DataFrame) -> DataFrame:
     """The natural keys that several different lines share, which is why the surrogate key has a sequence number."""
-    groups = Groups.measure(raw.where(has_all(*NATURAL_KEY)), NATURAL_KEY)
-    lines = distinct_lines(groups.cluster(raw.where(has_all(*NATURAL_KEY))))
-    # Distinct counts are dear, so they are taken only for the few keys that repeat.
-    repeated = groups.scan(lines, LINE_COLUMNS, n_lines=running_count(Span.ALL)).where("n_lines > 1")
-    return repeated.groupBy(*NATURAL_KEY, "n_lines").agg(
-        F.count_distinct("quantity").alias("n_quantities"), F.count_distinct("unit_price").alias("n_prices")
-    )
+
+    def repeats(rows: DataFrame, keys: Groups) -> DataFrame:
+        # Distinct counts are dear, so they are taken only for the few keys that repeat.
+        repeated = keys.scan(distinct_lines(rows), LINE_COLUMNS, n_lines=running_count(Span.ALL)).where("n_lines > 1")
+        return repeated.groupBy(*NATURAL_KEY, "n_lines").agg(
+            F.count_distinct("quantity").alias("n_quantities"), F.count_distinct("unit_price").alias("n_prices")
+        )
+
+    keyed = raw.where(has_all(*NATURAL_KEY))
+    return by_natural_key(keyed).apply(keyed, repeats)
 
 
 def product_orphans(raw: DataFrame) -> DataFrame:
@@ -74,14 +77,22 @@ def incoming_orphans(held: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def inconsistent_invoices(raw: DataFrame) -> DataFrame:
-    """Invoices whose lines disagree on customer, country or time, or whose quantities have the wrong sign."""
+    """Invoices whose lines disagree on customer, country or time, or whose quantities have the wrong sign.
+
+    Repeats cannot make an invoice inconsistent. So the few that are can be found in a narrow pass over the raw rows,
+    and only their lines have to be told from their copies.
+    """
     should_agree = {"n_customers": "customer_id", "n_countries": "country", "n_times": "invoice_date"}
     wrong_sign = F.when(is_cancellation(), F.col("quantity") > 0).otherwise(F.col("quantity") < 0)
-    lines = distinct_lines(raw.where(has_all("invoice_no")))
-    variants = lines.groupBy("invoice_no", *should_agree.values()).agg(
-        F.count("*").alias("n_lines"), F.count_if(wrong_sign).alias("n_wrong_sign")
-    )
-    invoices = variants.groupBy("invoice_no").agg(
+
+    def variants(rows: DataFrame) -> GroupedData:
+        counts = F.count("*").alias("n_lines"), F.count_if(wrong_sign).alias("n_wrong_sign")
+        return rows.groupBy("invoice_no", *should_agree.values()).agg(*counts).groupBy("invoice_no")
+
+    invoiced = raw.where(has_all("invoice_no"))
+    suspects = variants(invoiced).agg((F.count("*") + total("n_wrong_sign") > 1).alias("is_suspect"))
+    suspects = materialize(suspects.where("is_suspect"))
+    invoices = variants(distinct_lines(narrowed(invoiced, suspects, ["invoice_no"]))).agg(
         total("n_lines").alias("n_lines"),
         # Inside a struct, a null counts as a value.
         *(F.count_distinct(F.struct(column)).alias(name) for name, column in should_agree.items()),
@@ -94,15 +105,14 @@ def price_outliers(raw: DataFrame, factor: int = 5) -> DataFrame:
     """Sales priced at ``factor`` times their product's median or more, or as far below it."""
     priced = raw.where(is_sale() & has_all("stock_code") & (F.col("unit_price") > 0))
     prices = Groups.measure(priced, ["stock_code"], distinct_by=["unit_price"])
-    shown = ["invoice_no", "stock_code", "invoice_date", "quantity", "unit_price"]
-    sales = materialize(distinct_lines(priced).select(*shown))
-    medians = exact_quantiles(sales, prices, "unit_price", [Fraction(1, 2)])
+    medians = exact_quantiles(distinct_lines(priced), prices, "unit_price", [Fraction(1, 2)])
     medians = materialize(medians.select("stock_code", F.col("quantiles")[0].alias("median_price")))
 
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price >= factor * median, "high").when(factor * price <= median, "low")
-    compared = Groups.measure(sales, ["stock_code"]).lookup(sales, medians, "inner")
-    return compared.select(*shown, "median_price", direction.alias("direction")).where(has_all("direction"))
+    compared = Groups.measure(priced, ["stock_code"]).lookup(priced.select(*LINE_COLUMNS), medians, "inner")
+    outliers = compared.withColumn("direction", direction).where(has_all("direction")).distinct()
+    return outliers.select(*NATURAL_KEY, "quantity", "unit_price", "median_price", "direction")
 
 
 def reconcile(raw: DataFrame, facts: DataFrame) -> DataFrame:

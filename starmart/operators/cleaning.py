@@ -4,29 +4,39 @@ An exact repeat of a row is an artefact of the export, not a second sale, so it
 cancellations, guests, nulls and odd prices are facts about the trade, and later steps decide what to do with them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starmart.functions.lines import is_cancellation, is_sale
+from starmart.functions.lines import is_cancellation
 from starmart.functions.text import strip
+from starmart.operators.skew import Groups
 from starmart.schemas import LINE_COLUMNS
 
 CLEAN_COLUMNS = (*LINE_COLUMNS, "source_file", "is_cancellation")
 
+# The natural key with the time first: sorts then mostly compare numbers, and a range of keys is a range of time.
+_KEY_BY_TIME = ("invoice_date", "invoice_no", "stock_code")
+
+
+def by_natural_key(raw: DataFrame, *also_by: str) -> Groups:
+    """The rows that share invoice, product and time. All copies of a line are in one such group."""
+    return Groups.measure(raw, [*_KEY_BY_TIME, *also_by])
+
+
+def copies(raw: DataFrame) -> GroupedData:
+    """The rows, grouped by the line that they are a copy of."""
+    return raw.groupBy(*_KEY_BY_TIME, *(name for name in LINE_COLUMNS if name not in _KEY_BY_TIME))
+
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """Each line once, without lineage. Filters put on the result reach the scan, ahead of the shuffle."""
     return raw.select(*LINE_COLUMNS).distinct()
 
 
-def distinct_sales(raw: DataFrame) -> DataFrame:
-    """Each line that is no cancellation, once."""
-    return distinct_lines(raw.where(is_sale()))
-
-
 def first_copies(raw: DataFrame) -> DataFrame:
     """Each line once, with the first file by name that holds it and its number of copies, ``n_copies``."""
-    return raw.groupBy(*LINE_COLUMNS).agg(F.min("source_file").alias("source_file"), F.count("*").alias("n_copies"))
+    lines = copies(raw).agg(F.min("source_file").alias("source_file"), F.count("*").alias("n_copies"))
+    return lines.select(*LINE_COLUMNS, "source_file", "n_copies")
 
 
 def tidy(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most keys that ``narrowed`` broadcasts, as hashes of eight bytes each.
+MAX_KEYS_SETTING = "spark.starmart.maxBroadcastKeys"
+DEFAULT_MAX_KEYS = 2_000_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, aligned by column name. A column that a frame lacks is null in its rows."""
@@ -18,6 +22,19 @@ def one_row_of(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int | None = None) -> DataFrame:
+    """At least those rows whose keys occur in ``wanted``, nulls being equal. It only spares a later shuffle work.
+
+    ``wanted`` is counted, unless ``n_wanted`` says how many rows it has. If they are few enough to broadcast their
+    hashes, nearly all other rows are dropped at the scan. Otherwise all rows are returned.
+    """
+    max_keys = int(rows.sparkSession.conf.get(MAX_KEYS_SETTING, str(DEFAULT_MAX_KEYS)))
+    if (wanted.count() if n_wanted is None else n_wanted) > max_keys:
+        return rows
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on columns whose nulls equal each other, keeping the left side's copy of them."""
     aliases = {name: f"_right_{name}" for name in keys}

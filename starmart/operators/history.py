@@ -7,7 +7,9 @@ from starmart.functions.aggregates import dated, total
 from starmart.functions.lines import has_all, is_sale
 from starmart.functions.text import strip
 from starmart.operators.cleaning import distinct_lines
+from starmart.operators.frames import narrowed
 from starmart.operators.skew import Groups, Span, running_count, running_max, running_min, running_sum
+from starmart.sources.scratch import materialize
 
 
 def versions(lines: DataFrame, members: Groups, attribute: str) -> DataFrame:
@@ -53,30 +55,30 @@ def customer_country_history(raw: DataFrame) -> DataFrame:
 def product_description_history(raw: DataFrame) -> DataFrame:
     """The descriptions that each product was sold under, in order, with the sales of each period."""
     sales = raw.where(is_sale() & has_all("stock_code", "invoice_date"))
-    products = Groups.measure(sales, ["stock_code"])
-    lines = distinct_lines(products.cluster(sales)).withColumn("description", strip("description"))
-    return versions(lines, products, "description")
+
+    def history(rows: DataFrame, products: Groups) -> DataFrame:
+        return versions(distinct_lines(rows).withColumn("description", strip("description")), products, "description")
+
+    return Groups.measure(sales, ["stock_code"]).apply(sales, history)
 
 
 def description_variants(raw: DataFrame) -> DataFrame:
-    """A product's other descriptions with their edit distance to the current one: small for typos, large if renamed."""
+    """A product's other descriptions with their edit distance to the current one: small for typos, large if renamed.
+
+    Repeats change only the counts, so only the rows with another description have to be told from their copies.
+    """
     sales = raw.where(is_sale() & has_all("stock_code", "description", "invoice_date"))
-    variants = (
-        distinct_lines(sales)
-        .groupBy("stock_code", "description")
-        .agg(F.count("*").alias("n_lines"), F.max("invoice_date").alias("last_used_at"))
-        .groupBy("stock_code", strip("description").alias("description"))
+    spelling = ["stock_code", "description"]
+    spellings = materialize(sales.groupBy(*spelling).agg(F.max("invoice_date").alias("last_used_at")))
+    latest = running_max(dated(strip("description"), F.col("last_used_at")), Span.ALL)
+    spellings = Groups.measure(spellings, ["stock_code"]).scan(spellings, ["description"], latest=latest)
+    spellings = spellings.select(*spelling, "last_used_at", F.col("latest.value").alias("current_description"))
+    others = materialize(spellings.where(strip("description") != F.col("current_description")))
+
+    counts = distinct_lines(narrowed(sales, others, spelling)).groupBy(*spelling).agg(F.count("*").alias("n_lines"))
+    return (
+        others.join(counts, spelling)
+        .groupBy("stock_code", strip("description").alias("description"), "current_description")
         .agg(total("n_lines").alias("n_lines"), F.max("last_used_at").alias("last_used_at"))
-    )
-    products = Groups.measure(sales, ["stock_code"], distinct_by=["description"])
-    latest = running_max(dated(F.col("description"), F.col("last_used_at")), Span.ALL)
-    current = F.col("latest.value")
-    others = products.scan(variants, ["description"], latest=latest).where(F.col("description") != current)
-    return others.select(
-        "stock_code",
-        "description",
-        current.alias("current_description"),
-        "n_lines",
-        "last_used_at",
-        F.levenshtein("description", current).alias("edit_distance"),
+        .withColumn("edit_distance", F.levenshtein("description", "current_description"))
     )

@@ -10,20 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import cancelled_amount, ratio, revenue, total
-from starmart.functions.lines import has_all, is_cancellation, is_purchase, is_return
+from starmart.functions.lines import has_all, is_cancellation, is_purchase, is_return, is_sale
 from starmart.operators.cleaning import distinct_lines
-from starmart.operators.frames import stack
+from starmart.operators.frames import narrowed, stack
 from starmart.operators.skew import Groups, Span, running_max, running_min, running_sum
 from starmart.schemas import MONEY
+from starmart.sources.scratch import materialize
 
 LOOK_BACK = timedelta(days=90)
 TIMELINE = ("customer_id", "stock_code")
 LINK_COLUMNS = ("invoice_no", "stock_code", "customer_id", "invoice_date", "quantity")
 
 
-def cancellation_lines(raw: DataFrame) -> DataFrame:
-    """Each cancellation line once, with the columns that a link shows."""
-    return distinct_lines(raw.where(is_cancellation())).select(*LINK_COLUMNS)
+def linkable_purchases(rows: DataFrame) -> DataFrame:
+    """The rows that a cancellation can be linked to, with the columns that a link shows."""
+    return rows.where(is_purchase() & has_all(*TIMELINE, "invoice_date")).select(*LINK_COLUMNS)
 
 
 def link_to_sales(cancellations: DataFrame, candidates: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
@@ -32,17 +33,19 @@ def link_to_sales(cancellations: DataFrame, candidates: DataFrame, look_back: ti
     Ties go to the greatest invoice number, then quantity. One purchase may serve many cancellations. ``candidates``
     may hold repeats and other lines.
     """
+
+    def with_latest_purchase(events: DataFrame, timelines: Groups) -> DataFrame:
+        if timelines.oversized:
+            # Copies of one row share a position, so no cut could part them.
+            events = events.where(is_sale()).distinct().union(events.where(is_cancellation()))
+        purchase = F.when(is_sale(), F.struct("invoice_date", "invoice_no", "quantity"))
+        order = ["invoice_date", is_cancellation(), "invoice_no", "quantity"]
+        return timelines.scan(events, order, sale=running_max(purchase)).where(is_cancellation())
+
     on_timeline = has_all(*TIMELINE, "invoice_date")
-    purchases = candidates.where(is_purchase() & on_timeline).select(*LINK_COLUMNS)
-    events = stack([purchases, cancellations.where(on_timeline)])
-    timelines = Groups.measure(events, TIMELINE)
-    if timelines.oversized:
-        # Copies of one row share a position, so no cut could part them.
-        events = stack([purchases.distinct(), cancellations.where(on_timeline)])
-
-    purchase = F.when(is_purchase(), F.struct("invoice_date", "invoice_no", "quantity"))
-    order = ["invoice_date", is_cancellation(), "invoice_no", "quantity"]
-    linked = timelines.scan(events, order, sale=running_max(purchase)).where(is_cancellation())
+    linkable = cancellations.where(on_timeline)
+    events = stack([narrowed(linkable_purchases(candidates), linkable, TIMELINE), linkable])
+    linked = Groups.measure(events, TIMELINE).apply(events, with_latest_purchase)
     sale = F.when(F.col("sale.invoice_date") >= F.col("invoice_date") - look_back, F.col("sale"))
     return stack([linked, cancellations.where(~on_timeline)]).select(
         *LINK_COLUMNS,
@@ -54,7 +57,8 @@ def link_to_sales(cancellations: DataFrame, candidates: DataFrame, look_back: ti
 
 def match_cancellations(raw: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
     """Every cancellation line with its likely original sale."""
-    return link_to_sales(cancellation_lines(raw), raw, look_back)
+    cancellations = materialize(distinct_lines(raw.where(is_cancellation())).select(*LINK_COLUMNS))
+    return link_to_sales(cancellations, raw, look_back)
 
 
 def allocate_returns(raw: DataFrame) -> DataFrame:
@@ -68,8 +72,11 @@ def allocate_returns(raw: DataFrame) -> DataFrame:
     """
     movements = raw.where(has_all(*TIMELINE, "invoice_date") & (is_purchase() | is_return()))
     timelines = Groups.measure(movements, TIMELINE)
-    ends = _stretch_ends(distinct_lines(timelines.cluster(movements)), timelines)
+    return timelines.apply(narrowed(movements, movements.where(is_return()), TIMELINE), _allocations)
+
 
+def _allocations(movements: DataFrame, timelines: Groups) -> DataFrame:
+    ends = _stretch_ends(distinct_lines(movements), timelines)
     # The units between one end and the next belong to the first purchase and the first return that end there or later.
     at, returns = F.col("invoice_date"), F.col("excess").isNotNull()
     overlaps = timelines.scan(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,6 +25,7 @@ DEFAULT_BLOCK_ROWS = 20_000
 # No input has more blocks than this, which bounds everything that is collected or broadcast here.
 MAX_BLOCKS = 16_384
 
+_BLOCKS_PER_TASK = 8
 _SAMPLES_PER_BLOCK = 20
 _SALTS_PER_BLOCK = 4
 
@@ -89,7 +90,9 @@ class Groups:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], distinct_by: Sequence[str] = ()) -> Groups:
         """Estimate the group sizes. With ``distinct_by``, rows of a group that agree on those columns count once."""
-        min_block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        settings = rows.sparkSession.conf
+        min_block_rows = int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        n_blocks = min(MAX_BLOCKS, _BLOCKS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")))
         every = max(1, min_block_rows // _SAMPLES_PER_BLOCK)
         if distinct_by:
             sample = rows.select(*keys, *distinct_by).where(F.xxhash64(*keys, *distinct_by) % every == 0).distinct()
@@ -98,7 +101,7 @@ class Groups:
         counts = sample.select(_key_hash(keys).alias("key")).rollup("key").agg((F.count("*") * every).alias("n"))
         largest = counts.where(F.col("n") > 2 * min_block_rows).orderBy(F.desc("n")).limit(MAX_BLOCKS)
         sizes = dict(largest.collect())
-        block_rows = max(min_block_rows, sizes.pop(None, 0) // MAX_BLOCKS)
+        block_rows = max(min_block_rows, sizes.pop(None, 0) // n_blocks)
         oversized = tuple(key for key, size in sizes.items() if size > 2 * block_rows)
         return cls(tuple(keys), block_rows, oversized, math.ceil(max(sizes.values(), default=0) / block_rows))
 
@@ -106,6 +109,19 @@ class Groups:
         """Shuffle once by the keys, if that is safe, so that later steps on the same keys need no shuffle."""
         return rows if self.oversized else rows.repartition(*self.keys)
 
+    def apply(
+        self, rows: DataFrame, steps: Callable[[DataFrame, Groups], DataFrame], ranged: bool = False
+    ) -> DataFrame:
+        """Run ``steps`` that work within groups. They get some whole groups, and what is known of those.
+
+        Ordinary groups are shuffled once for all the steps; with ``ranged``, so that each task has a range of keys.
+        Oversized groups go through the steps apart and unshuffled, to be pre-aggregated and cut into blocks there.
+        """
+        ordinary = rows.where(~self._is_oversized()) if self.oversized else rows
+        shuffled = ordinary.repartitionByRange(*self.keys) if ranged else ordinary.repartition(*self.keys)
+        result = steps(shuffled, replace(self, oversized=()))
+        return result.unionByName(steps(rows.where(self._is_oversized()), self)) if self.oversized else result
+
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left", also_on: Sequence[str] = ()) -> DataFrame:
         """Join the measured rows to a table with few rows per key, on the keys and any columns in ``also_on``.
 
@@ -182,9 +198,9 @@ class Groups:
         return rows.drop("_cuts", "_position")
 
 
-def nulls_last(*columns: str) -> list[Column]:
+def nulls_last(*columns: Column | str) -> list[Column | str]:
     """An order for ``Groups.scan`` that is ascending with nulls at the end."""
-    return [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
+    return [part for column in columns for part in (F.isnull(column), column)]
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

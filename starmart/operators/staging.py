@@ -4,63 +4,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import invoice_day
-from starmart.functions.lines import amount, customer_key, order_line_id
-from starmart.operators.cleaning import clean_lines
+from starmart.functions.lines import amount, customer_key, is_cancellation, order_line_id
+from starmart.functions.text import strip
+from starmart.operators.cleaning import by_natural_key, first_copies, tidy
 from starmart.operators.skew import Groups, nulls_last, running_count
-from starmart.schemas import LINE_AMOUNT, NATURAL_KEY
+from starmart.schemas import FACT_COLUMNS, LINE_AMOUNT, STAGED_COLUMNS
 
-# The order of lines that share a natural key. It covers all other columns, so a line's key never depends on chance.
-SEQUENCE_ORDER = ("unit_price", "quantity", "description", "customer_id", "country")
 
+def with_line_seq(lines: DataFrame, keys: Groups) -> DataFrame:
+    """Add ``line_seq``, a line's number among those with the same natural key.
 
-def staging_lines(raw: DataFrame) -> DataFrame:
-    """Clean lines with ``line_seq``, their number among the lines with the same natural key.
+    The order covers all other columns, so a line's surrogate key never depends on chance.
+    """
+    order = nulls_last("unit_price", "quantity", strip("description"), "customer_id", "country")
+    return keys.scan(lines, order, line_seq=running_count())
+
+
+def staging_lines(raw: DataFrame, by_time: bool = False) -> DataFrame:
+    """Clean lines with their ``line_seq``. Every later model is a projection or an aggregate of these.
 
-    Copies of a line share its natural key, so one shuffle on that key serves both steps. Every later model is a
-    projection or an aggregate of the result.
+    Copies of a line share its natural key, so one shuffle on that key serves both steps. With ``by_time`` that same
+    shuffle leaves each task with a range of time, ready to be stored.
     """
-    groups = Groups.measure(raw, NATURAL_KEY)
-    return groups.scan(clean_lines(groups.cluster(raw)), nulls_last(*SEQUENCE_ORDER), line_seq=running_count())
+    return tidy(by_natural_key(raw).apply(raw, lambda rows, keys: with_line_seq(first_copies(rows), keys), by_time))
+
+
+def with_staged_columns(lines: DataFrame) -> DataFrame:
+    """Add the day, the cancellation flag, the amount and the surrogate key to lines that have their ``line_seq``."""
+    return lines.withColumns(
+        {
+            "invoice_date_day": invoice_day(),
+            "is_cancellation": is_cancellation(),
+            "line_amount": amount().cast(LINE_AMOUNT),
+            "order_line_id": order_line_id(),
+        }
+    )
 
 
 def stage_lines(staging: DataFrame) -> DataFrame:
-    """Staging lines with their day, amount and surrogate key."""
-    return staging.select(
-        "invoice_no",
-        "stock_code",
-        "description",
-        "quantity",
-        "invoice_date",
-        invoice_day().alias("invoice_date_day"),
-        "unit_price",
-        "customer_id",
-        "country",
-        "is_cancellation",
-        amount().cast(LINE_AMOUNT).alias("line_amount"),
-        "line_seq",
-        order_line_id().alias("order_line_id"),
-    )
+    """The staged lines: what the marts are made from. Lineage ends before them."""
+    return with_staged_columns(staging).select(*STAGED_COLUMNS)
 
 
-def fact_order_lines(staged: DataFrame) -> DataFrame:
+def fact_order_lines(staged: DataFrame, *also_keep: str) -> DataFrame:
     """One row per staged line, with keys to the three dimensions.
 
     Cancellations are rows of their own: they name no sale, so netting them would rest on a guess.
     """
-    return staged.select(
-        "order_line_id",
-        "invoice_no",
-        "stock_code",
-        customer_key().alias("customer_id"),
-        F.col("invoice_date_day").alias("date_day"),
-        "invoice_date",
-        "quantity",
-        "unit_price",
-        "line_amount",
-        "is_cancellation",
-    )
+    keyed = staged.withColumns({"customer_id": customer_key(), "date_day": F.col("invoice_date_day")})
+    return keyed.select(*FACT_COLUMNS, *also_keep)
 
 
-def facts_from_raw(raw: DataFrame) -> DataFrame:
+def facts_from_raw(raw: DataFrame, by_time: bool = False) -> DataFrame:
     """The fact rows of some raw rows."""
-    return fact_order_lines(stage_lines(staging_lines(raw)))
+    return fact_order_lines(stage_lines(staging_lines(raw, by_time)))

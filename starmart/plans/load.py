@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -40,12 +40,16 @@ class LoadReport:
     def guest_share(self) -> float:
         return self.n_guest_lines / self.n_rows_loaded if self.n_rows_loaded else 0.0
 
+    def figures(self) -> dict[str, float | None]:
+        """All figures by name, the derived ones included."""
+        return {**asdict(self), "n_duplicates_removed": self.n_duplicates_removed, "guest_share": self.guest_share}
 
-def store_lines(lines: DataFrame, table: Table) -> LoadReport:
+
+def store_lines(lines: DataFrame, table: Table, clustered: bool = False) -> LoadReport:
     """Replace the table with clean lines. The figures are observed during the write and cost no further pass."""
     seen = Observation()
     counted = lines.observe(seen, total("n_copies").alias("raw"), F.count_if(F.isnull("customer_id")).alias("guests"))
-    write = table.replace(counted.drop("n_copies"))
+    write = table.replace(counted.drop("n_copies"), clustered)
     report = LoadReport(seen.get["raw"], write.n_rows, seen.get["guests"])
     logger.log(
         logging.WARNING if report.n_duplicates_removed else logging.INFO,
@@ -61,7 +65,7 @@ def store_lines(lines: DataFrame, table: Table) -> LoadReport:
 
 def load_rows(raw: DataFrame, staging: Table) -> LoadReport:
     """Replace the staging table with the lines of some raw rows."""
-    return store_lines(staging_lines(raw), staging)
+    return store_lines(staging_lines(raw, by_time=True), staging, clustered=True)
 
 
 def load_folder(folder: str, staging: Table, quarantine: Table, strict: bool = False) -> LoadReport:

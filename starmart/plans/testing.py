@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from starmart.errors import QualityFailure
 from starmart.functions.aggregates import total
 from starmart.functions.lines import has_all, lacks_any, order_line_id
-from starmart.operators.cleaning import tidy
+from starmart.operators.cleaning import by_natural_key, tidy
 from starmart.operators.quality import NOT_NULL, RELATIONSHIPS, STANDARD_RULES, UNIQUE, Rule, count_failures
-from starmart.operators.skew import Groups, nulls_last, running_count
-from starmart.operators.staging import SEQUENCE_ORDER
+from starmart.operators.skew import Groups
+from starmart.operators.staging import with_line_seq
 from starmart.operators.star import Models
 from starmart.plans.parallel import side_by_side
-from starmart.schemas import LINE_COLUMNS, NATURAL_KEY, REQUIRED_COLUMNS
+from starmart.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
 from starmart.sources.inputs import report_frame
 from starmart.sources.scratch import materialize, new_workspace
 from starmart.sources.tables import Table
@@ -91,12 +91,11 @@ def release_sound_files(raw: DataFrame, released: Table, blocked: Table) -> Verd
     The verdict's report has one row per file.
     """
     spark = raw.sparkSession
-    keys, files = Groups.measure(raw, [*NATURAL_KEY, "source_file"]), Groups.measure(raw, ["source_file"])
-    lines = tidy(keys.cluster(raw.select(*LINE_COLUMNS, "source_file")).distinct())
-    lines = keys.scan(lines, nulls_last(*SEQUENCE_ORDER), line_seq=running_count())
+    rows, files = raw.select(*LINE_COLUMNS, "source_file"), Groups.measure(raw, ["source_file"])
+    lines = by_natural_key(rows, "source_file").apply(rows, lambda group, keys: with_line_seq(group.distinct(), keys))
 
     with new_workspace(spark) as workspace:
-        lines = materialize(lines, workspace).withColumn("order_line_id", order_line_id())
+        lines = materialize(tidy(lines), workspace).withColumn("order_line_id", order_line_id())
         findings = materialize(_findings_by_file(lines))
         refused = findings.where(~F.col("released")).select("source_file")
         _, _, n_refused = side_by_side(

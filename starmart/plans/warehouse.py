@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.quality import STANDARD_RULES, Rule
-from starmart.operators.star import MARTS, STAGED, STAGING, register_views, run_sql, staging_models
+from starmart.operators.star import FACT, MARTS, STAGED, STAGING, register_views, run_sql, staging_models
 from starmart.plans.load import LoadReport, load_folder, load_rows
 from starmart.plans.parallel import side_by_side
 from starmart.plans.testing import Verdict, run_rules
 from starmart.sources.files import Folder
-from starmart.sources.tables import Table
+from starmart.sources.tables import MONTH, Table, by_period
 
 QUARANTINE = "malformed_lines"
 TEST_RESULTS = "test_results"
 
 
 class Warehouse:
-    """The staging table and the four marts are stored. The staged lines are a view, as they need no shuffle."""
+    """The staging table and the four marts are stored. The staged lines are a view, as they need no shuffle.
+
+    The two tables of lines are partitioned by month, and each of their files holds a range of time, so a query for
+    some days skips the rest.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self.folder / name)
+        layout = by_period("invoice_date", MONTH) if name in (STAGING, FACT) else None
+        return Table(self.spark, self.folder / name, layout)
 
     def read(self, name: str) -> DataFrame:
         """A model or another stored table by name."""
@@ -36,9 +41,12 @@ class Warehouse:
         return self.table(name).read()
 
     def models(self) -> dict[str, DataFrame]:
-        """The staging table, the staged lines, and the marts that have been built."""
-        marts = {name: self.read(name) for name in MARTS if self.table(name).exists()}
-        return staging_models(self.table(STAGING).read()) | marts
+        """The staging table, the staged lines and the marts. A mart that has not been built is a view."""
+        models = staging_models(self.table(STAGING).read())
+        for name, build in MARTS.items():
+            table = self.table(name)
+            models[name] = table.read() if table.exists() else build(models[STAGED])
+        return models
 
     def load_folder(self, folder: str, strict: bool = False) -> LoadReport:
         """Replace the staging table from a folder of day files."""
@@ -50,11 +58,11 @@ class Warehouse:
 
     def build_mart(self, name: str) -> int:
         """Replace one mart from the staging table and return its number of rows."""
-        return self.table(name).replace(MARTS[name](self.read(STAGED))).n_rows
+        return self.table(name).replace(MARTS[name](self.read(STAGED)), clustered=True).n_rows
 
-    def build_marts(self) -> dict[str, int]:
-        """Replace all marts and return their numbers of rows."""
-        return dict(zip(MARTS, side_by_side(self.spark, *(partial(self.build_mart, name) for name in MARTS))))
+    def build_marts(self, names: Collection[str] = MARTS) -> dict[str, int]:
+        """Replace the marts and return their numbers of rows."""
+        return dict(zip(names, side_by_side(self.spark, *(partial(self.build_mart, name) for name in names))))
 
     def test(self, rules: Iterable[Rule] = STANDARD_RULES) -> Verdict:
         """Test the stored models and store the results. The tables stay, whatever the verdict."""

@@ -71,7 +71,8 @@ def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> Da
 
 
 _ITEMS = f"""{STAR},
-items AS (SELECT DISTINCT invoice_no, stock_code FROM sales WHERE quantity > 0 AND invoice_no || stock_code IS NOT NULL),
+items AS (
+    SELECT DISTINCT invoice_no, stock_code FROM sales WHERE quantity > 0 AND invoice_no || stock_code IS NOT NULL),
 n_all AS (SELECT count(DISTINCT invoice_no) FROM items)"""
 
 BASKET_PAIRS_SQL = f"""
@@ -90,7 +91,8 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _grown(smaller: str) -> str:
     return f"""
-    SELECT invoice_no, list_append(stock_codes, stock_code) AS stock_codes FROM {smaller} s JOIN items USING (invoice_no)
+    SELECT invoice_no, list_append(stock_codes, stock_code) AS stock_codes
+    FROM {smaller} s JOIN items USING (invoice_no)
     WHERE stock_code > s.stock_codes[-1]
     QUALIFY 200 * count(*) OVER (PARTITION BY s.stock_codes, stock_code) >= greatest(1000, (FROM n_all))"""
 

@@ -41,7 +41,8 @@ STANDARD_FAILURES = "\nUNION ALL ".join(
         ),
         *(
             f"SELECT 'fact_order_lines', '{key}', 'relationships', count({key}) "
-            f"FROM fact_order_lines ANTI JOIN {model} USING ({key}) WHERE '{key}' <> 'stock_code' OR NOT is_cancellation"
+            f"FROM fact_order_lines ANTI JOIN {model} USING ({key}) "
+            f"WHERE '{key}' <> 'stock_code' OR NOT is_cancellation"
             for model, key in _DIMENSIONS.items()
         ),
     ]

@@ -46,7 +46,8 @@ SELECT * FROM (
     SELECT customer_id, stock_code, c.invoice_date AS cancelled_at, s.invoice_date AS sold_at,
            (least(c.taken_to, s.bought_to) - greatest(c.taken_from, s.bought_to - s.bought))::BIGINT AS units
     FROM settled c JOIN settled s USING (customer_id, stock_code) WHERE c.returned > 0
-    UNION ALL SELECT customer_id, stock_code, invoice_date, NULL, (returned - taken_to + taken_from)::BIGINT FROM settled)
+    UNION ALL
+    SELECT customer_id, stock_code, invoice_date, NULL, (returned - taken_to + taken_from)::BIGINT FROM settled)
 WHERE units > 0"""
 
 

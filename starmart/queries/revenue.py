@@ -54,8 +54,8 @@ def country_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COUNTRY_MONTH_ROLLUP_SQL = f"""
 WITH {STAR}
-SELECT ['country_month', 'country', 'month', 'total'][1 + grouping(country, month_start)] AS grain, country, month_start,
-       count(DISTINCT invoice_no) FILTER (NOT is_cancellation) AS n_invoices,
+SELECT ['country_month', 'country', 'month', 'total'][1 + grouping(country, month_start)] AS grain,
+       country, month_start, count(DISTINCT invoice_no) FILTER (NOT is_cancellation) AS n_invoices,
        count(DISTINCT customer_id) FILTER (NOT is_cancellation) AS n_customers, {_BOTH_SIDES}
 FROM (SELECT *, date_trunc('month', date_day)::DATE AS month_start FROM lines)
 GROUP BY CUBE (country, month_start) HAVING count(*) > 0"""
@@ -73,7 +73,8 @@ SELECT country, (year(date_day) - (month(date_day) < 4)::INT)::INT AS fiscal_yea
        CASE WHEN is_holiday THEN 'holiday' WHEN isodow(date_day) > 5 THEN 'weekend' ELSE 'business' END AS day_kind,
        count(*) AS n_lines, {money()} AS revenue
 FROM sales
-LEFT JOIN (SELECT DISTINCT country, holiday_date AS date_day, true AS is_holiday FROM holidays) USING (country, date_day)
+LEFT JOIN (SELECT DISTINCT country, holiday_date AS date_day, true AS is_holiday FROM holidays)
+    USING (country, date_day)
 WHERE date_day IS NOT NULL GROUP BY ALL"""
 
 

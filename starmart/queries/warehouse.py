@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import calendar, cleaning, dimensions, staging, statistics
-from starmart.operators.skew import Groups
 from starmart.operators.star import FACT, STAGING, run_sql, star_join, star_models
 from starmart.plans.load import store_lines
 from starmart.plans.runs import Run, run_daily, run_from_rows
 from starmart.plans.warehouse import Warehouse, build_warehouse
 from starmart.queries.definitions import EIGHT, FILES, STAR, money, star
 from starmart.queries.quality import STANDARD_FAILURES
-from starmart.schemas import NATURAL_KEY
 from starmart.sources.deliveries import Deliveries
 from starmart.sources.files import Folder
 from starmart.sources.inputs import invoice_lines, read_input
@@ -41,14 +39,14 @@ def _warehouse(spark: SparkSession, target: str | None) -> Warehouse:
 
 def _stored(model: DataFrame, name: str, target: str | None) -> DataFrame:
     table = _warehouse(model.sparkSession, target).table(name)
-    table.replace(model)
+    table.replace(model, clustered=True)
     return table.read()
 
 
 def clean_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each line once, with its first file, and report how many duplicates that removed."""
     raw, table = invoice_lines(spark, data_dir), _warehouse(spark, target).table("clean_lines")
-    store_lines(cleaning.clean_lines(Groups.measure(raw, NATURAL_KEY).cluster(raw)), table)
+    store_lines(cleaning.clean_lines(cleaning.by_natural_key(raw).cluster(raw)), table)
     return table.read()
 
 
@@ -90,7 +88,7 @@ DIM_DATE_SQL = f"WITH {STAR} SELECT * FROM dim_date"
 
 def fact_order_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the fact table."""
-    return _stored(staging.facts_from_raw(invoice_lines(spark, data_dir)), FACT, target)
+    return _stored(staging.facts_from_raw(invoice_lines(spark, data_dir), by_time=True), FACT, target)
 
 
 FACT_ORDER_LINES_SQL = f"WITH {STAR} SELECT * FROM fact_order_lines"
@@ -129,9 +127,12 @@ UNION ALL SELECT 'dim_date', count(*), count(DISTINCT date_day) FROM dim_date
 UNION ALL SELECT 'fact_order_lines', count(*), count(DISTINCT order_line_id) FROM fact_order_lines"""
 
 
-def star_join_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def star_join_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact line with the attributes of its customer, product and day."""
-    return star_join(build_warehouse(invoice_lines(spark, data_dir), target or new_target(spark, "warehouse")).models())
+    warehouse = _warehouse(spark, None)
+    warehouse.load_rows(invoice_lines(spark, data_dir))
+    warehouse.build_marts(["dim_customers", "dim_products", "dim_date"])
+    return star_join(warehouse.models())
 
 
 STAR_JOIN_SQL = f"""
@@ -160,7 +161,7 @@ FROM sales WHERE date_day IS NOT NULL GROUP BY ALL"""
 def preview_fact_table(spark: SparkSession, data_dir: str, target: str | None = None, n_rows: int = 10) -> DataFrame:
     """Build the fact table and show a few of its rows."""
     warehouse = _warehouse(spark, target)
-    warehouse.table(FACT).replace(staging.facts_from_raw(invoice_lines(spark, data_dir)))
+    fact_order_lines(spark, data_dir, warehouse.folder.path)
     return warehouse.preview(FACT, n_rows)
 
 

@@ -22,6 +22,35 @@ NATURAL_KEY = ("invoice_no", "stock_code", "invoice_date")
 # A line that lacks one of these is incomplete. A missing customer is a guest, not a fault.
 REQUIRED_COLUMNS = (*NATURAL_KEY, "quantity")
 
+STAGED_COLUMNS = (
+    "invoice_no",
+    "stock_code",
+    "description",
+    "quantity",
+    "invoice_date",
+    "invoice_date_day",
+    "unit_price",
+    "customer_id",
+    "country",
+    "is_cancellation",
+    "line_amount",
+    "line_seq",
+    "order_line_id",
+)
+
+FACT_COLUMNS = (
+    "order_line_id",
+    "invoice_no",
+    "stock_code",
+    "customer_id",
+    "date_day",
+    "invoice_date",
+    "quantity",
+    "unit_price",
+    "line_amount",
+    "is_cancellation",
+)
+
 PRICE = "decimal(18,4)"
 LINE_AMOUNT = "decimal(18,2)"
 MONEY = "decimal(28,2)"

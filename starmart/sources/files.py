@@ -18,8 +18,9 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._new_path = self._java("org.apache.hadoop.fs.Path")
         file_system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        # The checksum layer over local disks cannot concatenate, and would litter the folder with .crc files.
-        self._fs = file_system.getRawFileSystem() if file_system.getUri().getScheme() == "file" else file_system
+        self._is_mounted = file_system.getUri().getScheme() == "file"
+        # The checksum layer over mounted disks cannot concatenate, and would litter the folder with .crc files.
+        self._fs = file_system.getRawFileSystem() if self._is_mounted else file_system
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -66,7 +67,8 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file its final name in one step, in place of any file of that name."""
-        if self.exists(name):
+        # On a mounted disk a plain rename replaces in one step, whereas the overwrite option would remove first.
+        if not self._is_mounted and self.exists(name):
             context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(
                 self._fs.getUri(), self._fs.getConf()
             )

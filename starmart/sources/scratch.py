@@ -1,9 +1,10 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starmart.sources.files import Folder, Workspace
 
@@ -44,3 +45,12 @@ def materialize(frame: DataFrame, workspace: Workspace | None = None) -> DataFra
     path = f"{(workspace or new_workspace(spark)).path}/{uuid4().hex[:12]}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_with_figures(
+    frame: DataFrame, workspace: Workspace | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize the frame, and take some small aggregates of it on the way, at no further pass."""
+    observation = Observation()
+    observed = frame.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return materialize(observed, workspace), observation.get

@@ -3,7 +3,7 @@
 Overwriting Parquet in place removes the old rows before the new ones are safe, so a stop at the wrong moment loses
 data. Here each write goes to a new folder, and then a small JSON file names the folders that are current::
 
-    <table>/w000002-3fa1c2d4/part=2020-11-03/*.parquet
+    <table>/w000002-3fa1c2d4/part=2020-11-02/*.parquet
     <table>/_current.json
 
 The same file records which batches have been applied, which makes it harmless to repeat one. A table has one writer
@@ -25,29 +25,33 @@ from starmart.sources.files import Folder
 # The number of a batch. ``None`` stands for the rows that a table starts from.
 BatchId = int | None
 
+DAY, WEEK, MONTH = "day", "week", "month"
+
 _CURRENT = "_current.json"
 _PART = "part"
 _WHOLE_TABLE = ""
 
 
-def by_day(moment: str) -> Column:
-    """One partition for each day, named ``YYYY-MM-DD``, and one named ``undated``."""
-    return F.coalesce(F.col(moment).cast("date").cast("string"), F.lit("undated"))
-
+@dataclass(frozen=True)
+class Layout:
+    """How a table is partitioned: a description, and the expression that gives each row its partition."""
 
-def by_month(moment: str) -> Column:
-    """One partition for each month, for tables with few rows per day."""
-    return F.coalesce(F.trunc(F.col(moment).cast("date"), "month").cast("string"), F.lit("undated"))
+    description: str
+    partition: Column
 
 
-def by_name(text: str) -> Column:
-    """One partition for each value of a text. A value that is unsafe in a path is known by its hash."""
-    return F.when(F.col(text).rlike(r"^[0-9a-z.-]{1,60}\z"), F.col(text)).otherwise(F.sha2(text, 256))
+def by_period(moment: str, period: str) -> Layout:
+    """One partition for each day, week or month, named for its first day. Undated rows lie in 0001-01-01."""
+    if period not in (DAY, WEEK, MONTH):
+        raise ValueError(f"cannot partition by {period}")
+    day = F.col(moment).cast("date")
+    first_day = day if period == DAY else F.trunc(day, period)
+    return Layout(f"{period} of {moment}", F.coalesce(first_day, F.lit("0001-01-01").cast("date")))
 
 
-def by_hash(key: Column | str, n_partitions: int) -> Column:
-    """A fixed number of partitions."""
-    return F.pmod(F.xxhash64(key), F.lit(n_partitions)).cast("string")
+def by_name(text: str) -> Layout:
+    """One partition for each value of a text. A value that is unsafe in a path is known by its hash."""
+    return Layout(text, F.when(F.col(text).rlike(r"^[0-9a-z.-]{1,60}\z"), F.col(text)).otherwise(F.sha2(text, 256)))
 
 
 @dataclass(frozen=True)
@@ -60,12 +64,21 @@ class Write:
 
 
 class Table:
-    """A stored table. ``partition`` is an expression that gives each row the name of its partition."""
+    """A stored table.
+
+    Rows are shuffled by partition before they are written, lest every task leave a small file in every partition. A
+    caller whose tasks each hold a range of time already says ``clustered=True``, and saves that shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.partition = partition
+        self.layout = layout
+
+    @property
+    def partition_name(self) -> Column:
+        """The name of the partition that a row belongs to."""
+        return self.layout.partition.cast("string") if self.layout else F.lit(_WHOLE_TABLE)
 
     def exists(self) -> bool:
         """Whether a write has finished. The files of an interrupted one do not count."""
@@ -78,7 +91,11 @@ class Table:
     def partitions_touched_by(self, frame: DataFrame) -> set[str]:
         """The stored partitions that rows of the frame belong to."""
         stored = self.partitions()
-        return stored and stored & {name for (name,) in frame.select(self.partition).distinct().collect()}
+        return stored & set(self.rows_per_partition(frame)) if stored and self.layout else stored
+
+    def rows_per_partition(self, frame: DataFrame) -> dict[str, int]:
+        """How many rows of the frame belong to each partition, stored or not."""
+        return dict(frame.groupBy(self.partition_name).count().collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones. Later writes do not change the result."""
@@ -94,7 +111,7 @@ class Table:
 
     def partitions_of(self, write: Write) -> dict[str, str]:
         """The partitions that one write has rows in, each with its folder."""
-        if self.partition is None:
+        if self.layout is None:
             return {_WHOLE_TABLE: write.folder}
         return {name.removeprefix(f"{_PART}="): f"{write.folder}/{name}" for name in self.folder.names(write.folder)}
 
@@ -103,9 +120,9 @@ class Table:
         record = self._state()["batches"].get(_label(batch))
         return record and Write(**record)
 
-    def replace(self, frame: DataFrame) -> Write:
+    def replace(self, frame: DataFrame, clustered: bool = False) -> Write:
         """Make the frame the whole table, and forget which batches were applied."""
-        return self._write(frame, {**self._state(), "partitions": {}, "batches": {}})
+        return self._write(frame, {**self._state(), "partitions": {}, "batches": {}}, clustered)
 
     def add(
         self,
@@ -113,19 +130,16 @@ class Table:
         batch: BatchId,
         superseding: Collection[str] = (),
         figures: Mapping[str, int] | None = None,
+        clustered: bool = False,
     ) -> Write:
         """Add the rows of a batch, in place of the partitions in ``superseding``. A known batch changes nothing."""
-        state = self._state()
-        kept = {name: folders for name, folders in state["partitions"].items() if name not in superseding}
-        return self.applied(batch) or self._write(frame, {**state, "partitions": kept}, _label(batch), figures)
+        return self.applied(batch) or self._write(frame, self._without(superseding), clustered, _label(batch), figures)
 
     def compact(self, max_folders: int = 8) -> set[str]:
         """Rewrite the partitions that many small batches have added to, and name them."""
-        state = self._state()
-        scattered = {name for name, folders in state["partitions"].items() if len(folders) > max_folders}
+        scattered = {name for name, folders in self._state()["partitions"].items() if len(folders) > max_folders}
         if scattered:
-            kept = {name: folders for name, folders in state["partitions"].items() if name not in scattered}
-            self._write(self.read(scattered), {**state, "partitions": kept})
+            self._write(self.read(scattered), self._without(scattered), clustered=False)
         return scattered
 
     def superseded_folders(self) -> list[str]:
@@ -143,6 +157,10 @@ class Table:
     def _state(self) -> dict:
         return self.folder.read_json(_CURRENT, {"version": 0, "partitions": {}, "batches": {}})
 
+    def _without(self, partitions: Collection[str]) -> dict:
+        state = self._state()
+        return {**state, "partitions": {name: at for name, at in state["partitions"].items() if name not in partitions}}
+
     def _scan(self, state: dict, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(state["schema"])
         if not folders:
@@ -150,29 +168,39 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(self.folder / name for name in folders))
 
     def _write(
-        self, frame: DataFrame, state: dict, batch: str | None = None, figures: Mapping[str, int] | None = None
+        self,
+        frame: DataFrame,
+        state: dict,
+        clustered: bool,
+        batch: str | None = None,
+        figures: Mapping[str, int] | None = None,
     ) -> Write:
+        """Write the frame, then publish ``state`` with the new folders added."""
+        layout = self.layout and self.layout.description
+        if state["partitions"] and state["layout"] != layout:
+            raise ValueError(f"{self.folder.path} is partitioned by {state['layout']}, not by {layout}")
         version = state["version"] + 1
         folder = f"w{version:06d}-{uuid4().hex[:8]}"
-        write = Write(folder, self._write_files(frame, folder), dict(figures or {}))
+        write = Write(folder, self._write_files(frame, folder, clustered), dict(figures or {}))
         for name, partition_folder in self.partitions_of(write).items():
             state["partitions"].setdefault(name, []).append(partition_folder)
         if batch:
             state["batches"][batch] = asdict(write)
         if self._state()["version"] != state["version"]:
             raise RuntimeError(f"another writer changed {self.folder.path} meanwhile")
-        self.folder.publish_json(_CURRENT, {**state, "version": version, "schema": frame.schema.jsonValue()})
+        state |= {"version": version, "layout": layout, "schema": frame.schema.jsonValue()}
+        self.folder.publish_json(_CURRENT, state)
         return write
 
-    def _write_files(self, frame: DataFrame, folder: str) -> int:
+    def _write_files(self, frame: DataFrame, folder: str, clustered: bool) -> int:
         """Write the frame as Parquet and count its rows on the way."""
-        partition_columns = []
-        if self.partition is not None:
+        if self.layout:
+            frame = frame.withColumn(_PART, self.layout.partition)
             # Rebalancing gives a small partition one file, and spreads a huge one over many tasks.
-            frame = frame.withColumn(_PART, self.partition).hint("rebalance", _PART)
-            partition_columns = [_PART]
+            frame = frame if clustered else frame.hint("rebalance", _PART)
         counter = Observation()
-        frame.observe(counter, F.count("*").alias("n")).write.parquet(self.folder / folder, None, partition_columns)
+        writer = frame.observe(counter, F.count("*").alias("n")).write
+        writer.parquet(self.folder / folder, partitionBy=_PART if self.layout else None)
         return counter.get["n"]
 
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Invoices arrive weeks late and must not be dropped, so there are no watermarks. Without one, Spark's state store would
-have to hold every line for ever. The jobs keep that memory in stored tables instead, partitioned by day, where a
-micro-batch reads only the days that it touches.
+have to hold every line for ever. The jobs keep that memory in stored tables instead, partitioned by time, where a
+micro-batch reads only the periods that it touches.
 """
