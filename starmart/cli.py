@@ -33,8 +33,7 @@ Arguments = argparse.Namespace
 def run(spark: SparkSession, args: Arguments) -> None:
     """Extract, load, build and test."""
     result = run_daily(_source(spark, args), _days(args), args.warehouse, args.run_id, args.strict)
-    _print({**result.load.figures(), **result.mart_rows})
-    _judge(result.verdict)
+    _conclude(result.verdict, load=result.load.figures(), marts=result.mart_rows)
 
 
 def extract(spark: SparkSession, args: Arguments) -> None:
@@ -56,7 +55,7 @@ def build(spark: SparkSession, args: Arguments) -> None:
 
 def test(spark: SparkSession, args: Arguments) -> None:
     """Run the standard data tests."""
-    _judge(Warehouse(spark, args.warehouse).test())
+    _conclude(Warehouse(spark, args.warehouse).test())
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
@@ -92,7 +91,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starmart").setLevel(logging.INFO)
     try:
         args.command(build_session(args.master), args)
-    except (DataError, FileNotFoundError) as error:
+    except DataError as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -146,8 +145,9 @@ def _days(args: Arguments) -> list[date] | None:
     return requested_days(args.first, args.last, args.days) if args.first or args.days else None
 
 
-def _judge(verdict: Verdict) -> None:
-    _print([test.asDict() for test in verdict.report.where("status <> 'pass'").collect()])
+def _conclude(verdict: Verdict, **figures: object) -> None:
+    failed = verdict.report.where("status <> 'pass'").select("model_name", "column_name", "test_kind", "failures")
+    _print({**figures, "failed_tests": [row.asDict() for row in failed.collect()]})
     verdict.raise_if_failed()
 
 

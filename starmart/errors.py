@@ -9,6 +9,10 @@ class NoInputFiles(DataError, FileNotFoundError):
     """A folder that should hold day files holds none."""
 
 
+class TableNotFound(DataError, FileNotFoundError):
+    """No write to a table has finished yet."""
+
+
 class InvalidHeader(DataError):
     """A file does not start with the agreed header."""
 

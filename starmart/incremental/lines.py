@@ -42,12 +42,13 @@ class CleanLines:
 
     def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
         self.lines = LineLedger(spark, f"{path}/lines", period)
+        self.table = self.lines.table
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
         return self.lines.admit(batch_no, raw.select(*LINE_COLUMNS, "source_file"))
 
     def read(self) -> DataFrame:
-        return tidy(self.lines.table.read()).select(*CLEAN_COLUMNS)
+        return tidy(self.table.read()).select(*CLEAN_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -130,9 +130,12 @@ class Groups:
         """
         if not self.oversized:
             return rows.join(table, [*self.keys, *also_on], how)
-        n_salts = F.when(self._is_oversized(), _SALTS_PER_BLOCK * self.blocks_in_largest).otherwise(1).cast("bigint")
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
-        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        is_oversized, n_salts = self._is_oversized(), _SALTS_PER_BLOCK * self.blocks_in_largest
+        # The partition parts copies of one row. Unlike a random number, it is the same when a lost task runs again.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_salts))
+        salted = rows.withColumn("_salt", F.when(is_oversized, salt).otherwise(0))
+        last_salt = F.when(is_oversized, n_salts - 1).otherwise(0)
+        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return salted.join(repeated, [*self.keys, *also_on, "_salt"], how).drop("_salt")
 
     def scan(self, rows: DataFrame, order: Sequence[Column | str], **columns: Running) -> DataFrame:
@@ -145,9 +148,10 @@ class Groups:
         if not self.oversized:
             return rows.withColumns(_windowed(columns, self.keys, order))
 
-        # A struct compares its nulls as equal, which a join on the key columns would not.
-        grouped = materialize(rows).withColumn("_group", F.struct(F.lit(0), *self.keys))
-        blocked = self._with_block(grouped, order)
+        # A struct compares its nulls as equal, which a join on the key columns would not. The stored constant keeps
+        # it a join on a key even when there are no key columns.
+        stored = materialize(rows.withColumn("_group", F.lit(0)))
+        blocked = self._with_block(stored.withColumn("_group", F.struct("_group", *self.keys)), order)
         totals = (
             blocked.where(self._is_oversized())
             .groupBy("_group", "_block")

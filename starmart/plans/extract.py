@@ -55,6 +55,7 @@ def land_days(
     valid one instead, so a correction replaces the held file while a broken delivery never does.
     """
     landing = Folder(source.files.sparkSession, folder)
+    landing.create()
     # One row per calendar day at most.
     offers = {offer.file_day: offer for offer in source.offers(latest=overwrite).collect()}
     days = sorted(offers if days is None else set(days))

@@ -11,12 +11,13 @@ from starmart.operators.quality import STANDARD_RULES, Rule
 from starmart.operators.star import FACT, MARTS, STAGED, STAGING, register_views, run_sql, staging_models
 from starmart.plans.load import LoadReport, load_folder, load_rows
 from starmart.plans.parallel import side_by_side
-from starmart.plans.testing import Verdict, run_rules
+from starmart.plans.testing import Verdict, run_rule_table, run_rules
 from starmart.sources.files import Folder
 from starmart.sources.tables import MONTH, Table, by_period
 
 QUARANTINE = "malformed_lines"
 TEST_RESULTS = "test_results"
+DECLARED_TEST_RESULTS = "declared_test_results"
 
 
 class Warehouse:
@@ -68,6 +69,11 @@ class Warehouse:
         """Test the stored models and store the results. The tables stay, whatever the verdict."""
         return run_rules(self.models(), self.table(TEST_RESULTS), rules)
 
+    def test_declared(self, rules: DataFrame) -> Verdict:
+        """Test the staged lines and the marts by the rows of a rule table, and store the results."""
+        star = {name: model for name, model in self.models().items() if name != STAGING}
+        return run_rule_table(star, rules, self.table(DECLARED_TEST_RESULTS))
+
     def sql(self, query: str) -> DataFrame:
         """Answer any SQL query that names the models."""
         return run_sql(self.models(), query)

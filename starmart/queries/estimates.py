@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import sketches
 from starmart.operators.cleaning import distinct_lines
+from starmart.queries.definitions import STAR
 from starmart.sources.inputs import invoice_lines
 from starmart.sources.scratch import new_target
 from starmart.sources.tables import Table
@@ -16,16 +17,41 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, target: str | Non
     return sketches.distinct_estimates_by_grain(summaries.read())
 
 
+EXACT_DISTINCT_COUNTS_SQL = """
+SELECT grain, period_start, count(DISTINCT invoice_no) AS n_invoices, count(DISTINCT customer_id) AS n_customers
+FROM (SELECT *, unnest(['day', 'month', 'total']) AS grain,
+             unnest([invoice_date, date_trunc('month', invoice_date), NULL])::DATE AS period_start
+      FROM invoice_lines WHERE invoice_date IS NOT NULL)
+GROUP BY ALL"""
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper quantiles of line amounts and invoice values in each country."""
     return sketches.amount_quantiles(distinct_lines(invoice_lines(spark, data_dir)))
 
 
+SORTED_AMOUNTS_SQL = f"""
+WITH {STAR}, counted AS (FROM sales WHERE amount IS NOT NULL AND country IS NOT NULL)
+SELECT country, measure, list(amount ORDER BY amount) AS amounts
+FROM (SELECT country, 'line' AS measure, amount FROM counted
+      UNION ALL
+      SELECT country, 'invoice', sum(amount) FROM counted WHERE invoice_no IS NOT NULL GROUP BY country, invoice_no)
+GROUP BY ALL"""
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """The customers, products and countries that hold a large share of the raw rows."""
     return sketches.heavy_keys(invoice_lines(spark, data_dir), min_share)
 
 
+ROWS_PER_KEY_SQL = """
+SELECT column_name, key_value, count(*) AS n_rows
+FROM (SELECT unnest(['customer_id', 'stock_code', 'country']) AS column_name,
+             unnest([coalesce(customer_id::TEXT, 'UNKNOWN'), stock_code, country]) AS key_value
+      FROM invoice_lines)
+WHERE key_value IS NOT NULL GROUP BY ALL"""
+
+
 def sample_whole_invoices(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
     """A repeatable sample of whole invoices, on which the warehouse can be built and tested."""
     return sketches.sample_invoices(invoice_lines(spark, data_dir), share)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import audits, statistics
 from starmart.operators.staging import facts_from_raw
-from starmart.plans.testing import release_sound_files, run_rule_table
+from starmart.plans.testing import release_sound_files
 from starmart.plans.warehouse import build_warehouse
 from starmart.queries.definitions import AMOUNT, CANCELLED, EIGHT, STAR, money, whole
 from starmart.schemas import LINE_COLUMNS
@@ -54,8 +54,7 @@ TEST_REPORT_SQL = f"WITH {STAR} SELECT *, if(failures = 0, 'pass', 'fail') AS st
 def run_declared_checks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the star schema and run on it whatever tests the rule table declares."""
     warehouse = build_warehouse(invoice_lines(spark, data_dir), target or new_target(spark, "warehouse"))
-    rules = read_input(spark, data_dir, "quality_rules")
-    return run_rule_table(warehouse.models(), rules, warehouse.table("declared_test_results")).report
+    return warehouse.test_declared(read_input(spark, data_dir, "quality_rules")).report
 
 
 def _cells(model: str, cancelled: str) -> str:

@@ -36,6 +36,10 @@ class Folder:
         names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def create(self) -> None:
+        """Make the folder, unless it is there already."""
+        self._fs.mkdirs(self._at(""))
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 

@@ -36,6 +36,11 @@ def batches(incoming: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         yield batch_no, incoming.where(F.col("batch_no") == batch_no).drop("batch_no")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the planner knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 def report_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A job's short report as a DataFrame. Going through Arrow spares the start of Python workers."""
     struct = StructType.fromDDL(schema)

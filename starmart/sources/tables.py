@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.errors import TableNotFound
 from starmart.sources.files import Folder
+from starmart.sources.inputs import no_rows
 
 # The number of a batch. ``None`` stands for the rows that a table starts from.
 BatchId = int | None
@@ -100,7 +102,7 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones. Later writes do not change the result."""
         if not self.exists():
-            raise FileNotFoundError(f"no finished table at {self.folder.path}")
+            raise TableNotFound(f"no finished table at {self.folder.path}")
         state = self._state()
         names = state["partitions"] if partitions is None else sorted(partitions)
         return self._scan(state, [folder for name in names for folder in state["partitions"].get(name, [])])
@@ -164,7 +166,7 @@ class Table:
     def _scan(self, state: dict, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(state["schema"])
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(self.folder / name for name in folders))
 
     def _write(

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.incremental.base import IncrementalTable
+from starmart.errors import TableNotFound
+from starmart.incremental.base import INITIAL_LOAD, IncrementalTable
+from starmart.sources.inputs import no_rows
 
 
 def follow(stream: DataFrame, table: IncrementalTable, target: str, interval: str | None = None) -> StreamingQuery:
@@ -25,4 +27,9 @@ def follow(stream: DataFrame, table: IncrementalTable, target: str, interval: st
 def catch_up(stream: DataFrame, table: IncrementalTable, target: str) -> DataFrame:
     """Apply all that has arrived since the last call, stop, and return the table's rows."""
     follow(stream, table, target).awaitTermination()
-    return table.read()
+    try:
+        return table.read()
+    except TableNotFound:
+        # Nothing has arrived yet, so the table starts out empty.
+        table.apply(INITIAL_LOAD, no_rows(stream.sparkSession, stream.schema))
+        return table.read()
