@@ -15,6 +15,9 @@ from starmart.schemas import CSV_HEADER, PRICE
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
+# A field of such a record and the comma after it. The group leaves out the enclosing quotes.
+_FIELD_CONTENT = r'"?((?<=")(?:[^"]++|"")*+|[^,"]*+)"?,'
+
 
 def header_cells(header_line: Column | str) -> Column:
     """The cells of a header: split at every comma and stripped. A null header has none."""
@@ -39,15 +42,14 @@ def without_line_end(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if its quotes are unbalanced or misplaced."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    """The fields of a line without their enclosing quotes; null if its quotes are unbalanced or misplaced."""
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), by_pattern)
 
 
-def field_text(field: Column) -> Column:
-    """The value of a field: enclosing quotes go, doubled quotes become one, and an empty field is null."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+def as_text(field: Column) -> Column:
+    """The text with each doubled quote as one, or null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def as_integer(text: Column) -> Column:

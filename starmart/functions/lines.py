@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.schemas import MONEY
+from starmart.schemas import MONEY, NATURAL_KEY
 
 CANCELLATION_PREFIX = "C"
 UNKNOWN_CUSTOMER = "UNKNOWN"
@@ -58,4 +58,6 @@ def order_line_id() -> Column:
     """The surrogate key: MD5 of the natural key and ``line_seq``, or null if a part is null."""
     # A cast keeps the wall-clock time, where date_format would pass it through the session's time zone.
     to_the_second = F.substring_index(F.col("invoice_date").cast("string"), ".", 1)
-    return F.md5(F.concat("invoice_no", "stock_code", to_the_second, F.col("line_seq").cast("string")))
+    text = F.concat_ws("", "invoice_no", "stock_code", to_the_second, F.col("line_seq").cast("string"))
+    # With the null case spelled out, Spark answers a not-null test of the key without computing the hash.
+    return F.when(has_all(*NATURAL_KEY), F.md5(text))

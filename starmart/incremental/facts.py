@@ -14,7 +14,7 @@ from starmart.operators.cleaning import by_natural_key, copies
 from starmart.operators.frames import stack
 from starmart.operators.skew import Groups
 from starmart.operators.staging import fact_order_lines, facts_from_raw, with_line_seq, with_staged_columns
-from starmart.plans.parallel import side_by_side
+from starmart.parallel import side_by_side
 from starmart.schemas import FACT_COLUMNS, LINE_COLUMNS, NATURAL_KEY
 from starmart.sources.scratch import materialize, materialize_with_figures, new_workspace
 from starmart.sources.tables import BatchId, Table, Write, by_period

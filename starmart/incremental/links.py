@@ -10,7 +10,7 @@ from starmart.functions.lines import is_cancellation
 from starmart.incremental.base import DEFAULT_PERIOD, LineLedger
 from starmart.operators.frames import stack
 from starmart.operators.returns import LINK_COLUMNS, LOOK_BACK, TIMELINE, link_to_sales, linkable_purchases
-from starmart.plans.parallel import side_by_side
+from starmart.parallel import side_by_side
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.tables import MONTH, BatchId, Table, Write, by_period
 

@@ -11,7 +11,7 @@ from starmart.functions.lines import has_all, is_purchase
 from starmart.operators.baskets import Baskets, basket_items
 from starmart.operators.frames import stack
 from starmart.operators.skew import Groups, running_count
-from starmart.plans.parallel import side_by_side
+from starmart.parallel import side_by_side
 from starmart.sources.scratch import materialize
 
 MIN_BASKETS = 5

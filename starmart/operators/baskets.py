@@ -12,6 +12,7 @@ from starmart.functions.aggregates import total
 from starmart.functions.lines import has_all, is_purchase
 from starmart.operators.frames import stack
 from starmart.operators.skew import Groups
+from starmart.parallel import side_by_side
 from starmart.sources.scratch import materialize
 
 # A basket with more products than this is handled in tiles of about this size.
@@ -22,21 +23,24 @@ _MAX_GIANTS = 63
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
-    """One row for each ``basket``, that is, sales invoice, and each product bought on it."""
+    """The ``basket``, that is, sales invoice, and the product of each purchase."""
     purchases = lines.where(is_purchase() & has_all("invoice_no", "stock_code"))
-    return purchases.select(F.col("invoice_no").alias("basket"), "stock_code").distinct()
+    return purchases.select(F.col("invoice_no").alias("basket"), "stock_code")
 
 
 class Baskets:
-    """Distinct pairs of ``basket`` and ``stock_code``, stored once for the several passes over them."""
+    """The distinct pairs of ``basket`` and ``stock_code``, stored once for the several passes over them."""
 
     def __init__(self, items: DataFrame, tile_size: int = TILE_SIZE):
-        self.items = materialize(items)
         self.tile_size = tile_size
+        self.by_basket = Groups.measure(items, ["basket"])
+        # With the items of a basket side by side, later aggregates by basket are nearly done before their shuffle.
+        self.items = materialize(self.by_basket.cluster(items).distinct())
         self.sizes = self.items.groupBy("basket").agg(F.count("*").alias("size"))
-        largest = F.coalesce(F.max("size"), F.lit(0))
-        self.n_baskets, self.n_items, self.max_size = self.sizes.agg(F.count("*"), total("size"), largest).first()
-        self.by_product = Groups.measure(self.items, ["stock_code"])
+        figures = self.sizes.agg(F.count("*"), total("size"), F.coalesce(F.max("size"), F.lit(0)))
+        (self.n_baskets, self.n_items, self.max_size), self.by_product = side_by_side(
+            items.sparkSession, figures.first, lambda: Groups.measure(self.items, ["stock_code"])
+        )
 
     def pairs(self, min_baskets: int = 5) -> DataFrame:
         """The pairs of products that at least ``min_baskets`` baskets hold, with their counts and lift.
@@ -48,37 +52,27 @@ class Baskets:
         A giant basket would cost more than all items together, so it is not expanded. Products carry one bit per
         giant instead, and the bits that two products share complete their count.
         """
-        giant_bit = self._giant_bit()
-        items = self.items.withColumn("bit", F.lit(0) if giant_bit is None else giant_bit)
-        products = items.groupBy("stock_code").agg(F.count("*").alias("n"), F.bit_or("bit").alias("giants"))
-        products = materialize(products.where(F.col("n") >= min_baskets))
+        giants = self._giants()
+        bits = (F.when(F.col("basket") == basket, 1 << rank) for rank, basket in enumerate(giants))
+        items = self.items.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
+        products = _numbered_products(items, min_baskets)
 
         # A pair that only giants hold must still be found. It is, in the smallest of them, where both products
         # have enough larger giants left to reach the threshold. Those items count 0, as their bits count for them.
         larger_giants = F.bit_count(F.col("giants").bitwiseAND(F.col("bit") - 1))
         members = self.by_product.lookup(items, products, "inner").withColumn("weight", (F.col("bit") == 0).cast("int"))
         members = members.where((F.col("weight") == 1) | (larger_giants >= min_baskets - 1))
-
-        counts = (
-            self._partners(members)
-            .repartition("stock_code", "tile")
-            .select("stock_code", "tile", "weight", F.explode("partners").alias("partner"))
-            .groupBy("stock_code", "partner", *([] if self.max_size > self.tile_size else ["tile"]))
-            .agg(F.sum("weight").alias("n_both"))
-        )
-        if giant_bit is None:
-            counts = counts.where(F.col("n_both") >= min_baskets)
-
-        sides = products.select("stock_code", F.struct("stock_code", "n", "giants").alias("side"))
-        counts = self.by_product.lookup(counts, sides, "inner")
-        counts = counts.select(F.col("partner").alias("stock_code"), F.col("side").alias("other"), "n_both")
-        counts = self.by_product.lookup(counts, sides, "inner")
-        a, b = F.least("side", "other"), F.greatest("side", "other")
-        shared_giants = F.bit_count(F.col("side.giants").bitwiseAND(F.col("other.giants")))
-        pairs = counts.select(
+        counts = materialize(self._pair_counts(members).where(F.col("n_both") >= min_baskets - len(giants)))
+
+        described = counts
+        for end in ("id", "partner"):
+            sides = products.select(F.col("id").alias(end), F.struct("stock_code", "n", "giants").alias(f"of_{end}"))
+            described = Groups.measure(counts, [end]).lookup(described, sides, "inner")
+        a, b = F.least("of_id", "of_partner"), F.greatest("of_id", "of_partner")
+        pairs = described.select(
             a["stock_code"].alias("stock_code_a"),
             b["stock_code"].alias("stock_code_b"),
-            (F.col("n_both") + shared_giants).alias("n_both"),
+            (F.col("n_both") + F.bit_count(a["giants"].bitwiseAND(b["giants"]))).alias("n_both"),
             a["n"].alias("n_a"),
             b["n"].alias("n_b"),
         )
@@ -126,35 +120,56 @@ class Baskets:
             levels.append(level)
         return stack(levels).select(codes, F.size(codes).alias("set_size"), "n_baskets")
 
-    def _giant_bit(self) -> Column | None:
-        """The bit of a giant basket, lowest for the largest, and 0 for any other; ``None`` if there are no giants."""
+    def _giants(self) -> list[str]:
+        """The baskets that have more pairs than there are items, largest first."""
         limit = max(self.tile_size, math.isqrt(2 * self.n_items))
         if self.max_size <= limit:
-            return None
-        giants = self.sizes.where(F.col("size") > limit).orderBy(F.desc("size"), "basket").limit(_MAX_GIANTS).collect()
-        bits = (F.when(F.col("basket") == giant.basket, 1 << rank) for rank, giant in enumerate(giants))
-        return F.coalesce(*bits, F.lit(0)).cast("bigint")
+            return []
+        giants = self.sizes.where(F.col("size") > limit).orderBy(F.desc("size"), "basket").limit(_MAX_GIANTS)
+        return [giant.basket for giant in giants.collect()]
+
+    def _pair_counts(self, members: DataFrame) -> DataFrame:
+        """For each product ``id`` and more popular ``partner``, the summed weights of their common baskets."""
+        is_tiled = self.max_size > self.tile_size
+        partners = self._partners_by_tile(members) if is_tiled else _partners_within(_tiles(members, F.lit(0)))
+        # Without tiles, the one shuffle that brings the arrays to their products also serves the count.
+        return (
+            partners.where("size(partners) > 0")
+            .repartition("id", *(["tile"] if is_tiled else []))
+            .select("id", "weight", F.explode("partners").alias("partner"))
+            .groupBy("id", "partner")
+            .agg(F.sum("weight").alias("n_both"))
+        )
 
-    def _partners(self, members: DataFrame) -> DataFrame:
+    def _partners_by_tile(self, members: DataFrame) -> DataFrame:
         """For each item and each ``tile`` of its basket, the tile's more popular products as ``partners``."""
-        if self.max_size > self.tile_size:
-            large = self.sizes.where(F.col("size") > self.tile_size)
-            large = materialize(large.select("basket", F.ceil(F.col("size") / self.tile_size).alias("n_tiles")))
-            members = Groups.measure(self.items, ["basket"]).lookup(members, large).fillna(1, ["n_tiles"])
-        else:
-            members = members.withColumn("n_tiles", F.lit(1))
-        tiles = members.groupBy("basket", "weight", "n_tiles", F.pmod(F.hash("stock_code"), "n_tiles").alias("tile"))
-        tiles = tiles.agg(F.sort_array(F.collect_list(F.struct("n", "stock_code"))).alias("members"))
-
-        within = tiles.select("weight", "tile", F.col("members.stock_code").alias("codes"))
-        within = within.select("*", F.posexplode("codes").alias("index", "stock_code"))
-        partners = within.withColumn("partners", F.slice("codes", F.col("index") + 2, F.size("codes")))
-        if self.max_size > self.tile_size:
-            split = tiles.where("n_tiles > 1")
-            other_tiles = F.array_remove(F.sequence(F.lit(0), F.col("n_tiles") - 1), F.col("tile"))
-            visits = split.select("basket", F.col("members").alias("visitors"), F.explode(other_tiles).alias("tile"))
-            across = visits.join(split, ["basket", "tile"]).withColumn("visitor", F.explode("visitors"))
-            more_popular = F.filter("members", lambda member: member > F.col("visitor"))["stock_code"]
-            across = across.select("weight", "tile", "visitor.stock_code", more_popular.alias("partners"))
-            partners = stack([partners, across])
-        return partners.where("size(partners) > 0").select("stock_code", "tile", "weight", "partners")
+        large = self.sizes.where(F.col("size") > self.tile_size)
+        large = materialize(large.select("basket", F.ceil(F.col("size") / self.tile_size).alias("n_tiles")))
+        members = self.by_basket.lookup(members, large).fillna(1, ["n_tiles"])
+        tiles = materialize(_tiles(members, F.pmod(F.hash("id"), "n_tiles"), "n_tiles"))
+
+        split = tiles.where("n_tiles > 1")
+        other_tiles = F.array_remove(F.sequence(F.lit(0), F.col("n_tiles") - 1), F.col("tile"))
+        visits = split.select("basket", F.col("ids").alias("visitors"), F.explode(other_tiles).alias("tile"))
+        across = visits.join(split.hint("shuffle_hash"), ["basket", "tile"]).withColumn("id", F.explode("visitors"))
+        more_popular = F.filter("ids", lambda other: other > F.col("id"))
+        return _partners_within(tiles).union(across.select("id", "tile", "weight", more_popular))
+
+
+def _numbered_products(items: DataFrame, min_baskets: int) -> DataFrame:
+    """The products in enough baskets: their number ``n``, their ``giants``, and an ``id`` that rises with ``n``."""
+    products = items.groupBy("stock_code").agg(F.count("*").alias("n"), F.bit_or("bit").alias("giants"))
+    in_order = products.where(F.col("n") >= min_baskets).orderBy("n", "stock_code")
+    return materialize(in_order.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _tiles(members: DataFrame, tile: Column, *also_keep: str) -> DataFrame:
+    """The ascending product ``ids`` of each basket and ``tile``."""
+    grouped = members.groupBy("basket", "weight", *also_keep, tile.cast("bigint").alias("tile"))
+    return grouped.agg(F.sort_array(F.collect_list("id")).alias("ids"))
+
+
+def _partners_within(tiles: DataFrame) -> DataFrame:
+    """For each item, the more popular products of its own tile as ``partners``."""
+    items = tiles.select("tile", "weight", "ids", F.posexplode("ids").alias("index", "id"))
+    return items.select("id", "tile", "weight", F.slice("ids", F.col("index") + 2, F.size("ids")).alias("partners"))

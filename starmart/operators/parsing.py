@@ -15,29 +15,30 @@ _CONVERSIONS = {
 }
 
 
-def parse_lines(lines: DataFrame, positions: Column | None = None, n_fields: Column | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame, indexes: Column | None = None, n_fields: Column | None = None) -> DataFrame:
     """Add the eight typed columns of ``line_text``, ``is_well_formed``, and the ``reason`` why a line is malformed.
 
     The reason is ``fields`` or the first column that cannot be typed. An empty line is neither well-formed nor
-    malformed. For files in another layout, ``n_fields`` is their number of fields, and ``positions`` an array with
-    the position of each of the eight columns, from 1, or 0 if it is absent.
+    malformed. For files in another layout, ``n_fields`` is their number of fields, and ``indexes`` an array with
+    the index of each of the eight columns among them, or -1 if it is absent.
     """
+    text, fields = F.col("_text"), F.col("_fields")
     n_fields = F.lit(len(LINE_COLUMNS)) if n_fields is None else n_fields
-    text, fields = csv.without_line_end(F.col("line_text")), F.col("_fields")
-    texts = {
-        f"_{name}": csv.field_text(F.get(fields, index if positions is None else positions[index].cast("int") - 1))
+    field_of = {name: F.col(f"_{name}") for name in LINE_COLUMNS}
+    picked = {
+        f"_{name}": F.get(fields, index if indexes is None else F.get(indexes, index))
         for index, name in enumerate(LINE_COLUMNS)
     }
-    typed = {name: F.col(f"_{name}") for name in LINE_COLUMNS}
-    typed |= {name: convert(typed[name]) for name, convert in _CONVERSIONS.items()}
+    typed = {name: _CONVERSIONS.get(name, csv.as_text)(field) for name, field in field_of.items()}
 
     reason = F.when(text == "", None).when(~F.size(fields).eqNullSafe(n_fields), "fields")
     for name in _CONVERSIONS:
-        must_have_value = F.lit(True) if name == "quantity" else F.col(f"_{name}").isNotNull()
-        reason = reason.when(must_have_value & F.col(name).isNull(), name)
+        must_have_value = F.lit(True) if name == "quantity" else field_of[name] != ""
+        reason = reason.when(must_have_value & F.isnull(name), name)
 
-    parsed = lines.withColumn("_fields", csv.split_fields(text)).withColumns(texts).withColumns(typed)
+    split = lines.withColumn("_text", csv.without_line_end(F.col("line_text")))
+    parsed = split.withColumn("_fields", csv.split_fields(text)).withColumns(picked).withColumns(typed)
     # A filter on these columns would be pushed below them and split the line again for every check. It cannot
     # pass a generator, so the columns come out of one.
-    once = F.inline(F.array(F.struct(*LINE_COLUMNS, reason.alias("reason"))))
-    return parsed.select(*lines.columns, once).withColumn("is_well_formed", (text != "") & F.col("reason").isNull())
+    once = parsed.select(*lines.columns, F.inline(F.array(F.struct(*LINE_COLUMNS, reason.alias("reason")))))
+    return once.withColumn("is_well_formed", F.isnull("reason") & F.isnotnull("quantity"))

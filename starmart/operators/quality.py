@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.lines import has_all
+from starmart.operators.frames import stack
 from starmart.operators.skew import Groups
 from starmart.operators.star import FACT, MARTS, MODEL_KEYS, STAGED, Models
 from starmart.schemas import REQUIRED_COLUMNS
@@ -64,17 +64,19 @@ STANDARD_RULES = (
 def count_failures(models: Models, rules: Iterable[Rule]) -> dict[Rule, int | None]:
     """The number of failures of each rule, or ``None`` for a rule that cannot run.
 
-    All rules run as one query that reads a model at most twice, however many rules name it. It has no join: values
-    are counted before they are shuffled, so a hot or a large parent costs nothing extra.
+    All rules run as one query. The not-null rules of a model share a pass, and every other rule reads only its own
+    column. There is no join: values are counted before they are shuffled, so a hot or a large parent does no harm.
     """
     failures = {rule: 0 if rule.can_run_on(models) else None for rule in rules}
     numbered = dict(enumerate(rule for rule, count in failures.items() if count is not None))
-    counts = [
-        *_null_counts(models, {no: rule for no, rule in numbered.items() if rule.test_kind == NOT_NULL}),
-        *_value_counts(models, {no: rule for no, rule in numbered.items() if rule.test_kind != NOT_NULL}),
+    counts = _null_counts(models, {no: rule for no, rule in numbered.items() if rule.test_kind == NOT_NULL})
+    counts += [
+        _failures_by_value(models, rule).select(F.lit(no).alias("rule_no"), "failures")
+        for no, rule in numbered.items()
+        if rule.test_kind != NOT_NULL
     ]
     if counts:
-        failures |= {numbered[rule_no]: count for rule_no, count in reduce(DataFrame.union, counts).collect()}
+        failures |= {numbered[no]: count for no, count in stack(counts).groupBy("rule_no").sum("failures").collect()}
     return failures
 
 
@@ -103,28 +105,11 @@ def _null_counts(models: Models, rules: dict[int, Rule]) -> list[DataFrame]:
     ]
 
 
-def _value_counts(models: Models, rules: dict[int, Rule]) -> list[DataFrame]:
-    """(rule_no, failures) of uniqueness and relationship rules, from one count of each value on either side."""
-    if not rules:
-        return []
-    sides = defaultdict(list)
-    for rule_no, rule in rules.items():
-        sides[rule.model_name].append((rule_no, F.when(rule.covers_row(), F.col(rule.column_name)), False))
-        if rule.test_kind == RELATIONSHIPS:
-            sides[rule.parent_model].append((rule_no, F.col(rule.parent_column), True))
-
-    def values(name: str) -> DataFrame:
-        structs = (
-            F.struct(F.lit(no).alias("rule_no"), value.cast("string").alias("value"), F.lit(parent).alias("in_parent"))
-            for no, value, parent in sides[name]
-        )
-        return models[name].select(F.inline(F.array(*structs))).where(has_all("value"))
-
-    counted = (
-        reduce(DataFrame.union, map(values, sides))
-        .groupBy("rule_no", "value")
-        .agg(F.count("*").alias("n"), F.max("in_parent").alias("in_parent"))
-    )
-    tests_uniqueness = F.col("rule_no").isin([no for no, rule in rules.items() if rule.test_kind == UNIQUE])
-    failures = F.when(tests_uniqueness, (F.col("n") > 1).cast("bigint")).when(~F.col("in_parent"), F.col("n"))
-    return [counted.where(failures > 0).groupBy("rule_no").agg(F.sum(failures))]
+def _failures_by_value(models: Models, rule: Rule) -> DataFrame:
+    """The values that break a uniqueness or a relationship rule, with the ``failures`` that each accounts for."""
+    if rule.test_kind == UNIQUE:
+        return failing_rows(models, rule).withColumn("failures", F.lit(1))
+    children = models[rule.model_name].where(rule.covers_row()).select(F.col(rule.column_name).alias("value"))
+    parents = models[rule.parent_model].select(F.col(rule.parent_column).alias("value"), F.lit(1).alias("in_parent"))
+    counts = F.count("*").alias("failures"), F.count("in_parent").alias("n_parents")
+    return stack([children, parents]).where(has_all("value")).groupBy("value").agg(*counts).where("n_parents = 0")

@@ -12,14 +12,18 @@ from starmart.errors import MalformedInput
 from starmart.functions.aggregates import total
 from starmart.operators.parsing import parse_lines
 from starmart.operators.staging import staging_lines
-from starmart.plans.parallel import side_by_side
+from starmart.parallel import side_by_side
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.day_files import scan_folder
 from starmart.sources.deliveries import Deliveries, malformed_lines
-from starmart.sources.tables import Table
+from starmart.sources.tables import MONTH, Layout, Table, by_period
 
 logger = logging.getLogger(__name__)
 
+# A table of lines is partitioned from this many rows on. Below, a month would not fill a single large file.
+PARTITION_ROWS_SETTING = "spark.starmart.minRowsToPartition"
+DEFAULT_PARTITION_ROWS = 100_000_000
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -45,11 +49,22 @@ class LoadReport:
         return {**asdict(self), "n_duplicates_removed": self.n_duplicates_removed, "guest_share": self.guest_share}
 
 
-def store_lines(lines: DataFrame, table: Table, clustered: bool = False) -> LoadReport:
-    """Replace the table with clean lines. The figures are observed during the write and cost no further pass."""
+def monthly() -> Layout:
+    """The layout of a large table of lines."""
+    return by_period("invoice_date", MONTH)
+
+
+def layout_for(raw: DataFrame) -> Layout | None:
+    """The layout for a table of the lines of some raw rows: none, unless they are many."""
+    min_rows = int(raw.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
+    return monthly() if raw.count() >= min_rows else None
+
+
+def store_lines(lines: DataFrame, table: Table) -> LoadReport:
+    """Replace the table with clean lines, as they lie. The figures are observed on the way, at no further pass."""
     seen = Observation()
     counted = lines.observe(seen, total("n_copies").alias("raw"), F.count_if(F.isnull("customer_id")).alias("guests"))
-    write = table.replace(counted.drop("n_copies"), clustered)
+    write = table.replace(counted.drop("n_copies"), clustered=True)
     report = LoadReport(seen.get["raw"], write.n_rows, seen.get["guests"])
     logger.log(
         logging.WARNING if report.n_duplicates_removed else logging.INFO,
@@ -65,7 +80,8 @@ def store_lines(lines: DataFrame, table: Table, clustered: bool = False) -> Load
 
 def load_rows(raw: DataFrame, staging: Table) -> LoadReport:
     """Replace the staging table with the lines of some raw rows."""
-    return store_lines(staging_lines(raw, by_time=True), staging, clustered=True)
+    layout = layout_for(raw)
+    return store_lines(staging_lines(raw, by_time=layout is not None), staging.with_layout(layout))
 
 
 def load_folder(folder: str, staging: Table, quarantine: Table, strict: bool = False) -> LoadReport:

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 
 from starmart.errors import DataError
 from starmart.operators.star import MARTS
+from starmart.parallel import side_by_side
 from starmart.plans.extract import land_days
 from starmart.plans.load import LoadReport
-from starmart.plans.parallel import side_by_side
 from starmart.plans.testing import Verdict
 from starmart.plans.warehouse import TEST_RESULTS, Warehouse
 from starmart.sources.deliveries import Deliveries

@@ -17,7 +17,7 @@ from starmart.operators.quality import NOT_NULL, RELATIONSHIPS, STANDARD_RULES,
 from starmart.operators.skew import Groups
 from starmart.operators.staging import with_line_seq
 from starmart.operators.star import Models
-from starmart.plans.parallel import side_by_side
+from starmart.parallel import side_by_side
 from starmart.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
 from starmart.sources.inputs import report_frame
 from starmart.sources.scratch import materialize, new_workspace

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators.quality import STANDARD_RULES, Rule
+from starmart.operators.staging import facts_from_raw
 from starmart.operators.star import FACT, MARTS, STAGED, STAGING, register_views, run_sql, staging_models
-from starmart.plans.load import LoadReport, load_folder, load_rows
-from starmart.plans.parallel import side_by_side
+from starmart.parallel import side_by_side
+from starmart.plans.load import LoadReport, layout_for, load_folder, load_rows, monthly
 from starmart.plans.testing import Verdict, run_rule_table, run_rules
 from starmart.sources.files import Folder
-from starmart.sources.tables import MONTH, Table, by_period
+from starmart.sources.tables import Table
 
 QUARANTINE = "malformed_lines"
 TEST_RESULTS = "test_results"
@@ -23,8 +26,8 @@ DECLARED_TEST_RESULTS = "declared_test_results"
 class Warehouse:
     """The staging table and the four marts are stored. The staged lines are a view, as they need no shuffle.
 
-    The two tables of lines are partitioned by month, and each of their files holds a range of time, so a query for
-    some days skips the rest.
+    Large tables of lines are partitioned by month, and each of their files holds a range of time, so a query for some
+    days skips the rest.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -32,8 +35,7 @@ class Warehouse:
         self.folder = Folder(spark, root)
 
     def table(self, name: str) -> Table:
-        layout = by_period("invoice_date", MONTH) if name in (STAGING, FACT) else None
-        return Table(self.spark, self.folder / name, layout)
+        return Table(self.spark, self.folder / name)
 
     def read(self, name: str) -> DataFrame:
         """A model or another stored table by name."""
@@ -41,6 +43,14 @@ class Warehouse:
             return staging_models(self.table(STAGING).read())[name]
         return self.table(name).read()
 
+    def read_days(self, name: str, first: date, last: date) -> DataFrame:
+        """The lines of the staging or the fact table that are dated within a range. Other months are not opened."""
+        table = self.table(name)
+        months = [month for month in table.partitions() if str(first.replace(day=1)) <= month <= str(last)]
+        start, end = (F.lit(str(day)).cast("timestamp_ntz") for day in (first, last + timedelta(1)))
+        lines = table.read(months if table.is_partitioned() else None)
+        return lines.where((F.col("invoice_date") >= start) & (F.col("invoice_date") < end))
+
     def models(self) -> dict[str, DataFrame]:
         """The staging table, the staged lines and the marts. A mart that has not been built is a view."""
         models = staging_models(self.table(STAGING).read())
@@ -59,7 +69,15 @@ class Warehouse:
 
     def build_mart(self, name: str) -> int:
         """Replace one mart from the staging table and return its number of rows."""
-        return self.table(name).replace(MARTS[name](self.read(STAGED)), clustered=True).n_rows
+        # Facts keep the order of the staging table, so they can be partitioned like it without a shuffle.
+        layout = monthly() if name == FACT and self.table(STAGING).is_partitioned() else None
+        return self.table(name).with_layout(layout).replace(MARTS[name](self.read(STAGED)), clustered=True).n_rows
+
+    def build_facts_from(self, raw: DataFrame) -> int:
+        """Replace the fact table straight from raw rows, without staging them, and return its number of rows."""
+        layout = layout_for(raw)
+        facts = facts_from_raw(raw, by_time=layout is not None)
+        return self.table(FACT).with_layout(layout).replace(facts, clustered=True).n_rows
 
     def build_marts(self, names: Collection[str] = MARTS) -> dict[str, int]:
         """Replace the marts and return their numbers of rows."""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import audits, statistics
-from starmart.operators.staging import facts_from_raw
+from starmart.operators.star import FACT
 from starmart.plans.testing import release_sound_files
-from starmart.plans.warehouse import build_warehouse
+from starmart.plans.warehouse import Warehouse, build_warehouse
 from starmart.queries.definitions import AMOUNT, CANCELLED, EIGHT, STAR, money, whole
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.inputs import invoice_lines, read_input
@@ -199,9 +199,9 @@ WHERE unit_price > 0 AND (unit_price >= 5::HUGEINT * median_price OR 5::HUGEINT
 
 def reconcile_raw_to_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the fact table and prove, month by month, that only duplicates went missing on the way."""
-    raw, facts = invoice_lines(spark, data_dir), Table(spark, target or new_target(spark, "facts"))
-    facts.replace(facts_from_raw(raw))
-    return audits.reconcile(raw, facts.read())
+    raw, warehouse = invoice_lines(spark, data_dir), Warehouse(spark, target or new_target(spark, "warehouse"))
+    warehouse.build_facts_from(raw)
+    return audits.reconcile(raw, warehouse.read(FACT))
 
 
 RECONCILIATION_SQL = f"""

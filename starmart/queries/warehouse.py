@@ -39,7 +39,7 @@ def _warehouse(spark: SparkSession, target: str | None) -> Warehouse:
 
 def _stored(model: DataFrame, name: str, target: str | None) -> DataFrame:
     table = _warehouse(model.sparkSession, target).table(name)
-    table.replace(model, clustered=True)
+    table.replace(model)
     return table.read()
 
 
@@ -88,7 +88,9 @@ DIM_DATE_SQL = f"WITH {STAR} SELECT * FROM dim_date"
 
 def fact_order_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the fact table."""
-    return _stored(staging.facts_from_raw(invoice_lines(spark, data_dir), by_time=True), FACT, target)
+    warehouse = _warehouse(spark, target)
+    warehouse.build_facts_from(invoice_lines(spark, data_dir))
+    return warehouse.read(FACT)
 
 
 FACT_ORDER_LINES_SQL = f"WITH {STAR} SELECT * FROM fact_order_lines"
@@ -161,7 +163,7 @@ FROM sales WHERE date_day IS NOT NULL GROUP BY ALL"""
 def preview_fact_table(spark: SparkSession, data_dir: str, target: str | None = None, n_rows: int = 10) -> DataFrame:
     """Build the fact table and show a few of its rows."""
     warehouse = _warehouse(spark, target)
-    fact_order_lines(spark, data_dir, warehouse.folder.path)
+    warehouse.build_facts_from(invoice_lines(spark, data_dir))
     return warehouse.preview(FACT, n_rows)
 
 

@@ -119,10 +119,11 @@ def union_by_header(deliveries: Deliveries) -> DataFrame:
         & F.array_contains(cells, "Quantity")
         & (F.size(F.array_distinct(cells)) == F.size(cells))
     )
+    indexes = F.transform(F.lit(list(CSV_HEADER)), lambda name: F.array_position(cells, name) - 1)
     lines = Deliveries(usable, deliveries.lines).lines_with(
         F.col("file_name").alias("source_file"),
         F.size(cells).alias("n_fields"),
-        F.transform(F.lit(list(CSV_HEADER)), lambda name: F.array_position(cells, name)).alias("positions"),
+        indexes.cast("array<int>").alias("indexes"),
     )
-    parsed = parse_lines(lines, F.col("positions"), F.col("n_fields"))
+    parsed = parse_lines(lines, F.col("indexes"), F.col("n_fields"))
     return parsed.where("is_well_formed").select(*LINE_COLUMNS, "file_id", "source_file")

@@ -82,6 +82,14 @@ class Table:
         """The name of the partition that a row belongs to."""
         return self.layout.partition.cast("string") if self.layout else F.lit(_WHOLE_TABLE)
 
+    def with_layout(self, layout: Layout | None) -> Table:
+        """The same table, to be replaced in another layout."""
+        return Table(self.spark, self.folder.path, layout)
+
+    def is_partitioned(self) -> bool:
+        """Whether the current rows were written with a layout."""
+        return self._state().get("layout") is not None
+
     def exists(self) -> bool:
         """Whether a write has finished. The files of an interrupted one do not count."""
         return self.folder.exists(_CURRENT)

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.parallel import side_by_side
+from starmart.parallel import side_by_side
 from starmart.sources.day_files import TEXT_OPTIONS, parse_files, with_origin
 from starmart.sources.scratch import new_workspace
 from starmart.sources.tables import BatchId, Table

@@ -5,6 +5,7 @@ import pytest
 
 from starmart.operators.frames import MAX_KEYS_SETTING
 from starmart.operators.skew import BLOCK_ROWS_SETTING
+from starmart.plans.load import PARTITION_ROWS_SETTING
 from starmart.session import build_session
 from tests import odd_data
 from tests.support import write_data_folder
@@ -34,6 +35,7 @@ def cramped_spark(spark):
     session = spark.newSession()
     session.conf.set(BLOCK_ROWS_SETTING, "2")
     session.conf.set(MAX_KEYS_SETTING, "0")
+    session.conf.set(PARTITION_ROWS_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

@@ -85,9 +85,16 @@ def test_building_again_replaces_the_models_and_names_them_for_sql(spark, tmp_pa
     build_warehouse(raw_frame(spark, [line("1", time="2019-01-01")]), str(tmp_path))
     warehouse = build_warehouse(raw_frame(spark, [line("2"), line("3", time="2020-04-01")]), str(tmp_path))
     assert bag(spark.table(STAGED), "invoice_no") == bag(warehouse.read(FACT), "invoice_no") == {("2",): 1, ("3",): 1}
-    assert warehouse.table(FACT).partitions() == {"2020-03-01", "2020-04-01"}
     assert warehouse.preview("dim_date", 7).count() == 7
 
     april = warehouse.sql("SELECT invoice_no FROM fact_order_lines WHERE date_day >= '2020-04-01'")
     assert april.collect() == [("3",)]
     assert "GreaterThanOrEqual(date_day,2020-04-01)" in plan_of(april)
+
+
+def test_large_warehouse_opens_only_the_months_asked_for(cramped_spark, tmp_path):
+    times = [None, "2020-02-29 12:00", "2020-03-01 23:59:59", "2020-03-02", "2020-03-31 23:59:59", "2020-04-01"]
+    warehouse = build_warehouse(raw_frame(cramped_spark, [line(time=time) for time in times]), str(tmp_path))
+    march = warehouse.read_days(FACT, date(2020, 3, 2), date(2020, 3, 31))
+    assert set(bag(march, "invoice_date")) == {(at(times[3]),), (at(times[4]),)}
+    assert all("part=2020-03-01" in file for file in march.inputFiles())
