@@ -49,7 +49,7 @@ def recommend_products(lines: DataFrame, today: date, n_suggestions: int = 10) -
     A product scores the weights of the rules that lead to it from the customer's purchases, times how fresh its own
     trade is. Where the rules give too few products, the lately most popular ones fill the list.
     """
-    purchases = lines.where(is_purchase() & has_all("stock_code") & (invoice_day() < today))
+    purchases = lines.where(is_purchase() & has_all("customer_id", "stock_code") & (invoice_day() < today))
     (owned, products), rules = side_by_side(
         lines.sparkSession, lambda: _ownership(purchases, today), lambda: materialize(association_rules(purchases))
     )
@@ -70,7 +70,7 @@ def recommend_products(lines: DataFrame, today: date, n_suggestions: int = 10) -
 
 def _ownership(purchases: DataFrame, today: date) -> tuple[DataFrame, DataFrame]:
     """On how many days each customer bought each product; and each product's ``freshness`` and ``place`` in favour."""
-    visits = purchases.where(has_all("customer_id")).select("customer_id", "stock_code", invoice_day().alias("day"))
+    visits = purchases.select("customer_id", "stock_code", invoice_day().alias("day"))
     recency = F.floor(_UNIT * F.pow(0.5, F.datediff(F.lit(today), F.max("day")) / _HALF_LIFE_DAYS))
     owned = visits.distinct().groupBy("customer_id", "stock_code")
     owned = materialize(owned.agg(F.count("*").alias("n_days"), recency.alias("recency")))
