@@ -54,10 +54,10 @@ def customer_key(customer_id: Column | None = None) -> Column:
     return F.coalesce(customer_id.cast("string"), F.lit(UNKNOWN_CUSTOMER))
 
 
-def order_line_id() -> Column:
+def order_line_id(line_seq: str = "line_seq") -> Column:
     """The surrogate key: MD5 of the natural key and ``line_seq``, or null if a part is null."""
     # A cast keeps the wall-clock time, where date_format would pass it through the session's time zone.
     to_the_second = F.substring_index(F.col("invoice_date").cast("string"), ".", 1)
-    text = F.concat_ws("", "invoice_no", "stock_code", to_the_second, F.col("line_seq").cast("string"))
+    text = F.concat_ws("", "invoice_no", "stock_code", to_the_second, F.col(line_seq).cast("string"))
     # With the null case spelled out, Spark answers a not-null test of the key without computing the hash.
     return F.when(has_all(*NATURAL_KEY), F.md5(text))

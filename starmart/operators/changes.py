@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.lines import has_all
-from starmart.operators.frames import join_on_values, stack
-from starmart.operators.skew import Groups
-from starmart.schemas import LINE_COLUMNS
+from starmart.functions.lines import has_all, order_line_id
+from starmart.operators.cleaning import by_natural_key, copies
+from starmart.operators.frames import join_on_values, narrowed, stack
+from starmart.operators.skew import Groups, running_count, running_sum
+from starmart.operators.staging import sequence_order
+from starmart.schemas import LINE_COLUMNS, NATURAL_KEY
 from starmart.sources.scratch import materialize
 
 
@@ -49,3 +51,23 @@ def resent_file_changes(held: DataFrame, incoming: DataFrame) -> DataFrame:
     )
     kind = F.when(F.col("in_newer"), "added").otherwise("removed").alias("change_kind")
     return sides.where("in_newer <> in_older").select("source_file", "batch_no", kind, *LINE_COLUMNS)
+
+
+def shifted_line_keys(held: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The held lines whose surrogate key changes once the incoming rows are loaded too, with both keys.
+
+    A new line with the same natural key takes its place in their order, and those after it move up by one. Anything
+    outside the warehouse that refers to them by key then points to another line.
+    """
+
+    def numbered_twice(rows: DataFrame, keys: Groups) -> DataFrame:
+        lines = copies(rows).agg(F.bool_and("is_new").alias("is_new"))
+        held_so_far = running_sum(F.when(~F.col("is_new"), 1))
+        return keys.scan(lines, [*sequence_order(), "is_new"], old_seq=held_so_far, new_seq=running_count())
+
+    related = narrowed(held, incoming, NATURAL_KEY)
+    rows = stack([related.withColumn("is_new", F.lit(False)), incoming.withColumn("is_new", F.lit(True))])
+    rows = rows.where(has_all(*NATURAL_KEY))
+    shifted = by_natural_key(rows).apply(rows, numbered_twice).where("NOT is_new AND new_seq > old_seq")
+    keys = order_line_id("old_seq").alias("old_order_line_id"), order_line_id("new_seq").alias("new_order_line_id")
+    return shifted.select(*NATURAL_KEY, "quantity", "unit_price", *keys)

@@ -6,9 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most keys that ``narrowed`` broadcasts, as hashes of eight bytes each.
-MAX_KEYS_SETTING = "spark.starmart.maxBroadcastKeys"
-DEFAULT_MAX_KEYS = 2_000_000
+from starmart.settings import MAX_BROADCAST_KEYS
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,8 +26,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted:
     ``wanted`` is counted, unless ``n_wanted`` says how many rows it has. If they are few enough to broadcast their
     hashes, nearly all other rows are dropped at the scan. Otherwise all rows are returned.
     """
-    max_keys = int(rows.sparkSession.conf.get(MAX_KEYS_SETTING, str(DEFAULT_MAX_KEYS)))
-    if (wanted.count() if n_wanted is None else n_wanted) > max_keys:
+    if (wanted.count() if n_wanted is None else n_wanted) > MAX_BROADCAST_KEYS.of(rows.sparkSession):
         return rows
     hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

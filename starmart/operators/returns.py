@@ -6,11 +6,12 @@ timeline per customer and product instead, and running aggregates do the matchin
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import cancelled_amount, ratio, revenue, total
-from starmart.functions.lines import has_all, is_cancellation, is_purchase, is_return, is_sale
+from starmart.functions.aggregates import cancelled_amount, money_total, ratio, revenue, total
+from starmart.functions.dates import month_start
+from starmart.functions.lines import amount, has_all, is_cancellation, is_purchase, is_return, is_sale
 from starmart.operators.cleaning import distinct_lines
 from starmart.operators.frames import narrowed, stack
 from starmart.operators.skew import Groups, Span, running_max, running_min, running_sum
@@ -48,7 +49,7 @@ def link_to_sales(cancellations: DataFrame, candidates: DataFrame, look_back: ti
     linked = Groups.measure(events, TIMELINE).apply(events, with_latest_purchase)
     sale = F.when(F.col("sale.invoice_date") >= F.col("invoice_date") - look_back, F.col("sale"))
     return stack([linked, cancellations.where(~on_timeline)]).select(
-        *LINK_COLUMNS,
+        *cancellations.columns,
         sale["invoice_no"].alias("sale_invoice_no"),
         sale["invoice_date"].alias("sale_date"),
         sale["quantity"].alias("sale_quantity"),
@@ -61,6 +62,37 @@ def match_cancellations(raw: DataFrame, look_back: timedelta = LOOK_BACK) -> Dat
     return link_to_sales(cancellations, raw, look_back)
 
 
+def revenue_net_of_returns(raw: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
+    """Each month's revenue less cancellations: once as they were booked, and once charged to the month of their sale.
+
+    A strong month is followed by its returns, so the first view flatters it and wrongs the next. A cancellation that
+    finds no sale stays in its own month. Over all months, both views add up to the same.
+    """
+    cancellations = distinct_lines(raw.where(is_cancellation())).select(*LINK_COLUMNS, amount().alias("amount"))
+    cancellations = materialize(cancellations)
+    links, is_linked = link_to_sales(cancellations, raw, look_back), has_all("sale_date")
+
+    def by_month(rows: DataFrame, moment: Column, **amounts: Column) -> DataFrame:
+        months = rows.groupBy(month_start(moment.cast("date")).alias("month_start"))
+        return months.agg(*(money_total(value).alias(name) for name, value in amounts.items()))
+
+    at, value = F.col("invoice_date"), F.col("amount")
+    charged = {"returned_from_month": F.when(is_linked, value), "unmatched_in_month": F.when(~is_linked, value)}
+    parts = stack(
+        [
+            by_month(distinct_lines(raw.where(is_sale())), at, revenue=amount()),
+            by_month(cancellations, at, cancelled_in_month=value),
+            by_month(links, F.coalesce("sale_date", at), **charged),
+        ]
+    )
+    return by_month(parts, F.col("month_start"), **{name: F.col(name) for name in parts.columns[1:]}).withColumns(
+        {
+            "net_as_booked": F.expr("revenue + cancelled_in_month").cast(MONEY),
+            "net_by_sale": F.expr("revenue + returned_from_month + unmatched_in_month").cast(MONEY),
+        }
+    )
+
+
 def allocate_returns(raw: DataFrame) -> DataFrame:
     """Settle returned units against the same customer's earlier purchases of the product, oldest first.
 

@@ -13,19 +13,16 @@ from starmart.operators.frames import stack
 # 2**14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of about 0.8%.
 HLL_BITS = 14
 
+_MERGE_LANES = 1024
 _COUNTED = {"invoices": "invoice_no", "customers": "customer_id"}
 
 
 def daily_sketches(raw: DataFrame) -> DataFrame:
-    """For each day, a sketch of its distinct ``invoices`` and one of its ``customers``."""
-    # A day has far fewer invoices than rows, and a plain distinct is much cheaper per row than a sketch update.
-    orders = raw.where(has_all("invoice_date")).select(invoice_day().alias("date_day"), *_COUNTED.values()).distinct()
+    """For each day, a sketch of its distinct ``invoices`` and one of its ``customers``. Only sketches are shuffled."""
     # Hashing first lets the empty text count, which the sketch would skip.
-    sketches = (
-        F.hll_sketch_agg(F.when(has_all(column), F.xxhash64(column)), HLL_BITS).alias(name)
-        for name, column in _COUNTED.items()
-    )
-    return orders.groupBy("date_day").agg(*sketches)
+    hashes = (F.when(has_all(column), F.xxhash64(column)).alias(name) for name, column in _COUNTED.items())
+    days = raw.where(has_all("invoice_date")).select(invoice_day().alias("date_day"), *hashes).groupBy("date_day")
+    return days.agg(*(F.hll_sketch_agg(name, HLL_BITS).alias(name) for name in _COUNTED))
 
 
 def distinct_estimates(sketches: DataFrame, period_start: Column) -> DataFrame:
@@ -61,17 +58,20 @@ def amount_quantiles(lines: DataFrame, rank_error: float = 0.0005) -> DataFrame:
 def heavy_keys(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Every customer, product and country on at least ``min_share`` of the rows, and none on less than half of that.
 
-    One pass with a frequent-items sketch per column, whose error is below a tenth of ``min_share``. No key is shuffled.
+    One pass fills a frequent-items sketch per column. The scan's tasks are merged in lanes, so that no task receives
+    all sketches, and the top of each lane is added up. Both steps together err by under a fifth of ``min_share``.
     """
     keys = {"customer_id": customer_key(), "stock_code": F.col("stock_code"), "country": F.col("country")}
-    n_reported, n_tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
-    summary = raw.withColumns(keys).agg(
-        F.count("*").alias("n_rows"),
-        *(F.expr(f"approx_top_k({name}, {n_reported}, {n_tracked})").alias(name) for name in keys),
+    n_reported, n_tracked = math.ceil(10 / min_share), math.ceil(40 / min_share)
+    lanes = raw.withColumns({**keys, "lane": F.spark_partition_id() % _MERGE_LANES}).groupBy("lane")
+    tops = lanes.agg(*(F.expr(f"approx_top_k({name}, {n_reported}, {n_tracked})").alias(name) for name in keys))
+    return (
+        tops.unpivot([], list(keys), "column_name", "top")
+        .select("column_name", F.inline("top").alias("key_value", "n_rows"))
+        .groupBy("column_name", "key_value")
+        .agg(F.sum("n_rows").alias("est_rows"))
+        .where(has_all("key_value") & (F.col("est_rows") >= 0.75 * min_share * raw.count()))
     )
-    found = summary.unpivot("n_rows", list(keys), "column_name", "top")
-    found = found.select("n_rows", "column_name", F.inline("top").alias("key_value", "est_rows"))
-    return found.where(has_all("key_value") & (F.col("est_rows") >= 0.75 * min_share * F.col("n_rows"))).drop("n_rows")
 
 
 def sample_invoices(raw: DataFrame, share: float = 0.05, seed: int = 0) -> DataFrame:

@@ -16,12 +16,9 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starmart.settings import MIN_BLOCK_ROWS
 from starmart.sources.scratch import materialize
 
-# A group is oversized if it fills more than two blocks. Blocks have at least this many rows, and grow with the data.
-BLOCK_ROWS_SETTING = "spark.starmart.minBlockRows"
-DEFAULT_BLOCK_ROWS = 20_000
-
 # No input has more blocks than this, which bounds everything that is collected or broadcast here.
 MAX_BLOCKS = 16_384
 
@@ -90,9 +87,9 @@ class Groups:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], distinct_by: Sequence[str] = ()) -> Groups:
         """Estimate the group sizes. With ``distinct_by``, rows of a group that agree on those columns count once."""
-        settings = rows.sparkSession.conf
-        min_block_rows = int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        n_blocks = min(MAX_BLOCKS, _BLOCKS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")))
+        spark = rows.sparkSession
+        min_block_rows = MIN_BLOCK_ROWS.of(spark)
+        n_blocks = min(MAX_BLOCKS, _BLOCKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
         every = max(1, min_block_rows // _SAMPLES_PER_BLOCK)
         if distinct_by:
             sample = rows.select(*keys, *distinct_by).where(F.xxhash64(*keys, *distinct_by) % every == 0).distinct()

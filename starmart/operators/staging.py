@@ -1,6 +1,6 @@
 """Keys and amounts for clean lines, and the fact table made of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import invoice_day
@@ -11,13 +11,14 @@ from starmart.operators.skew import Groups, nulls_last, running_count
 from starmart.schemas import FACT_COLUMNS, LINE_AMOUNT, STAGED_COLUMNS
 
 
-def with_line_seq(lines: DataFrame, keys: Groups) -> DataFrame:
-    """Add ``line_seq``, a line's number among those with the same natural key.
+def sequence_order() -> list[Column | str]:
+    """The order of lines that share a natural key. It covers all other columns, so no key depends on chance."""
+    return nulls_last("unit_price", "quantity", strip("description"), "customer_id", "country")
 
-    The order covers all other columns, so a line's surrogate key never depends on chance.
-    """
-    order = nulls_last("unit_price", "quantity", strip("description"), "customer_id", "country")
-    return keys.scan(lines, order, line_seq=running_count())
+
+def with_line_seq(lines: DataFrame, keys: Groups) -> DataFrame:
+    """Add ``line_seq``, a line's number among those with the same natural key."""
+    return keys.scan(lines, sequence_order(), line_seq=running_count())
 
 
 def staging_lines(raw: DataFrame, by_time: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import CSV_HEADER
+from starmart.settings import MIN_BLOCK_ROWS
 from starmart.sources.day_files import day_file_name, requested_days
 from starmart.sources.deliveries import Deliveries
 from starmart.sources.files import Folder
@@ -100,35 +101,42 @@ def outcomes_frame(spark: SparkSession, outcomes: Iterable[DayOutcome]) -> DataF
 def _write_files(source: Deliveries, names: dict[int, str], landing: Folder) -> dict[str, dict]:
     """Write the deliveries under their names, byte for byte, and return a receipt for each.
 
-    Many tasks write consecutive stretches of a large file, which the file system then joins. Where it cannot, as on
-    object stores, a file has to be streamed out by one task. A file gets its name only when it is complete.
+    Many tasks write consecutive stretches of a large file, which are then joined. Where files cannot be joined, as on
+    object stores, each has to be streamed out by one task. A file gets its name only when it is complete.
     """
     chosen = F.col("file_id").isin(*names)
     lines = source.lines.where(chosen)
     headers = source.files.where(chosen).select("file_id", F.col("header_line").alias("line_text"))
     # A header has no line_id, and nulls sort first.
     content = lines.unionByName(headers, allowMissingColumns=True)
-    content = content.repartitionByRange(*(["file_id", "line_id"] if landing.can_concatenate() else ["file_id"]))
     n_lines = dict(lines.groupBy("file_id").count().collect())
+    if max(n_lines.values(), default=0) > 2 * MIN_BLOCK_ROWS.of(landing.spark) and landing.can_concatenate():
+        content = content.repartitionByRange("file_id", "line_id")
+    else:
+        content = content.repartition(min(len(names), landing.spark.sparkContext.defaultParallelism), "file_id")
 
-    receipts = {}
     with landing.new_workspace() as workspace:
         writer = content.sortWithinPartitions("file_id", "line_id").drop("line_id").write.partitionBy("file_id")
         writer.option("maxRecordsPerFile", 0).text(f"{workspace.path}/parts", compression="none", lineSep="\n")
-        for file_id, name in names.items():
-            landing.publish(_join_parts(landing, f"{workspace.name}/parts/file_id={file_id}"), name)
-            receipts[name] = {"file_id": file_id, "n_lines": n_lines.get(file_id, 0), "n_bytes": landing.size(name)}
-    return receipts
-
-
-def _join_parts(landing: Folder, subfolder: str) -> str:
-    """The one file that holds the subfolder's part files in the order of their tasks."""
-    names = sorted(landing.names(subfolder), key=lambda name: int(re.match(r"part-(\d+)", name)[1]))
-    parts = [f"{subfolder}/{name}" for name in names]
-    if len(parts) == 1:
-        return parts[0]
-    landing.concatenate(parts, f"{subfolder}/whole")
-    return f"{subfolder}/whole"
+        drafts = _whole_files(landing, [f"{workspace.name}/parts/file_id={file_id}" for file_id in names])
+        for draft, name in zip(drafts, names.values()):
+            landing.publish(draft, name)
+    return {
+        name: {"file_id": file_id, "n_lines": n_lines.get(file_id, 0), "n_bytes": landing.size(name)}
+        for file_id, name in names.items()
+    }
+
+
+def _whole_files(landing: Folder, subfolders: list[str]) -> list[str]:
+    """For each subfolder, the one file that holds its part files in the order of their tasks."""
+
+    def parts_in(subfolder: str) -> list[str]:
+        in_order = sorted(landing.names(subfolder), key=lambda name: int(re.match(r"part-(\d+)", name)[1]))
+        return [f"{subfolder}/{name}" for name in in_order]
+
+    files = {f"{subfolder}/whole": parts_in(subfolder) for subfolder in subfolders}
+    landing.concatenate({whole: parts for whole, parts in files.items() if len(parts) > 1})
+    return [whole if len(parts) > 1 else parts[0] for whole, parts in files.items()]
 
 
 def _log(outcomes: list[DayOutcome], folder: str) -> None:

@@ -14,16 +14,13 @@ from starmart.operators.parsing import parse_lines
 from starmart.operators.staging import staging_lines
 from starmart.parallel import side_by_side
 from starmart.schemas import LINE_COLUMNS
+from starmart.settings import MIN_ROWS_TO_PARTITION
 from starmart.sources.day_files import scan_folder
 from starmart.sources.deliveries import Deliveries, malformed_lines
 from starmart.sources.tables import MONTH, Layout, Table, by_period
 
 logger = logging.getLogger(__name__)
 
-# A table of lines is partitioned from this many rows on. Below, a month would not fill a single large file.
-PARTITION_ROWS_SETTING = "spark.starmart.minRowsToPartition"
-DEFAULT_PARTITION_ROWS = 100_000_000
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -56,8 +53,7 @@ def monthly() -> Layout:
 
 def layout_for(raw: DataFrame) -> Layout | None:
     """The layout for a table of the lines of some raw rows: none, unless they are many."""
-    min_rows = int(raw.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
-    return monthly() if raw.count() >= min_rows else None
+    return monthly() if raw.count() >= MIN_ROWS_TO_PARTITION.of(raw.sparkSession) else None
 
 
 def store_lines(lines: DataFrame, table: Table) -> LoadReport:

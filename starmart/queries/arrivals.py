@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import arrivals, changes, statistics
-from starmart.queries.definitions import ALL_ROWS, EIGHT, STAR, day_of, days_between, money
+from starmart.queries.definitions import ALL_ROWS, EIGHT, STAR, day_of, days_between, money, stripped
 from starmart.sources.day_files import requested_days
 from starmart.sources.inputs import invoice_lines, read_input
 
@@ -116,3 +116,21 @@ older AS (
     FROM sent s JOIN versions v ON s.source_file = v.source_file AND s.batch_no = previous)
 SELECT source_file, batch_no, 'added' AS change_kind, {EIGHT} FROM (FROM newer EXCEPT FROM older)
 UNION ALL SELECT source_file, batch_no, 'removed', {EIGHT} FROM (FROM older EXCEPT FROM newer)"""
+
+
+def shifted_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded lines whose surrogate key a reload with the incoming rows would change, so references can follow."""
+    return changes.shifted_line_keys(invoice_lines(spark, data_dir), read_input(spark, data_dir, "incoming_lines"))
+
+
+SHIFTED_KEYS_SQL = f"""
+SELECT invoice_no, stock_code, invoice_date, quantity, unit_price,
+       md5(stem || count(*) FILTER (NOT is_new) OVER same_key) AS old_order_line_id,
+       md5(stem || count(*) OVER same_key) AS new_order_line_id
+FROM (SELECT {EIGHT}, invoice_no || stock_code || strftime(invoice_date, '%Y-%m-%d %H:%M:%S') AS stem,
+             min(batch_no) > 0 AS is_new
+      FROM {ALL_ROWS} GROUP BY ALL)
+WINDOW same_key AS (PARTITION BY invoice_no, stock_code, invoice_date
+                    ORDER BY unit_price, quantity, {stripped("description")}, customer_id, country, is_new
+                    ROWS UNBOUNDED PRECEDING)
+QUALIFY NOT is_new AND old_order_line_id <> new_order_line_id"""

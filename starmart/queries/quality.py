@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import audits, statistics
+from starmart.operators import audits, repairs, statistics
 from starmart.operators.star import FACT
 from starmart.plans.testing import release_sound_files
 from starmart.plans.warehouse import Warehouse, build_warehouse
-from starmart.queries.definitions import AMOUNT, CANCELLED, EIGHT, STAR, money, whole
+from starmart.queries.definitions import AMOUNT, CANCELLED, EIGHT, STAR, money, stripped, whole
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.inputs import invoice_lines, read_input
 from starmart.sources.scratch import new_target
@@ -127,6 +127,36 @@ SELECT * FROM (
 WHERE column_name IS NOT NULL"""
 
 
+def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines without a time, country, description or price, with the values that invoice and product suggest."""
+    return repairs.fill_missing_values(invoice_lines(spark, data_dir))
+
+
+FILLED_LINES_SQL = f"""
+WITH offers AS (
+    SELECT stock_code, nullif({stripped("description")}, '') AS description, unit_price FROM invoice_lines
+    WHERE NOT {CANCELLED} AND unit_price > 0),
+gaps AS (
+    SELECT *,
+           (SELECT min(invoice_date) FROM invoice_lines o WHERE o.invoice_no = g.invoice_no AND g.invoice_date IS NULL
+            HAVING count(DISTINCT invoice_date) = 1) AS new_date,
+           (SELECT min(country) FROM invoice_lines o WHERE o.invoice_no = g.invoice_no AND g.country IS NULL
+            HAVING count(DISTINCT country) = 1) AS new_country,
+           (SELECT description FROM offers o WHERE o.stock_code = g.stock_code AND g.description IS NULL
+            GROUP BY description ORDER BY count(description) DESC, description DESC LIMIT 1) AS new_description,
+           (SELECT unit_price FROM offers o WHERE o.stock_code = g.stock_code AND g.unit_price IS NULL
+            GROUP BY unit_price ORDER BY count(*) DESC, unit_price DESC LIMIT 1) AS new_price
+    FROM (SELECT {EIGHT}, min(source_file) AS source_file FROM invoice_lines
+          WHERE country || description || invoice_date || unit_price IS NULL GROUP BY ALL) g)
+SELECT invoice_no, stock_code, coalesce(description, new_description) AS description, quantity,
+       coalesce(invoice_date, new_date) AS invoice_date, coalesce(unit_price, new_price) AS unit_price, customer_id,
+       coalesce(country, new_country) AS country, source_file,
+       [name FOR name IN [if(new_date IS NULL, NULL, 'invoice_date'), if(new_country IS NULL, NULL, 'country'),
+                          if(new_description IS NULL, NULL, 'description'), if(new_price IS NULL, NULL, 'unit_price')]
+        IF name IS NOT NULL] AS filled_columns
+FROM gaps"""
+
+
 def check_unique_line_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of invoice, product and time that do not identify a line."""
     return audits.repeated_natural_keys(invoice_lines(spark, data_dir))

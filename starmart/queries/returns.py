@@ -22,6 +22,32 @@ LEFT JOIN sales s ON s.customer_id = c.customer_id AND s.stock_code = c.stock_co
 QUALIFY row_number() OVER (PARTITION BY line_no ORDER BY s.invoice_date DESC, s.invoice_no DESC, s.quantity DESC) = 1"""
 
 
+def revenue_net_of_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net revenue as booked, and with each cancellation charged to the month of the sale it takes back."""
+    return returns.revenue_net_of_returns(invoice_lines(spark, data_dir))
+
+
+NET_REVENUE_SQL = f"""
+WITH {STAR},
+links AS (
+    SELECT amount, invoice_date,
+           (SELECT max(s.invoice_date) FROM sales s
+            WHERE s.customer_id = c.customer_id AND s.stock_code = c.stock_code AND s.quantity > 0
+              AND s.invoice_date BETWEEN c.invoice_date - INTERVAL 90 DAY AND c.invoice_date) AS sale_date
+    FROM lines c WHERE is_cancellation),
+entries AS (
+    SELECT invoice_date AS moment, if(is_cancellation, 'booked', 'sold') AS kind, amount FROM lines
+    UNION ALL
+    SELECT coalesce(sale_date, invoice_date), if(sale_date IS NULL, 'unmatched', 'returned'), amount FROM links)
+SELECT date_trunc('month', moment)::DATE AS month_start, {money("amount", "kind = 'sold'")} AS revenue,
+       {money("amount", "kind = 'booked'")} AS cancelled_in_month,
+       {money("amount", "kind = 'returned'")} AS returned_from_month,
+       {money("amount", "kind = 'unmatched'")} AS unmatched_in_month,
+       {money("amount", "kind IN ('sold', 'booked')")} AS net_as_booked,
+       {money("amount", "kind <> 'booked'")} AS net_by_sale
+FROM entries GROUP BY month_start"""
+
+
 def allocate_returned_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned units settled against earlier purchases, oldest first, with the excess that finds none."""
     return returns.allocate_returns(invoice_lines(spark, data_dir))

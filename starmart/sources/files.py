@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import shutil
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import Any
 from uuid import uuid4
 
@@ -19,7 +21,7 @@ class Folder:
         self._new_path = self._java("org.apache.hadoop.fs.Path")
         file_system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._is_mounted = file_system.getUri().getScheme() == "file"
-        # The checksum layer over mounted disks cannot concatenate, and would litter the folder with .crc files.
+        # The checksum layer over mounted disks would litter the folder with .crc files.
         self._fs = file_system.getRawFileSystem() if self._is_mounted else file_system
 
     def __truediv__(self, name: str) -> str:
@@ -83,12 +85,31 @@ class Folder:
             raise OSError(f"could not publish {self / name}")
 
     def can_concatenate(self) -> bool:
-        return self._fs.hasPathCapability(self._at(""), "fs.capability.paths.concat")
-
-    def concatenate(self, parts: Sequence[str], name: str) -> None:
-        """Have the file system join files into a new one beside them. HDFS does so without moving a byte."""
-        self._fs.create(self._at(name)).close()
-        self._fs.concat(self._at(name), self._java_array(self._new_path, [self._at(part) for part in parts]))
+        """Whether ``concatenate`` works here. It does on HDFS and on mounted disks, but not on object stores."""
+        return self._is_mounted or self._fs.hasPathCapability(self._at(""), "fs.capability.paths.concat")
+
+    def concatenate(self, files: Mapping[str, Sequence[str]]) -> None:
+        """Make each of the new files from its parts, which lie beside it. No byte passes through this process.
+
+        HDFS links the parts' blocks. On a mounted disk, one task per part copies it to its place in the file.
+        """
+        copies = []
+        for name, parts in files.items():
+            self._fs.create(self._at(name), False).close()
+            if self._is_mounted:
+                offsets = accumulate(map(self.size, parts), initial=0)
+                copies += [(self._on_disk(part), self._on_disk(name), offset) for part, offset in zip(parts, offsets)]
+            else:
+                self._fs.concat(self._at(name), self._java_array(self._new_path, [self._at(part) for part in parts]))
+
+        def copy(task: tuple[str, str, int]) -> None:
+            source, target, offset = task
+            with open(source, "rb") as part, open(target, "r+b") as whole:
+                whole.seek(offset)
+                shutil.copyfileobj(part, whole)
+
+        if copies:
+            self.spark.sparkContext.parallelize(copies, len(copies)).foreach(copy)
 
     def new_workspace(self) -> Workspace:
         """A new hidden subfolder for intermediate files."""
@@ -97,6 +118,9 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(self / name)
 
+    def _on_disk(self, name: str) -> str:
+        return self._fs.pathToFile(self._at(name)).getAbsolutePath()
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 

@@ -3,10 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from starmart.operators.frames import MAX_KEYS_SETTING
-from starmart.operators.skew import BLOCK_ROWS_SETTING
-from starmart.plans.load import PARTITION_ROWS_SETTING
 from starmart.session import build_session
+from starmart.settings import MAX_BROADCAST_KEYS, MIN_BLOCK_ROWS, MIN_ROWS_TO_PARTITION
 from tests import odd_data
 from tests.support import write_data_folder
 
@@ -33,9 +31,9 @@ def cramped_spark(spark):
     Small inputs then take the plans that are meant for huge and skewed ones.
     """
     session = spark.newSession()
-    session.conf.set(BLOCK_ROWS_SETTING, "2")
-    session.conf.set(MAX_KEYS_SETTING, "0")
-    session.conf.set(PARTITION_ROWS_SETTING, "0")
+    session.conf.set(MIN_BLOCK_ROWS.name, "2")
+    session.conf.set(MAX_BROADCAST_KEYS.name, "0")
+    session.conf.set(MIN_ROWS_TO_PARTITION.name, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

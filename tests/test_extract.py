@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from starmart.plans.extract import land_days, land_range
+from starmart.settings import MIN_BLOCK_ROWS
 from starmart.sources.day_files import requested_days
 from starmart.sources.deliveries import Deliveries
 from starmart.sources.files import Folder
@@ -26,6 +27,7 @@ def test_files_are_landed_byte_for_byte(spark, tmp_path, monkeypatch, can_concat
     monkeypatch.setattr(Folder, "can_concatenate", lambda self: can_concatenate)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(MIN_BLOCK_ROWS.name, "100")
     files = [
         ("2021-02-08.csv", f" {HEADER}\t", ["", ' "unclosed, é\U0001f3fa ', csv_line(), csv_line() + "\r", ""]),
         ("2021-02-09.csv", HEADER, [csv_line(str(number)) for number in range(3000)]),

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.java_gateway import ensure_callback_server_started
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.errors import NoInputFiles
 from starmart.queries import (
@@ -48,6 +49,7 @@ STATED_IN_SQL = {
     quality.run_declared_checks: quality.DECLARED_CHECKS_SQL,
     quality.quality_gated_release: quality.RELEASED_FILES_SQL,
     quality.check_not_null_rows: quality.INCOMPLETE_LINES_SQL,
+    quality.fill_missing_values: quality.FILLED_LINES_SQL,
     quality.check_unique_line_key: quality.REPEATED_KEYS_SQL,
     quality.check_product_orphans: quality.PRODUCT_ORPHANS_SQL,
     quality.check_incoming_orphans: quality.INCOMING_ORPHANS_SQL,
@@ -62,6 +64,7 @@ STATED_IN_SQL = {
     arrivals.daily_volume_anomalies: arrivals.VOLUME_ANOMALIES_SQL,
     arrivals.backfill_run_history: arrivals.RUN_HISTORY_SQL,
     arrivals.resent_file_changes: arrivals.RESENT_FILE_CHANGES_SQL,
+    arrivals.shifted_line_keys: arrivals.SHIFTED_KEYS_SQL,
     increments.merge_staging_increment: increments.MERGED_LINES_SQL,
     increments.replace_resent_days: increments.LAST_FILE_VERSIONS_SQL,
     increments.upsert_fact_lines: increments.UPSERTED_FACTS_SQL,
@@ -86,6 +89,7 @@ STATED_IN_SQL = {
     returns.match_cancellations: returns.CANCELLATION_LINKS_SQL,
     returns.allocate_returned_units: returns.RETURN_ALLOCATIONS_SQL,
     returns.product_return_rates: returns.RETURN_RATES_SQL,
+    returns.revenue_net_of_returns: returns.NET_REVENUE_SQL,
     customers.customer_country_history: customers.COUNTRY_HISTORY_SQL,
     customers.customer_rfm_scores: customers.RFM_SCORES_SQL,
     customers.cohort_retention: customers.COHORT_RETENTION_SQL,
@@ -107,6 +111,10 @@ SETTINGS = {
 NEED_A_FILE = (warehouse.daily_warehouse_run, files.load_staging_table, files.scan_day_files)
 
 
+def _columns(table):
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
+
+
 def _run_apart(spark, query, data_dir):
     """The query's result and plan, from a session of its own, as queries register views under the same names."""
     session = spark.newSession()
@@ -140,7 +148,7 @@ def test_query_stays_in_the_jvm_and_matches_its_sql(request, outcomes, query, se
         assert slow_step not in plan
     if query in STATED_IN_SQL:
         expected = duck(request.getfixturevalue(SETTINGS[setting][1]), STATED_IN_SQL[query])
-        assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
+        assert _columns(result) == _columns(expected)
         assert bag(result) == bag(expected)
 
 
