@@ -36,7 +36,10 @@ WHERE file_day BETWEEN '2020-10-01' AND '2020-12-31' OR file_day IN ('2020-02-29
 def day_coverage(
     spark: SparkSession, data_dir: str, first: date = date(2019, 12, 1), last: date = date(2021, 1, 15)
 ) -> DataFrame:
-    """For each day of a period, whether its file is there, and how long its gap lasts if not."""
+    """For each day of a period, whether its file is there, and how long its gap lasts if not.
+
+    ``n_rows_dated`` shows whether the trade of a missing day came in other files after all.
+    """
     return arrivals.day_coverage(invoice_lines(spark, data_dir), first, last)
 
 
@@ -53,7 +56,10 @@ FROM days"""
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days after their invoice the lines first arrive."""
+    """How many days after their invoice the lines first arrive.
+
+    ``share_arrived`` tells how far back an incremental load must look to catch a given share of the lines.
+    """
     return arrivals.late_arrivals(invoice_lines(spark, data_dir))
 
 
@@ -68,7 +74,11 @@ FROM delays d"""
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's number of lines, flagged where it is far from what that weekday usually brings."""
+    """Each day's number of lines, flagged where it is far from what that weekday usually brings.
+
+    The baseline is the median of the five weeks before. Less than half of it hints at a partial export, more than twice
+    at a doubled one.
+    """
     return arrivals.volume_anomalies(invoice_lines(spark, data_dir))
 
 
@@ -83,7 +93,10 @@ FROM (SELECT *, (SELECT median(n_lines)::BIGINT FROM days e WHERE d.date_day - e
 
 
 def backfill_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures of every past daily run, worked out in one pass."""
+    """The figures of every past daily run, worked out in one pass.
+
+    One row per file, with what a full reload of it and all files before it would have reported.
+    """
     return statistics.run_history(invoice_lines(spark, data_dir))
 
 
@@ -101,7 +114,10 @@ FROM runs JOIN lines ON lines.source_file <= runs.source_file GROUP BY ALL"""
 
 
 def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that were added and removed each time a day file was sent again."""
+    """The lines that were added and removed each time a day file was sent again.
+
+    Each version is compared with the one before. A corrected line shows as one removed and one added.
+    """
     return changes.resent_file_changes(invoice_lines(spark, data_dir), read_input(spark, data_dir, "incoming_lines"))
 
 

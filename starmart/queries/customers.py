@@ -26,7 +26,10 @@ FROM moves WINDOW customer AS (PARTITION BY customer_id ORDER BY invoice_date)""
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer scored from 1 to 5 on recency, frequency and money spent."""
+    """Each customer scored from 1 to 5 on recency, frequency and money spent.
+
+    A score says in which fifth of all customers one lies, 5 being the best. Guests and cancellations do not count.
+    """
     return customers.rfm_scores(distinct_lines(invoice_lines(spark, data_dir)))
 
 

@@ -40,7 +40,10 @@ GROUP BY ALL"""
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """The customers, products and countries that hold a large share of the raw rows."""
+    """The customers, products and countries that hold a large share of the raw rows.
+
+    These are the keys that would overload one task in a plain join or window.
+    """
     return sketches.heavy_keys(invoice_lines(spark, data_dir), min_share)
 
 

@@ -47,7 +47,10 @@ def extract_day_range(
     first: date = date(2021, 2, 15),
     last: date = date(2021, 4, 25),
 ) -> DataFrame:
-    """Land the file of every day in a range, and say of each day whether it was landed, rejected or missing."""
+    """Land the file of every day in a range, and say of each day whether it was landed, rejected or missing.
+
+    A day takes its first delivery with a valid header, unchanged. Landed days also name that delivery and its size.
+    """
     outcomes = land_range(Deliveries.from_tables(spark, data_dir), first, last, target or new_target(spark, LANDING))
     return outcomes_frame(spark, outcomes).select("file_day", "status", "file_id", "n_lines", "n_bytes")
 
@@ -86,7 +89,10 @@ LEFT JOIN held USING (file_day) LEFT JOIN sizes USING (file_id)"""
 
 
 def extract_with_overwrite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Land all days, then take them again so that corrections replace them. One row per file held in the end."""
+    """Land all days, then take them again so that corrections replace them. One row per file held in the end.
+
+    A delivery with a wrong header is only counted, in ``n_rejected``, and never takes the place of a good file.
+    """
     source, folder = Deliveries.from_tables(spark, data_dir), target or new_target(spark, LANDING)
     land_days(source, None, folder)
     held = outcomes_frame(spark, land_days(source, None, folder, overwrite=True)).where("status <> 'rejected'")
@@ -104,7 +110,10 @@ QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY delivered_at DESC, fi
 
 
 def scan_day_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Land all days and read the folder back as typed rows, each with the name of its file."""
+    """Land all days and read the folder back as typed rows, each with the name of its file.
+
+    Repeated lines stay. Malformed ones give no row, and their number is logged.
+    """
     folder = target or new_target(spark, LANDING)
     land_days(Deliveries.from_tables(spark, data_dir), None, folder)
     return scan_folder(spark, folder).rows
@@ -116,7 +125,10 @@ SCANNED_ROWS_SQL = f"WITH {FILES} SELECT * FROM held_rows"
 def load_staging_table(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Land all days and load the folder into the staging table: typed, without repeats, with lineage."""
+    """Land all days and load the folder into the staging table: typed, without repeats, with lineage.
+
+    Malformed lines go to the warehouse's quarantine table. With ``strict`` they fail the load, and the old table stays.
+    """
     warehouse = Warehouse(spark, target or new_target(spark, "warehouse"))
     land_days(Deliveries.from_tables(spark, data_dir), None, warehouse.folder / LANDING)
     warehouse.load_folder(warehouse.folder / LANDING, strict)
@@ -127,7 +139,10 @@ LOADED_LINES_SQL = f"WITH {FILES}, {star('held_rows')} SELECT {EIGHT}, source_fi
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store every delivered line that would break a load, with its file, position and reason."""
+    """Store every delivered line that would break a load, with its file, position and reason.
+
+    The reason is ``fields`` for a line that does not split into eight, or else the first column that cannot be typed.
+    """
     quarantine = Table(spark, target or new_target(spark, "quarantine"))
     quarantine.replace(malformed_lines(Deliveries.from_tables(spark, data_dir).with_valid_header()))
     return quarantine.read()
@@ -154,7 +169,11 @@ FROM held LEFT JOIN parsed USING (file_id) GROUP BY held.file_name"""
 
 
 def union_files_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all day files, also of those whose columns are reordered, missing or extra."""
+    """The rows of all day files, also of those whose columns are reordered, missing or extra.
+
+    Columns are matched by their names in the header. This rescues what the header check would reject after the source
+    has changed its layout.
+    """
     return union_by_header(Deliveries.from_tables(spark, data_dir))
 
 

@@ -25,7 +25,10 @@ def _last_state(spark: SparkSession, data_dir: str, table: IncrementalTable) ->
 
 
 def merge_staging_increment(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the batches into the staging table, adding only the lines that it does not hold yet."""
+    """Merge the batches into the staging table, adding only the lines that it does not hold yet.
+
+    The result equals a full reload. Each batch logs how many rows it added and how many it skipped.
+    """
     return _last_state(spark, data_dir, StagingLines(spark, target or new_target(spark, "staging")))
 
 
@@ -33,7 +36,11 @@ MERGED_LINES_SQL = f"WITH {star(ALL_ROWS)} SELECT {EIGHT}, source_file, is_cance
 
 
 def replace_resent_days(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep the raw rows of the last version of each file."""
+    """Keep the raw rows of the last version of each file.
+
+    A batch replaces the files that it holds and touches no other, so a row that a resent file lacks is gone.
+    ``batch_no`` is 0 for the rows that the table started with.
+    """
     return _last_state(spark, data_dir, RawFiles(spark, target or new_target(spark, "raw-files")))
 
 
@@ -41,7 +48,10 @@ LAST_FILE_VERSIONS_SQL = f"SELECT * FROM {ALL_ROWS} QUALIFY batch_no = max(batch
 
 
 def upsert_fact_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert the batches into the fact table by surrogate key, so that corrected lines replace their originals."""
+    """Upsert the batches into the fact table by surrogate key, so that corrected lines replace their originals.
+
+    Each row names the batch that last brought its key. Rows without a key are stored apart.
+    """
     return _last_state(spark, data_dir, UpsertedFacts(spark, target or new_target(spark, "facts")))
 
 
@@ -68,7 +78,11 @@ LEFT JOIN (WITH {STAR} SELECT {key}, old, true AS was_there FROM {model} old) be
 
 
 def merge_dim_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the batches into the customer dimension, and mark what they changed."""
+    """Merge the batches into the customer dimension, and mark what they changed.
+
+    The result equals a full rebuild. ``change_kind`` is ``inserted``, ``updated`` or ``unchanged`` since before the
+    batches.
+    """
     dimension = CustomerDimension(spark, target or new_target(spark, "customers"))
     before, after = _first_and_last_state(spark, data_dir, dimension)
     return with_change_kind(after, before, "customer_id")
@@ -78,7 +92,10 @@ MERGED_CUSTOMERS_SQL = _merged_dimension_sql("dim_customers", "customer_id")
 
 
 def merge_dim_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the batches into the product dimension, and mark what they changed."""
+    """Merge the batches into the product dimension, and mark what they changed.
+
+    A line that is sent again does not raise ``n_times_sold``, so the result equals a full rebuild.
+    """
     dimension = ProductDimension(spark, target or new_target(spark, "products"))
     before, after = _first_and_last_state(spark, data_dir, dimension)
     return with_change_kind(after, before, "stock_code")
@@ -88,7 +105,10 @@ MERGED_PRODUCTS_SQL = _merged_dimension_sql("dim_products", "stock_code")
 
 
 def refresh_daily_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep daily totals right as the batches bring new days and late lines for old ones."""
+    """Keep daily totals right as the batches bring new days and late lines for old ones.
+
+    Only days that gain a line are summed again. ``last_batch_no`` tells a reader which days have moved since a report.
+    """
     return _last_state(spark, data_dir, DailyTotals(spark, target or new_target(spark, "daily-totals")))
 
 

@@ -30,7 +30,10 @@ GROUP BY ALL"""
 
 
 def description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The other descriptions that each product was sold under, with their distance from the current one."""
+    """The other descriptions that each product was sold under, with their distance from the current one.
+
+    A small ``edit_distance`` points to a typo, a large one to a new name or a reused code.
+    """
     return history.description_variants(invoice_lines(spark, data_dir))
 
 
@@ -51,7 +54,10 @@ FROM (SELECT *, array_to_string(list_distinct(string_split(description || curren
 
 
 def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock codes that are one product, linked directly or in chains by shared descriptions."""
+    """The stock codes that are one product, linked directly or in chains by shared descriptions.
+
+    Grouping by ``family_code`` keeps a product's history together when it is listed anew.
+    """
     return families.product_code_families(invoice_lines(spark, data_dir))
 
 
@@ -66,7 +72,10 @@ SELECT stock_code, min(relative) AS family_code, count(*) AS family_size FROM re
 
 
 def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
-    """The pairs of products that are bought together, with their lift."""
+    """The pairs of products that are bought together, with their lift.
+
+    A lift of 1 means that two products share an invoice no more often than chance would have it.
+    """
     return Baskets(basket_items(invoice_lines(spark, data_dir))).pairs(min_baskets)
 
 
@@ -85,7 +94,10 @@ GROUP BY a.stock_code, b.stock_code, a.n, b.n HAVING n_both >= 5"""
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of two to four products that are often on one invoice, as candidates for bundles."""
+    """The sets of two to four products that are often on one invoice, as candidates for bundles.
+
+    Often means on at least 0.5% of the sales invoices, and on five or more.
+    """
     return Baskets(basket_items(invoice_lines(spark, data_dir))).frequent_sets()
 
 

@@ -14,7 +14,11 @@ from starmart.sources.tables import Table
 
 
 def quality_test_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the star schema and report the failures of each of its 19 standard tests."""
+    """Build the star schema and report the failures of each of its 19 standard tests.
+
+    Keys must be filled and unique, and every fact must find its dimensions. To stop on a failure, call
+    ``Warehouse.test``, which returns the verdict together with this report.
+    """
     verdict = build_warehouse(invoice_lines(spark, data_dir), target or new_target(spark, "warehouse")).test()
     return verdict.report.select("model_name", "column_name", "test_kind", "failures", "status")
 
@@ -52,7 +56,11 @@ TEST_REPORT_SQL = f"WITH {STAR} SELECT *, if(failures = 0, 'pass', 'fail') AS st
 
 
 def run_declared_checks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the star schema and run on it whatever tests the rule table declares."""
+    """Build the star schema and run on it whatever tests the rule table declares.
+
+    One row per rule, with the status ``pass``, ``fail``, or ``error`` if it cannot run. To stop on a failure, call
+    ``Warehouse.test_declared``, which returns the verdict together with this report.
+    """
     warehouse = build_warehouse(invoice_lines(spark, data_dir), target or new_target(spark, "warehouse"))
     return warehouse.test_declared(read_input(spark, data_dir, "quality_rules")).report
 
@@ -94,7 +102,11 @@ USING (rule_id)"""
 
 
 def quality_gated_release(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Release the lines of sound files, hold back files with missing values or clashing keys, and list all files."""
+    """Release the lines of sound files, hold back files with missing values or clashing keys, and list all files.
+
+    Each file is judged alone and goes whole to the table ``released`` or ``blocked``. To stop on a blocked file, call
+    ``release_sound_files``, which returns the verdict together with this report.
+    """
     target = target or new_target(spark, "release")
     released, blocked = Table(spark, f"{target}/released"), Table(spark, f"{target}/blocked")
     return release_sound_files(invoice_lines(spark, data_dir), released, blocked).report
@@ -112,7 +124,10 @@ FROM (SELECT *, count(*) OVER (PARTITION BY source_file, key) AS n_sharing FROM
 
 
 def check_not_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines behind the failures of the staged lines' not-null tests."""
+    """The lines behind the failures of the staged lines' not-null tests.
+
+    A line comes once for each test that it fails, with the first file that holds it.
+    """
     return audits.incomplete_lines(invoice_lines(spark, data_dir))
 
 
@@ -181,7 +196,10 @@ FROM lines ANTI JOIN dim_products USING (stock_code) WHERE stock_code IS NOT NUL
 
 
 def check_incoming_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, products and days that the incoming lines need and the current dimensions lack."""
+    """The customers, products and days that the incoming lines need and the current dimensions lack.
+
+    Run before a merge, it shows which dimension rows have to come first, and how many lines wait for each.
+    """
     return audits.incoming_orphans(invoice_lines(spark, data_dir), read_input(spark, data_dir, "incoming_lines"))
 
 
@@ -199,7 +217,10 @@ children AS (
 
 
 def inconsistent_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoices whose lines contradict each other or their cancellation mark."""
+    """Invoices whose lines contradict each other or their cancellation mark.
+
+    An invoice should have one customer, country and time, and negative quantities exactly if it is a cancellation.
+    """
     return audits.inconsistent_invoices(invoice_lines(spark, data_dir))
 
 
@@ -213,7 +234,10 @@ HAVING n_customers > 1 OR n_countries > 1 OR n_times > 1 OR n_wrong_sign > 0"""
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales whose price is far from the product's usual one, as after a slipped decimal point."""
+    """Sales whose price is far from the product's usual one, as after a slipped decimal point.
+
+    A price is far if it is five times the product's median or more, or a fifth of it or less.
+    """
     return audits.price_outliers(invoice_lines(spark, data_dir))
 
 

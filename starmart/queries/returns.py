@@ -8,7 +8,10 @@ from starmart.sources.inputs import invoice_lines
 
 
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cancellation with the same customer's latest purchase of the product in the 90 days before."""
+    """Each cancellation with the same customer's latest purchase of the product in the 90 days before.
+
+    The export does not say what a cancellation takes back, so this is a guess. Guests' cancellations find no sale.
+    """
     return returns.match_cancellations(invoice_lines(spark, data_dir))
 
 
@@ -49,7 +52,10 @@ FROM entries GROUP BY month_start"""
 
 
 def allocate_returned_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returned units settled against earlier purchases, oldest first, with the excess that finds none."""
+    """Returned units settled against earlier purchases, oldest first, with the excess that finds none.
+
+    In contrast to ``match_cancellations``, no unit is returned twice, and there is no time limit.
+    """
     return returns.allocate_returns(invoice_lines(spark, data_dir))
 
 

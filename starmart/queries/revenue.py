@@ -31,7 +31,10 @@ FROM (SELECT date_day, count(DISTINCT invoice_no) FILTER (NOT is_cancellation) A
 
 
 def weekly_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's weekly units and revenue, beside the week before and the year before."""
+    """Each product's weekly units and revenue, beside the week before and the year before.
+
+    Weeks are those of ISO 8601, and a year is 52 of them. A week without a sale has no row, and compares as null.
+    """
     return revenue.weekly_product_revenue(_lines(spark, data_dir))
 
 
@@ -48,7 +51,10 @@ LEFT JOIN weeks y ON y.stock_code = w.stock_code AND y.week_start = w.week_start
 
 
 def country_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, orders and customers by country and month, with subtotals and a grand total."""
+    """Revenue, orders and customers by country and month, with subtotals and a grand total.
+
+    Orders and customers are counted exactly at each ``grain``, so unlike money they do not add up across rows.
+    """
     return revenue.country_month_rollup(_lines(spark, data_dir))
 
 
@@ -120,7 +126,10 @@ FROM sales GROUP BY month_start, country"""
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products ranked by revenue and classed by their cumulative share of it."""
+    """All products ranked by revenue and classed by their cumulative share of it.
+
+    Class A brings the first 80% of the revenue, B the next 15%, and C the rest.
+    """
     return revenue.product_abc_classes(_lines(spark, data_dir))
 
 

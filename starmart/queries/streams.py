@@ -93,7 +93,10 @@ def stream_match_cancellations(spark: SparkSession, data_dir: str, target: str |
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Count each file's missing values as its rows arrive."""
+    """Count each file's missing values as its rows arrive.
+
+    A file fails as soon as a row lacks its invoice, product, time or quantity. A missing customer is only counted.
+    """
     target = target or new_target(spark, "file-counts")
     return catch_up(null_counts_by_file(_arriving_lines(spark, data_dir)), FileCounts(spark, target), target)
 

@@ -44,7 +44,10 @@ def _stored(model: DataFrame, name: str, target: str | None) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store each line once, with its first file, and report how many duplicates that removed."""
+    """Store each line once, with its first file, and report how many duplicates that removed.
+
+    Descriptions are stripped only after the comparison, and cancellations are flagged but kept.
+    """
     raw, table = invoice_lines(spark, data_dir), _warehouse(spark, target).table("clean_lines")
     store_lines(cleaning.clean_lines(cleaning.by_natural_key(raw).cluster(raw)), table)
     return table.read()
@@ -54,7 +57,10 @@ CLEAN_LINES_SQL = f"WITH {STAR} SELECT {EIGHT}, source_file, is_cancellation FRO
 
 
 def stage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean line with its day, amount, sequence number and surrogate key."""
+    """Each clean line with its day, amount, sequence number and surrogate key.
+
+    The export has no line number, and invoice, product and time can repeat, so the key includes the sequence number.
+    """
     return staging.stage_lines(staging.staging_lines(invoice_lines(spark, data_dir)))
 
 
@@ -62,7 +68,11 @@ STAGE_LINES_SQL = f"WITH {STAR} SELECT * FROM stage_lines"
 
 
 def dim_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the customer dimension."""
+    """Replace the customer dimension.
+
+    One row per customer with its latest country, first and last visit and number of invoices. All guests share the row
+    ``UNKNOWN``, so that no fact lacks its customer.
+    """
     return _stored(dimensions.dim_customers(invoice_lines(spark, data_dir)), "dim_customers", target)
 
 
@@ -70,7 +80,11 @@ DIM_CUSTOMERS_SQL = f"WITH {STAR} SELECT * FROM dim_customers"
 
 
 def dim_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the product dimension."""
+    """Replace the product dimension.
+
+    One row per stock code that was ever sold, with its latest description, its price range and its number of sale
+    lines.
+    """
     lines = cleaning.distinct_lines(invoice_lines(spark, data_dir))
     return _stored(dimensions.dim_products(lines), "dim_products", target)
 
@@ -79,7 +93,11 @@ DIM_PRODUCTS_SQL = f"WITH {STAR} SELECT * FROM dim_products"
 
 
 def dim_date(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the date dimension."""
+    """Replace the date dimension.
+
+    One row for every day from the first invoice to the last, so that reports by day have no holes. Weekdays count from
+    0 for Sunday, and weeks are those of ISO 8601.
+    """
     return _stored(calendar.dim_date(invoice_lines(spark, data_dir)), "dim_date", target)
 
 
@@ -87,7 +105,10 @@ DIM_DATE_SQL = f"WITH {STAR} SELECT * FROM dim_date"
 
 
 def fact_order_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the fact table."""
+    """Replace the fact table.
+
+    One row per line, cancellations included, with its amount, its surrogate key and the keys of the three dimensions.
+    """
     warehouse = _warehouse(spark, target)
     warehouse.build_facts_from(invoice_lines(spark, data_dir))
     return warehouse.read(FACT)
@@ -97,7 +118,10 @@ FACT_ORDER_LINES_SQL = f"WITH {STAR} SELECT * FROM fact_order_lines"
 
 
 def fiscal_holiday_calendar(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the calendar of fiscal periods, holidays and business days per country."""
+    """Replace the calendar of fiscal periods, holidays and business days per country.
+
+    The fiscal year starts on 1 April and is named for that start. A business day is a weekday that is no holiday there.
+    """
     days = calendar.fiscal_holiday_calendar(invoice_lines(spark, data_dir), read_input(spark, data_dir, "holidays"))
     return _stored(days, "dim_country_days", target)
 
@@ -115,7 +139,10 @@ GROUP BY c.country, date_day, year, month, is_weekend"""
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build and store the whole star schema, and give the rows and distinct keys of each model."""
+    """Build and store the whole star schema, and give the rows and distinct keys of each model.
+
+    The models are then known to ``spark.sql`` by name. Fewer keys than rows show that a key is missing or shared.
+    """
     warehouse = build_warehouse(invoice_lines(spark, data_dir), target or new_target(spark, "warehouse"))
     return statistics.model_sizes(warehouse.models())
 
@@ -130,7 +157,10 @@ UNION ALL SELECT 'fact_order_lines', count(*), count(DISTINCT order_line_id) FRO
 
 
 def star_join_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fact line with the attributes of its customer, product and day."""
+    """Every fact line with the attributes of its customer, product and day.
+
+    It is the one wide table that analysis tools ask for. Where a dimension lacks the key, its attributes are null.
+    """
     warehouse = _warehouse(spark, None)
     warehouse.load_rows(invoice_lines(spark, data_dir))
     warehouse.build_marts(["dim_customers", "dim_products", "dim_date"])
@@ -148,7 +178,11 @@ LEFT JOIN dim_date USING (date_day)"""
 
 
 def warehouse_sql_query(spark: SparkSession, data_dir: str, query: str = TRADE_BY_WEEKDAY_AND_HOUR) -> DataFrame:
-    """Answer a SQL question about the models without storing them; only what it needs is computed."""
+    """Answer a SQL question about the models without storing them; only what it needs is computed.
+
+    The query may name ``staging_lines``, ``stage_lines`` and the four marts. By default it asks at which hours of which
+    weekdays the shop sells.
+    """
     return run_sql(star_models(staging.staging_lines(invoice_lines(spark, data_dir))), query)
 
 
@@ -168,7 +202,11 @@ def preview_fact_table(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def run_statistics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The figures of a full run, also stored as ``run_statistics.json``."""
+    """The figures of a full run, also stored as ``run_statistics.json``.
+
+    One row: what was read, loaded and removed, the sizes of the dimensions, and the trade. ``net_revenue`` leaves
+    cancellations out rather than subtracting them.
+    """
     figures = statistics.run_statistics(invoice_lines(spark, data_dir))
     folder = Folder(spark, target or new_target(spark, "statistics"))
     folder.publish_text("run_statistics.json", figures.select(F.to_json(F.struct("*"))).first()[0])
@@ -189,10 +227,18 @@ FROM lines"""
 
 
 def daily_warehouse_run(
-    spark: SparkSession, data_dir: str, target: str | None = None, days: Iterable[date] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    days: Iterable[date] | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """The whole daily job, from delivered files to tested marts, summed up in one row."""
-    run = run_daily(Deliveries.from_tables(spark, data_dir), days, target or new_target(spark, "warehouse"))
+    """The whole daily job, from delivered files to tested marts, summed up in one row.
+
+    It lands the given days, or all delivered ones, reloads the staging table from all landed files, rebuilds the marts
+    and runs the standard tests. ``passed`` is false if a test failed; the tables stay for inspection.
+    """
+    run = run_daily(Deliveries.from_tables(spark, data_dir), days, target or new_target(spark, "warehouse"), run_id)
     counts = {
         "n_files": run.load.n_files,
         "n_malformed": run.load.n_malformed,
@@ -222,7 +268,11 @@ FROM lines"""
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, target: str | None = None, run_id: str = "1") -> DataFrame:
-    """Leave a run after its load and first mart, start it again, and give the daily totals of its fact table."""
+    """Leave a run after its load and first mart, start it again, and give the daily totals of its fact table.
+
+    The second start finds the finished steps in the run's journal and does only the rest, so the tables equal those of
+    an unbroken run.
+    """
     raw, target = invoice_lines(spark, data_dir), target or new_target(spark, "warehouse")
     unfinished = Run(Warehouse(spark, target), run_id)
     unfinished.load_rows(raw)
