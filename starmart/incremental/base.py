@@ -12,6 +12,7 @@ from starmart.operators.cleaning import by_natural_key
 from starmart.operators.frames import join_on_values, narrowed, stack
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.inputs import batches
+from starmart.sources.scratch import materialize_with_figures, new_workspace
 from starmart.sources.tables import WEEK, BatchId, Table, Write, by_period
 
 # The batch number of the rows that a table starts from.
@@ -72,9 +73,11 @@ def upsert(
 
 def merge_into(table: Table, batch: BatchId, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Write:
     """Rewrite the partitions that the changes fall in as ``merge`` of their stored rows and the changes."""
-    if touched := table.partitions_touched_by(changes):
-        changes = changes.unionByName(table.read(touched))
-    return table.add(merge(changes), batch, superseding=touched)
+    if not table.exists():
+        return table.add(merge(changes), batch)
+    with new_workspace(table.spark) as workspace:
+        changes, found = materialize_with_figures(changes, workspace, touched=F.collect_set(table.partition_name))
+        return table.add(merge(changes.unionByName(table.read(found["touched"]))), batch, found["touched"])
 
 
 class Ledger:

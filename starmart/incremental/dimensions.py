@@ -5,30 +5,28 @@ and latest values do not mind repeats; the counts do, so a ledger makes sure tha
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.functions.lines import has_all, is_sale
 from starmart.incremental.base import DEFAULT_PERIOD, Ledger, LineLedger, merge_into
 from starmart.operators import dimensions
 from starmart.schemas import LINE_COLUMNS
-from starmart.sources.tables import BatchId, Layout, Table, Write
+from starmart.sources.tables import BatchId, Table, Write, by_hash
 
-_ORDER = ("customer_id", "invoice_no")
+# A batch rewrites only the partitions of its own members. A huge dimension that is fed in small batches wants more.
+DIMENSION_PARTITIONS = 8
 
+_ORDER = ("customer_id", "invoice_no")
 
-def _by_invoice_range(n_digits: int = 6, n_partitions: int = 4096) -> Layout:
-    """Invoices are numbered in sequence, so all but their last digits put a batch's orders in few partitions."""
-    invoice_range = F.left("invoice_no", F.length("invoice_no") - n_digits)
-    partition = F.pmod(F.xxhash64(invoice_range), F.lit(n_partitions))
-    return Layout(f"{n_partitions} hashes of invoice_no less {n_digits} digits", partition)
+# Invoices are numbered in sequence, so all but their last six digits put a batch's orders in few partitions.
+_INVOICE_RANGE = "left(invoice_no, length(invoice_no) - 6)"
 
 
 class CustomerDimension:
     """The customer dimension. A late row never overrides the country of a newer one."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/members")
-        self.orders = Ledger(Table(spark, f"{path}/orders", _by_invoice_range()), _ORDER)
+    def __init__(self, spark: SparkSession, path: str, n_partitions: int = DIMENSION_PARTITIONS):
+        self.table = Table(spark, f"{path}/members", by_hash("customer_id", n_partitions))
+        self.orders = Ledger(Table(spark, f"{path}/orders", by_hash(_INVOICE_RANGE, 4096)), _ORDER)
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
         if done := self.table.applied(batch_no):
@@ -44,8 +42,10 @@ class CustomerDimension:
 class ProductDimension:
     """The product dimension. A line that is sent again is not counted again."""
 
-    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
-        self.table = Table(spark, f"{path}/members")
+    def __init__(
+        self, spark: SparkSession, path: str, n_partitions: int = DIMENSION_PARTITIONS, period: str = DEFAULT_PERIOD
+    ):
+        self.table = Table(spark, f"{path}/members", by_hash("stock_code", n_partitions))
         self.sales = LineLedger(spark, f"{path}/sales", period)
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
@@ -69,7 +69,7 @@ def _levels(weekly: DataFrame, origins: Sequence[int], half_lives: Sequence[int]
     """
     age = F.col("origin") - F.col("week")
 
-    def level(half_life: int):
+    def level(half_life: int) -> Column:
         decay = 0.5 ** (1 / half_life)
         weighted = F.sum(F.when(age > 0, F.sqrt("units") * F.pow(decay, age - 1)))
         weights = (1 - F.pow(decay, F.max(age))) / (1 - decay)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
@@ -29,7 +29,7 @@ def association_rules(purchases: DataFrame) -> DataFrame:
     A product's confidences add up to the mean size of its baskets, so few of them can reach ``MIN_CONFIDENCE``.
     """
 
-    def rule(given: str, then: str):
+    def rule(given: str, then: str) -> Column:
         return F.struct(
             F.col(f"stock_code_{given}").alias("stock_code"),
             F.col(f"stock_code_{then}").alias("suggestion"),

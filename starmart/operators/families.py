@@ -2,14 +2,14 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.lines import has_all, is_sale
 from starmart.functions.text import strip
 from starmart.operators.frames import stack
 from starmart.operators.skew import Groups, Span, running_count, running_min
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, materialize_with_figures
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,8 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for pass_no in count():
         both_ways = F.inline(F.array(F.struct(node, neighbour), _edge(neighbour, node)))
-        edges = materialize(edges.where(node != neighbour).select(both_ways).distinct())
-        if edges.isEmpty():
+        edges = edges.where(node != neighbour).select(both_ways).distinct()
+        edges, remaining = materialize_with_figures(edges, n_edges=F.count("*"))
+        if remaining["n_edges"] == 0:
             break
         own, other = (F.struct(F.xxhash64(end, F.lit(pass_no)), end.alias("leader")) for end in (node, neighbour))
         leaders = materialize(edges.groupBy("node").agg(F.min(F.least(own, other))["leader"].alias("leader")))
@@ -41,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _edge(start, end):
+def _edge(start: Column, end: Column) -> Column:
     return F.struct(start.alias("node"), end.alias("neighbour"))
 
 

@@ -78,7 +78,10 @@ def description_variants(raw: DataFrame) -> DataFrame:
     counts = distinct_lines(narrowed(sales, others, spelling)).groupBy(*spelling).agg(F.count("*").alias("n_lines"))
     return (
         others.join(counts, spelling)
-        .groupBy("stock_code", strip("description").alias("description"), "current_description")
+        .withColumn("description", strip("description"))
+        # Distances cost far more than their bytes suggest, so adaptive execution must not merge these tasks.
+        .repartition(raw.sparkSession.sparkContext.defaultParallelism, *spelling)
+        .groupBy(*spelling, "current_description")
         .agg(total("n_lines").alias("n_lines"), F.max("last_used_at").alias("last_used_at"))
         .withColumn("edit_distance", F.levenshtein("description", "current_description"))
     )

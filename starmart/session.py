@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression is slower than running many of the smaller jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch runs the same plans. With room for their generated code, it is compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "3000",
 }
 
 

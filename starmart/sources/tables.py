@@ -56,6 +56,11 @@ def by_name(text: str) -> Layout:
     return Layout(text, F.when(F.col(text).rlike(r"^[0-9a-z.-]{1,60}\z"), F.col(text)).otherwise(F.sha2(text, 256)))
 
 
+def by_hash(key: str, n_partitions: int) -> Layout:
+    """A fixed number of partitions, by the hash of a column or another SQL expression."""
+    return Layout(f"{n_partitions} hashes of {key}", F.pmod(F.xxhash64(F.expr(key)), F.lit(n_partitions)))
+
+
 @dataclass(frozen=True)
 class Write:
     """One finished write: where its rows are, how many, and the figures its author wanted kept with it."""
