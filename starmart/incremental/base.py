@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.cleaning import by_natural_key
+from starmart.operators.cleaning import CHECKOUT, by_checkout
 from starmart.operators.frames import join_on_values, narrowed, stack
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.inputs import batches
@@ -21,9 +21,6 @@ INITIAL_LOAD = None
 # The stretch of time in one partition of a table of lines. Choose ``DAY`` once a day's lines fill several files.
 DEFAULT_PERIOD = WEEK
 
-# Copies of a line agree on these, and so do lines that compete for a sequence number.
-INVOICE = ("invoice_no", "invoice_date")
-
 
 class IncrementalTable(Protocol):
     def apply(self, batch_no: BatchId, raw: DataFrame) -> object:
@@ -96,7 +93,7 @@ class Ledger:
         """Append, once each, those of the rows that the ledger lacks."""
         if done := self.table.applied(batch):
             return done
-        held = related_rows(self.table, rows, [name for name in INVOICE if name in self.identity])
+        held = related_rows(self.table, rows, [name for name in CHECKOUT if name in self.identity])
         if held is None:
             return self._admit_all(batch, rows)
         both = stack([rows, held.select(*self.identity, F.lit(True).alias("_held"))])
@@ -122,5 +119,5 @@ class LineLedger(Ledger):
 
     def _admit_all(self, batch: BatchId, rows: DataFrame) -> Write:
         """A first load is the whole history, so it is shuffled only once, both to drop copies and to be laid out."""
-        lines = by_natural_key(rows).apply(rows, lambda group, _: self._once_each(group), ranged=True)
+        lines = by_checkout(rows).apply(rows, lambda group, _: self._once_each(group), ranged=True)
         return self.table.add(lines, batch, clustered=True)

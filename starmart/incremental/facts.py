@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.lines import has_all, lacks_any
-from starmart.incremental.base import DEFAULT_PERIOD, INVOICE, partitions_where, related_rows, upsert
-from starmart.operators.cleaning import by_natural_key, copies
+from starmart.functions.text import strip
+from starmart.incremental.base import DEFAULT_PERIOD, partitions_where, related_rows, upsert
+from starmart.operators.cleaning import CHECKOUT, by_checkout, copies
 from starmart.operators.frames import stack
 from starmart.operators.skew import Groups
-from starmart.operators.staging import fact_order_lines, facts_from_raw, with_line_seq, with_staged_columns
+from starmart.operators.staging import (
+    fact_order_lines,
+    facts_from_raw,
+    sequence_order,
+    with_line_seq,
+    with_staged_columns,
+)
 from starmart.parallel import side_by_side
 from starmart.schemas import FACT_COLUMNS, LINE_COLUMNS, NATURAL_KEY
 from starmart.sources.scratch import materialize, materialize_with_figures, new_workspace
@@ -98,7 +105,7 @@ class AccumulatedFacts:
         if done := self.table.applied(batch_no):
             return done
         rows = raw.select(*LINE_COLUMNS, F.lit(False).alias("is_held"), F.lit(None).cast("string").alias("held_key"))
-        held = related_rows(self.table, rows, INVOICE)
+        held = related_rows(self.table, rows, CHECKOUT)
         if held is None:
             return self.table.add(self._facts(rows, by_time=True).drop("is_held", "held_key"), batch_no, clustered=True)
 
@@ -119,9 +126,9 @@ class AccumulatedFacts:
     def _facts(rows: DataFrame, by_time: bool = False) -> DataFrame:
         """The facts of new and held rows, numbered together. Each says whether it ``is_held``, and by which key."""
 
-        def numbered(group: DataFrame, keys: Groups) -> DataFrame:
+        def numbered(group: DataFrame, checkouts: Groups) -> DataFrame:
             lines = copies(group).agg(F.bool_or("is_held").alias("is_held"), F.max("held_key").alias("held_key"))
-            return with_line_seq(lines, keys)
+            return with_line_seq(lines, checkouts, sequence_order(strip("description")))
 
-        staged = with_staged_columns(by_natural_key(rows).apply(rows, numbered, by_time))
+        staged = with_staged_columns(by_checkout(rows).apply(rows, numbered, by_time))
         return fact_order_lines(staged, "description", "country", "is_held", "held_key")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.lines import has_all
-from starmart.incremental.base import DEFAULT_PERIOD, INVOICE, LineLedger, partitions_where, related_rows, upsert
-from starmart.operators.cleaning import CLEAN_COLUMNS, by_natural_key, copies, first_copies, tidy
+from starmart.incremental.base import DEFAULT_PERIOD, LineLedger, partitions_where, related_rows, upsert
+from starmart.operators.cleaning import CHECKOUT, CLEAN_COLUMNS, by_checkout, copies, first_copies, tidy
 from starmart.operators.frames import stack
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.scratch import materialize_with_figures, new_workspace
@@ -81,9 +81,9 @@ class StagingLines:
 
     def _merge(self, batch_no: BatchId, raw: DataFrame) -> Write:
         figures = {"n_rows_raw": raw.count()}
-        held = related_rows(self.table, raw, INVOICE)
+        held = related_rows(self.table, raw, CHECKOUT)
         if held is None:
-            lines = by_natural_key(raw).apply(raw, lambda rows, _: first_copies(rows), ranged=True)
+            lines = by_checkout(raw).apply(raw, lambda rows, _: first_copies(rows), ranged=True)
             return self.table.add(lines.drop("n_copies"), batch_no, figures=figures, clustered=True)
 
         both = stack([raw, held.withColumnRenamed("source_file", "held_file")])

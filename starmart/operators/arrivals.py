@@ -10,7 +10,7 @@ from starmart.functions.aggregates import money_total, ratio, total
 from starmart.functions.dates import day_of_week, file_day, invoice_day
 from starmart.functions.lines import amount, has_all
 from starmart.operators.calendar import calendar_days, trading_days
-from starmart.operators.cleaning import by_natural_key, distinct_lines, first_copies
+from starmart.operators.cleaning import by_checkout, distinct_lines, first_copies
 from starmart.sources.day_files import day_file_name
 
 
@@ -57,7 +57,7 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 
     It shows how far back an incremental load has to look.
     """
-    lines = first_copies(by_natural_key(raw).cluster(raw))
+    lines = first_copies(by_checkout(raw).cluster(raw))
     per_file_and_day = lines.groupBy("source_file", invoice_day().alias("date_day")).agg(
         F.count("*").alias("n_lines"), money_total(amount()).alias("amount")
     )

@@ -9,7 +9,7 @@ from starmart.functions.aggregates import money_total, total
 from starmart.functions.dates import invoice_day, month_start
 from starmart.functions.lines import amount, customer_key, has_all, is_cancellation, is_sale, lacks_any
 from starmart.operators.calendar import trading_days
-from starmart.operators.cleaning import by_natural_key, distinct_lines, first_copies
+from starmart.operators.cleaning import by_checkout, distinct_lines, first_copies
 from starmart.operators.frames import narrowed, stack
 from starmart.operators.ranks import exact_quantiles
 from starmart.operators.skew import Groups, Span, running_count
@@ -28,15 +28,23 @@ def incomplete_lines(raw: DataFrame) -> DataFrame:
 def repeated_natural_keys(raw: DataFrame) -> DataFrame:
     """The natural keys that several different lines share, which is why the surrogate key has a sequence number."""
 
-    def repeats(rows: DataFrame, keys: Groups) -> DataFrame:
-        # Distinct counts are dear, so they are taken only for the few keys that repeat.
-        repeated = keys.scan(distinct_lines(rows), LINE_COLUMNS, n_lines=running_count(Span.ALL)).where("n_lines > 1")
-        return repeated.groupBy(*NATURAL_KEY, "n_lines").agg(
-            F.count_distinct("quantity").alias("n_quantities"), F.count_distinct("unit_price").alias("n_prices")
+    def repeats(rows: DataFrame, checkouts: Groups) -> DataFrame:
+        # Distinct counts are dear, so they are taken only for the few keys that have several rows.
+        rows = distinct_lines(rows) if checkouts.oversized else rows
+        counted = checkouts.scan(rows, LINE_COLUMNS, ["stock_code"], n_rows=running_count(Span.ALL))
+        return (
+            distinct_lines(counted.where("n_rows > 1"))
+            .groupBy(*NATURAL_KEY)
+            .agg(
+                F.count("*").alias("n_lines"),
+                F.count_distinct("quantity").alias("n_quantities"),
+                F.count_distinct("unit_price").alias("n_prices"),
+            )
+            .where("n_lines > 1")
         )
 
     keyed = raw.where(has_all(*NATURAL_KEY))
-    return by_natural_key(keyed).apply(keyed, repeats)
+    return by_checkout(keyed).apply(keyed, repeats)
 
 
 def product_orphans(raw: DataFrame) -> DataFrame:

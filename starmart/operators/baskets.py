@@ -47,7 +47,7 @@ class Baskets:
 
         No list of all pairs is ever shuffled. Rare products are left out first. Each remaining item then sends one
         array, the more popular products of its basket, to its own product's task, where they are counted. A best
-        seller so receives next to nothing.
+        seller has few such partners and too many items for one task, so its arrays are counted where they arise.
 
         A giant basket would cost more than all items together, so it is not expanded. Products carry one bit per
         giant instead, and the bits that two products share complete their count.
@@ -130,16 +130,14 @@ class Baskets:
 
     def _pair_counts(self, members: DataFrame) -> DataFrame:
         """For each product ``id`` and more popular ``partner``, the summed weights of their common baskets."""
+
+        def counted(arrays: DataFrame, _: Groups) -> DataFrame:
+            partners = arrays.select("id", "weight", F.explode("partners").alias("partner"))
+            return partners.groupBy("id", "partner").agg(F.sum("weight").alias("n_both"))
+
         is_tiled = self.max_size > self.tile_size
-        partners = self._partners_by_tile(members) if is_tiled else _partners_within(_tiles(members, F.lit(0)))
-        # Without tiles, the one shuffle that brings the arrays to their products also serves the count.
-        return (
-            partners.where("size(partners) > 0")
-            .repartition("id", *(["tile"] if is_tiled else []))
-            .select("id", "weight", F.explode("partners").alias("partner"))
-            .groupBy("id", "partner")
-            .agg(F.sum("weight").alias("n_both"))
-        )
+        arrays = self._partners_by_tile(members) if is_tiled else _partners_within(_tiles(members, F.lit(0)))
+        return Groups.measure(members, ["id"]).apply(arrays.where("size(partners) > 0"), counted)
 
     def _partners_by_tile(self, members: DataFrame) -> DataFrame:
         """For each item and each ``tile`` of its basket, the tile's more popular products as ``partners``."""
@@ -153,7 +151,7 @@ class Baskets:
         visits = split.select("basket", F.col("ids").alias("visitors"), F.explode(other_tiles).alias("tile"))
         across = visits.join(split.hint("shuffle_hash"), ["basket", "tile"]).withColumn("id", F.explode("visitors"))
         more_popular = F.filter("ids", lambda other: other > F.col("id"))
-        return _partners_within(tiles).union(across.select("id", "tile", "weight", more_popular))
+        return _partners_within(tiles).union(across.select("id", "weight", more_popular))
 
 
 def _numbered_products(items: DataFrame, min_baskets: int) -> DataFrame:
@@ -171,5 +169,5 @@ def _tiles(members: DataFrame, tile: Column, *also_keep: str) -> DataFrame:
 
 def _partners_within(tiles: DataFrame) -> DataFrame:
     """For each item, the more popular products of its own tile as ``partners``."""
-    items = tiles.select("tile", "weight", "ids", F.posexplode("ids").alias("index", "id"))
-    return items.select("id", "tile", "weight", F.slice("ids", F.col("index") + 2, F.size("ids")).alias("partners"))
+    items = tiles.select("weight", "ids", F.posexplode("ids").alias("index", "id"))
+    return items.select("id", "weight", F.slice("ids", F.col("index") + 2, F.size("ids")).alias("partners"))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.lines import has_all, order_line_id
-from starmart.operators.cleaning import by_natural_key, copies
+from starmart.functions.text import strip
+from starmart.operators.cleaning import by_checkout, copies
 from starmart.operators.frames import join_on_values, narrowed, stack
 from starmart.operators.skew import Groups, running_count, running_sum
 from starmart.operators.staging import sequence_order
@@ -60,14 +61,15 @@ def shifted_line_keys(held: DataFrame, incoming: DataFrame) -> DataFrame:
     outside the warehouse that refers to them by key then points to another line.
     """
 
-    def numbered_twice(rows: DataFrame, keys: Groups) -> DataFrame:
+    def numbered_twice(rows: DataFrame, checkouts: Groups) -> DataFrame:
         lines = copies(rows).agg(F.bool_and("is_new").alias("is_new"))
-        held_so_far = running_sum(F.when(~F.col("is_new"), 1))
-        return keys.scan(lines, [*sequence_order(), "is_new"], old_seq=held_so_far, new_seq=running_count())
+        order = [*sequence_order(strip("description")), "is_new"]
+        numbers = {"old_seq": running_sum(F.when(~F.col("is_new"), 1)), "new_seq": running_count()}
+        return checkouts.scan(lines, order, ["stock_code"], nulls_last=True, **numbers)
 
     related = narrowed(held, incoming, NATURAL_KEY)
     rows = stack([related.withColumn("is_new", F.lit(False)), incoming.withColumn("is_new", F.lit(True))])
     rows = rows.where(has_all(*NATURAL_KEY))
-    shifted = by_natural_key(rows).apply(rows, numbered_twice).where("NOT is_new AND new_seq > old_seq")
+    shifted = by_checkout(rows).apply(rows, numbered_twice).where("NOT is_new AND new_seq > old_seq")
     keys = order_line_id("old_seq").alias("old_order_line_id"), order_line_id("new_seq").alias("new_order_line_id")
     return shifted.select(*NATURAL_KEY, "quantity", "unit_price", *keys)

@@ -14,18 +14,21 @@ from starmart.schemas import LINE_COLUMNS
 
 CLEAN_COLUMNS = (*LINE_COLUMNS, "source_file", "is_cancellation")
 
-# The natural key with the time first: sorts then mostly compare numbers, and a range of keys is a range of time.
-_KEY_BY_TIME = ("invoice_date", "invoice_no", "stock_code")
+# With the time first, sorts mostly compare numbers, and a range of keys is a range of time.
+CHECKOUT = ("invoice_date", "invoice_no")
 
 
-def by_natural_key(raw: DataFrame, *also_by: str) -> Groups:
-    """The rows that share invoice, product and time. All copies of a line are in one such group."""
-    return Groups.measure(raw, [*_KEY_BY_TIME, *also_by])
+def by_checkout(raw: DataFrame) -> Groups:
+    """The rows of one invoice at one time. They include all copies of a line, and all lines with its natural key.
+
+    Kept together, they also compress far better, and later aggregates by invoice are nearly done before their shuffle.
+    """
+    return Groups.measure(raw, CHECKOUT)
 
 
 def copies(raw: DataFrame) -> GroupedData:
     """The rows, grouped by the line that they are a copy of."""
-    return raw.groupBy(*_KEY_BY_TIME, *(name for name in LINE_COLUMNS if name not in _KEY_BY_TIME))
+    return raw.groupBy(*CHECKOUT, *(name for name in LINE_COLUMNS if name not in CHECKOUT))
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
@@ -33,6 +36,11 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.select(*LINE_COLUMNS).distinct()
 
 
+def lines_by_invoice(raw: DataFrame) -> DataFrame:
+    """Each line once, shuffled so that counting or summing by invoice needs no second shuffle."""
+    return distinct_lines(Groups.measure(raw, ["invoice_no"]).cluster(raw))
+
+
 def first_copies(raw: DataFrame) -> DataFrame:
     """Each line once, with the first file by name that holds it and its number of copies, ``n_copies``."""
     lines = copies(raw).agg(F.min("source_file").alias("source_file"), F.count("*").alias("n_copies"))

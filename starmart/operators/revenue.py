@@ -33,7 +33,8 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
         revenue().alias("revenue"),
         cancelled_amount().alias("cancelled_amount"),
     )
-    days = trading_days(lines).join(per_day, "date_day", "left").fillna(0)
+    per_day = materialize(per_day)
+    days = trading_days(per_day.selectExpr("date_day AS invoice_date")).join(per_day, "date_day", "left").fillna(0)
     # One row per day is left, so these windows are as small as the calendar.
     to_date = Window.orderBy("date_day")
     return days.withColumns(

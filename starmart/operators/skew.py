@@ -3,7 +3,11 @@
 Aggregates survive a hot key because Spark combines rows before it shuffles them. Windows and joins do not: they send
 a whole group to one task. ``Groups.measure`` finds oversized groups from a sample of the key columns. If there are
 none, its methods are Spark's plain window and join. Otherwise those groups are spread over many tasks. The sample
-only chooses the plan; the result is the same either way.
+only chooses the plan; every row is processed, and the result is the same either way::
+
+    customers = Groups.measure(lines, ["customer_id"])
+    customers.scan(lines, ["invoice_date"], spent=running_sum(F.col("line_amount")))
+    customers.lookup(lines, dim_customers)
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from starmart.settings import MIN_BLOCK_ROWS
 from starmart.sources.scratch import materialize
 
 # No input has more blocks than this, which bounds everything that is collected or broadcast here.
-MAX_BLOCKS = 16_384
+MAX_BLOCKS = 65_536
 
 _BLOCKS_PER_TASK = 8
 _SAMPLES_PER_BLOCK = 20
@@ -36,14 +40,15 @@ class Span(Enum):
     FROM = "from and including"
     ALL = "all"
 
-    def window(self, keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
+    def window(self, keys: Sequence[str], order: Sequence[Column | str], nulls_last: bool = False) -> WindowSpec:
         window = Window.partitionBy(*keys)
         if self is Span.ALL:
             return window
+        forwards, backwards = (F.asc_nulls_last, F.desc_nulls_first) if nulls_last else (F.asc, F.desc)
         # Spark recomputes a frame that ends at the group's end for every row, so look back in reverse order instead.
-        ordered = [column.desc() for column in order] if self in (Span.AFTER, Span.FROM) else order
+        direction = backwards if self in (Span.AFTER, Span.FROM) else forwards
         last = Window.currentRow if self in (Span.UP_TO, Span.FROM) else -1
-        return window.orderBy(*ordered).rowsBetween(Window.unboundedPreceding, last)
+        return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, last)
 
     def without_current(self) -> Span:
         return {Span.UP_TO: Span.BEFORE, Span.FROM: Span.AFTER}.get(self, self)
@@ -77,7 +82,10 @@ def running_max(value: Column, span: Span = Span.UP_TO) -> Running:
 
 @dataclass(frozen=True)
 class Groups:
-    """What is known of the sizes of the groups under some key columns. No keys make all rows one group."""
+    """What is known of the sizes of the groups under some key columns. No keys make all rows one group.
+
+    ``oversized`` holds the hashes of the keys with more than two blocks of ``block_rows`` rows.
+    """
 
     keys: tuple[str, ...]
     block_rows: int
@@ -89,21 +97,24 @@ class Groups:
         """Estimate the group sizes. With ``distinct_by``, rows of a group that agree on those columns count once."""
         spark = rows.sparkSession
         min_block_rows = MIN_BLOCK_ROWS.of(spark)
-        n_blocks = min(MAX_BLOCKS, _BLOCKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
         every = max(1, min_block_rows // _SAMPLES_PER_BLOCK)
         if distinct_by:
             sample = rows.select(*keys, *distinct_by).where(F.xxhash64(*keys, *distinct_by) % every == 0).distinct()
         else:
             sample = rows.select(*keys).sample(1 / every, seed=0)
-        counts = sample.select(_key_hash(keys).alias("key")).rollup("key").agg((F.count("*") * every).alias("n"))
-        largest = counts.where(F.col("n") > 2 * min_block_rows).orderBy(F.desc("n")).limit(MAX_BLOCKS)
-        sizes = dict(largest.collect())
+        # The rollup adds the size of the whole input, under a null key.
+        counts = sample.selectExpr(f"{_key_hash(keys)} AS key").rollup("key").agg((F.count("*") * every).alias("n"))
+        largest = counts.where(F.col("n") > 2 * min_block_rows).orderBy(F.desc("n"))
+
+        # An oversized group fills more than two blocks, so there are fewer of them than blocks, and none is missed.
+        n_blocks = min(MAX_BLOCKS, _BLOCKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        sizes = dict(largest.limit(n_blocks).collect())
         block_rows = max(min_block_rows, sizes.pop(None, 0) // n_blocks)
         oversized = tuple(key for key, size in sizes.items() if size > 2 * block_rows)
         return cls(tuple(keys), block_rows, oversized, math.ceil(max(sizes.values(), default=0) / block_rows))
 
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """Shuffle once by the keys, if that is safe, so that later steps on the same keys need no shuffle."""
+        """Shuffle once by the keys, if that is safe, so that later aggregates on the same keys need no shuffle."""
         return rows if self.oversized else rows.repartition(*self.keys)
 
     def apply(
@@ -135,49 +146,59 @@ class Groups:
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return salted.join(repeated, [*self.keys, *also_on, "_salt"], how).drop("_salt")
 
-    def scan(self, rows: DataFrame, order: Sequence[Column | str], **columns: Running) -> DataFrame:
-        """Add running aggregates over each group in ascending ``order``, nulls first.
+    def scan(
+        self,
+        rows: DataFrame,
+        order: Sequence[Column | str],
+        also_by: Sequence[str] = (),
+        nulls_last: bool = False,
+        **columns: Running,
+    ) -> DataFrame:
+        """Add running aggregates in ascending ``order`` over each group, or each part of it under ``also_by``.
 
         An oversized group is cut into consecutive blocks. Each block is scanned on its own, and then corrected by
         the totals of the group's other blocks.
         """
-        order = [F.col(column) if isinstance(column, str) else column for column in order]
+        keys = [*self.keys, *also_by]
+
+        def windowed(frame: DataFrame, *partition: str) -> DataFrame:
+            return frame.withColumns(
+                {
+                    name: running.aggregate(running.value).over(running.span.window(partition, order, nulls_last))
+                    for name, running in columns.items()
+                }
+            )
+
         if not self.oversized:
-            return rows.withColumns(_windowed(columns, self.keys, order))
-
-        # A struct compares its nulls as equal, which a join on the key columns would not. The stored constant keeps
-        # it a join on a key even when there are no key columns.
-        stored = materialize(rows.withColumn("_group", F.lit(0)))
-        blocked = self._with_block(stored.withColumn("_group", F.struct("_group", *self.keys)), order)
-        totals = (
-            blocked.where(self._is_oversized())
-            .groupBy("_group", "_block")
-            .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
-        )
-        carried, merged = {}, {}
-        for name, running in columns.items():
-            other_blocks = running.span.without_current().window(["_group"], [F.col("_block")])
-            carried[f"_carry_{name}"] = running.aggregate(F.col(name)).over(other_blocks)
-            merge = F.coalesce if running.span is Span.ALL else running.merge
-            merged[name] = merge(F.col(f"_carry_{name}"), F.col(name))
-        carry = totals.withColumns(carried).drop(*columns)
+            return windowed(rows, *keys)
+
+        # Unlike the key columns, a struct of them joins on its nulls too. Without keys, a constant that the planner
+        # cannot see through keeps the joins equi-joins.
+        position = _position(order, nulls_last)
+        group = F.struct(*keys) if keys else F.hash(position) % 1
+        blocked = self._stored_with_block(rows.withColumn("_group", group), position).withColumn("_group", group)
+        carries = {f"_carry_{name}": running for name, running in columns.items()}
+        corrected = {
+            name: (F.coalesce if running.span is Span.ALL else running.merge)(F.col(f"_carry_{name}"), F.col(name))
+            for name, running in columns.items()
+        }
         return (
-            blocked.withColumns(_windowed(columns, [*self.keys, "_block"], order))
-            .join(F.broadcast(carry), ["_group", "_block"], "left")
-            .withColumns(merged)
-            .drop("_group", "_block", *carried)
+            windowed(blocked, *keys, "_block")
+            .join(F.broadcast(_over_other_blocks(blocked, carries)), ["_group", "_block"], "left")
+            .withColumns(corrected)
+            .drop("_group", "_block", "_is_cut", *carries)
         )
 
     def _is_oversized(self) -> Column:
-        return _key_hash(self.keys).isin(*self.oversized)
+        # As text, thousands of hashes reach the JVM in one call.
+        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(map(str, self.oversized))})")
 
-    def _with_block(self, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-        """Add ``_block``: how many of its group's cuts lie at or before the row.
+    def _stored_with_block(self, rows: DataFrame, position: Column) -> DataFrame:
+        """Store the rows with ``_block``, how many of their group's cuts they have reached, and ``_is_cut``.
 
-        Positions become cuts by their hash, so the cuts are the same whenever they are computed. Any choice of cuts
-        gives the right result, so the limit on their number costs balance at worst.
+        Positions become cuts by their hash. Any choice of cuts gives the right result, so the limit on their number
+        costs balance at worst.
         """
-        position = F.struct(*(column.alias(f"_{index}") for index, column in enumerate(order)))
         draw = F.xxhash64("_group", "_cut")
         cuts = (
             rows.where(self._is_oversized())
@@ -190,26 +211,35 @@ class Groups:
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         )
         rows = rows.join(F.broadcast(cuts), "_group", "left")
-        rows = rows.withColumns({"_position": position, "_block": F.lit(0)})
-        # A binary search, unrolled into one projection per step so that it stays in generated code.
+        rows = rows.withColumns({"_position": position, "_block": F.lit(0), "_is_cut": F.isnotnull("_cuts")})
+        # A binary search, unrolled into one projection per step so that it stays in generated code. Its result must
+        # be stored: tracing a later join or filter back through the steps would take the planner exponential time.
         for bit in reversed(range((2 * self.blocks_in_largest).bit_length())):
             further = F.col("_block") + (1 << bit)
             reached = F.try_element_at("_cuts", further) <= F.col("_position")
             rows = rows.withColumn("_block", F.when(reached, further).otherwise(F.col("_block")))
-        return rows.drop("_cuts", "_position")
+        return materialize(rows.drop("_group", "_cuts", "_position"))
 
 
-def nulls_last(*columns: Column | str) -> list[Column | str]:
-    """An order for ``Groups.scan`` that is ascending with nulls at the end."""
-    return [part for column in columns for part in (F.isnull(column), column)]
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+def _position(order: Sequence[Column | str], nulls_last: bool) -> Column:
+    """One value that compares as the order does."""
+    parts = [F.col(column) if isinstance(column, str) else column for column in order]
+    if nulls_last:
+        parts = [part for column in parts for part in (column.isNull(), column)]
+    return F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts)))
 
 
-def _windowed(columns: dict[str, Running], keys: Sequence[str], order: Sequence[Column]) -> dict[str, Column]:
-    return {
-        name: running.aggregate(running.value).over(running.span.window(keys, order))
-        for name, running in columns.items()
-    }
+def _over_other_blocks(blocked: DataFrame, columns: dict[str, Running]) -> DataFrame:
+    """For each block, the aggregates over the blocks of its group that its rows' spans cover in full."""
+    blocks = blocked.where("_is_cut").groupBy("_group", "_block")
+    totals = blocks.agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
+    return totals.withColumns(
+        {
+            name: running.aggregate(F.col(name)).over(running.span.without_current().window(["_group"], ["_block"]))
+            for name, running in columns.items()
+        }
+    )

@@ -1,33 +1,38 @@
 """Keys and amounts for clean lines, and the fact table made of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import invoice_day
 from starmart.functions.lines import amount, customer_key, is_cancellation, order_line_id
-from starmart.functions.text import strip
-from starmart.operators.cleaning import by_natural_key, first_copies, tidy
-from starmart.operators.skew import Groups, nulls_last, running_count
+from starmart.operators.cleaning import by_checkout, clean_lines
+from starmart.operators.skew import Groups, running_count
 from starmart.schemas import FACT_COLUMNS, LINE_AMOUNT, STAGED_COLUMNS
 
 
-def sequence_order() -> list[Column | str]:
+def sequence_order(stripped_description: Column | str = "description") -> list[Column | str]:
     """The order of lines that share a natural key. It covers all other columns, so no key depends on chance."""
-    return nulls_last("unit_price", "quantity", strip("description"), "customer_id", "country")
+    return ["unit_price", "quantity", stripped_description, "customer_id", "country"]
 
 
-def with_line_seq(lines: DataFrame, keys: Groups) -> DataFrame:
-    """Add ``line_seq``, a line's number among those with the same natural key."""
-    return keys.scan(lines, sequence_order(), line_seq=running_count())
+def with_line_seq(lines: DataFrame, checkouts: Groups, order: Sequence[Column | str], *also_by: str) -> DataFrame:
+    """Add ``line_seq``, a line's number among those with the same natural key. Nulls come last."""
+    return checkouts.scan(lines, order, ["stock_code", *also_by], nulls_last=True, line_seq=running_count())
 
 
 def staging_lines(raw: DataFrame, by_time: bool = False) -> DataFrame:
-    """Clean lines with their ``line_seq``. Every later model is a projection or an aggregate of these.
+    """Clean lines with their ``line_seq``.
 
-    Copies of a line share its natural key, so one shuffle on that key serves both steps. With ``by_time`` that same
-    shuffle leaves each task with a range of time, ready to be stored.
+    One shuffle serves both to drop copies and to number the rest. With ``by_time`` it also leaves each task with a
+    range of time, ready to be stored. Every later model is a projection or an aggregate of the result.
     """
-    return tidy(by_natural_key(raw).apply(raw, lambda rows, keys: with_line_seq(first_copies(rows), keys), by_time))
+
+    def numbered(rows: DataFrame, checkouts: Groups) -> DataFrame:
+        return with_line_seq(clean_lines(rows), checkouts, sequence_order())
+
+    return by_checkout(raw).apply(raw, numbered, by_time)
 
 
 def with_staged_columns(lines: DataFrame) -> DataFrame:

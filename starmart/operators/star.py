@@ -9,7 +9,7 @@ from starmart.operators.calendar import dim_date
 from starmart.operators.cleaning import CLEAN_COLUMNS
 from starmart.operators.dimensions import dim_customers, dim_products
 from starmart.operators.skew import Groups
-from starmart.operators.staging import fact_order_lines, stage_lines
+from starmart.operators.staging import fact_order_lines, stage_lines, staging_lines
 
 Models = Mapping[str, DataFrame]
 
@@ -34,10 +34,11 @@ def staging_models(staging: DataFrame) -> dict[str, DataFrame]:
     return {STAGING: staging.select(*CLEAN_COLUMNS), STAGED: stage_lines(staging)}
 
 
-def star_models(staging: DataFrame) -> dict[str, DataFrame]:
-    """All models as lazy views of the staging lines."""
-    models = staging_models(staging)
-    return models | {name: build(models[STAGED]) for name, build in MARTS.items()}
+def star_models(raw: DataFrame) -> dict[str, DataFrame]:
+    """All models as lazy views of some raw rows. Those that repeats cannot change skip the shuffle that drops them."""
+    models = staging_models(staging_lines(raw))
+    sources = {"dim_customers": raw, "dim_date": raw}
+    return models | {name: build(sources.get(name, models[STAGED])) for name, build in MARTS.items()}
 
 
 def register_views(models: Models) -> None:

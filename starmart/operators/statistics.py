@@ -7,7 +7,7 @@ from starmart.functions.aggregates import money_total, revenue, total
 from starmart.functions.lines import has_all, is_cancellation, is_sale
 from starmart.functions.text import strip
 from starmart.operators.calendar import trading_days
-from starmart.operators.cleaning import by_natural_key, distinct_lines, first_copies
+from starmart.operators.cleaning import by_checkout, distinct_lines, first_copies
 from starmart.operators.frames import one_row_of, stack
 from starmart.operators.star import MODEL_KEYS, Models
 from starmart.schemas import LINE_COLUMNS, MONEY
@@ -88,7 +88,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def duplicates_by_file(raw: DataFrame) -> DataFrame:
     """Where each file's rows went: repeated within it, seen in an earlier file, or loaded."""
-    clustered = by_natural_key(raw).cluster(raw)
+    clustered = by_checkout(raw).cluster(raw)
     in_file = clustered.groupBy(*LINE_COLUMNS, "source_file").agg(F.count("*").alias("n_copies"))
     read = in_file.groupBy("source_file").agg(total("n_copies").alias("n_rows_raw"), F.count("*").alias("n_distinct"))
     loaded = first_copies(clustered).groupBy("source_file").agg(F.count("*").alias("n_rows_loaded"))
@@ -114,7 +114,7 @@ def run_history(raw: DataFrame) -> DataFrame:
         debuts = sightings.groupBy(column).agg(F.min("source_file").alias("source_file"))
         return debuts.groupBy("source_file").agg(F.count("*").alias(name))
 
-    lines = first_copies(by_natural_key(raw).cluster(raw))
+    lines = first_copies(by_checkout(raw).cluster(raw))
     gains = stack(
         [
             raw.groupBy("source_file").agg(F.lit(1).alias("n_source_files"), F.count("*").alias("n_rows_raw")),

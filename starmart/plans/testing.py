@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from starmart.errors import QualityFailure
 from starmart.functions.aggregates import total
 from starmart.functions.lines import has_all, lacks_any, order_line_id
-from starmart.operators.cleaning import by_natural_key, tidy
+from starmart.operators.cleaning import by_checkout, tidy
 from starmart.operators.quality import NOT_NULL, RELATIONSHIPS, STANDARD_RULES, UNIQUE, Rule, count_failures
 from starmart.operators.skew import Groups
-from starmart.operators.staging import with_line_seq
+from starmart.operators.staging import sequence_order, with_line_seq
 from starmart.operators.star import Models
 from starmart.parallel import side_by_side
 from starmart.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
@@ -88,20 +88,24 @@ def release_sound_files(raw: DataFrame, released: Table, blocked: Table) -> Verd
     """Clean, key and test each file's lines on their own, and release a file only if all of them pass.
 
     A file fails for an incomplete line or a repeated surrogate key. Its lines then go to ``blocked`` for inspection.
-    The verdict's report has one row per file.
+    ``released`` has the columns of a staging table, so marts can be built on it. The verdict's report has one row per
+    file.
     """
-    spark = raw.sparkSession
-    rows, files = raw.select(*LINE_COLUMNS, "source_file"), Groups.measure(raw, ["source_file"])
-    lines = by_natural_key(rows, "source_file").apply(rows, lambda group, keys: with_line_seq(group.distinct(), keys))
 
+    def numbered(group: DataFrame, checkouts: Groups) -> DataFrame:
+        return with_line_seq(tidy(group.distinct()), checkouts, sequence_order(), "source_file")
+
+    spark, rows = raw.sparkSession, raw.select(*LINE_COLUMNS, "source_file")
+    files = Groups.measure(rows, ["source_file"])
     with new_workspace(spark) as workspace:
-        lines = materialize(tidy(lines), workspace).withColumn("order_line_id", order_line_id())
-        findings = materialize(_findings_by_file(lines))
+        lines = materialize(by_checkout(rows).apply(rows, numbered), workspace)
+        keyed = lines.withColumn("order_line_id", order_line_id())
+        findings = materialize(_findings_by_file(keyed))
         refused = findings.where(~F.col("released")).select("source_file")
         _, _, n_refused = side_by_side(
             spark,
             lambda: released.replace(files.lookup(lines, refused, "left_anti")),
-            lambda: blocked.replace(files.lookup(lines, refused, "left_semi")),
+            lambda: blocked.replace(files.lookup(keyed, refused, "left_semi")),
             refused.count,
         )
 

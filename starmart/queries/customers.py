@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import customers, history
-from starmart.operators.cleaning import distinct_lines
+from starmart.operators.cleaning import distinct_lines, lines_by_invoice
 from starmart.queries.definitions import STAR, money
 from starmart.sources.inputs import invoice_lines
 
@@ -30,7 +30,7 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A score says in which fifth of all customers one lies, 5 being the best. Guests and cancellations do not count.
     """
-    return customers.rfm_scores(distinct_lines(invoice_lines(spark, data_dir)))
+    return customers.rfm_scores(lines_by_invoice(invoice_lines(spark, data_dir)))
 
 
 RFM_SCORES_SQL = f"""

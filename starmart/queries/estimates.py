@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import sketches
-from starmart.operators.cleaning import distinct_lines
+from starmart.operators.cleaning import lines_by_invoice
 from starmart.queries.definitions import STAR
 from starmart.sources.inputs import invoice_lines
 from starmart.sources.scratch import new_target
@@ -27,7 +27,7 @@ GROUP BY ALL"""
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper quantiles of line amounts and invoice values in each country."""
-    return sketches.amount_quantiles(distinct_lines(invoice_lines(spark, data_dir)))
+    return sketches.amount_quantiles(lines_by_invoice(invoice_lines(spark, data_dir)))
 
 
 SORTED_AMOUNTS_SQL = f"""

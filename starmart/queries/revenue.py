@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import revenue
-from starmart.operators.cleaning import distinct_lines
-from starmart.operators.skew import Groups
+from starmart.operators.cleaning import distinct_lines, lines_by_invoice
 from starmart.queries.definitions import STAR, money, whole
 from starmart.sources.inputs import invoice_lines, read_input
 
@@ -19,7 +18,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue for every calendar day, with seven-day and running totals."""
-    return revenue.daily_revenue(_lines(spark, data_dir))
+    return revenue.daily_revenue(lines_by_invoice(invoice_lines(spark, data_dir)))
 
 
 DAILY_REVENUE_SQL = f"""
@@ -55,7 +54,7 @@ def country_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Orders and customers are counted exactly at each ``grain``, so unlike money they do not add up across rows.
     """
-    return revenue.country_month_rollup(_lines(spark, data_dir))
+    return revenue.country_month_rollup(lines_by_invoice(invoice_lines(spark, data_dir)))
 
 
 COUNTRY_MONTH_ROLLUP_SQL = f"""
@@ -100,8 +99,7 @@ JOIN dim_products USING (stock_code) QUALIFY revenue_rank <= 10"""
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per invoice, for analyses of basket size and order value."""
-    raw = invoice_lines(spark, data_dir).where("invoice_no IS NOT NULL")
-    return revenue.invoice_totals(distinct_lines(Groups.measure(raw, ["invoice_no"]).cluster(raw)))
+    return revenue.invoice_totals(lines_by_invoice(invoice_lines(spark, data_dir)))
 
 
 INVOICE_TOTALS_SQL = f"""

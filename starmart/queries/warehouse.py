@@ -49,7 +49,7 @@ def clean_lines(spark: SparkSession, data_dir: str, target: str | None = None) -
     Descriptions are stripped only after the comparison, and cancellations are flagged but kept.
     """
     raw, table = invoice_lines(spark, data_dir), _warehouse(spark, target).table("clean_lines")
-    store_lines(cleaning.clean_lines(cleaning.by_natural_key(raw).cluster(raw)), table)
+    store_lines(cleaning.clean_lines(cleaning.by_checkout(raw).cluster(raw)), table)
     return table.read()
 
 
@@ -183,7 +183,7 @@ def warehouse_sql_query(spark: SparkSession, data_dir: str, query: str = TRADE_B
     The query may name ``staging_lines``, ``stage_lines`` and the four marts. By default it asks at which hours of which
     weekdays the shop sells.
     """
-    return run_sql(star_models(staging.staging_lines(invoice_lines(spark, data_dir))), query)
+    return run_sql(star_models(invoice_lines(spark, data_dir)), query)
 
 
 TRADE_BY_WEEKDAY_AND_HOUR_SQL = f"""

@@ -38,7 +38,8 @@ def batches(incoming: DataFrame) -> Iterator[tuple[int, DataFrame]]:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the planner knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).where(F.lit(False)).select(*nulls)
 
 
 def report_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

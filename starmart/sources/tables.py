@@ -85,7 +85,7 @@ class Table:
     @property
     def partition_name(self) -> Column:
         """The name of the partition that a row belongs to."""
-        return self.layout.partition.cast("string") if self.layout else F.lit(_WHOLE_TABLE)
+        return self.layout.partition.cast("string")
 
     def with_layout(self, layout: Layout | None) -> Table:
         """The same table, to be replaced in another layout."""
@@ -106,11 +106,12 @@ class Table:
     def partitions_touched_by(self, frame: DataFrame) -> set[str]:
         """The stored partitions that rows of the frame belong to."""
         stored = self.partitions()
-        return stored & set(self.rows_per_partition(frame)) if stored and self.layout else stored
+        return stored & set(self.rows_per_partition(frame)) if stored else set()
 
     def rows_per_partition(self, frame: DataFrame) -> dict[str, int]:
         """How many rows of the frame belong to each partition, stored or not."""
-        return dict(frame.groupBy(self.partition_name).count().collect())
+        counts = frame.groupBy(self.layout.partition.alias(_PART)).count()
+        return dict(counts.select(F.col(_PART).cast("string"), "count").collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones. Later writes do not change the result."""

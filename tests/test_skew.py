@@ -1,13 +1,14 @@
 """Hot keys are spread over tasks, and the results stay those of a plain window or join."""
 
 import random
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import narrowed
-from starmart.operators.skew import Groups, Span, running_count, running_max, running_min, running_sum
+from starmart.operators.skew import MAX_BLOCKS, Groups, Span, running_count, running_max, running_min, running_sum
 from starmart.operators.staging import staging_lines
 from starmart.sources.inputs import report_frame
 from tests.support import bag, line, plan_of, raw_frame, records
@@ -49,19 +50,19 @@ def largest_task_share(frame, computed):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_scan_in_blocks_equals_a_scan_row_by_row(frame, rows, keys):
+@pytest.mark.parametrize("keys, also_by, nulls_last", [(["key"], [], False), ([], [], False), ([], ["key"], True)])
+def test_scan_in_blocks_equals_a_scan_row_by_row(frame, rows, keys, also_by, nulls_last):
     cases = {f"{plain.__name__}_{span.name}": (make, span) for make, plain in AGGREGATES.items() for span in Span}
     groups = Groups.measure(frame, keys)
     assert groups.oversized
     columns = {name: make(F.col("value"), span) for name, (make, span) in cases.items()}
-    scanned = {row["place"]: row for row in records(groups.scan(frame, ["place"], **columns))}
+    scanned = {row["place"]: row for row in records(groups.scan(frame, ["place"], also_by, nulls_last, **columns))}
     assert len(scanned) == len(rows)
 
     def group_of(row):
-        return [str(row[name]) for name in keys]
+        return [str(row[name]) for name in keys + also_by]
 
-    in_order = sorted(rows, key=lambda row: (group_of(row), -1 if row["place"] is None else row["place"]))
+    in_order = sorted(rows, key=lambda row: (group_of(row), (row["place"] is None) == nulls_last, row["place"]))
     for group in (list(members) for _, members in groupby(in_order, group_of)):
         for index, row in enumerate(group):
             for name, (make, span) in cases.items():
@@ -69,6 +70,13 @@ def test_scan_in_blocks_equals_a_scan_row_by_row(frame, rows, keys):
                 assert scanned[row["place"]][name] == (AGGREGATES[make](values) if values else None)
 
 
+def test_plan_stays_small_for_the_largest_possible_group(frame, rows):
+    groups = replace(Groups.measure(frame, ["key"]), blocks_in_largest=MAX_BLOCKS)
+    scanned = groups.scan(frame, ["place"], number=running_count()).where("number > 0")
+    assert len(plan_of(scanned)) < 50_000
+    assert scanned.count() == len(rows)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(cramped_spark, frame, how):
     entries = [{"key": key, "label": label} for label, key in enumerate(["hot", "hot", "cold 3", "unused", None])]

@@ -74,7 +74,7 @@ def test_calendar_has_no_gaps_over_new_year(spark):
 
 def test_star_join_neither_loses_nor_doubles_a_line(spark):
     raw = raw_frame(spark, [line(), line("C1", "ONLY CANCELLED"), line("2", None, time=None, customer_id=None)])
-    assert bag(star_join(star_models(staging_lines(raw))), "invoice_no", "n_orders", "description", "iso_week") == {
+    assert bag(star_join(star_models(raw)), "invoice_no", "n_orders", "description", "iso_week") == {
         ("1001", 2, "JUG", 10): 1,
         ("C1", 2, None, 10): 1,
         ("2", 1, None, None): 1,
