@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.settings import MIN_BLOCK_ROWS
@@ -26,6 +26,7 @@ from starmart.sources.scratch import materialize
 # No input has more blocks than this, which bounds everything that is collected or broadcast here.
 MAX_BLOCKS = 65_536
 
+_MAX_TASK_ROWS = 16_000_000
 _BLOCKS_PER_TASK = 8
 _SAMPLES_PER_BLOCK = 20
 _SALTS_PER_BLOCK = 4
@@ -104,12 +105,9 @@ class Groups:
             sample = rows.select(*keys).sample(1 / every, seed=0)
         # The rollup adds the size of the whole input, under a null key.
         counts = sample.selectExpr(f"{_key_hash(keys)} AS key").rollup("key").agg((F.count("*") * every).alias("n"))
-        largest = counts.where(F.col("n") > 2 * min_block_rows).orderBy(F.desc("n"))
-
         # An oversized group fills more than two blocks, so there are fewer of them than blocks, and none is missed.
-        n_blocks = min(MAX_BLOCKS, _BLOCKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        sizes = dict(largest.limit(n_blocks).collect())
-        block_rows = max(min_block_rows, sizes.pop(None, 0) // n_blocks)
+        sizes = dict(counts.where(F.col("n") > 2 * min_block_rows).orderBy(F.desc("n")).limit(MAX_BLOCKS).collect())
+        block_rows = _block_rows(spark, n_rows=sizes.pop(None, 0))
         oversized = tuple(key for key, size in sizes.items() if size > 2 * block_rows)
         return cls(tuple(keys), block_rows, oversized, math.ceil(max(sizes.values(), default=0) / block_rows))
 
@@ -221,6 +219,12 @@ class Groups:
         return materialize(rows.drop("_group", "_cuts", "_position"))
 
 
+def _block_rows(spark: SparkSession, n_rows: int) -> int:
+    """The size of a block: a fraction of what a task gets anyway, so that no smaller group can upset the balance."""
+    rows_per_task = min(n_rows // int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_TASK_ROWS)
+    return max(MIN_BLOCK_ROWS.of(spark), rows_per_task // _BLOCKS_PER_TASK, n_rows // MAX_BLOCKS)
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
 

@@ -135,7 +135,7 @@ UNION ALL SELECT source_file, batch_no, 'removed', {EIGHT} FROM (FROM older EXCE
 
 
 def shifted_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded lines whose surrogate key a reload with the incoming rows would change, so references can follow."""
+    """The loaded lines whose surrogate key a reload with the incoming rows would change, with the old and new key."""
     return changes.shifted_line_keys(invoice_lines(spark, data_dir), read_input(spark, data_dir, "incoming_lines"))
 
 

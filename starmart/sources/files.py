@@ -75,12 +75,9 @@ class Folder:
         """Give a finished file its final name in one step, in place of any file of that name."""
         # On a mounted disk a plain rename replaces in one step, whereas the overwrite option would remove first.
         if not self._is_mounted and self.exists(name):
-            context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(
-                self._fs.getUri(), self._fs.getConf()
-            )
-            rename = self._java("org.apache.hadoop.fs.Options$Rename")
-            options = self._java_array(rename, [rename.OVERWRITE])
-            context.rename(self._fs.makeQualified(self._at(draft)), self._fs.makeQualified(self._at(name)), options)
+            option = self._java("org.apache.hadoop.fs.Options$Rename")
+            overwrite = self._java_array(option, [option.OVERWRITE])
+            self._java("org.apache.hadoop.fs.FileUtil").rename(self._fs, self._at(draft), self._at(name), overwrite)
         elif not self._fs.rename(self._at(draft), self._at(name)):
             raise OSError(f"could not publish {self / name}")
 
