@@ -23,7 +23,7 @@ _HALF_LIFE_DAYS = 45
 _UNIT = 1_000_000
 
 
-def association_rules(purchases: DataFrame) -> DataFrame:
+def association_rules(baskets: Baskets) -> DataFrame:
     """The ``weight`` of each rule "baskets with ``stock_code`` also hold ``suggestion``".
 
     A product's confidences add up to the mean size of its baskets, so few of them can reach ``MIN_CONFIDENCE``.
@@ -36,8 +36,7 @@ def association_rules(purchases: DataFrame) -> DataFrame:
             F.col(f"n_{given}").alias("n_given"),
         )
 
-    pairs = Baskets(basket_items(purchases)).pairs(MIN_BASKETS)
-    rules = pairs.select("n_both", F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+    rules = baskets.pairs(MIN_BASKETS).select("n_both", F.inline(F.array(rule("a", "b"), rule("b", "a"))))
     # The weight is the confidence, damped for rare products.
     weight = F.floor(_UNIT * F.col("n_both") / (F.col("n_given") + MIN_BASKETS)).alias("weight")
     return rules.where(F.col("n_both") >= MIN_CONFIDENCE * F.col("n_given")).select("stock_code", "suggestion", weight)
@@ -46,21 +45,27 @@ def association_rules(purchases: DataFrame) -> DataFrame:
 def recommend_products(lines: DataFrame, today: date, n_suggestions: int = 10) -> DataFrame:
     """For each customer who bought before ``today``, the best products that others had bought and they had not.
 
-    A product scores the weights of the rules that lead to it from the customer's purchases, times how fresh its own
-    trade is. Where the rules give too few products, the lately most popular ones fill the list.
+    Each of a customer's purchases votes for the products that its rules lead to, and for the lately popular ones by
+    their share of all baskets. So a thin rule cannot outrank a best seller, and the list is full even without rules.
+    A product scores its votes times how fresh its own trade is.
     """
     purchases = lines.where(is_purchase() & has_all("customer_id", "stock_code") & (invoice_day() < today))
-    (owned, products), rules = side_by_side(
-        lines.sparkSession, lambda: _ownership(purchases, today), lambda: materialize(association_rules(purchases))
+    (owned, products), baskets = side_by_side(
+        lines.sparkSession, lambda: _ownership(purchases, today), lambda: Baskets(basket_items(purchases))
+    )
+    rules, by_product, popular = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(association_rules(baskets)),
+        lambda: Groups.measure(owned, ["stock_code"]),
+        lambda: _popular_offers(owned, products, n_suggestions, baskets.n_baskets),
     )
-    by_product = Groups.measure(owned, ["stock_code"])
-
     votes = by_product.lookup(owned, rules, "inner").select(
         "customer_id", F.col("suggestion").alias("stock_code"), (F.col("n_days") * F.col("weight")).alias("votes")
     )
-    offers = stack([votes, _popular_offers(owned, products, n_suggestions), owned])
-    candidates = offers.groupBy("customer_id", "stock_code").agg(total("votes").alias("votes"), F.max("n_days"))
-    candidates = by_product.lookup(candidates.where(F.isnull("max(n_days)")), products, "inner")
+    offers = stack([votes, popular, owned])
+    candidates = offers.groupBy("customer_id", "stock_code")
+    candidates = candidates.agg(total("votes").alias("votes"), (F.count("n_days") == 0).alias("is_new"))
+    candidates = by_product.lookup(candidates.where("is_new"), products, "inner")
 
     # Spark applies the limit within each task before the shuffle, so no task ranks all of a large customer's offers.
     best_first = Window.partitionBy("customer_id").orderBy((F.col("votes") * F.col("freshness")).desc(), "place")
@@ -69,25 +74,30 @@ def recommend_products(lines: DataFrame, today: date, n_suggestions: int = 10) -
 
 
 def _ownership(purchases: DataFrame, today: date) -> tuple[DataFrame, DataFrame]:
-    """On how many days each customer bought each product; and each product's ``freshness`` and ``place`` in favour."""
+    """On how many days each customer bought each product; and the products' purchases, freshness and place."""
     visits = purchases.select("customer_id", "stock_code", invoice_day().alias("day"))
     recency = F.floor(_UNIT * F.pow(0.5, F.datediff(F.lit(today), F.max("day")) / _HALF_LIFE_DAYS))
     owned = visits.distinct().groupBy("customer_id", "stock_code")
     owned = materialize(owned.agg(F.count("*").alias("n_days"), recency.alias("recency")))
 
     favour = F.sum("recency")
-    products = owned.groupBy("stock_code").agg(favour.alias("favour"), (favour / (F.count("*") + 1)).alias("freshness"))
+    products = owned.groupBy("stock_code").agg(
+        F.sum("n_days").alias("n_purchases"), favour.alias("favour"), (favour / (F.count("*") + 1)).alias("freshness")
+    )
     products = Groups.measure(products, []).scan(products, [-F.col("favour"), "stock_code"], place=running_count())
     return owned.drop("recency"), materialize(products.drop("favour"))
 
 
-def _popular_offers(owned: DataFrame, products: DataFrame, n_suggestions: int) -> DataFrame:
+def _popular_offers(owned: DataFrame, products: DataFrame, n_suggestions: int, n_baskets: int) -> DataFrame:
     """Offer a customer with m products the m + n most popular ones. At least n of those are new, if there are any."""
-    customers = owned.groupBy("customer_id").agg((F.count("*") + n_suggestions).alias("n"))
+    customers = owned.groupBy("customer_id").agg(
+        (F.count("*") + n_suggestions).alias("last"), F.sum("n_days").alias("n_voters")
+    )
     # The places are counted off in two steps, so that no row holds all those of a very large customer.
     step = 1000
-    places = customers.withColumn("first", F.explode(F.sequence(F.lit(1), "n", F.lit(step)))).select(
-        "customer_id", F.explode(F.sequence("first", F.least("n", F.col("first") + step - 1))).alias("place")
-    )
-    offers = Groups.measure(places, ["place"]).lookup(places, products.select("place", "stock_code"), "inner")
-    return offers.drop("place")
+    places = customers.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(step))))
+    place = F.explode(F.sequence("first", F.least("last", F.col("first") + step - 1)))
+    places = places.select("customer_id", "n_voters", place.alias("place"))
+    offers = Groups.measure(places, ["place"]).lookup(places, products, "inner")
+    weight = F.floor(_UNIT * F.col("n_purchases") / max(n_baskets, 1))
+    return offers.select("customer_id", "stock_code", (F.col("n_voters") * weight).alias("votes"))
