@@ -36,12 +36,12 @@ def link_to_sales(cancellations: DataFrame, candidates: DataFrame, look_back: ti
     """
 
     def with_latest_purchase(events: DataFrame, timelines: Groups) -> DataFrame:
+        order = ["invoice_date", is_cancellation()]
         if timelines.oversized:
-            # Copies of one row share a position, so no cut could part them.
-            events = events.where(is_sale()).distinct().union(events.where(is_cancellation()))
+            # Events of one time may come in any order, but they need one if a cut is to part them.
+            events, order = events.withColumn("event_no", F.monotonically_increasing_id()), [*order, "event_no"]
         purchase = F.when(is_sale(), F.struct("invoice_date", "invoice_no", "quantity"))
-        order = ["invoice_date", is_cancellation(), "invoice_no", "quantity"]
-        return timelines.scan(events, order, sale=running_max(purchase)).where(is_cancellation())
+        return timelines.scan(events, order, sale=running_max(purchase)).where(is_cancellation()).drop("event_no")
 
     on_timeline = has_all(*TIMELINE, "invoice_date")
     linkable = cancellations.where(on_timeline)

@@ -155,7 +155,7 @@ class Groups:
         """Add running aggregates in ascending ``order`` over each group, or each part of it under ``also_by``.
 
         An oversized group is cut into consecutive blocks. Each block is scanned on its own, and then corrected by
-        the totals of the group's other blocks.
+        the totals of the group's other blocks. Rows that tie in ``order`` stay in one block, so ties should be few.
         """
         keys = [*self.keys, *also_by]
 

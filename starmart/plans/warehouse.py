@@ -51,13 +51,9 @@ class Warehouse:
         lines = table.read(months if table.is_partitioned() else None)
         return lines.where((F.col("invoice_date") >= start) & (F.col("invoice_date") < end))
 
-    def models(self) -> dict[str, DataFrame]:
-        """The staging table, the staged lines and the marts. A mart that has not been built is a view."""
-        models = staging_models(self.table(STAGING).read())
-        for name, build in MARTS.items():
-            table = self.table(name)
-            models[name] = table.read() if table.exists() else build(models[STAGED])
-        return models
+    def models(self, marts: Iterable[str] = MARTS) -> dict[str, DataFrame]:
+        """The staging table, the staged lines and the stored marts, which must have been built."""
+        return staging_models(self.table(STAGING).read()) | {name: self.table(name).read() for name in marts}
 
     def load_folder(self, folder: str, strict: bool = False) -> LoadReport:
         """Replace the staging table from a folder of day files."""
@@ -93,8 +89,8 @@ class Warehouse:
         return run_rule_table(star, rules, self.table(DECLARED_TEST_RESULTS))
 
     def sql(self, query: str) -> DataFrame:
-        """Answer any SQL query that names the models."""
-        return run_sql(self.models(), query)
+        """Answer any SQL query that names the models built so far."""
+        return run_sql(self.models(name for name in MARTS if self.table(name).exists()), query)
 
     def preview(self, name: str, n_rows: int = 10) -> DataFrame:
         """Any few rows of a table."""

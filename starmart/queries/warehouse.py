@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import calendar, cleaning, dimensions, staging, statistics
-from starmart.operators.star import FACT, STAGING, run_sql, star_join, star_models
+from starmart.operators.star import FACT, STAGED, STAGING, run_sql, star_join, star_models
 from starmart.plans.load import store_lines
 from starmart.plans.runs import Run, run_daily, run_from_rows
 from starmart.plans.warehouse import Warehouse, build_warehouse
@@ -163,8 +163,9 @@ def star_join_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = _warehouse(spark, None)
     warehouse.load_rows(invoice_lines(spark, data_dir))
-    warehouse.build_marts(["dim_customers", "dim_products", "dim_date"])
-    return star_join(warehouse.models())
+    models = warehouse.models(warehouse.build_marts(["dim_customers", "dim_products", "dim_date"]))
+    # The facts are read only once, so there is no need to store them.
+    return star_join(models | {FACT: staging.fact_order_lines(models[STAGED])})
 
 
 STAR_JOIN_SQL = f"""

@@ -35,7 +35,7 @@ class Deliveries:
     def from_folder(cls, spark: SparkSession, folder: str, days: Iterable[date] | None = None) -> Deliveries:
         """The CSV files of a drop folder, or only those of some days.
 
-        A file counts as a new delivery whenever its time or size changes.
+        A file counts as a new delivery whenever its time or size changes, and as none while it is empty.
         """
         pattern = "*.csv" if days is None else f"{{{','.join(map(day_file_name, days))}}}"
         text = spark.read.text(folder, **TEXT_OPTIONS | {"pathGlobFilter": pattern})

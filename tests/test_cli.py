@@ -24,6 +24,7 @@ def test_steps_can_be_run_one_by_one(starmart, tmp_path):
     _, days = starmart("extract", warehouse, "--csv-folder", drop, "--first", "2021-02-07", "--last", "2021-02-08")
     assert [day["status"] for day in json.loads(days)] == ["missing", "landed"]
     assert json.loads(starmart("load", warehouse)[1])["n_duplicates_removed"] == 1
+    assert starmart("test", warehouse)[0] == 1
     assert json.loads(starmart("build", warehouse)[1])["fact_order_lines"] == 2
     assert starmart("test", warehouse)[0] == 0
     assert "40.80" in starmart("sql", warehouse, "SELECT sum(line_amount) FROM fact_order_lines")[1]

@@ -1,4 +1,4 @@
-"""The models are judged on rows that they have not seen, and must not depend on those rows."""
+"""The models are scored on rows that they have not seen, and must not depend on those rows."""
 
 from collections import Counter, defaultdict
 from datetime import date
