@@ -12,6 +12,7 @@ at a time. Superseded folders stay on disk, so readers are never disturbed; ``su
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -32,6 +33,7 @@ DAY, WEEK, MONTH = "day", "week", "month"
 _CURRENT = "_current.json"
 _PART = "part"
 _WHOLE_TABLE = ""
+_WRITE_FOLDER = re.compile(r"w(?P<version>\d+)-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -159,16 +161,19 @@ class Table:
         return scattered
 
     def superseded_folders(self) -> list[str]:
-        """The folders that are no longer part of the table, for the operator's retention job."""
-        current = {folder for folders in self._state()["partitions"].values() for folder in folders}
+        """The folders that are no longer part of the table, for a retention job. A running write is never listed."""
+        state = self._state()
+        current = {folder for folders in state["partitions"].values() for folder in folders}
         in_use = {folder.partition("/")[0] for folder in current}
         stale = []
         for write in self.folder.names():
+            if not (name := _WRITE_FOLDER.fullmatch(write)) or int(name["version"]) > state["version"]:
+                continue
             if write not in in_use:
                 stale.append(write)
             elif write not in current:
-                stale += [f"{write}/{name}" for name in self.folder.names(write) if f"{write}/{name}" not in current]
-        return [self.folder / name for name in stale]
+                stale += [f"{write}/{part}" for part in self.folder.names(write) if f"{write}/{part}" not in current]
+        return [self.folder / folder for folder in stale]
 
     def _state(self) -> dict:
         return self.folder.read_json(_CURRENT, {"version": 0, "partitions": {}, "batches": {}})

@@ -73,6 +73,14 @@ def test_batch_leaves_the_files_of_other_periods_alone(spark, tmp_path, kind):
     assert january in table.read().inputFiles()
 
 
+def test_batch_rewrites_only_the_partition_of_its_customer(spark, tmp_path):
+    table = CustomerDimension(spark, str(tmp_path))
+    table.apply(INITIAL_LOAD, raw_frame(spark, [line(customer_id=number) for number in range(50)]))
+    before = set(table.read().inputFiles())
+    table.apply(1, raw_frame(spark, [line("2", customer_id=7)]))
+    assert len(before) > 1 and len(before - set(table.read().inputFiles())) == 1
+
+
 def test_merge_reports_added_and_skipped_rows(spark, tmp_path):
     table = StagingLines(spark, str(tmp_path))
     assert table.apply(INITIAL_LOAD, raw_frame(spark, [line("1"), line("1")])) == MergeReport(1, 1)

@@ -37,6 +37,15 @@ def test_failed_write_leaves_the_table_as_it_was(spark, table):
     assert invoices(table.read()) == ["2020-01-05"]
 
 
+def test_unfinished_write_is_superseded_only_by_a_later_one(spark, table, tmp_path):
+    first = table.replace(dated(spark, "2020-01-05"))
+    for name in ("w000002-0123abcd", "notes"):
+        (tmp_path / name).mkdir()
+    assert table.superseded_folders() == []
+    table.replace(dated(spark, "2020-01-06"))
+    assert [Path(folder).name for folder in table.superseded_folders()] == [first.folder, "w000002-0123abcd"]
+
+
 def test_batch_supersedes_only_the_named_partitions_and_counts_once(spark, table):
     table.replace(dated(spark, "2020-01-05", "2020-02-05", None))
     before = table.read()
