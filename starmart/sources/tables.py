@@ -217,7 +217,7 @@ class Table:
         """Write the frame as Parquet and count its rows on the way."""
         if self.layout:
             frame = frame.withColumn(_PART, self.layout.partition)
-            # Rebalancing gives a small partition one file, and spreads a huge one over many tasks.
+            # Rebalancing spreads a huge partition over many tasks, and as a rule gives a small one a single file.
             frame = frame if clustered else frame.hint("rebalance", _PART)
         counter = Observation()
         writer = frame.observe(counter, F.count("*").alias("n")).write

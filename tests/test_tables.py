@@ -84,11 +84,12 @@ def test_any_file_name_gets_a_partition_of_its_own(spark, tmp_path):
 def test_huge_partition_is_written_by_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
-    rows = session.range(100_000, numPartitions=8).selectExpr("id", "if(id % 1000 = 0, 'small', 'huge') AS name")
+    # The two names hash to different shuffle partitions. Names that share one are split together.
+    rows = session.range(100_000, numPartitions=8).selectExpr("id", "if(id % 1000 = 0, 'tiny', 'huge') AS name")
     table = Table(session, str(tmp_path), by_name("name"))
     assert table.replace(rows).n_rows == 100_000
     assert len(table.read(["huge"]).inputFiles()) >= 4
-    assert len(table.read(["small"]).inputFiles()) == 1
+    assert len(table.read(["tiny"]).inputFiles()) == 1
 
 
 def test_batch_cannot_be_added_in_another_layout(spark, table):
