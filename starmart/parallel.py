@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Run the jobs at once under the caller's job group, wait for all, and return their results in order."""
+    """Run the jobs at once under the caller's job group and scratch scope, and return all their results in order."""
     with ThreadPoolExecutor(max(1, len(jobs))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -1,6 +1,9 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -10,6 +13,8 @@ from starmart.sources.files import Folder, Workspace
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[Workspace | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -20,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
     return context.getCheckpointDir()
@@ -36,13 +41,29 @@ def new_workspace(spark: SparkSession) -> Workspace:
     return Folder(spark, f"{shared_folder(spark)}/starmart").new_workspace()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of the block, all that is materialized in it without a workspace of its own."""
+    with new_workspace(spark) as workspace:
+        token = _open_scope.set(workspace)
+        try:
+            yield
+        finally:
+            _open_scope.reset(token)
+
+
+def current_workspace(spark: SparkSession) -> Workspace:
+    """The workspace of the innermost ``scratch_scope``. Outside of any, a new one that lasts for the application."""
+    return _open_scope.get() or new_workspace(spark)
+
+
 def materialize(frame: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """Compute the frame once and continue from Parquet.
 
     This cuts the lineage, lets later steps prune columns, and tells the planner the true size of the frame.
     """
     spark = frame.sparkSession
-    path = f"{(workspace or new_workspace(spark)).path}/{uuid4().hex[:12]}"
+    path = f"{(workspace or current_workspace(spark)).path}/{uuid4().hex[:12]}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
