@@ -39,6 +39,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(start, stop - start)
 
 
+def bundles[T](items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """The items in lists, each of which ends as soon as its items have reached the size ``limit``."""
+    bundle, size = [], 0
+    for item in items:
+        bundle.append(item)
+        size += size_of(item)
+        if size >= limit:
+            yield bundle
+            bundle, size = [], 0
+    if bundle:
+        yield bundle
+
+
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries end to end, and the offsets that part them."""
     values = values.cast(pa.large_binary())
