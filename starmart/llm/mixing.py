@@ -9,6 +9,7 @@ that, however large one source is. The number of sources is not limited: they ar
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import isqrt, log
 
@@ -58,10 +59,10 @@ class Mixture:
     n_blocks: int
     seed: int
 
-    def draw(self, docs: DataFrame) -> DataFrame:
+    def draw(self, docs: DataFrame, adding: Sequence[str] = ("epoch", "weight", "position")) -> DataFrame:
         """The rows of ``docs``, known by ``doc_id`` and ``source``, once for each time that they are drawn.
 
-        Added are ``epoch`` (from 0), the source's ``weight``, and ``position``: how much of the source's budget, from
+        It can add ``epoch`` (from 0), the source's ``weight``, and ``position``: how much of the source's budget, from
         0 to 1, was spent before the row's block. Reading by ``position`` keeps to the weights all along.
         """
         name = spare_name(docs, "visit")
@@ -69,7 +70,7 @@ class Mixture:
         visits = broadcast_if_small(self.schedule.select(F.struct("*").alias(name)), self.n_visits)
         is_in_block = (_source_key() == visit.source_key) & (_block(self.seed, self.n_blocks) == visit.block)
         drawn = docs.join(visits, is_in_block & (visit.is_whole | (_turn(self.seed) <= visit.last_turn)))
-        return drawn.withColumns({column: visit[column] for column in ("epoch", "weight", "position")}).drop(name)
+        return drawn.withColumns({column: visit[column] for column in adding}).drop(name)
 
 
 def plan_mixture(docs: DataFrame, target: MixingTarget = MixingTarget(), n_tokens: Column | None = None) -> Mixture:

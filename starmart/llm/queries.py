@@ -4,10 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import corpus
+from starmart.llm.encoders import TokenizerFile
 from starmart.llm.licenses import scan_licenses
 from starmart.llm.mixing import plan_mixture
+from starmart.llm.near_duplicates import Similarity, near_duplicates
+from starmart.llm.packing import cut_pieces, pack_pieces
 from starmart.llm.quality import assess_quality
 from starmart.llm.search import fixed_point, top_k
+from starmart.llm.token_counts import FrequentLengths, count_tokens
+from starmart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from starmart.llm.warc import read_warc, write_warc
+from starmart.sources.scratch import new_target
+
+COUNTING_TOKENIZER, CONTEXT_LIMIT = "piece_bpe_32k.model", 4096
+PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A classifier that has learned from the folder's labels, except the held-out ones."""
+    return fit_toxicity(corpus.documents(spark, data_dir), corpus.labels(spark, data_dir).where(~corpus.is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. Those that are ``held_out`` show how well the classifier does."""
+    scored = score_toxicity(corpus.documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", corpus.is_held_out().alias("held_out"), "score", "predicted")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +43,34 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.draw(mixture.sizes).withColumn("exponent", F.lit(mixture.exponent))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a similarity of 0.8 in word pairs, and whether it is the one kept."""
+    return near_duplicates(corpus.documents(spark, data_dir), Similarity(shingle_words=2))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a context of 4096 tokens."""
+    docs = corpus.documents(spark, data_dir)
+    counts = count_tokens(docs, FrequentLengths.of(docs, TokenizerFile.read(COUNTING_TOKENIZER, tokenizer_dir)))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LIMIT)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Archive the pages, each payload once, and list what reading the archives finds. A damaged record is an error."""
+    target = target or new_target(spark, "archives")
+    write_warc(corpus.pages(spark, data_dir), target)
+    complaint = F.raise_error(F.format_string("%s at byte %d: %s", "file", "offset", "problem"))
+    records = read_warc(spark, target).where(F.when(F.isnull("problem"), True).otherwise(complaint))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    tokenizer = TokenizerFile.read(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = cut_pieces(corpus.documents(spark, data_dir), tokenizer, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: the licences that it names, and those whose notices it contains."""
     return scan_licenses(corpus.documents(spark, data_dir)).documents
