@@ -93,7 +93,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """Learn from the ``text`` of those ``docs`` whose ``doc_id`` has a label ``toxic`` of 0 or 1 in ``labels``.
 
     Other labels are ignored. A text counts once however often it is repeated, as toxic if at least half its labels
-    say so. Without examples of both kinds, the model gives every text the same score: below 0.5 unless all are toxic.
+    say so. If no word tells the two kinds apart, every text gets one score: below 0.5 unless most examples are toxic.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("double")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     chosen = usable.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(training.max_examples)
@@ -104,9 +104,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         examples, counted = materialize_with_figures(examples, n=F.count("*"), n_toxic=F.count_if("toxic"))
         n_toxic, n_clean = counted["n_toxic"], counted["n"] - counted["n_toxic"]
         prior = log((n_toxic + 0.5) / (n_clean + 1))
-        if not n_toxic or not n_clean:
+        evidence = n_toxic and n_clean and _telling_features(examples, n_toxic / counted["n"], training.max_features)
+        if not evidence:
             return ToxicityModel(prior, {})
-        evidence = _telling_features(examples, n_toxic / counted["n"], training.max_features)
         vocabulary = pa.array(evidence.keys(), pa.string())
         encoded = _encoded(examples, vocabulary).toArrow()
         changes = _counterfactual_changes(examples, vocabulary, training.identity_groups).toArrow()
