@@ -45,7 +45,7 @@ class QualityRules:
     # A longer line is taken for prose that merely mentions one of the phrases, which are in lower case.
     max_notice_chars: int = 160
     notice_phrases: tuple[str, ...] = NOTICE_PHRASES
-    # A line may have this many symbols, !! or ?? per character. Two are always allowed.
+    # Beyond the first two, a line may have this many symbols, !! or ?? per character.
     max_noise_share: float = 0.06
 
     min_words: int = 50
@@ -62,7 +62,7 @@ def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
     is_label = is_short & line.rlike(rf"(?i)^[\s\p{{P}}>]*+(?:{'|'.join(MENU_LABELS)})[\s\p{{P}}>]*+\z")
     is_notice = is_short & F.exists(F.array(F.lower(line)), lambda x: _has_any(x, rules.notice_phrases))
     n_noise = _count_marks(line, _NOISE)
-    is_noisy = (n_noise > 2) & (n_noise > length * rules.max_noise_share)
+    is_noisy = (n_noise > 2) & (n_noise > 2 + length * rules.max_noise_share)
     # A paragraph may end in a link or a footnote mark, so any end of a sentence in its second half will do.
     is_unfinished = ~line.endswith(".") & ~F.substr(line, F.ceil(length / 2).cast("int")).rlike(_SENTENCE_END)
     return (
