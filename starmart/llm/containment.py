@@ -42,7 +42,8 @@ def containment_join(
 
     # Sets that fail the filters for every template go before the only shuffle, which puts the others in order.
     hopeful = sets.where((F.size("tokens") >= least_need) & F.exists("tokens", lambda x: x.isin(prefix_tokens)))
-    ranks = _constant_table(spark, [{"token": x, "rank": rank} for x, rank in rank_of.items()], "token string, rank int")
+    ranked_tokens = [{"token": x, "rank": rank} for x, rank in rank_of.items()]
+    ranks = _constant_table(spark, ranked_tokens, "token string, rank int")
     ordered = (
         hopeful.select(*keys, F.explode("tokens").alias("token"))
         .join(ranks, "token")

@@ -164,4 +164,5 @@ def _with_an_equal(steps: Steps, items: Column, are_equal: Callable[[Column, Col
     ordered = steps.bind(F.sort_array(items))
     equals_next = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), are_equal)
     firsts = steps.bind(F.array_compact(F.transform(equals_next, lambda is_equal, index: F.when(is_equal, index))))
-    return F.transform(F.array_union(firsts, F.transform(firsts, lambda index: index + 1)), lambda index: ordered[index])
+    seconds = F.transform(firsts, lambda index: index + 1)
+    return F.transform(F.array_union(firsts, seconds), lambda index: ordered[index])

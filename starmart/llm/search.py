@@ -63,7 +63,8 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    is_integer = all(isinstance(x.schema["embedding"].dataType.elementType, IntegralType) for x in (queries, candidates))
+    component_types = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
+    is_integer = all(isinstance(kind, IntegralType) for kind in component_types)
     number = "long" if is_integer else "double"
     n_blocks = max(1, ceil(queries.count() / tiling.block_rows))
     n_shards = max(1, ceil(candidates.count() / tiling.shard_rows))

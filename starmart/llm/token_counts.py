@@ -80,7 +80,8 @@ def count_tokens(docs: DataFrame, frequent: FrequentLengths) -> DataFrame:
             lengths[~is_rare] = table.lengths[entries[~is_rare]]
             lengths[is_rare] = cache.lengths(split.distinct.filter(is_rare), keys[is_rare])
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": split.sum_per_text(lengths)})
+            n_tokens = split.sum_per_text(lengths)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens})
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     return texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")

@@ -147,8 +147,10 @@ def _telling_features(examples: DataFrame, toxic_share: float, max_features: int
         return F.when(observed > 0, observed * F.log(observed / (n * share))).otherwise(0.0)
 
     n, n_toxic = F.sum("n"), F.sum("n_toxic")
-    evidence = F.when(n_toxic > n * toxic_share, surprise(n_toxic, toxic_share) + surprise(n - n_toxic, 1 - toxic_share))
-    rated = examples.mapInArrow(count, "name string, n long, n_toxic long").groupBy("name").agg(evidence.alias("evidence"))
+    log_ratio = surprise(n_toxic, toxic_share) + surprise(n - n_toxic, 1 - toxic_share)
+    evidence = F.when(n_toxic > n * toxic_share, log_ratio)
+    counts = examples.mapInArrow(count, "name string, n long, n_toxic long")
+    rated = counts.groupBy("name").agg(evidence.alias("evidence"))
     telling = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "name")
     return dict(telling.limit(max_features).collect())
 
@@ -174,8 +176,8 @@ def _counterfactual_changes(examples: DataFrame, vocabulary: pa.Array, groups: S
     any_term = rf"(?i)(?:^|\PL)(?:{'|'.join(term for group in groups for term in group)})(?:$|\PL)"
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (x for batch in batches for x in batch["text"].filter(pc.match_substring_regex(batch["text"], any_term)))
-        pairs = (pair for text in texts for pair in counterfactuals(text.as_py(), groups))
+        mentions = (batch["text"].filter(pc.match_substring_regex(batch["text"], any_term)) for batch in batches)
+        pairs = (pair for texts in mentions for text in texts for pair in counterfactuals(text.as_py(), groups))
         for bundle in bundles(pairs, lambda pair: len(pair[0]), SLICE_BYTES):
             sides = (map(set, _feature_lists(pa.array(side), vocabulary).to_pylist()) for side in zip(*bundle))
             changes = Counter((tuple(sorted(old - new)), tuple(sorted(new - old))) for old, new in zip(*sides))

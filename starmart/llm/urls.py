@@ -95,7 +95,8 @@ def _confirm(possible_hits: DataFrame, listed: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2("canonical_url", 256)).alias("digest")
     hits = materialize(possible_hits)
     asked = hits.groupBy("canonical_url").agg(F.count("*").alias("n_rows"))
-    confirmed = Lookup.store(listed.join(asked.hint("shuffle_hash"), "canonical_url").select(digest, "n_rows"), "digest")
+    found = listed.join(asked.hint("shuffle_hash"), "canonical_url")
+    confirmed = Lookup.store(found.select(digest, "n_rows"), "digest")
     answered = confirmed.join(hits.select("*", digest), "digest", "left", n_rows="n_rows")
     return answered.withColumn("listed", F.col("n_rows").isNotNull()).drop("digest", "n_rows")
 

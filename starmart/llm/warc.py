@@ -80,7 +80,7 @@ def write_warc(
     crawled_at: datetime | None = None,
     archive_bytes: int = 32 << 20,
 ) -> None:
-    """Add archives to the folder ``target``, with one record for each row of ``pages`` (``page_id``, ``url``, ``html``).
+    """Add archives to the folder ``target``, with a record for each row of ``pages`` (``page_id``, ``url``, ``html``).
 
     The payload is the html in UTF-8, and empty for null. Of pages with equal payloads of at least
     ``min_revisit_bytes``, the one with the largest id is a ``response``; the others are a ``revisit`` of it, without
