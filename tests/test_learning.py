@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -125,3 +126,12 @@ def test_hidden_customers_are_found_more_often_than_by_guessing_the_busiest(raw)
     is_right = invoices.suggested_customer_id == [truth[invoice_no].customer_id for invoice_no in invoices.invoice_no]
     assert is_right.sum() > 1.3 * guessed
     assert is_right[invoices.confidence >= 0.9].mean() > 1.5 * is_right[invoices.confidence < 0.9].mean()
+
+
+def test_customer_with_a_tiny_share_of_every_product_is_found(spark):
+    tastes = list(combinations("ABCDEFGHIJ", 3))
+    # Each product is bought by 36 customers, so none of them has even 3% of it.
+    rows = [line(str(no), code, customer_id=no) for no, codes in enumerate(tastes) for code in codes]
+    rows += [line("guest", code, customer_id=None) for code in tastes[77]]
+    found = attribution.attribute_guest_invoices(raw_frame(spark, rows))
+    assert bag(found, "suggested_customer_id", "n_known_products") == {(77, 3): 1}
