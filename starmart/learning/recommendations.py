@@ -1,5 +1,6 @@
 """New products for each customer, from association rules: who buys this also puts that on the invoice."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,19 +15,24 @@ from starmart.operators.skew import Groups, running_count
 from starmart.parallel import side_by_side
 from starmart.sources.scratch import materialize
 
-MIN_BASKETS = 5
-MIN_CONFIDENCE = 0.1
-
 _HALF_LIFE_DAYS = 45
 
 # Weights are whole millionths, so that their sums, and hence the ranks, do not depend on the order of the rows.
 _UNIT = 1_000_000
 
 
-def association_rules(baskets: Baskets) -> DataFrame:
+@dataclass(frozen=True)
+class RuleThresholds:
+    """A rule is learned if ``min_baskets`` baskets bear it out, and ``min_confidence`` of those that it applies to."""
+
+    min_baskets: int = 5
+    min_confidence: float = 0.1
+
+
+def association_rules(baskets: Baskets, thresholds: RuleThresholds = RuleThresholds()) -> DataFrame:
     """The ``weight`` of each rule "baskets with ``stock_code`` also hold ``suggestion``".
 
-    A product's confidences add up to the mean size of its baskets, so few of them can reach ``MIN_CONFIDENCE``.
+    A product's confidences add up to the mean size of its baskets, so few of them can reach the threshold.
     """
 
     def rule(given: str, then: str) -> Column:
@@ -36,13 +42,17 @@ def association_rules(baskets: Baskets) -> DataFrame:
             F.col(f"n_{given}").alias("n_given"),
         )
 
-    rules = baskets.pairs(MIN_BASKETS).select("n_both", F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+    min_baskets, min_confidence = thresholds.min_baskets, thresholds.min_confidence
+    pairs = baskets.pairs(min_baskets, min_confidence)
+    rules = pairs.select("n_both", F.inline(F.array(rule("a", "b"), rule("b", "a"))))
     # The weight is the confidence, damped for rare products.
-    weight = F.floor(_UNIT * F.col("n_both") / (F.col("n_given") + MIN_BASKETS)).alias("weight")
-    return rules.where(F.col("n_both") >= MIN_CONFIDENCE * F.col("n_given")).select("stock_code", "suggestion", weight)
+    weight = F.floor(_UNIT * F.col("n_both") / (F.col("n_given") + min_baskets)).alias("weight")
+    return rules.where(F.col("n_both") >= min_confidence * F.col("n_given")).select("stock_code", "suggestion", weight)
 
 
-def recommend_products(lines: DataFrame, today: date, n_suggestions: int = 10) -> DataFrame:
+def recommend_products(
+    lines: DataFrame, today: date, n_suggestions: int = 10, thresholds: RuleThresholds = RuleThresholds()
+) -> DataFrame:
     """For each customer who bought before ``today``, the best products that others had bought and they had not.
 
     Each of a customer's purchases votes for the products that its rules lead to, and for the lately popular ones by
@@ -55,7 +65,7 @@ def recommend_products(lines: DataFrame, today: date, n_suggestions: int = 10) -
     )
     rules, by_product, popular = side_by_side(
         lines.sparkSession,
-        lambda: materialize(association_rules(baskets)),
+        lambda: materialize(association_rules(baskets, thresholds)),
         lambda: Groups.measure(owned, ["stock_code"]),
         lambda: _popular_offers(owned, products, n_suggestions, baskets.n_baskets),
     )

@@ -42,9 +42,12 @@ class Baskets:
             items.sparkSession, figures.first, lambda: Groups.measure(self.items, ["stock_code"])
         )
 
-    def pairs(self, min_baskets: int = 5) -> DataFrame:
+    def pairs(self, min_baskets: int = 5, min_confidence: float = 0) -> DataFrame:
         """The pairs of products that at least ``min_baskets`` baskets hold, with their counts and lift.
 
+        With ``min_confidence``, a pair must also be in that share of its rarer product's baskets. Pairs that cannot
+        reach the thresholds are dropped where they are counted, and never stored.
+
         No list of all pairs is ever shuffled. Rare products are left out first. Each remaining item then sends one
         array, the more popular products of its basket, to its own product's task, where they are counted. A best
         seller has few such partners and too many items for one task, so its arrays are counted where they arise.
@@ -62,7 +65,10 @@ class Baskets:
         larger_giants = F.bit_count(F.col("giants").bitwiseAND(F.col("bit") - 1))
         members = self.by_product.lookup(items, products, "inner").withColumn("weight", (F.col("bit") == 0).cast("int"))
         members = members.where((F.col("weight") == 1) | (larger_giants >= min_baskets - 1))
-        counts = materialize(self._pair_counts(members).where(F.col("n_both") >= min_baskets - len(giants)))
+        needs = products.select("id", F.greatest(F.lit(min_baskets), min_confidence * F.col("n")).alias("need"))
+        most_shared_giants = F.least(*(F.col(end).bitwiseAND(_MAX_GIANTS) for end in ("id", "partner")))
+        counts = self._pair_counts(members, needs).where(F.col("n_both") + most_shared_giants >= F.col("need"))
+        counts = materialize(counts)
 
         described = counts
         for end in ("id", "partner"):
@@ -75,9 +81,10 @@ class Baskets:
             (F.col("n_both") + F.bit_count(a["giants"].bitwiseAND(b["giants"]))).alias("n_both"),
             a["n"].alias("n_a"),
             b["n"].alias("n_b"),
+            "need",
         )
         lift = F.col("n_both") * float(self.n_baskets) / (F.col("n_a").cast("double") * F.col("n_b"))
-        return pairs.where(F.col("n_both") >= min_baskets).withColumn("lift", lift)
+        return pairs.where("n_both >= need").drop("need").withColumn("lift", lift)
 
     def frequent_sets(
         self, min_share: Fraction = Fraction(1, 200), min_baskets: int = 5, max_size: int = 4
@@ -128,12 +135,13 @@ class Baskets:
         giants = self.sizes.where(F.col("size") > limit).orderBy(F.desc("size"), "basket").limit(_MAX_GIANTS)
         return [giant.basket for giant in giants.collect()]
 
-    def _pair_counts(self, members: DataFrame) -> DataFrame:
-        """For each product ``id`` and more popular ``partner``, the summed weights of their common baskets."""
+    def _pair_counts(self, members: DataFrame, needs: DataFrame) -> DataFrame:
+        """For each product ``id`` with its ``need``, and more popular ``partner``: the weight of shared baskets."""
 
-        def counted(arrays: DataFrame, _: Groups) -> DataFrame:
-            partners = arrays.select("id", "weight", F.explode("partners").alias("partner"))
-            return partners.groupBy("id", "partner").agg(F.sum("weight").alias("n_both"))
+        def counted(arrays: DataFrame, by_id: Groups) -> DataFrame:
+            arrays = by_id.lookup(arrays, needs, "inner")
+            partners = arrays.select("id", "need", "weight", F.explode("partners").alias("partner"))
+            return partners.groupBy("id", "need", "partner").agg(F.sum("weight").alias("n_both"))
 
         is_tiled = self.max_size > self.tile_size
         arrays = self._partners_by_tile(members) if is_tiled else _partners_within(_tiles(members, F.lit(0)))
@@ -155,10 +163,14 @@ class Baskets:
 
 
 def _numbered_products(items: DataFrame, min_baskets: int) -> DataFrame:
-    """The products in enough baskets: their number ``n``, their ``giants``, and an ``id`` that rises with ``n``."""
+    """The products in enough baskets: their number ``n``, their ``giants``, and an ``id`` that rises with ``n``.
+
+    The last six bits of an id count the product's giants, so a pair's two ids bound how many it can share.
+    """
     products = items.groupBy("stock_code").agg(F.count("*").alias("n"), F.bit_or("bit").alias("giants"))
     in_order = products.where(F.col("n") >= min_baskets).orderBy("n", "stock_code")
-    return materialize(in_order.withColumn("id", F.monotonically_increasing_id()))
+    number = F.shiftleft(F.monotonically_increasing_id(), 6) + F.bit_count("giants")
+    return materialize(in_order.withColumn("id", number))
 
 
 def _tiles(members: DataFrame, tile: Column, *also_keep: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from starmart.operators.baskets import Baskets
 from starmart.operators.families import product_code_families
 from starmart.sources.inputs import report_frame
+from starmart.sources.scratch import materialize
 from tests.support import bag, line, raw_frame
 
 CODES = [f"P{number:03d}" for number in range(120)]
@@ -45,6 +46,25 @@ def test_pairs_are_counted_exactly(request, session, large_sizes, tile_size):
     }
 
 
+@pytest.mark.parametrize("min_confidence", [0, 0.3])
+def test_rare_pairs_outside_the_giants_are_never_stored(spark, monkeypatch, min_confidence):
+    n_stored = []
+
+    def counting(frame):
+        result = materialize(frame)
+        if "n_both" in frame.columns:
+            n_stored.append(result.count())
+        return result
+
+    monkeypatch.setattr("starmart.operators.baskets.materialize", counting)
+    baskets = random_baskets([]) + [set(CODES[50:])] * 5
+    alone = Counter(code for basket in baskets for code in basket)
+    counts = count_sets(baskets, 2).items()
+    expected = {(a, b, n): 1 for (a, b), n in counts if n >= max(5, min_confidence * min(alone[a], alone[b]))}
+    assert bag(stored(spark, baskets, 8).pairs(5, min_confidence), "stock_code_a", "stock_code_b", "n_both") == expected
+    assert n_stored == [len(expected)]
+
+
 def test_frequent_sets_are_counted_exactly(spark):
     baskets = random_baskets([60, 25])
     found = stored(spark, baskets, tile_size=8).frequent_sets(min_share=Fraction(3, len(baskets)), min_baskets=2)
