@@ -64,16 +64,19 @@ STANDARD_RULES = (
 def count_failures(models: Models, rules: Iterable[Rule]) -> dict[Rule, int | None]:
     """The number of failures of each rule, or ``None`` for a rule that cannot run.
 
-    All rules run as one query. The not-null rules of a model share a pass, and every other rule reads only its own
-    column. There is no join: values are counted before they are shuffled, so a hot or a large parent does no harm.
+    All rules run as one query. The not-null rules of a model share a pass, and so do its relationships.
+    There is no join: values are counted before they are shuffled, so a hot or a large parent does no harm.
     """
     failures = {rule: 0 if rule.can_run_on(models) else None for rule in rules}
     numbered = dict(enumerate(rule for rule, count in failures.items() if count is not None))
-    counts = _null_counts(models, {no: rule for no, rule in numbered.items() if rule.test_kind == NOT_NULL})
+    not_null, unique, related = (
+        {no: rule for no, rule in numbered.items() if rule.test_kind == kind}
+        for kind in (NOT_NULL, UNIQUE, RELATIONSHIPS)
+    )
+    counts = _null_counts(models, not_null) + _orphan_counts(models, related)
     counts += [
-        _failures_by_value(models, rule).select(F.lit(no).alias("rule_no"), "failures")
-        for no, rule in numbered.items()
-        if rule.test_kind != NOT_NULL
+        failing_rows(models, rule).select(F.lit(no).alias("rule_no"), F.lit(1).alias("failures"))
+        for no, rule in unique.items()
     ]
     if counts:
         failures |= {numbered[no]: count for no, count in stack(counts).groupBy("rule_no").sum("failures").collect()}
@@ -105,11 +108,21 @@ def _null_counts(models: Models, rules: dict[int, Rule]) -> list[DataFrame]:
     ]
 
 
-def _failures_by_value(models: Models, rule: Rule) -> DataFrame:
-    """The values that break a uniqueness or a relationship rule, with the ``failures`` that each accounts for."""
-    if rule.test_kind == UNIQUE:
-        return failing_rows(models, rule).withColumn("failures", F.lit(1))
-    children = models[rule.model_name].where(rule.covers_row()).select(F.col(rule.column_name).alias("value"))
-    parents = models[rule.parent_model].select(F.col(rule.parent_column).alias("value"), F.lit(1).alias("in_parent"))
-    counts = F.count("*").alias("failures"), F.count("in_parent").alias("n_parents")
-    return stack([children, parents]).where(has_all("value")).groupBy("value").agg(*counts).where("n_parents = 0")
+def _orphan_counts(models: Models, rules: dict[int, Rule]) -> list[DataFrame]:
+    """(rule_no, failures) for each value that breaks a relationship rule, from one pass over each child model."""
+    values, sides = defaultdict(dict), []
+    for rule_no, rule in rules.items():
+        values[rule.model_name][str(rule_no)] = F.when(rule.covers_row(), F.col(rule.column_name))
+        key = F.col(rule.parent_column).cast("string").alias("value")
+        parent = models[rule.parent_model]
+        sides.append(parent.select(F.lit(rule_no).alias("rule_no"), key, F.lit(1).alias("in_parent")))
+    for name, columns in values.items():
+        picked = models[name].select(*(value.alias(no) for no, value in columns.items()))
+        counted = picked.groupingSets([[no] for no in columns], *columns).agg(F.count("*").alias("failures"))
+        rule_no = F.coalesce(*(F.when(has_all(no), int(no)) for no in columns)).alias("rule_no")
+        value = F.coalesce(*(F.col(no).cast("string") for no in columns)).alias("value")
+        sides.append(counted.select(rule_no, value, "failures"))
+    if not sides:
+        return []
+    totals = F.sum("failures").alias("failures"), F.count("in_parent").alias("n_parents")
+    return [stack(sides).where(has_all("value")).groupBy("rule_no", "value").agg(*totals).where("n_parents = 0")]

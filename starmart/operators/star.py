@@ -57,8 +57,8 @@ def star_join(models: Models) -> DataFrame:
     """Every fact line with its customer, product and date attributes.
 
     The joins are outer because a product that is only ever cancelled has no dimension row. Customers and products
-    grow with the data and have hot members, the guests above all, so they are looked up with salt. The calendar is
-    the only side that is sure to be small.
+    grow with the data and have hot members, the guests above all, so they are looked up with salt. Even the
+    calendar can be long, after one line with a wrong year, so every broadcast is left to Spark's size check.
     """
     facts = models[FACT]
     customers = models["dim_customers"].select("customer_id", F.col("country").alias("customer_country"), "n_orders")
@@ -68,5 +68,5 @@ def star_join(models: Models) -> DataFrame:
 
     wide = Groups.measure(facts, ["customer_id"]).lookup(facts.select(*own), customers)
     wide = Groups.measure(facts, ["stock_code"]).lookup(wide, products)
-    wide = wide.join(F.broadcast(days), "date_day", "left")
+    wide = Groups.measure(facts, ["date_day"]).lookup(wide, days)
     return wide.select(*own, "customer_country", "n_orders", "description", "n_times_sold", "iso_week", "is_weekend")

@@ -1,44 +1,47 @@
 """Figures that describe a load: its size, its duplicates, its columns, and how they grew file by file."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import money_total, revenue, total
-from starmart.functions.lines import has_all, is_cancellation, is_sale
+from starmart.functions.dates import invoice_day
+from starmart.functions.lines import is_cancellation, is_sale
 from starmart.functions.text import strip
-from starmart.operators.calendar import trading_days
 from starmart.operators.cleaning import by_checkout, distinct_lines, first_copies
 from starmart.operators.frames import one_row_of, stack
 from starmart.operators.star import MODEL_KEYS, Models
 from starmart.schemas import LINE_COLUMNS, MONEY
 
 
-def count_values(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """One row with the number of distinct values of a column, null being one."""
-    return rows.select(column).distinct().agg(F.count("*").alias(name))
-
-
 def trade_figures(lines: DataFrame) -> DataFrame:
-    """One row with the number of lines, countries and cancellations, and the revenue of the sales."""
-    return one_row_of(
-        lines.agg(
-            F.count("*").alias("n_rows_loaded"),
-            F.count_if(is_cancellation()).alias("n_cancellations"),
-            revenue().alias("net_revenue"),
-        ),
-        count_values(lines.where(has_all("country")), "country", "n_countries"),
+    """One row with the number of lines, countries and cancellations, and the revenue of the sales, from one pass."""
+    countries = lines.groupBy("country").agg(
+        F.count("*").alias("n"), F.count_if(is_cancellation()).alias("n_cancellations"), revenue().alias("revenue")
+    )
+    return countries.agg(
+        total("n").alias("n_rows_loaded"),
+        total("n_cancellations").alias("n_cancellations"),
+        money_total("revenue").alias("net_revenue"),
+        F.count("country").alias("n_countries"),
     )
 
 
 def run_statistics(raw: DataFrame) -> DataFrame:
-    """One row with what a full run makes of the raw rows, worked out without building its tables."""
-    figures = one_row_of(
-        raw.agg(F.count("*").alias("n_rows_raw"), F.count_distinct("source_file").alias("n_source_files")),
-        count_values(raw, "customer_id", "n_customers"),
-        count_values(raw.where(is_sale()), "stock_code", "n_products"),
-        trading_days(raw).agg(F.count("*").alias("n_days")),
-        trade_figures(distinct_lines(raw)),
+    """One row with what a full run makes of the raw rows, from two scans and without building its tables."""
+
+    def n_members(column: str, among: Column) -> Column:
+        """The number of distinct values, null being one."""
+        return F.count_distinct(F.when(among, F.col(column))) + (F.count_if(among & F.isnull(column)) > 0).cast("int")
+
+    n_days = F.datediff(F.max(invoice_day()), F.min(invoice_day())) + 1
+    unaffected_by_repeats = raw.agg(
+        F.count("*").alias("n_rows_raw"),
+        F.count_distinct("source_file").alias("n_source_files"),
+        n_members("customer_id", F.lit(True)).alias("n_customers"),
+        n_members("stock_code", is_sale()).alias("n_products"),
+        F.coalesce(n_days, F.lit(0)).cast("bigint").alias("n_days"),
     )
+    figures = one_row_of(unaffected_by_repeats, trade_figures(distinct_lines(raw)))
     return figures.select(
         "n_rows_raw",
         "n_rows_loaded",
@@ -67,16 +70,14 @@ def model_sizes(models: Models) -> DataFrame:
 def column_profile(raw: DataFrame) -> DataFrame:
     """Nulls and exact distinct values for each column of the clean lines.
 
-    Repeats do not change distinct counts, so those come from one-column scans of the raw rows.
+    Repeats do not change distinct counts, so those come from one scan of the raw rows.
     """
     nulls = distinct_lines(raw).agg(
         F.count("*").alias("n_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in LINE_COLUMNS)
     )
     tidied = raw.withColumn("description", strip("description"))
-    distinct = stack(
-        tidied.agg(F.lit(name).alias("column_name"), F.count_distinct(name).alias("n_distinct"))
-        for name in LINE_COLUMNS
-    )
+    distinct = tidied.agg(*(F.count_distinct(name).alias(name) for name in LINE_COLUMNS))
+    distinct = distinct.unpivot([], list(LINE_COLUMNS), "column_name", "n_distinct")
     # Tenths of a percent, rounded in whole numbers so that a half is never missed by a hair.
     tenths = F.expr("(2000 * n_null + n_rows) div nullif(2 * n_rows, 0)")
     return (

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from starmart.operators import statistics
 from starmart.queries import arrivals, quality, revenue, warehouse
+from starmart.sources.inputs import invoice_lines
 from tests.support import plan_of
 
 
@@ -33,3 +35,8 @@ def test_question_about_the_calendar_reads_one_column(spark, small_data):
 def test_looking_for_missing_keys_computes_no_hash(spark, small_data):
     query = "SELECT count_if(order_line_id IS NULL) FROM stage_lines"
     assert "md5" not in plan_of(warehouse.warehouse_sql_query(spark, small_data, query))
+
+
+@pytest.mark.parametrize("figures", [statistics.run_statistics, statistics.column_profile])
+def test_figures_take_two_scans(spark, small_data, figures):
+    assert plan_of(figures(invoice_lines(spark, small_data))).count("FileScan") == 2
