@@ -24,6 +24,9 @@ logger = logging.getLogger(__name__)
 # Says which delivery each landed file came from. Spark does not read files whose name starts with an underscore.
 RECEIPTS = "_receipts.json"
 
+# The receipts of the files that are about to be landed, each with the stamp of the file that it will replace.
+_INTENT = "_intent.json"
+
 
 @dataclass(frozen=True)
 class DayOutcome:
@@ -61,7 +64,7 @@ def land_days(
     offers = {offer.file_day: offer for offer in source.offers(latest=overwrite).collect()}
     days = sorted(offers if days is None else set(days))
     held = set(landing.names())
-    receipts = {name: receipt for name, receipt in landing.read_json(RECEIPTS, {}).items() if name in held}
+    receipts = {name: receipt for name, receipt in _settled_receipts(landing).items() if name in held}
 
     wanted = {
         offer.delivery.file_id: offer.file_name
@@ -70,9 +73,7 @@ def land_days(
         if receipts.get(offer.file_name, {}).get("file_id") != offer.delivery.file_id
     }
     written = _write_files(source, wanted, landing) if wanted else {}
-    if written:
-        receipts |= written
-        landing.publish_json(RECEIPTS, receipts)
+    receipts |= written
 
     outcomes = []
     for day in days:
@@ -102,7 +103,7 @@ def _write_files(source: Deliveries, names: dict[int, str], landing: Folder) ->
     """Write the deliveries under their names, byte for byte, and return a receipt for each.
 
     Many tasks write consecutive stretches of a large file, which are then joined. Where files cannot be joined, as on
-    object stores, each has to be streamed out by one task. A file gets its name only when it is complete.
+    object stores, each is streamed out by a task of its own. A file gets its name only when it is complete.
     """
     chosen = F.col("file_id").isin(*names)
     lines = source.lines.where(chosen)
@@ -110,21 +111,37 @@ def _write_files(source: Deliveries, names: dict[int, str], landing: Folder) ->
     # A header has no line_id, and nulls sort first.
     content = lines.unionByName(headers, allowMissingColumns=True)
     n_lines = dict(lines.groupBy("file_id").count().collect())
-    if max(n_lines.values(), default=0) > 2 * MIN_BLOCK_ROWS.of(landing.spark) and landing.can_concatenate():
+    if max(n_lines.values(), default=0) <= 2 * MIN_BLOCK_ROWS.of(landing.spark):
+        content = content.repartition(min(len(names), landing.spark.sparkContext.defaultParallelism), "file_id")
+    elif landing.can_concatenate():
         content = content.repartitionByRange("file_id", "line_id")
     else:
-        content = content.repartition(min(len(names), landing.spark.sparkContext.defaultParallelism), "file_id")
+        task = F.array_position(F.lit(list(names)).cast("array<long>"), F.col("file_id")) - 1
+        content = content.repartitionById(len(names), task.cast("int"))
 
     with landing.new_workspace() as workspace:
         writer = content.sortWithinPartitions("file_id", "line_id").drop("line_id").write.partitionBy("file_id")
         writer.option("maxRecordsPerFile", 0).text(f"{workspace.path}/parts", compression="none", lineSep="\n")
         drafts = _whole_files(landing, [f"{workspace.name}/parts/file_id={file_id}" for file_id in names])
+        receipts = {
+            name: {"file_id": file_id, "n_lines": n_lines.get(file_id, 0), "n_bytes": landing.size(draft)}
+            for draft, (file_id, name) in zip(drafts, names.items())
+        }
+        landing.publish_json(_INTENT, {name: [receipt, landing.stamp(name)] for name, receipt in receipts.items()})
         for draft, name in zip(drafts, names.values()):
             landing.publish(draft, name)
-    return {
-        name: {"file_id": file_id, "n_lines": n_lines.get(file_id, 0), "n_bytes": landing.size(name)}
-        for file_id, name in names.items()
-    }
+    _settled_receipts(landing)
+    return receipts
+
+
+def _settled_receipts(landing: Folder) -> dict[str, dict]:
+    """All receipts, after recording those of the last landing's files that did get their name, even if it stopped."""
+    receipts = landing.read_json(RECEIPTS, {})
+    if intent := landing.read_json(_INTENT):
+        receipts |= {name: receipt for name, (receipt, stamp) in intent.items() if landing.stamp(name) != stamp}
+        landing.publish_json(RECEIPTS, receipts)
+        landing.publish_json(_INTENT, {})
+    return receipts
 
 
 def _whole_files(landing: Folder, subfolders: list[str]) -> list[str]:

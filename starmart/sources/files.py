@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import json
 import shutil
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders of table data that this process has named and written. Those of any other run are never removed.
+_written_here: set[str] = set()
+
 
 class Folder:
     """A folder on a Hadoop file system. All names are relative to it."""
@@ -27,6 +31,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries that Spark would read, that is, without those that start with ``_`` or ``.``."""
         if not self.exists(subfolder):
@@ -48,6 +57,13 @@ class Folder:
     def size(self, name: str) -> int:
         return self._fs.getFileStatus(self._at(name)).getLen()
 
+    def stamp(self, name: str) -> list[int] | None:
+        """A file's size and time of change, by which it can be told from one that takes its place."""
+        if not self.exists(name):
+            return None
+        status = self._fs.getFileStatus(self._at(name))
+        return [status.getLen(), status.getModificationTime()]
+
     def read_json(self, name: str, default: Any = None) -> Any:
         """A small JSON document, or ``default`` if there is none."""
         if not self.exists(name):
@@ -112,6 +128,26 @@ class Folder:
         """A new hidden subfolder for intermediate files."""
         return Workspace(self)
 
+    @contextmanager
+    def writing(self, stem: str) -> Iterator[str]:
+        """The name of a new subfolder to write in. Once the block has ended, well or not, ``remove_own`` accepts it."""
+        name = f"{stem}-{uuid4().hex[:8]}"
+        if self.exists(name):
+            raise FileExistsError(self / name)
+        try:
+            yield name
+        finally:
+            _written_here.add(self / name)
+
+    def is_own(self, name: str) -> bool:
+        """Whether the entry is, or lies in, a subfolder that this process has finished ``writing``."""
+        return self / name.partition("/")[0] in _written_here
+
+    def remove_own(self, name: str) -> None:
+        if not self.is_own(name):
+            raise PermissionError(f"{self / name} was not written by this run")
+        self._fs.delete(self._at(name), True)
+
     def _at(self, name: str):
         return self._new_path(self / name)
 
@@ -129,7 +165,7 @@ class Folder:
 
 
 class Workspace:
-    """A uniquely named subfolder that this process made, and the only thing the library ever removes.
+    """A uniquely named subfolder that this process made for intermediate files.
 
     It goes at the end of its ``with`` block, or else when the application ends.
     """

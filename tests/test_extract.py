@@ -81,3 +81,22 @@ def test_days_are_requested_as_a_range_a_list_or_both():
     assert requested_days(TUESDAY, MONDAY) == []
     with pytest.raises(ValueError):
         requested_days(MONDAY)
+
+
+@pytest.mark.parametrize(("stopped_at", "held_id"), [("_receipts.json", 2), ("2021-02-08.csv", 1)])
+def test_receipt_names_the_held_delivery_after_a_stop(spark, tmp_path, monkeypatch, stopped_at, held_id):
+    source = deliveries(spark, ("2021-02-08.csv", HEADER, [csv_line("1")]), ("2021-02-08.csv", HEADER, [csv_line("2")]))
+    land_days(source, None, str(tmp_path))
+    publish = Folder.publish
+
+    def publish_or_stop(folder, draft, name):
+        if name == stopped_at:
+            raise InterruptedError
+        publish(folder, draft, name)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish", publish_or_stop)
+        land_days(source, None, str(tmp_path), overwrite=True)
+    (day,) = land_days(source, None, str(tmp_path))
+    assert (day.status, day.file_id, day.n_lines) == ("kept", held_id, 1)
+    assert landed(tmp_path) == {"2021-02-08.csv": content(HEADER, [csv_line(str(held_id))])}
