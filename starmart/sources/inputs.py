@@ -22,12 +22,17 @@ def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "invoice_lines")
 
 
+def stream_options(max_files_per_batch: int) -> dict[str, Any]:
+    """The options of every file stream. A large backlog is worked off in batches of bounded size."""
+    # By default Spark skips a file that is a week older than the newest, as a backfill or a restored export would be.
+    return {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
-    """An input table as a stream. A large backlog is worked off in batches of bounded size."""
+    """An input table as a stream, which takes in every new file however old it is."""
     # A file stream wants a folder or a pattern. As a pattern, the name matches a single file as well as a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(pattern)
+    return spark.readStream.schema(INPUT_TABLES[name]).options(**stream_options(max_files_per_batch)).parquet(pattern)
 
 
 def batches(incoming: DataFrame) -> Iterator[tuple[int, DataFrame]]:

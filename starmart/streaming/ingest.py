@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.parallel import side_by_side
 from starmart.sources.day_files import TEXT_OPTIONS, parse_files, with_origin
-from starmart.sources.scratch import new_workspace
+from starmart.sources.inputs import stream_options
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import BatchId, Table
 from starmart.streaming.runner import catch_up
 
@@ -25,8 +26,8 @@ class IngestedRows:
         """Append the rows of some whole files. A file with a wrong header is set aside, lest it block the stream."""
         if self.rows.applied(batch_no) and self.malformed.applied(batch_no):
             return
-        with new_workspace(self.spark) as workspace:
-            scan = parse_files(text_lines, workspace)
+        with scratch_scope(self.spark):
+            scan = parse_files(text_lines)
             side_by_side(
                 self.spark,
                 lambda: self.rows.add(scan.rows, batch_no),
@@ -42,8 +43,7 @@ class IngestedRows:
 
 def day_file_stream(spark: SparkSession, folder: str, max_files_per_batch: int = 1000) -> DataFrame:
     """The lines of each CSV file that appears in the folder."""
-    # By default Spark skips a file that is a week older than the newest, as a late copy of an old export would be.
-    options = {**TEXT_OPTIONS, "maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
+    options = TEXT_OPTIONS | stream_options(max_files_per_batch)
     return with_origin(spark.readStream.format("text").options(**options).load(folder))
 
 
