@@ -23,3 +23,7 @@ class MalformedInput(DataError):
 
 class QualityFailure(DataError):
     """Data tests failed and the caller asked to stop on that."""
+
+
+class AmountOutOfRange(DataError):
+    """A well-formed line has an amount that the fact table cannot hold."""

@@ -12,7 +12,7 @@ from starmart.operators.cleaning import CHECKOUT, by_checkout
 from starmart.operators.frames import join_on_values, narrowed, stack
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.inputs import batches
-from starmart.sources.scratch import materialize_with_figures, new_workspace
+from starmart.sources.scratch import materialize_with_figures, new_workspace, scratch_scope
 from starmart.sources.tables import WEEK, BatchId, Table, Write, by_period
 
 # The batch number of the rows that a table starts from.
@@ -33,16 +33,21 @@ class IncrementalTable(Protocol):
 def apply_batches(table: IncrementalTable, incoming: DataFrame) -> None:
     """Take in rows that carry a ``batch_no``, one batch after the other."""
     for batch_no, raw in batches(incoming):
-        table.apply(batch_no, raw)
+        with scratch_scope(incoming.sparkSession):
+            table.apply(batch_no, raw)
 
 
-def related_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def related_rows(
+    table: Table, rows: DataFrame, keys: Sequence[str], sizes: Mapping[str, int] | None = None
+) -> DataFrame | None:
     """At least the stored rows that share their partition and keys with one of ``rows``; ``None`` if there are none.
 
-    Other partitions are not read. After a small batch, nearly nothing else is shuffled either.
+    Other partitions are not read. After a small batch, nearly nothing else is shuffled either. ``sizes`` are the rows
+    per partition, if the caller has counted them already.
     """
     stored = table.partitions()
-    sizes = table.rows_per_partition(rows) if stored else {}
+    if sizes is None:
+        sizes = table.rows_per_partition(rows) if stored else {}
     if touched := stored & set(sizes):
         return narrowed(table.read(touched), rows, keys, sum(sizes.values()))
     return None
@@ -62,10 +67,17 @@ def upsert(
     figures: Mapping[str, int] | None = None,
 ) -> Write:
     """Store rows in place of those with the same key, which all lie in ``rewritten``. Other partitions only grow."""
-    if rewritten:
-        replacements = rows.where(table.partition_name.isin(*rewritten)).select(*key)
-        rows = rows.unionByName(join_on_values(table.read(rewritten), replacements, key, "left_anti"))
-    return table.add(rows, batch, rewritten, figures)
+    return table.add(with_survivors(table, rows, rows, key, rewritten), batch, rewritten, figures)
+
+
+def with_survivors(
+    table: Table, added: DataFrame, removed: DataFrame, key: Sequence[str], rewritten: Collection[str]
+) -> DataFrame:
+    """The ``added`` rows, and those of the ``rewritten`` partitions whose key is not that of a ``removed`` one."""
+    if not rewritten:
+        return added
+    gone = removed.where(table.partition_name.isin(*rewritten)).select(*key)
+    return added.unionByName(join_on_values(table.read(rewritten), gone, key, "left_anti"))
 
 
 def merge_into(table: Table, batch: BatchId, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Write:

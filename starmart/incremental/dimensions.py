@@ -1,19 +1,22 @@
 """Dimensions that equal a full rebuild after every batch.
 
-The stored rows are mergeable summaries, and a batch is merged into them without a look at older lines. Minima, maxima
-and latest values do not mind repeats; the counts do, so a ledger makes sure that each order or line is counted once.
+The stored rows are mergeable summaries. A batch appends one for each of its own members, and reading merges them.
+Minima, maxima and latest values do not mind repeats; the counts do, so a ledger makes sure that each order or line is
+counted once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.lines import has_all, is_sale
-from starmart.incremental.base import DEFAULT_PERIOD, Ledger, LineLedger, merge_into
+from starmart.incremental.base import DEFAULT_PERIOD, Ledger, LineLedger
 from starmart.operators import dimensions
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.tables import BatchId, Table, Write, by_hash
 
-# A batch rewrites only the partitions of its own members. A huge dimension that is fed in small batches wants more.
-DIMENSION_PARTITIONS = 8
+# Once the summaries of this many batches are stored, the next batch folds them all into one row per member.
+MAX_APPENDS = 16
 
 _ORDER = ("customer_id", "invoice_no")
 
@@ -24,8 +27,8 @@ _INVOICE_RANGE = "left(invoice_no, length(invoice_no) - 6)"
 class CustomerDimension:
     """The customer dimension. A late row never overrides the country of a newer one."""
 
-    def __init__(self, spark: SparkSession, path: str, n_partitions: int = DIMENSION_PARTITIONS):
-        self.table = Table(spark, f"{path}/members", by_hash("customer_id", n_partitions))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, f"{path}/members")
         self.orders = Ledger(Table(spark, f"{path}/orders", by_hash(_INVOICE_RANGE, 4096)), _ORDER)
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
@@ -33,19 +36,17 @@ class CustomerDimension:
             return done
         new_orders = self.orders.new_rows(batch_no, raw.where(has_all("invoice_no")).select(*_ORDER))
         changes = dimensions.customer_summaries(raw, new_orders)
-        return merge_into(self.table, batch_no, changes, dimensions.merge_customer_summaries)
+        return _append(self.table, batch_no, changes, dimensions.merge_customer_summaries)
 
     def read(self) -> DataFrame:
-        return dimensions.customers_from(self.table.read())
+        return dimensions.customers_from(dimensions.merge_customer_summaries(self.table.read()))
 
 
 class ProductDimension:
     """The product dimension. A line that is sent again is not counted again."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, n_partitions: int = DIMENSION_PARTITIONS, period: str = DEFAULT_PERIOD
-    ):
-        self.table = Table(spark, f"{path}/members", by_hash("stock_code", n_partitions))
+    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
+        self.table = Table(spark, f"{path}/members")
         self.sales = LineLedger(spark, f"{path}/sales", period)
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
@@ -53,7 +54,13 @@ class ProductDimension:
             return done
         new_sales = self.sales.new_rows(batch_no, raw.where(is_sale()).select(*LINE_COLUMNS))
         changes = dimensions.product_summaries(new_sales)
-        return merge_into(self.table, batch_no, changes, dimensions.merge_product_summaries)
+        return _append(self.table, batch_no, changes, dimensions.merge_product_summaries)
 
     def read(self) -> DataFrame:
-        return dimensions.products_from(self.table.read())
+        return dimensions.products_from(dimensions.merge_product_summaries(self.table.read()))
+
+
+def _append(table: Table, batch: BatchId, summaries: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Write:
+    if sum(map(len, table.folders().values())) < MAX_APPENDS:
+        return table.add(merge(summaries), batch)
+    return table.add(merge(summaries.unionByName(table.read())), batch, superseding=table.partitions())

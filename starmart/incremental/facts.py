@@ -24,7 +24,7 @@ from starmart.operators.staging import (
 from starmart.parallel import side_by_side
 from starmart.schemas import FACT_COLUMNS, LINE_COLUMNS, NATURAL_KEY
 from starmart.sources.scratch import materialize, materialize_with_figures, new_workspace
-from starmart.sources.tables import BatchId, Table, Write, by_period
+from starmart.sources.tables import BatchId, Table, Write, batch_number, by_period
 
 logger = logging.getLogger(__name__)
 
@@ -88,7 +88,7 @@ class UpsertedFacts:
 
 
 def _facts_of_batch(batch_no: BatchId, raw: DataFrame, by_time: bool = False) -> DataFrame:
-    return facts_from_raw(raw, by_time).withColumn("batch_no", F.lit(batch_no or 0))
+    return facts_from_raw(raw, by_time).withColumn("batch_no", F.lit(batch_number(batch_no) or 0))
 
 
 class AccumulatedFacts:

@@ -1,22 +1,12 @@
 """Tables of raw rows and clean lines."""
 
-from __future__ import annotations
-
-import logging
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.lines import has_all
-from starmart.incremental.base import DEFAULT_PERIOD, LineLedger, partitions_where, related_rows, upsert
-from starmart.operators.cleaning import CHECKOUT, CLEAN_COLUMNS, by_checkout, copies, first_copies, tidy
-from starmart.operators.frames import stack
+from starmart.incremental.base import DEFAULT_PERIOD, LineLedger
+from starmart.operators.cleaning import CLEAN_COLUMNS, tidy
 from starmart.schemas import LINE_COLUMNS
-from starmart.sources.scratch import materialize_with_figures, new_workspace
-from starmart.sources.tables import BatchId, Table, Write, by_name, by_period
-
-logger = logging.getLogger(__name__)
+from starmart.sources.tables import BatchId, Table, Write, batch_number, by_name
 
 
 class RawFiles:
@@ -27,7 +17,7 @@ class RawFiles:
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
         """Store the batch's files. No stored row is read or rewritten."""
-        rows = raw.withColumn("batch_no", F.lit(batch_no or 0))
+        rows = raw.withColumn("batch_no", F.lit(batch_number(batch_no) or 0))
         return self.table.add(rows, batch_no, superseding=self.table.partitions_touched_by(rows))
 
     def read(self) -> DataFrame:
@@ -49,52 +39,3 @@ class CleanLines:
 
     def read(self) -> DataFrame:
         return tidy(self.table.read()).select(*CLEAN_COLUMNS)
-
-
-@dataclass(frozen=True)
-class MergeReport:
-    """Of a batch's raw rows, how many became new lines and how many repeated another row."""
-
-    n_added: int
-    n_skipped: int
-
-
-class StagingLines:
-    """Clean lines that equal a full reload after every batch, down to the file that each line is credited to.
-
-    As in ``CleanLines``, descriptions are stored as they were sent.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
-        self.table = Table(spark, path, by_period("invoice_date", period))
-
-    def apply(self, batch_no: BatchId, raw: DataFrame) -> MergeReport:
-        """Append the new lines. A period is rewritten only if a line of it came again in a file that sorts earlier."""
-        write = self.table.applied(batch_no) or self._merge(batch_no, raw)
-        n_added = write.figures.get("n_added", write.n_rows)
-        report = MergeReport(n_added, write.figures["n_rows_raw"] - n_added)
-        logger.info("batch %s: %d lines added, %d rows skipped", batch_no, report.n_added, report.n_skipped)
-        return report
-
-    def read(self) -> DataFrame:
-        return tidy(self.table.read()).select(*CLEAN_COLUMNS)
-
-    def _merge(self, batch_no: BatchId, raw: DataFrame) -> Write:
-        figures = {"n_rows_raw": raw.count()}
-        held = related_rows(self.table, raw, CHECKOUT)
-        if held is None:
-            lines = by_checkout(raw).apply(raw, lambda rows, _: first_copies(rows), ranged=True)
-            return self.table.add(lines.drop("n_copies"), batch_no, figures=figures, clustered=True)
-
-        both = stack([raw, held.withColumnRenamed("source_file", "held_file")])
-        lines = copies(both).agg(*(F.min(name).alias(name) for name in ("source_file", "held_file")))
-        is_held = has_all("held_file")
-        with new_workspace(self.table.spark) as workspace:
-            changes, found = materialize_with_figures(
-                lines.where(~is_held | (F.col("source_file") < F.col("held_file"))),
-                workspace,
-                n_added=F.count_if(~is_held),
-                rewritten=partitions_where(self.table, is_held),
-            )
-            rows, rewritten = changes.select(*LINE_COLUMNS, "source_file"), found.pop("rewritten")
-            return upsert(self.table, batch_no, rows, LINE_COLUMNS, rewritten, figures | found)

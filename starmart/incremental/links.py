@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import each_day, invoice_day
-from starmart.functions.lines import is_cancellation
-from starmart.incremental.base import DEFAULT_PERIOD, LineLedger
-from starmart.operators.frames import stack
+from starmart.functions.lines import has_all, is_cancellation
+from starmart.incremental.base import DEFAULT_PERIOD, LineLedger, partitions_where, with_survivors
+from starmart.operators.frames import narrowed, stack
 from starmart.operators.returns import LINK_COLUMNS, LOOK_BACK, TIMELINE, link_to_sales, linkable_purchases
 from starmart.parallel import side_by_side
 from starmart.schemas import LINE_COLUMNS
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import MONTH, BatchId, Table, Write, by_period
 
 
@@ -44,19 +45,29 @@ class CancellationLinks:
         """Link the new cancellations, and let the new purchases compete for the stored ones within their reach.
 
         A stored link has already beaten all older sales, so only new cancellations have to search the stored
-        purchases, and only in the periods that they look back over.
+        purchases, and only in the periods that they look back over. New links are appended. A month is rewritten only
+        if one of its links gets a better sale.
         """
         cancellations = self.cancellations.new_rows(batch_no, cancelled.select(*LINE_COLUMNS)).select(*LINK_COLUMNS)
-        candidates, revised = [purchases], set()
-        if self.table.exists():
-            reach = self.look_back.days + 1
-            searched = self.purchases.partitions_touched_by(_days_around(cancellations, -reach, 0))
-            revised = self.table.partitions_touched_by(_days_around(purchases, 0, reach))
-            links = self.table.read(revised)
-            winners = ("sale_invoice_no AS invoice_no", "sale_date AS invoice_date", "sale_quantity AS quantity")
-            candidates += [self.purchases.read(searched), links.selectExpr(*TIMELINE, *winners)]
-            cancellations = cancellations.unionByName(links.select(*LINK_COLUMNS))
-        return self.table.add(link_to_sales(cancellations, stack(candidates), self.look_back), batch_no, revised)
+        if not self.table.exists():
+            return self.table.add(link_to_sales(cancellations, purchases, self.look_back), batch_no)
+
+        reach = self.look_back.days + 1
+        searched = self.purchases.read(self.purchases.partitions_touched_by(_days_around(cancellations, -reach, 0)))
+        within_reach = self.table.read(self.table.partitions_touched_by(_days_around(purchases, 0, reach)))
+        contested = narrowed(within_reach, purchases, TIMELINE)
+        winners = ("sale_invoice_no AS invoice_no", "sale_date AS invoice_date", "sale_quantity AS quantity")
+        candidates = stack([purchases, searched, contested.selectExpr(*TIMELINE, *winners)])
+        sale, is_held = F.struct("sale_invoice_no", "sale_date", "sale_quantity"), has_all("held_sale")
+        to_link = stack([cancellations, contested.select(*LINK_COLUMNS, sale.alias("held_sale"))])
+        with scratch_scope(self.table.spark):
+            changes, found = materialize_with_figures(
+                link_to_sales(to_link, candidates, self.look_back).where(~sale.eqNullSafe(F.col("held_sale"))),
+                rewritten=partitions_where(self.table, is_held),
+            )
+            revised, rewritten = changes.where(is_held), found["rewritten"]
+            rows = with_survivors(self.table, changes.drop("held_sale"), revised, LINK_COLUMNS, rewritten)
+            return self.table.add(rows, batch_no, rewritten)
 
 
 def _days_around(lines: DataFrame, first_offset: int, last_offset: int) -> DataFrame:

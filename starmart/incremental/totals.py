@@ -9,7 +9,7 @@ from starmart.functions.lines import has_all
 from starmart.incremental.base import DEFAULT_PERIOD, LineLedger, merge_into
 from starmart.operators.revenue import hourly_totals
 from starmart.schemas import LINE_COLUMNS
-from starmart.sources.tables import MONTH, BatchId, Table, Write, by_period
+from starmart.sources.tables import MONTH, BatchId, Table, Write, batch_number, by_period
 
 
 def _dated_rows(raw: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ class DailyTotals:
         if done := self.table.applied(batch_no):
             return done
         ledger = self.lines.table
-        admitted = self.lines.admit(batch_no, _dated_rows(raw).withColumn("batch_no", F.lit(batch_no).cast("int")))
+        number = F.lit(batch_number(batch_no)).cast("int")
+        admitted = self.lines.admit(batch_no, _dated_rows(raw).withColumn("batch_no", number))
         if not self.table.exists():
             return self.table.add(self._totals(ledger.read()), batch_no)
 

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import invoice_day
-from starmart.functions.lines import amount, customer_key, is_cancellation, order_line_id
-from starmart.operators.cleaning import by_checkout, clean_lines
+from starmart.functions.lines import amount, customer_key, has_all, is_cancellation, order_line_id
+from starmart.functions.text import strip
+from starmart.operators.cleaning import by_checkout, clean_lines, copies, tidy
 from starmart.operators.skew import Groups, running_count
-from starmart.schemas import FACT_COLUMNS, LINE_AMOUNT, STAGED_COLUMNS
+from starmart.schemas import FACT_COLUMNS, LINE_AMOUNT, LINE_COLUMNS, STAGED_COLUMNS
 
 
 def sequence_order(stripped_description: Column | str = "description") -> list[Column | str]:
@@ -35,11 +36,39 @@ def staging_lines(raw: DataFrame, by_time: bool = False) -> DataFrame:
     return by_checkout(raw).apply(raw, numbered, by_time)
 
 
+def sightings(raw: DataFrame, by_time: bool = False) -> DataFrame:
+    """The form in which staging lines are stored: one row for each line, as it was sent, and each file that holds it.
+
+    Only the row of a line's first file has a ``line_seq`` and the line's ``n_copies``. The others let the line stay if
+    that file is withdrawn.
+    """
+
+    def numbered(rows: DataFrame, checkouts: Groups) -> DataFrame:
+        files = F.sort_array(F.collect_set("source_file")).alias("files")
+        lines = copies(rows).agg(files, F.count("*").alias("n_copies"))
+        return with_line_seq(lines, checkouts, [*sequence_order(strip("description")), "description"])
+
+    seen = by_checkout(raw).apply(raw, numbered, by_time).select("*", F.posexplode_outer("files").alias("nth", "file"))
+    is_first = F.coalesce("nth", F.lit(0)) == 0
+    return seen.select(
+        *LINE_COLUMNS,
+        F.col("file").alias("source_file"),
+        invoice_day().alias("invoice_date_day"),
+        *(F.when(is_first, F.col(name)).alias(name) for name in ("line_seq", "n_copies")),
+    )
+
+
+def lines_of(stored: DataFrame) -> DataFrame:
+    """The clean, numbered lines among some sightings."""
+    return tidy(stored.where(has_all("line_seq")))
+
+
 def with_staged_columns(lines: DataFrame) -> DataFrame:
     """Add the day, the cancellation flag, the amount and the surrogate key to lines that have their ``line_seq``."""
     return lines.withColumns(
         {
-            "invoice_date_day": invoice_day(),
+            # A stored day stays, since filters on it skip partitions.
+            "invoice_date_day": F.col("invoice_date_day") if "invoice_date_day" in lines.columns else invoice_day(),
             "is_cancellation": is_cancellation(),
             "line_amount": amount().cast(LINE_AMOUNT),
             "order_line_id": order_line_id(),

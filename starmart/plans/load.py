@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
@@ -10,14 +11,13 @@ from pyspark.sql import functions as F
 
 from starmart.errors import MalformedInput
 from starmart.functions.aggregates import total
-from starmart.operators.parsing import parse_lines
-from starmart.operators.staging import staging_lines
+from starmart.incremental.staging import MergeReport, StagingLines
 from starmart.parallel import side_by_side
 from starmart.schemas import LINE_COLUMNS
-from starmart.settings import MIN_ROWS_TO_PARTITION
-from starmart.sources.day_files import scan_folder
-from starmart.sources.deliveries import Deliveries, malformed_lines
-from starmart.sources.tables import MONTH, Layout, Table, by_period
+from starmart.sources.day_files import csv_files, scan_files
+from starmart.sources.deliveries import Deliveries, ParsedLines
+from starmart.sources.scratch import current_workspace, materialize, scratch_scope
+from starmart.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -46,85 +46,115 @@ class LoadReport:
         return {**asdict(self), "n_duplicates_removed": self.n_duplicates_removed, "guest_share": self.guest_share}
 
 
-def monthly() -> Layout:
-    """The layout of a large table of lines."""
-    return by_period("invoice_date", MONTH)
-
-
-def layout_for(raw: DataFrame) -> Layout | None:
-    """The layout for a table of the lines of some raw rows: none, unless they are many."""
-    return monthly() if raw.count() >= MIN_ROWS_TO_PARTITION.of(raw.sparkSession) else None
-
-
 def store_lines(lines: DataFrame, table: Table) -> LoadReport:
     """Replace the table with clean lines, as they lie. The figures are observed on the way, at no further pass."""
     seen = Observation()
     counted = lines.observe(seen, total("n_copies").alias("raw"), F.count_if(F.isnull("customer_id")).alias("guests"))
     write = table.replace(counted.drop("n_copies"), clustered=True)
-    report = LoadReport(seen.get["raw"], write.n_rows, seen.get["guests"])
-    logger.log(
-        logging.WARNING if report.n_duplicates_removed else logging.INFO,
-        "loaded %d of %d rows; %d duplicates removed; %d lines (%.1f%%) have no customer",
-        report.n_rows_loaded,
-        report.n_rows_raw,
-        report.n_duplicates_removed,
-        report.n_guest_lines,
-        100 * report.guest_share,
-    )
-    return report
+    return _logged(MergeReport(write.n_rows, seen.get["raw"] - write.n_rows, seen.get["guests"]))
 
 
-def load_rows(raw: DataFrame, staging: Table) -> LoadReport:
+def load_rows(raw: DataFrame, staging: StagingLines) -> LoadReport:
     """Replace the staging table with the lines of some raw rows."""
-    layout = layout_for(raw)
-    return store_lines(staging_lines(raw, by_time=layout is not None), staging.with_layout(layout))
+    return _logged(staging.replace(raw))
 
 
-def load_folder(folder: str, staging: Table, quarantine: Table, strict: bool = False) -> LoadReport:
+def load_folder(
+    folder: str, staging: StagingLines, quarantine: Table, strict: bool = False, incremental: bool = False
+) -> LoadReport:
     """Replace the staging table with the lines of all CSV files in a folder, and the quarantine with the malformed.
 
-    With ``strict``, a malformed line fails the load and the staging table stays as it was.
+    An ``incremental`` load opens only the files whose names have not been loaded yet, adds to both tables, and reports
+    what it added. With ``strict``, a malformed line fails the load and the staging table stays as it was.
     """
-    scan = scan_folder(staging.spark, folder)
-    if strict and scan.n_malformed:
-        quarantine.replace(scan.malformed)
-        first = quarantine.read().orderBy("source_file", "line_no").first()
-        raise MalformedInput(
-            f"{scan.n_malformed} malformed lines, the first in {first.source_file}, line {first.line_no} "
-            f"({first.reason}); all are in {quarantine.folder.path}"
-        )
-    report, _ = side_by_side(
-        staging.spark, lambda: load_rows(scan.rows, staging), lambda: quarantine.replace(scan.malformed)
-    )
+    spark, loaded = quarantine.spark, staging.files() if incremental else set()
+    names = [name for name in csv_files(spark, folder) if name not in loaded]
+    if not names:
+        return LoadReport(0, 0, 0, 0, 0, 0)
+
+    with scratch_scope(spark):
+        scan = scan_files(spark, folder, names)
+
+        def set_aside() -> None:
+            if incremental and quarantine.exists():
+                _quarantine_files(quarantine, scan.malformed, names)
+            else:
+                quarantine.replace(scan.malformed, notes={"files": names})
+
+        if strict and scan.n_malformed:
+            set_aside()
+            first = scan.malformed.orderBy("source_file", "line_no").first()
+            raise MalformedInput(
+                f"{scan.n_malformed} malformed lines, the first in {first.source_file}, line {first.line_no} "
+                f"({first.reason}); all are in {quarantine.folder.path}"
+            )
+        if incremental:
+            # The staging table comes last, because the files count as loaded once it names them.
+            set_aside()
+            merge = staging.add_files(scan.rows, names)
+        else:
+            merge, _ = side_by_side(spark, lambda: staging.replace(scan.rows, names), set_aside)
+    report = _logged(merge)
     logger.info("the loaded rows come from %d files", scan.n_source_files)
     return replace(report, n_files=scan.n_files, n_source_files=scan.n_source_files, n_malformed=scan.n_malformed)
 
 
+def release_files(quarantine: Table, names: Collection[str]) -> None:
+    """Take the lines of some files out of the quarantine."""
+    held = set(quarantine.notes().get("files", ()))
+    if held.intersection(names):
+        others = quarantine.read().where(~F.col("source_file").isin(list(names)))
+        quarantine.replace(others, notes={"files": sorted(held.difference(names))})
+
+
 def load_sound_files(deliveries: Deliveries, target: Table, failures: Table) -> DataFrame:
-    """Load each file whole or not at all, and return one verdict per file.
+    """Load each file whole or not at all, and return one verdict per file. Every line is parsed once.
 
     ``target`` gets the typed rows of the files without a malformed line, ``failures`` the file and position of
     every malformed line.
     """
-    if failures.replace(malformed_lines(deliveries)).n_rows:
-        logger.warning("some files were refused; %s names each file and line", failures.folder.path)
-    faults = failures.read().groupBy("file_id")
-    faults = faults.agg(F.count("*").alias("n_malformed"), F.min("line_no").alias("first_bad_line_no"))
-
-    sound = Deliveries(deliveries.files.join(faults, "file_id", "left_anti"), deliveries.lines)
-    rows = parse_lines(sound.lines_with(F.col("file_name").alias("source_file"))).where("is_well_formed")
-    target.replace(rows.select(*LINE_COLUMNS, "source_file", "file_id"))
-
-    sent = deliveries.lines.where(F.col("line_text") != "").groupBy("file_id").agg(F.count("*").alias("n_lines"))
-    stored = target.read().groupBy("file_id").agg(F.count("*").alias("n_stored"))
-    verdicts = deliveries.files
-    for counts in (sent, faults, stored):
-        verdicts = verdicts.join(counts, "file_id", "left")
-    return verdicts.fillna(0, ["n_lines", "n_malformed", "n_stored"]).select(
-        "file_name",
-        "n_lines",
-        "n_malformed",
-        "first_bad_line_no",
-        (F.col("n_malformed") == 0).alias("accepted"),
-        "n_stored",
+    result_workspace = current_workspace(target.spark)
+    with scratch_scope(target.spark):
+        parsed = ParsedLines.of(deliveries, *LINE_COLUMNS)
+        if failures.replace(parsed.malformed(deliveries.files)).n_rows:
+            logger.warning("some files were refused; %s names each file and line", failures.folder.path)
+        faults = failures.read().groupBy("file_id")
+        faults = faults.agg(F.count("*").alias("n_malformed"), F.min("line_no").alias("first_bad_line_no"))
+
+        typed = parsed.lines.where("is_well_formed")
+        sound = Deliveries(deliveries.files.join(faults, "file_id", "left_anti"), typed)
+        rows = sound.lines_with(F.col("file_name").alias("source_file"))
+        target.replace(rows.select(*LINE_COLUMNS, "source_file", "file_id"))
+
+        verdicts = deliveries.files.join(faults, "file_id", "left")
+        for name, counted in {"n_typed": typed, "n_stored": target.read()}.items():
+            verdicts = verdicts.join(counted.groupBy("file_id").agg(F.count("*").alias(name)), "file_id", "left")
+        verdicts = verdicts.fillna(0, ["n_typed", "n_malformed", "n_stored"]).select(
+            "file_name",
+            (F.col("n_typed") + F.col("n_malformed")).alias("n_lines"),
+            "n_malformed",
+            "first_bad_line_no",
+            (F.col("n_malformed") == 0).alias("accepted"),
+            "n_stored",
+        )
+        return materialize(verdicts, result_workspace)
+
+
+def _quarantine_files(quarantine: Table, malformed: DataFrame, names: Collection[str]) -> None:
+    """Add the malformed lines of some files, in place of any that a stopped or refused load has left of them."""
+    release_files(quarantine, names)
+    quarantine.revise(malformed, notes={"files": sorted({*quarantine.notes().get("files", ()), *names})})
+
+
+def _logged(merge: MergeReport) -> LoadReport:
+    report = LoadReport(merge.n_added + merge.n_skipped, merge.n_added, merge.n_guest_lines)
+    logger.log(
+        logging.WARNING if report.n_duplicates_removed else logging.INFO,
+        "loaded %d of %d rows; %d duplicates removed; %d lines (%.1f%%) have no customer",
+        report.n_rows_loaded,
+        report.n_rows_raw,
+        report.n_duplicates_removed,
+        report.n_guest_lines,
+        100 * report.guest_share,
     )
+    return report

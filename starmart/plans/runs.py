@@ -81,15 +81,16 @@ class Run:
         """Land the days and return the status of each."""
         return self.step("extract", lambda: {day.file_name: day.status for day in land_days(source, days, folder)})
 
-    def load_folder(self, folder: str, strict: bool = False) -> LoadReport:
-        return LoadReport(**self.step("load", lambda: asdict(self.warehouse.load_folder(folder, strict))))
+    def load_folder(self, folder: str, strict: bool = False, incremental: bool = False) -> LoadReport:
+        return LoadReport(**self.step("load", lambda: asdict(self.warehouse.load_folder(folder, strict, incremental))))
 
     def load_rows(self, raw: DataFrame) -> LoadReport:
         return LoadReport(**self.step("load", lambda: asdict(self.warehouse.load_rows(raw))))
 
-    def build(self, marts: Iterable[str] = MARTS) -> dict[str, int]:
-        """Build the marts, each as a step of its own, and return their numbers of rows."""
-        steps = {name: partial(self.step, name, partial(self.warehouse.build_mart, name)) for name in marts}
+    def build(self, marts: Iterable[str] = MARTS, incremental: bool = False) -> dict[str, int]:
+        """Build or refresh the marts, each as a step of its own, and return their numbers of rows."""
+        work = self.warehouse.refresh_mart if incremental else self.warehouse.build_mart
+        steps = {name: partial(self.step, name, partial(work, name)) for name in marts}
         return dict(zip(steps, side_by_side(self.warehouse.spark, *steps.values())))
 
     def test(self) -> Verdict:
@@ -103,15 +104,28 @@ class Run:
 
 
 def run_daily(
-    source: Deliveries, days: Iterable[date] | None, target: str, run_id: str | None = None, strict: bool = False
+    source: Deliveries,
+    days: Iterable[date] | None,
+    target: str,
+    run_id: str | None = None,
+    strict: bool = False,
+    incremental: bool = False,
+    period: str | None = None,
+    keep_versions: int = 1,
 ) -> RunResult:
-    """Land the given days, or all delivered ones, then reload all landed files, rebuild the marts and test them."""
-    warehouse = Warehouse(source.files.sparkSession, target)
+    """Land the given days, or all delivered ones, then reload all landed files, rebuild the marts and test them.
+
+    An ``incremental`` run ends with the same tables, but parses only new files and lets the marts catch up with them.
+    Its load report covers only those files. Every run ends with ``Warehouse.maintain``.
+    """
+    warehouse = Warehouse(source.files.sparkSession, target, period)
     run = Run(warehouse, run_id)
     run.extract(source, days, warehouse.folder / LANDING)
-    load = run.load_folder(warehouse.folder / LANDING, strict)
-    mart_rows = run.build()
-    return RunResult(warehouse, load, mart_rows, run.test())
+    load = run.load_folder(warehouse.folder / LANDING, strict, incremental)
+    mart_rows = run.build(incremental=incremental)
+    verdict = run.test()
+    warehouse.maintain(keep_versions)
+    return RunResult(warehouse, load, mart_rows, verdict)
 
 
 def run_from_rows(raw: DataFrame, target: str, run_id: str | None = None) -> RunResult:

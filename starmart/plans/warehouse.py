@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
-from datetime import date, timedelta
+import logging
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import AmountOutOfRange
+from starmart.incremental.marts import STORED_MARTS, Mart
+from starmart.incremental.staging import StagingLines
 from starmart.operators.quality import STANDARD_RULES, Rule
 from starmart.operators.staging import facts_from_raw
 from starmart.operators.star import FACT, MARTS, STAGED, STAGING, register_views, run_sql, staging_models
 from starmart.parallel import side_by_side
-from starmart.plans.load import LoadReport, layout_for, load_folder, load_rows, monthly
+from starmart.plans.load import LoadReport, load_folder, load_rows, release_files
 from starmart.plans.testing import Verdict, run_rule_table, run_rules
+from starmart.schemas import LINE_AMOUNT
 from starmart.sources.files import Folder
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 QUARANTINE = "malformed_lines"
 TEST_RESULTS = "test_results"
 DECLARED_TEST_RESULTS = "declared_test_results"
@@ -26,59 +35,96 @@ DECLARED_TEST_RESULTS = "declared_test_results"
 class Warehouse:
     """The staging table and the four marts are stored. The staged lines are a view, as they need no shuffle.
 
-    Large tables of lines are partitioned by month, and each of their files holds a range of time, so a query for some
-    days skips the rest.
+    Staging lines and facts are partitioned by ``period``: by default as they are stored, and in a new warehouse by
+    month. Choose ``"day"`` once a day's lines fill several files. A full load may change the period.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, period: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.staging = StagingLines(spark, self.folder / STAGING, period)
 
     def table(self, name: str) -> Table:
         return Table(self.spark, self.folder / name)
 
+    def mart(self, name: str) -> Mart:
+        return STORED_MARTS[name](self.table(name), self.staging.table)
+
     def read(self, name: str) -> DataFrame:
-        """A model or another stored table by name."""
+        """A model or another stored table by name. Filters on the day of lines and facts skip partitions."""
         if name in (STAGING, STAGED):
-            return staging_models(self.table(STAGING).read())[name]
-        return self.table(name).read()
+            return staging_models(self.staging.numbered())[name]
+        return self.mart(name).read() if name in MARTS else self.table(name).read()
 
-    def read_days(self, name: str, first: date, last: date) -> DataFrame:
-        """The lines of the staging or the fact table that are dated within a range. Other months are not opened."""
-        table = self.table(name)
-        months = [month for month in table.partitions() if str(first.replace(day=1)) <= month <= str(last)]
-        start, end = (F.lit(str(day)).cast("timestamp_ntz") for day in (first, last + timedelta(1)))
-        lines = table.read(months if table.is_partitioned() else None)
-        return lines.where((F.col("invoice_date") >= start) & (F.col("invoice_date") < end))
+    def facts_between(self, first: date, last: date) -> DataFrame:
+        """The facts that are dated within a range. Whatever the period, no other partition is opened."""
+        table = self.table(FACT)
+        begun = sorted(period for period in table.partitions() if period <= str(last))
+        start = max((period for period in begun if period <= str(first)), default="")
+        return table.read([period for period in begun if period >= start]).where(F.col("date_day").between(first, last))
 
     def models(self, marts: Iterable[str] = MARTS) -> dict[str, DataFrame]:
         """The staging table, the staged lines and the stored marts, which must have been built."""
-        return staging_models(self.table(STAGING).read()) | {name: self.table(name).read() for name in marts}
+        return staging_models(self.staging.numbered()) | {name: self.read(name) for name in marts}
 
-    def load_folder(self, folder: str, strict: bool = False) -> LoadReport:
-        """Replace the staging table from a folder of day files."""
-        return load_folder(folder, self.table(STAGING), self.table(QUARANTINE), strict)
+    def load_folder(self, folder: str, strict: bool = False, incremental: bool = False) -> LoadReport:
+        """Replace the staging table from a folder of day files, or add those that are new."""
+        return load_folder(folder, self.staging, self.table(QUARANTINE), strict, incremental)
 
     def load_rows(self, raw: DataFrame) -> LoadReport:
-        """Replace the staging table from raw rows."""
-        return load_rows(raw, self.table(STAGING))
+        """Replace the staging table from raw rows. To merge a batch instead, use ``staging.apply``."""
+        return load_rows(raw, self.staging)
 
     def build_mart(self, name: str) -> int:
         """Replace one mart from the staging table and return its number of rows."""
-        # Facts keep the order of the staging table, so they can be partitioned like it without a shuffle.
-        layout = monthly() if name == FACT and self.table(STAGING).is_partitioned() else None
-        return self.table(name).with_layout(layout).replace(MARTS[name](self.read(STAGED)), clustered=True).n_rows
+        with self._naming_huge_amounts():
+            return self.mart(name).build()
+
+    def refresh_mart(self, name: str) -> int:
+        """Let one mart catch up with what has changed in the staging table, and return its number of rows."""
+        with self._naming_huge_amounts():
+            self.mart(name).refresh()
+        return self.table(name).read().count()
 
     def build_facts_from(self, raw: DataFrame) -> int:
         """Replace the fact table straight from raw rows, without staging them, and return its number of rows."""
-        layout = layout_for(raw)
-        facts = facts_from_raw(raw, by_time=layout is not None)
-        return self.table(FACT).with_layout(layout).replace(facts, clustered=True).n_rows
+        table = self.table(FACT).with_layout(self.staging.table.layout)
+        with scratch_scope(self.spark):
+            return table.replace(facts_from_raw(raw, by_time=True), clustered=True).n_rows
 
     def build_marts(self, names: Collection[str] = MARTS) -> dict[str, int]:
         """Replace the marts and return their numbers of rows."""
         return dict(zip(names, side_by_side(self.spark, *(partial(self.build_mart, name) for name in names))))
 
+    def refresh_marts(self, names: Collection[str] = MARTS) -> dict[str, int]:
+        """Bring the marts up to date and return their numbers of rows."""
+        return dict(zip(names, side_by_side(self.spark, *(partial(self.refresh_mart, name) for name in names))))
+
+    def withdraw(self, file_names: Collection[str]) -> dict[str, int]:
+        """Correct all tables as if the files had never been loaded, and return the marts' numbers of rows.
+
+        The files themselves stay. Replace or remove them before the next load, or it takes them in again.
+        """
+        release_files(self.table(QUARANTINE), file_names)
+        self.staging.withdraw(file_names)
+        return self.refresh_marts()
+
+    def maintain(self, keep_versions: int = 1, max_folders: int = 8) -> list[str]:
+        """Combine small files and free superseded ones, beyond ``keep_versions`` of each table. No row changes.
+
+        Only what this process wrote is removed. Returns the superseded folders of earlier runs, for a retention job.
+        """
+        current = [name for name in MARTS if self.mart(name).is_current()]
+        if self.staging.table.compact(max_folders):
+            # Facts follow the folders of the staging table, so catching up compacts them too.
+            self.refresh_marts(current)
+        self.table(QUARANTINE).compact(max_folders)
+        names = (STAGING, *MARTS, QUARANTINE, TEST_RESULTS, DECLARED_TEST_RESULTS)
+        left = [folder for name in names for folder in self.table(name).reclaim(keep_versions)]
+        if left:
+            logger.info("%d superseded folders of earlier runs may be removed from %s", len(left), self.folder.path)
+        return left
+
     def test(self, rules: Iterable[Rule] = STANDARD_RULES) -> Verdict:
         """Test the stored models and store the results. The tables stay, whatever the verdict."""
         return run_rules(self.models(), self.table(TEST_RESULTS), rules)
@@ -96,10 +142,24 @@ class Warehouse:
         """Any few rows of a table."""
         return self.read(name).limit(n_rows)
 
-
-def build_warehouse(raw: DataFrame, target: str) -> Warehouse:
+    @contextmanager
+    def _naming_huge_amounts(self) -> Iterator[None]:
+        """If the work fails for an amount that is too large, say which file to correct or withdraw."""
+        try:
+            yield
+        except Exception as error:
+            if "NUMERIC_VALUE_OUT_OF_RANGE" not in str(error):
+                raise
+            is_huge = F.try_multiply("quantity", "unit_price").try_cast(LINE_AMOUNT).isNull()
+            lines = self.staging.read().where(is_huge & F.isnotnull("quantity") & F.isnotnull("unit_price"))
+            line = lines.orderBy("source_file", "invoice_no").first()
+            complaint = f"an amount of invoice {line.invoice_no} in {line.source_file} does not fit {LINE_AMOUNT}"
+            raise AmountOutOfRange(complaint) from error
+
+
+def build_warehouse(raw: DataFrame, target: str, period: str | None = None) -> Warehouse:
     """Load raw rows, build the whole star schema under ``target``, and register its models by name."""
-    warehouse = Warehouse(raw.sparkSession, target)
+    warehouse = Warehouse(raw.sparkSession, target, period)
     warehouse.load_rows(raw)
     warehouse.build_marts()
     register_views(warehouse.models())

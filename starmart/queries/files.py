@@ -15,9 +15,9 @@ from starmart.plans.warehouse import Warehouse
 from starmart.queries.definitions import EIGHT, FILES, days_between, star
 from starmart.schemas import CSV_HEADER
 from starmart.sources.day_files import scan_folder
-from starmart.sources.deliveries import Deliveries, check_headers, malformed_lines, union_by_header
+from starmart.sources.deliveries import Deliveries, ParsedLines, check_headers, union_by_header
 from starmart.sources.inputs import read_input
-from starmart.sources.scratch import new_target
+from starmart.sources.scratch import new_target, scratch_scope
 from starmart.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -144,7 +144,9 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str, target: str |
     The reason is ``fields`` for a line that does not split into eight, or else the first column that cannot be typed.
     """
     quarantine = Table(spark, target or new_target(spark, "quarantine"))
-    quarantine.replace(malformed_lines(Deliveries.from_tables(spark, data_dir).with_valid_header()))
+    deliveries = Deliveries.from_tables(spark, data_dir).with_valid_header()
+    with scratch_scope(spark):
+        quarantine.replace(ParsedLines.of(deliveries).malformed(deliveries.files))
     return quarantine.read()
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.incremental.base import INITIAL_LOAD, IncrementalTable, apply_batches
 from starmart.incremental.dimensions import CustomerDimension, ProductDimension
 from starmart.incremental.facts import UpsertedFacts
-from starmart.incremental.lines import RawFiles, StagingLines
+from starmart.incremental.lines import RawFiles
 from starmart.incremental.totals import DailyTotals
 from starmart.operators.changes import with_change_kind
+from starmart.plans.warehouse import Warehouse
 from starmart.queries.definitions import ALL_ROWS, AMOUNT, CANCELLED, EIGHT, STAR, money, star, stripped
 from starmart.sources.inputs import invoice_lines, read_input
 from starmart.sources.scratch import new_target
@@ -27,9 +28,10 @@ def _last_state(spark: SparkSession, data_dir: str, table: IncrementalTable) ->
 def merge_staging_increment(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the batches into the staging table, adding only the lines that it does not hold yet.
 
-    The result equals a full reload. Each batch logs how many rows it added and how many it skipped.
+    The result equals a full reload. Each batch logs how many rows it added and how many it skipped. The target is
+    a warehouse, whose marts can then be built or refreshed.
     """
-    return _last_state(spark, data_dir, StagingLines(spark, target or new_target(spark, "staging")))
+    return _last_state(spark, data_dir, Warehouse(spark, target or new_target(spark, "warehouse")).staging)
 
 
 MERGED_LINES_SQL = f"WITH {star(ALL_ROWS)} SELECT {EIGHT}, source_file, is_cancellation FROM lines"

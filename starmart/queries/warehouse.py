@@ -178,13 +178,20 @@ LEFT JOIN dim_products USING (stock_code)
 LEFT JOIN dim_date USING (date_day)"""
 
 
-def warehouse_sql_query(spark: SparkSession, data_dir: str, query: str = TRADE_BY_WEEKDAY_AND_HOUR) -> DataFrame:
-    """Answer a SQL question about the models without storing them; only what it needs is computed.
+def warehouse_sql_query(
+    spark: SparkSession, data_dir: str, query: str = TRADE_BY_WEEKDAY_AND_HOUR, target: str | None = None
+) -> DataFrame:
+    """Answer a SQL question about the models. By default it asks at which hours of which weekdays the shop sells.
 
-    The query may name ``staging_lines``, ``stage_lines`` and the four marts. By default it asks at which hours of which
-    weekdays the shop sells.
+    The query may name ``staging_lines``, ``stage_lines`` and the four marts. With a ``target`` it is put to the
+    warehouse stored there, which is built first if there is none, and a question about a day opens only that day's
+    partition. Without one nothing is stored, and only what the question needs is computed.
     """
-    return run_sql(star_models(invoice_lines(spark, data_dir)), query)
+    raw = invoice_lines(spark, data_dir)
+    if target is None:
+        return run_sql(star_models(raw), query)
+    warehouse = Warehouse(spark, target)
+    return (warehouse if warehouse.table(STAGING).exists() else build_warehouse(raw, target)).sql(query)
 
 
 TRADE_BY_WEEKDAY_AND_HOUR_SQL = f"""

@@ -19,6 +19,3 @@ MIN_BLOCK_ROWS = Setting("spark.starmart.minBlockRows", 20_000)
 
 # The most keys that are broadcast to filter a scan, as hashes of eight bytes each.
 MAX_BROADCAST_KEYS = Setting("spark.starmart.maxBroadcastKeys", 2_000_000)
-
-# The warehouse partitions its lines from this many on. Below, a month would not fill a single large file.
-MIN_ROWS_TO_PARTITION = Setting("spark.starmart.minRowsToPartition", 100_000_000)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -14,7 +15,7 @@ from starmart.errors import InvalidHeader, NoInputFiles
 from starmart.functions.csv import is_valid_header
 from starmart.operators.parsing import parse_lines
 from starmart.schemas import CSV_HEADER, LINE_COLUMNS
-from starmart.sources.files import Folder, Workspace
+from starmart.sources.files import Folder
 from starmart.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -88,11 +89,11 @@ class Scan:
     invalid_headers: list[str]
 
 
-def parse_files(lines: DataFrame, workspace: Workspace | None = None) -> Scan:
+def parse_files(lines: DataFrame) -> Scan:
     """Parse whole files, given as by ``with_origin``. The text is read once; all else comes from the stored result."""
     text, has_fault = F.col("line_text"), F.col("reason").isNotNull()
     parsed = parse_lines(with_row_id(lines))
-    stored = materialize(parsed.withColumn("line_text", F.when(has_fault, text)), workspace)
+    stored = materialize(parsed.withColumn("line_text", F.when(has_fault, text)))
 
     opening_id = F.when(F.col("split_start") == 0, F.col("row_id"))
     header_id = F.when(has_fault & is_valid_header(text), opening_id)
@@ -123,16 +124,15 @@ def parse_files(lines: DataFrame, workspace: Workspace | None = None) -> Scan:
     )
 
 
-def read_text_lines(spark: SparkSession, folder: str, days: Iterable[date] | None = None) -> DataFrame:
-    """The lines of the folder's CSV files with their origin. Given ``days``, other files are not even opened."""
-    names = csv_files(spark, folder, days)
-    paths = [folder] if days is None else [f"{folder}/{name}" for name in names]
-    return with_origin(spark.read.text(paths, **TEXT_OPTIONS))
-
-
 def scan_folder(spark: SparkSession, folder: str, days: Iterable[date] | None = None) -> Scan:
     """Read the folder's CSV files, or those of the given days. Fails if there is none or a header is wrong."""
-    scan = parse_files(read_text_lines(spark, folder, days))
+    return scan_files(spark, folder, csv_files(spark, folder, days))
+
+
+def scan_files(spark: SparkSession, folder: str, names: Sequence[str]) -> Scan:
+    """Read the named files of a folder; no other is opened. Fails if a header is wrong."""
+    pattern = ",".join(re.sub(r"([\\*?\[\]{},])", r"\\\1", name) for name in names)
+    scan = parse_files(with_origin(spark.read.text(folder, **TEXT_OPTIONS | {"pathGlobFilter": f"{{{pattern}}}"})))
     if scan.invalid_headers:
         raise InvalidHeader(f"expected the header {','.join(CSV_HEADER)} in {', '.join(scan.invalid_headers)}")
     logger.log(

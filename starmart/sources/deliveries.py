@@ -6,17 +6,20 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.csv import first_header_mismatch, header_cells, is_valid_header
 from starmart.functions.dates import file_day
+from starmart.operators.frames import narrowed
 from starmart.operators.parsing import parse_lines
 from starmart.operators.skew import Groups, running_count
 from starmart.schemas import CSV_HEADER, LINE_COLUMNS
 from starmart.sources.day_files import TEXT_OPTIONS, day_file_name, with_line_no, with_origin, with_row_id
 from starmart.sources.inputs import read_input
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, materialize_with_figures
+
+_LINES_PER_RANGE = 2048
 
 
 @dataclass(frozen=True)
@@ -94,17 +97,52 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def malformed_lines(deliveries: Deliveries) -> DataFrame:
-    """The lines that would break a load, with their file, their reason, and ``line_no``, the header being 1."""
-    parsed = parse_lines(deliveries.lines)
-    is_malformed = F.col("reason").isNotNull()
-    # Sound lines are needed only to be counted, so they cross the shuffle without their text.
-    slim = parsed.select("line_id", "file_id", "reason", F.when(is_malformed, F.col("line_text")).alias("line_text"))
-    files = Groups.measure(deliveries.lines, ["file_id"])
-    numbered = files.scan(slim, ["line_id"], position=running_count()).where(is_malformed)
-    named = files.lookup(numbered, deliveries.files.select("file_id", "file_name"), "inner")
-    line_no = (F.col("position") + 1).alias("line_no")
-    return named.select("line_id", "file_id", "file_name", line_no, "reason", "line_text")
+@dataclass(frozen=True)
+class ParsedLines:
+    """The lines of some deliveries, parsed once and stored. Only malformed ones keep their ``line_text``.
+
+    Dropping the last ``range_bits`` of a ``line_id`` gives ranges of a few thousand lines.
+    """
+
+    lines: DataFrame
+    n_malformed: int
+    range_bits: int
+
+    @classmethod
+    def of(cls, deliveries: Deliveries, *typed_columns: str) -> ParsedLines:
+        """Parse the lines. Those of other deliveries are left out at the scan, by one collected id per file."""
+        wanted = F.col("file_id").isin([file.file_id for file in deliveries.files.select("file_id").collect()])
+        text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
+        parsed = parse_lines(deliveries.lines.where(wanted))
+        lines, found = materialize_with_figures(
+            parsed.select("line_id", "file_id", "is_well_formed", "reason", text, *typed_columns),
+            n=F.count("*"),
+            n_malformed=F.count("reason"),
+            first=F.min("line_id"),
+            last=F.max("line_id"),
+        )
+        ids_per_range = found["n"] and (found["last"] - found["first"]) * _LINES_PER_RANGE // found["n"]
+        return cls(lines, found["n_malformed"], min(63, ids_per_range.bit_length()))
+
+    def malformed(self, files: DataFrame) -> DataFrame:
+        """The lines that would break a load, with their file, their reason, and ``line_no``, the header being 1.
+
+        Only ranges that hold such a line are shuffled and sorted. Of the others, their number of lines is enough.
+        """
+        keys = ["file_id", "range"]
+        lines = self.lines.select("line_id", "file_id", "reason", "line_text")
+        lines = lines.withColumn("range", F.shiftright("line_id", self.range_bits))
+        ranges = lines.groupBy(*keys).agg(F.count("*").alias("n"), F.count("reason").alias("n_malformed"))
+        n_before = F.sum("n").over(Window.partitionBy("file_id").orderBy("range")) - F.col("n")
+        faulty = ranges.withColumn("n_before", n_before).where("n_malformed > 0")
+        faulty = materialize(faulty.join(files, "file_id").select(*keys, "n_before", "file_name"))
+
+        near = narrowed(lines, faulty, keys, self.n_malformed)
+        groups = Groups.measure(near, keys)
+        numbered = groups.scan(near, ["line_id"], nth=running_count()).where(F.isnotnull("reason"))
+        line_no = (F.col("n_before") + F.col("nth") + 1).alias("line_no")
+        named = groups.lookup(numbered, faulty, "inner")
+        return named.select("line_id", "file_id", "file_name", line_no, "reason", "line_text")
 
 
 def union_by_header(deliveries: Deliveries) -> DataFrame:

@@ -7,7 +7,8 @@ data. Here each write goes to a new folder, and then a small JSON file names the
     <table>/_current.json
 
 The same file records which batches have been applied, which makes it harmless to repeat one. A table has one writer
-at a time. Superseded folders stay on disk, so readers are never disturbed; ``superseded_folders`` lists them.
+at a time. A write removes nothing, so readers are not disturbed. Later, ``reclaim`` frees the superseded folders that
+this process wrote, and ``superseded_folders`` lists those of earlier runs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from uuid import uuid4
+from functools import reduce
+from itertools import groupby
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +28,13 @@ from starmart.errors import TableNotFound
 from starmart.sources.files import Folder
 from starmart.sources.inputs import no_rows
 
-# The number of a batch. ``None`` stands for the rows that a table starts from.
-BatchId = int | None
+PERIODS = DAY, WEEK, MONTH = "day", "week", "month"
 
-DAY, WEEK, MONTH = "day", "week", "month"
+# The partition of rows that have no date.
+UNDATED = "0001-01-01"
+
+# A table remembers the folders of this many earlier versions.
+MAX_KEPT_VERSIONS = 30
 
 _CURRENT = "_current.json"
 _PART = "part"
@@ -36,6 +42,24 @@ _WHOLE_TABLE = ""
 _WRITE_FOLDER = re.compile(r"w(?P<version>\d+)-[0-9a-f]{8}")
 
 
+class MicroBatch(NamedTuple):
+    """A batch of a stream. Every stream counts its own from 0."""
+
+    stream_id: str
+    number: int
+
+
+# A scheduled batch is known by its number. ``None`` stands for the rows that a table starts from.
+BatchId = int | MicroBatch | None
+
+# Figures to keep with a write: known beforehand, or observed on the rows as they are written.
+Figures = Mapping[str, int] | Observation | None
+
+
+def batch_number(batch: BatchId) -> int | None:
+    return batch.number if isinstance(batch, MicroBatch) else batch
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is partitioned: a description, and the expression that gives each row its partition."""
@@ -46,11 +70,11 @@ class Layout:
 
 def by_period(moment: str, period: str) -> Layout:
     """One partition for each day, week or month, named for its first day. Undated rows lie in 0001-01-01."""
-    if period not in (DAY, WEEK, MONTH):
+    if period not in PERIODS:
         raise ValueError(f"cannot partition by {period}")
     day = F.col(moment).cast("date")
     first_day = day if period == DAY else F.trunc(day, period)
-    return Layout(f"{period} of {moment}", F.coalesce(first_day, F.lit("0001-01-01").cast("date")))
+    return Layout(f"{period} of {moment}", F.coalesce(first_day, F.lit(UNDATED).cast("date")))
 
 
 def by_name(text: str) -> Layout:
@@ -93,9 +117,18 @@ class Table:
         """The same table, to be replaced in another layout."""
         return Table(self.spark, self.folder.path, layout)
 
-    def is_partitioned(self) -> bool:
-        """Whether the current rows were written with a layout."""
-        return self._state().get("layout") is not None
+    def period(self) -> str | None:
+        """The period that the stored rows are partitioned by, if any."""
+        first_word = (self._state().get("layout") or "").partition(" ")[0]
+        return first_word if first_word in PERIODS else None
+
+    def notes(self) -> dict[str, Any]:
+        """What writers have recorded about the current rows. Notes change in the same step as the rows."""
+        return self._state().get("notes", {})
+
+    def folders(self) -> dict[str, list[str]]:
+        """The current folders of each partition."""
+        return self._state()["partitions"]
 
     def exists(self) -> bool:
         """Whether a write has finished. The files of an interrupted one do not count."""
@@ -117,15 +150,36 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones. Later writes do not change the result."""
-        if not self.exists():
-            raise TableNotFound(f"no finished table at {self.folder.path}")
-        state = self._state()
+        state = self._finished_state()
         names = state["partitions"] if partitions is None else sorted(partitions)
         return self._scan(state, [folder for name in names for folder in state["partitions"].get(name, [])])
 
+    def read_by_day(self, day: str) -> DataFrame:
+        """The current rows, with their date column ``day`` tied to the partitions, so that filters on it skip files.
+
+        In a table partitioned by day any such filter does. With longer periods, one for a single day does.
+        """
+        state, period = self._finished_state(), self.period()
+        folders = sorted(folder for folders in state["partitions"].values() for folder in folders)
+        if not period or not folders:
+            return self.read()
+        schema = StructType.fromJson(state["schema"]).add(_PART, "date")
+        scans = [
+            self.spark.read.load([self.folder / name for name in its], "parquet", schema, basePath=self.folder / write)
+            for write, its in groupby(folders, _write_of)
+        ]
+        rows = reduce(DataFrame.union, scans)
+        if period == DAY:
+            return rows.withColumn(day, F.nullif(F.col(_PART), F.lit(UNDATED).cast("date"))).drop(_PART)
+        return rows.where(F.col(_PART) == by_period(day, period).partition).drop(_PART)
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders, current or not."""
+        return self._scan(self._finished_state(), folders)
+
     def rows_of(self, write: Write) -> DataFrame:
         """The rows that one write brought."""
-        return self._scan(self._state(), self.partitions_of(write).values())
+        return self.read_folders(self.partitions_of(write).values())
 
     def partitions_of(self, write: Write) -> dict[str, str]:
         """The partitions that one write has rows in, each with its folder."""
@@ -138,46 +192,80 @@ class Table:
         record = self._state()["batches"].get(_label(batch))
         return record and Write(**record)
 
-    def replace(self, frame: DataFrame, clustered: bool = False) -> Write:
-        """Make the frame the whole table, and forget which batches were applied."""
-        return self._write(frame, {**self._state(), "partitions": {}, "batches": {}}, clustered)
+    def replace(
+        self, frame: DataFrame, clustered: bool = False, notes: Mapping[str, Any] | None = None, figures: Figures = None
+    ) -> Write:
+        """Make the frame the whole table, and forget earlier notes and which batches were applied."""
+        state = self._state() | {"partitions": {}, "batches": {}, "notes": notes or {}}
+        return self._write(frame, state, clustered, None, figures)
 
     def add(
         self,
         frame: DataFrame,
         batch: BatchId,
         superseding: Collection[str] = (),
-        figures: Mapping[str, int] | None = None,
+        figures: Figures = None,
         clustered: bool = False,
     ) -> Write:
         """Add the rows of a batch, in place of the partitions in ``superseding``. A known batch changes nothing."""
         return self.applied(batch) or self._write(frame, self._without(superseding), clustered, _label(batch), figures)
 
+    def revise(
+        self,
+        frame: DataFrame,
+        superseding: Collection[str] = (),
+        figures: Figures = None,
+        clustered: bool = False,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Write:
+        """Like ``add``, for a caller who tells from the table's notes, rather than by a batch id, what is done."""
+        state = self._without(superseding)
+        return self._write(frame, state | {"notes": state.get("notes", {}) | (notes or {})}, clustered, None, figures)
+
     def compact(self, max_folders: int = 8) -> set[str]:
         """Rewrite the partitions that many small batches have added to, and name them."""
-        scattered = {name for name, folders in self._state()["partitions"].items() if len(folders) > max_folders}
+        scattered = {name for name, folders in self.folders().items() if len(folders) > max_folders}
         if scattered:
-            self._write(self.read(scattered), self._without(scattered), clustered=False)
+            rows = self.read(scattered)
+            self.revise(rows if self.layout else rows.hint("rebalance"), scattered)
         return scattered
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that are no longer part of the table, for a retention job. A running write is never listed."""
+    def superseded_folders(self, keep_versions: int = 0) -> list[str]:
+        """The folders that neither the table nor its last earlier versions need. A running write is never listed."""
+        return [self.folder / name for name in self._superseded(keep_versions)]
+
+    def reclaim(self, keep_versions: int = 0) -> list[str]:
+        """Remove the superseded folders that this process wrote, and return the others, which stay."""
+        superseded = self._superseded(keep_versions)
+        for name in filter(self.folder.is_own, superseded):
+            self.folder.remove_own(name)
+        return [self.folder / name for name in superseded if not self.folder.is_own(name)]
+
+    def _superseded(self, keep_versions: int) -> list[str]:
+        if not 0 <= keep_versions <= MAX_KEPT_VERSIONS:
+            raise ValueError(f"from 0 to {MAX_KEPT_VERSIONS} earlier versions can be kept")
         state = self._state()
-        current = {folder for folders in state["partitions"].values() for folder in folders}
-        in_use = {folder.partition("/")[0] for folder in current}
+        needed = _folders_of(state).union(*state.get("retired", [])[:keep_versions])
+        in_use = set(map(_write_of, needed))
         stale = []
         for write in self.folder.names():
-            if not (name := _WRITE_FOLDER.fullmatch(write)) or int(name["version"]) > state["version"]:
+            name = _WRITE_FOLDER.fullmatch(write)
+            if not name or (int(name["version"]) > state["version"] and not self.folder.is_own(write)):
                 continue
             if write not in in_use:
                 stale.append(write)
-            elif write not in current:
-                stale += [f"{write}/{part}" for part in self.folder.names(write) if f"{write}/{part}" not in current]
-        return [self.folder / folder for folder in stale]
+            elif write not in needed:
+                stale += [f"{write}/{part}" for part in self.folder.names(write) if f"{write}/{part}" not in needed]
+        return stale
 
     def _state(self) -> dict:
         return self.folder.read_json(_CURRENT, {"version": 0, "partitions": {}, "batches": {}})
 
+    def _finished_state(self) -> dict:
+        if not (state := self._state())["version"]:
+            raise TableNotFound(f"no finished table at {self.folder.path}")
+        return state
+
     def _without(self, partitions: Collection[str]) -> dict:
         state = self._state()
         return {**state, "partitions": {name: at for name, at in state["partitions"].items() if name not in partitions}}
@@ -194,23 +282,25 @@ class Table:
         state: dict,
         clustered: bool,
         batch: str | None = None,
-        figures: Mapping[str, int] | None = None,
+        figures: Figures = None,
     ) -> Write:
         """Write the frame, then publish ``state`` with the new folders added."""
         layout = self.layout and self.layout.description
         if state["partitions"] and state["layout"] != layout:
             raise ValueError(f"{self.folder.path} is partitioned by {state['layout']}, not by {layout}")
         version = state["version"] + 1
-        folder = f"w{version:06d}-{uuid4().hex[:8]}"
-        write = Write(folder, self._write_files(frame, folder, clustered), dict(figures or {}))
-        for name, partition_folder in self.partitions_of(write).items():
-            state["partitions"].setdefault(name, []).append(partition_folder)
-        if batch:
-            state["batches"][batch] = asdict(write)
-        if self._state()["version"] != state["version"]:
-            raise RuntimeError(f"another writer changed {self.folder.path} meanwhile")
-        state |= {"version": version, "layout": layout, "schema": frame.schema.jsonValue()}
-        self.folder.publish_json(_CURRENT, state)
+        with self.folder.writing(f"w{version:06d}") as folder:
+            n_rows = self._write_files(frame, folder, clustered)
+            write = Write(folder, n_rows, figures.get if isinstance(figures, Observation) else dict(figures or {}))
+            for name, partition_folder in self.partitions_of(write).items():
+                state["partitions"].setdefault(name, []).append(partition_folder)
+            if batch:
+                state["batches"][batch] = asdict(write)
+            if (before := self._state())["version"] != state["version"]:
+                raise RuntimeError(f"another writer changed {self.folder.path} meanwhile")
+            retired = [sorted(_folders_of(before) - _folders_of(state)), *before.get("retired", [])]
+            state |= {"version": version, "layout": layout, "schema": frame.schema.jsonValue()}
+            self.folder.publish_json(_CURRENT, state | {"retired": retired[:MAX_KEPT_VERSIONS]})
         return write
 
     def _write_files(self, frame: DataFrame, folder: str, clustered: bool) -> int:
@@ -226,4 +316,14 @@ class Table:
 
 
 def _label(batch: BatchId) -> str:
+    if isinstance(batch, MicroBatch):
+        return f"{batch.stream_id}/{batch.number}"
     return "initial" if batch is None else str(batch)
+
+
+def _folders_of(state: dict) -> set[str]:
+    return set().union(*state["partitions"].values())
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]

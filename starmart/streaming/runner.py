@@ -5,7 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.errors import TableNotFound
 from starmart.incremental.base import INITIAL_LOAD, IncrementalTable
+from starmart.sources.files import Folder
 from starmart.sources.inputs import no_rows
+from starmart.sources.scratch import scratch_scope
+from starmart.sources.tables import MicroBatch
 
 
 def follow(stream: DataFrame, table: IncrementalTable, target: str, interval: str | None = None) -> StreamingQuery:
@@ -13,15 +16,18 @@ def follow(stream: DataFrame, table: IncrementalTable, target: str, interval: st
 
     With an ``interval`` such as ``"5 minutes"`` the query runs until it is stopped; without, until nothing new is left.
     After a stop, Spark repeats the unfinished micro-batch under the same number, and the table recognises it. The
-    stream's progress is kept under ``target`` too, so that it cannot get out of step with the table.
+    stream's progress is kept under ``target`` too, so that it cannot get out of step with the table. Batches are known
+    by the stream's id as well, so none is mistaken for a scheduled batch or for one of an earlier stream.
     """
+    progress = Folder(stream.sparkSession, f"{target}/_progress")
 
-    def apply(rows: DataFrame, batch_no: int) -> None:
-        table.apply(batch_no, rows)
+    def apply(rows: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            table.apply(MicroBatch(progress.read_json("metadata")["id"], number), rows)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{target}/_progress").start()
+    return writer.option("checkpointLocation", progress.path).start()
 
 
 def catch_up(stream: DataFrame, table: IncrementalTable, target: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from starmart.session import build_session
-from starmart.settings import MAX_BROADCAST_KEYS, MIN_BLOCK_ROWS, MIN_ROWS_TO_PARTITION
+from starmart.settings import MAX_BROADCAST_KEYS, MIN_BLOCK_ROWS
 from tests import odd_data
 from tests.support import write_data_folder
 
@@ -32,19 +32,24 @@ def cramped_spark(spark):
     session = spark.newSession()
     session.conf.set(MIN_BLOCK_ROWS.name, "2")
     session.conf.set(MAX_BROADCAST_KEYS.name, "0")
-    session.conf.set(MIN_ROWS_TO_PARTITION.name, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

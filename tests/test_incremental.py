@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.incremental import dimensions
 from starmart.incremental.base import INITIAL_LOAD
 from starmart.incremental.dimensions import CustomerDimension, ProductDimension
 from starmart.incremental.facts import AccumulatedFacts, UpsertedFacts, UpsertReport
-from starmart.incremental.lines import CleanLines, MergeReport, RawFiles, StagingLines
+from starmart.incremental.lines import CleanLines, RawFiles
 from starmart.incremental.links import CancellationLinks
+from starmart.incremental.staging import MergeReport, StagingLines
 from starmart.incremental.totals import DailyTotals, HourlyTotals
 from starmart.operators.cleaning import CLEAN_COLUMNS, clean_lines, distinct_lines
 from starmart.operators.dimensions import dim_customers, dim_products
@@ -73,12 +75,20 @@ def test_batch_leaves_the_files_of_other_periods_alone(spark, tmp_path, kind):
     assert january in table.read().inputFiles()
 
 
-def test_batch_rewrites_only_the_partition_of_its_customer(spark, tmp_path):
+def test_batch_writes_only_its_own_customers_until_summaries_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dimensions, "MAX_APPENDS", 2)
     table = CustomerDimension(spark, str(tmp_path))
-    table.apply(INITIAL_LOAD, raw_frame(spark, [line(customer_id=number) for number in range(50)]))
+
+    def orders(invoice_no, n_customers):
+        return raw_frame(spark, [line(invoice_no, customer_id=number) for number in range(n_customers)])
+
+    table.apply(INITIAL_LOAD, orders("1", 100))
     before = set(table.read().inputFiles())
-    table.apply(1, raw_frame(spark, [line("2", customer_id=7)]))
-    assert len(before) > 1 and len(before - set(table.read().inputFiles())) == 1
+    assert table.apply(1, orders("2", 15)).n_rows == 15
+    assert before < set(table.read().inputFiles())
+    table.apply(2, orders("3", 1))
+    assert table.table.read().count() == 100
+    assert bag(table.read(), "n_orders") == {(1,): 85, (2,): 14, (3,): 1}
 
 
 def test_merge_reports_added_and_skipped_rows(spark, tmp_path):
@@ -116,3 +126,13 @@ def test_link_is_revised_when_a_better_sale_comes_late(spark, tmp_path):
     for batch_no, (row, sale_date) in enumerate(arrivals):
         table.apply(batch_no, raw_frame(spark, [row]))
         assert bag(table.read(), "sale_date") == {(sale_date,): 1}
+
+
+def test_batch_that_changes_no_link_rewrites_none(spark, tmp_path):
+    table = CancellationLinks(spark, str(tmp_path))
+    table.apply(0, raw_frame(spark, [line("2", time="2020-05-10"), line("C9", quantity=-1, time="2020-05-20")]))
+    before = set(table.read().inputFiles())
+    batch = [line("1", time="2020-05-01"), line("C10", quantity=-1, time="2020-05-21")]
+    assert table.apply(1, raw_frame(spark, batch)).n_rows == 1
+    assert before < set(table.read().inputFiles())
+    assert bag(table.read(), "invoice_no", "sale_invoice_no") == {("C9", "2"): 1, ("C10", "2"): 1}

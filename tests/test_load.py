@@ -9,6 +9,7 @@ from starmart.operators.star import STAGING
 from starmart.plans.load import LoadReport, load_sound_files
 from starmart.plans.warehouse import QUARANTINE, Warehouse
 from starmart.sources.day_files import scan_folder
+from starmart.sources.deliveries import ParsedLines
 from starmart.sources.tables import Table
 from tests.support import HEADER, bag, csv_line, deliveries, write_csv
 
@@ -100,3 +101,21 @@ def test_one_fault_refuses_its_own_file_and_no_other(spark, tmp_path):
     assert set(bag(verdicts)) == {("2021-02-08.csv", 2, 0, None, True, 2), ("2021-02-09.csv", 2, 1, 4, False, 0)}
     assert bag(target.read(), "invoice_no") == {("1",): 2}
     assert bag(failures.read(), "file_name", "line_no", "reason") == {("2021-02-09.csv", 4, "unit_price"): 1}
+
+
+def test_blank_line_of_a_crlf_file_is_not_counted(spark, tmp_path):
+    source = deliveries(spark, ("2021-02-08.csv", HEADER + "\r", [csv_line("1") + "\r", "\r", csv_line("2") + "\r"]))
+    verdicts = load_sound_files(source, Table(spark, f"{tmp_path}/rows"), Table(spark, f"{tmp_path}/failures"))
+    assert bag(verdicts, "n_lines", "accepted", "n_stored") == {(2, True, 2): 1}
+
+
+def test_malformed_lines_are_numbered_across_ranges(spark):
+    faults = (2, 4000, 9001)
+    source = deliveries(
+        spark,
+        ("other.csv", "foo,bar", ["unwanted"]),
+        ("2021-02-08.csv", HEADER, ["cut short" if line_no in faults else csv_line() for line_no in range(2, 9002)]),
+    ).with_valid_header()
+    parsed = ParsedLines.of(source)
+    assert parsed.lines.count() == 9000
+    assert sorted(row.line_no for row in parsed.malformed(source.files).collect()) == list(faults)

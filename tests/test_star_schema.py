@@ -92,9 +92,9 @@ def test_building_again_replaces_the_models_and_names_them_for_sql(spark, tmp_pa
     assert "GreaterThanOrEqual(date_day,2020-04-01)" in plan_of(april)
 
 
-def test_large_warehouse_opens_only_the_months_asked_for(cramped_spark, tmp_path):
+def test_warehouse_opens_only_the_months_asked_for(cramped_spark, tmp_path):
     times = [None, "2020-02-29 12:00", "2020-03-01 23:59:59", "2020-03-02", "2020-03-31 23:59:59", "2020-04-01"]
     warehouse = build_warehouse(raw_frame(cramped_spark, [line(time=time) for time in times]), str(tmp_path))
-    march = warehouse.read_days(FACT, date(2020, 3, 2), date(2020, 3, 31))
+    march = warehouse.facts_between(date(2020, 3, 2), date(2020, 3, 31))
     assert set(bag(march, "invoice_date")) == {(at(times[3]),), (at(times[4]),)}
     assert all("part=2020-03-01" in file for file in march.inputFiles())

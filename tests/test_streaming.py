@@ -1,16 +1,22 @@
 """Streams over several micro-batches, stops and restarts. The failures and broken lines are made up for the tests."""
 
+import os
+import time
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart.incremental.dimensions import CustomerDimension
 from starmart.incremental.totals import HourlyTotals
 from starmart.queries import returns, streams, warehouse
 from starmart.sources.inputs import stream_input
+from starmart.sources.scratch import shared_folder
 from starmart.streaming.ingest import IngestedRows, ingest_new_files
 from starmart.streaming.monitor import FileCounts, null_counts_by_file
 from starmart.streaming.runner import catch_up
 from tests.odd_data import raw_rows
-from tests.support import bag, csv_line, duck, write_csv, write_data_folder, write_parquet
+from tests.support import bag, csv_line, duck, line, raw_frame, write_csv, write_data_folder, write_parquet
 
 ROWS = raw_rows(300, seed=21)
 
@@ -20,10 +26,12 @@ def all_at_once(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("whole"), invoice_lines=ROWS)
 
 
-def arrive(data_dir, rows):
+def arrive(data_dir, rows, days_old=0):
     folder = data_dir / "invoice_lines.parquet"
     folder.mkdir(exist_ok=True)
-    write_parquet(folder / f"{len(list(folder.iterdir()))}.parquet", rows)
+    file = folder / f"{len(list(folder.iterdir()))}.parquet"
+    write_parquet(file, rows)
+    os.utime(file, (time.time() - days_old * 86_400,) * 2)
 
 
 @pytest.mark.parametrize(
@@ -33,12 +41,14 @@ def arrive(data_dir, rows):
         (streams.stream_dim_customers, warehouse.DIM_CUSTOMERS_SQL),
         (streams.stream_fact_order_lines, warehouse.FACT_ORDER_LINES_SQL),
         (streams.stream_match_cancellations, returns.CANCELLATION_LINKS_SQL),
+        (streams.stream_hourly_revenue, streams.HOURLY_REVENUE_SQL),
+        (streams.stream_quality_counts, streams.NULL_COUNTS_SQL),
     ],
     ids=lambda part: getattr(part, "__name__", "sql"),
 )
-def test_restarted_stream_takes_in_only_what_is_new(spark, tmp_path, all_at_once, query, sql):
-    for rows in (ROWS[150:], ROWS[:150]):
-        arrive(tmp_path, rows)
+def test_restarted_stream_takes_in_what_is_new_however_old_its_file(spark, tmp_path, all_at_once, query, sql):
+    for rows, days_old in ((ROWS[150:], 0), (ROWS[:150], 30)):
+        arrive(tmp_path, rows, days_old)
         query(spark, str(tmp_path), f"{tmp_path}/target")
     expected = duck(all_at_once, sql)
     assert bag(query(spark, str(tmp_path), f"{tmp_path}/target"), *expected.column_names) == bag(expected)
@@ -56,7 +66,7 @@ def test_batch_that_was_stored_but_not_acknowledged_is_not_doubled(spark, tmp_pa
     class Stopping(kind):
         def apply(self, batch_no, rows):
             super().apply(batch_no, rows)
-            if batch_no == 1:
+            if batch_no.number == 1:
                 raise InterruptedError
 
     for start in (0, 100, 200):
@@ -68,6 +78,21 @@ def test_batch_that_was_stored_but_not_acknowledged_is_not_doubled(spark, tmp_pa
     assert bag(catch_up(stream, kind(spark, target), target)) == bag(duck(all_at_once, sql))
 
 
+def test_stream_after_scheduled_batches_loses_nothing(spark, tmp_path):
+    target = f"{tmp_path}/target"
+    CustomerDimension(spark, target).apply(0, raw_frame(spark, [line("1", customer_id=1)]))
+    arrive(tmp_path, [line("2", customer_id=2)])
+    assert set(bag(streams.stream_dim_customers(spark, str(tmp_path), target), "customer_id")) == {("1",), ("2",)}
+
+
+def test_micro_batch_with_a_hot_invoice_leaves_no_scratch_folder(cramped_spark, tmp_path):
+    scratch = Path(shared_folder(cramped_spark).removeprefix("file:"), "starmart")
+    before = set(scratch.glob("_work-*"))
+    arrive(tmp_path, [line(quantity=n) for n in range(50)])
+    assert streams.stream_fact_order_lines(cramped_spark, str(tmp_path), f"{tmp_path}/target").count() == 50
+    assert set(scratch.glob("_work-*")) == before
+
+
 def test_each_day_file_is_ingested_once(spark, tmp_path):
     folder, target = tmp_path / "landing", f"{tmp_path}/target"
     folder.mkdir()
