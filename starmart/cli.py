@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from starmart.errors import DataError
+from starmart.plans import publishing
 from starmart.plans.extract import land_days
 from starmart.plans.runs import LANDING, run_daily
 from starmart.plans.testing import Verdict
@@ -23,6 +24,7 @@ from starmart.queries.catalog import ready_made
 from starmart.session import build_session
 from starmart.sources.day_files import requested_days
 from starmart.sources.deliveries import Deliveries
+from starmart.sources.tables import PERIODS
 from starmart.streaming.ingest import ingest_new_files
 
 logger = logging.getLogger(__name__)
@@ -32,7 +34,8 @@ Arguments = argparse.Namespace
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Extract, load, build and test."""
-    result = run_daily(_source(spark, args), _days(args), args.warehouse, args.run_id, args.strict)
+    source, days = _source(spark, args), _days(args)
+    result = run_daily(source, days, args.warehouse, args.run_id, args.strict, args.incremental, args.period)
     _conclude(result.verdict, load=result.load.figures(), marts=result.mart_rows)
 
 
@@ -45,12 +48,13 @@ def extract(spark: SparkSession, args: Arguments) -> None:
 def load(spark: SparkSession, args: Arguments) -> None:
     """Replace the staging table from the landed files, or from another folder of CSV files."""
     folder = args.csv_folder or f"{args.warehouse}/{LANDING}"
-    _print(Warehouse(spark, args.warehouse).load_folder(folder, args.strict).figures())
+    _print(Warehouse(spark, args.warehouse, args.period).load_folder(folder, args.strict, args.incremental).figures())
 
 
 def build(spark: SparkSession, args: Arguments) -> None:
     """Replace the dimensions and the fact table."""
-    _print(Warehouse(spark, args.warehouse).build_marts())
+    warehouse = Warehouse(spark, args.warehouse)
+    _print(warehouse.refresh_marts() if args.incremental else warehouse.build_marts())
 
 
 def test(spark: SparkSession, args: Arguments) -> None:
@@ -58,6 +62,21 @@ def test(spark: SparkSession, args: Arguments) -> None:
     _conclude(Warehouse(spark, args.warehouse).test())
 
 
+def withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take wrongly loaded files back out of all tables."""
+    _print(Warehouse(spark, args.warehouse).withdraw(args.file_names))
+
+
+def maintain(spark: SparkSession, args: Arguments) -> None:
+    """Combine small files, and list the superseded folders that may be removed."""
+    _print(Warehouse(spark, args.warehouse).maintain(args.keep_versions, max_folders=1))
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Copy the current tables to folders that any Parquet reader can open."""
+    _print(publishing.publish(Warehouse(spark, args.warehouse), args.place, args.database))
+
+
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Show the answer to a SQL query over the models."""
     Warehouse(spark, args.warehouse).sql(args.query).show(args.rows, truncate=False)
@@ -109,9 +128,11 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(name)
         return command
 
-    running, extracting, loading = (add(step, "warehouse") for step in (run, extract, load))
-    add(build, "warehouse")
+    running, extracting, loading, building = (add(step, "warehouse") for step in (run, extract, load, build))
     add(test, "warehouse")
+    add(withdraw, "warehouse").add_argument("file_names", nargs="+")
+    add(maintain, "warehouse").add_argument("--keep-versions", type=int, default=1, help="earlier versions to spare")
+    add(publish, "warehouse", "place").add_argument("--database", help="where in the catalog to register the tables")
     add(ingest, "csv_folder", "target")
     querying = add(query)
 
@@ -124,6 +145,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--last", type=date.fromisoformat, help="its last day; without any days, all are landed")
     for command in (running, loading):
         command.add_argument("--strict", action="store_true", help="fail on a malformed line instead of skipping it")
+        command.add_argument("--period", choices=PERIODS, help="what to partition lines by; at first, month")
+    for command in (running, loading, building):
+        command.add_argument("--incremental", action="store_true", help="take in only what is new")
     for command in (add(sql, "warehouse", "query"), add(preview, "warehouse", "table"), querying):
         command.add_argument("--rows", type=int, default=10, help="how many rows to show")
     running.add_argument("--run-id", help="a run that is started again under its id skips its finished steps")

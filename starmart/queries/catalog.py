@@ -17,10 +17,11 @@ from starmart.queries import (
     returns,
     revenue,
     streams,
+    upkeep,
     warehouse,
 )
 
-_LOADING = (warehouse, files, quality, arrivals, increments, streams)
+_LOADING = (warehouse, files, quality, arrivals, increments, streams, upkeep)
 _ANALYSIS = (revenue, returns, customers, products, estimates, predictions)
 
 

@@ -17,6 +17,7 @@ from starmart.queries import (
     returns,
     revenue,
     streams,
+    upkeep,
     warehouse,
 )
 from starmart.queries.catalog import ready_made
@@ -36,6 +37,9 @@ STATED_IN_SQL = {
     warehouse.fiscal_holiday_calendar: warehouse.FISCAL_HOLIDAY_CALENDAR_SQL,
     warehouse.star_join_lines: warehouse.STAR_JOIN_SQL,
     warehouse.warehouse_sql_query: warehouse.TRADE_BY_WEEKDAY_AND_HOUR_SQL,
+    upkeep.incremental_daily_run: upkeep.INCREMENTAL_RUNS_SQL,
+    upkeep.withdraw_day_files: upkeep.WITHDRAWAL_CHANGES_SQL,
+    upkeep.publish_warehouse: upkeep.PUBLISHED_PROFILE_SQL,
     files.check_file_headers: files.FILE_HEADERS_SQL,
     files.extract_day_range: files.LANDED_RANGE_SQL,
     files.extract_listed_days: files.LANDED_LIST_SQL,
@@ -108,7 +112,12 @@ SETTINGS = {
     "no rows": ("spark", "empty_data"),
 }
 
-NEED_A_FILE = (warehouse.daily_warehouse_run, files.load_staging_table, files.scan_day_files)
+NEED_A_FILE = (
+    warehouse.daily_warehouse_run,
+    upkeep.incremental_daily_run,
+    files.load_staging_table,
+    files.scan_day_files,
+)
 
 
 def _columns(table):
