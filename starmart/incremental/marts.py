@@ -17,7 +17,7 @@ from starmart.functions.lines import customer_key
 from starmart.operators import dimensions
 from starmart.operators.calendar import dim_date
 from starmart.operators.frames import join_on_values, narrowed, stack
-from starmart.operators.staging import fact_order_lines, lines_of, stage_lines
+from starmart.operators.staging import fact_order_lines, stage_lines
 from starmart.operators.star import FACT
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.scratch import materialize_with_figures, scratch_scope
@@ -58,7 +58,7 @@ class Mart:
 
     def _lines(self, folders: set[str]) -> DataFrame:
         """The lines in some folders of the staging table, as they were sent."""
-        return self.staging.read_folders(sorted(folders)).where(F.isnotnull("line_seq"))
+        return self.staging.read_folders(sorted(folders))
 
 
 class Calendar(Mart):
@@ -89,7 +89,7 @@ class Facts(Mart):
         self.table.revise(self._facts(folders), rewritten, clustered=True, notes=self._notes)
 
     def _facts(self, folders: set[str]) -> DataFrame:
-        return fact_order_lines(stage_lines(lines_of(self._lines(folders))))
+        return fact_order_lines(stage_lines(self._lines(folders)))
 
 
 @dataclass(frozen=True)

@@ -11,19 +11,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
-from starmart.functions.lines import has_all
 from starmart.incremental.base import partitions_where, related_rows, with_survivors
-from starmart.operators.cleaning import CHECKOUT, CLEAN_COLUMNS
+from starmart.operators.cleaning import CHECKOUT, CLEAN_COLUMNS, tidy
 from starmart.operators.frames import stack
-from starmart.operators.staging import lines_of, sightings
+from starmart.operators.staging import raw_rows_of, storable_lines
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.scratch import materialize, materialize_with_figures, scratch_scope
 from starmart.sources.tables import MONTH, BatchId, Table, Write, by_period
 
 logger = logging.getLogger(__name__)
 
-_RAW = (*LINE_COLUMNS, "source_file")
-
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -50,7 +47,7 @@ class StagingLines:
 
     def numbered(self) -> DataFrame:
         """The clean lines with their ``line_seq`` and ``invoice_date_day``."""
-        return lines_of(self.table.read_by_day("invoice_date_day"))
+        return tidy(self.table.read_by_day("invoice_date_day"))
 
     def files(self) -> set[str]:
         """The names of the day files that have been loaded, including those that brought no line."""
@@ -77,12 +74,13 @@ class StagingLines:
     def withdraw(self, files: Collection[str]) -> None:
         """Leave the table as if the files had never been loaded. Unknown names do nothing."""
         is_withdrawn = F.col("source_file").isin(list(files)).eqNullSafe(True)
+        is_repeated_there = F.exists("later_files", lambda name: name.isin(list(files)))
         store = partial(self.table.revise, notes={"files": sorted(self.files() - set(files))})
         with scratch_scope(self.table.spark):
-            withdrawn = materialize(self.table.read().where(is_withdrawn))
+            withdrawn = materialize(self.table.read().where(is_withdrawn | is_repeated_there))
             if (held := related_rows(self.table, withdrawn, CHECKOUT)) is not None:
                 held = materialize(held)
-                self._restage(held, held.where(~is_withdrawn).select(*_RAW), store, n_rows_raw=0)
+                self._restage(held, raw_rows_of(held).where(~is_withdrawn), store, n_rows_raw=0)
             elif self.files() & set(files):
                 store(withdrawn)
 
@@ -91,33 +89,33 @@ class StagingLines:
         if (held := related_rows(self.table, raw, CHECKOUT, sizes)) is None:
             return self._store_new(raw, store)
         with scratch_scope(self.table.spark):
-            return self._restage(held, raw.select(*_RAW).union(held.select(*_RAW)), store, sum(sizes.values()))
+            return self._restage(held, stack([raw, raw_rows_of(held)]), store, sum(sizes.values()))
 
     def _store_new(self, raw: DataFrame, store: Callable[..., Write]) -> Write:
         """Store rows that share no period with stored ones. One shuffle drops copies, numbers and lays them out."""
-        figures, is_line = Observation(), has_all("line_seq")
+        figures = Observation()
         with scratch_scope(self.table.spark):
-            rows = sightings(raw, by_time=True).observe(
+            rows = storable_lines(raw, by_time=True).observe(
                 figures,
                 total("n_copies").alias("n_rows_raw"),
-                F.count_if(is_line).alias("n_added"),
-                F.count_if(is_line & F.isnull("customer_id")).alias("n_guest_lines"),
+                F.count("*").alias("n_added"),
+                F.count_if(F.isnull("customer_id")).alias("n_guest_lines"),
             )
             return store(rows.drop("n_copies"), figures=figures, clustered=True)
 
     def _restage(self, held: DataFrame, raw: DataFrame, store: Callable[..., Write], n_rows_raw: int) -> Write:
         """Stage ``raw`` in place of the ``held`` rows, which make up whole checkouts, and store what differs."""
-        versions = stack([sightings(raw).withColumn("sign", F.lit(1)), held.withColumn("sign", F.lit(-1))])
-        sign, is_line = F.col("sign"), has_all("line_seq")
+        versions = stack([storable_lines(raw).withColumn("sign", F.lit(1)), held.withColumn("sign", F.lit(-1))])
+        sign = F.col("sign")
         changes, figures = materialize_with_figures(
             versions.groupBy(*held.columns).agg(F.sum("sign").alias("sign")).where(sign != 0),
-            n_added=total(F.when(is_line, sign)),
-            n_guest_lines=total(F.when(is_line & F.isnull("customer_id"), sign)),
+            n_added=total(sign),
+            n_guest_lines=total(F.when(F.isnull("customer_id"), sign)),
             rewritten=partitions_where(self.table, sign < 0),
         )
         rewritten = figures.pop("rewritten")
         added, removed = changes.where(sign > 0).drop("sign"), changes.where(sign < 0)
-        rows = with_survivors(self.table, added, removed, _RAW, rewritten)
+        rows = with_survivors(self.table, added, removed, LINE_COLUMNS, rewritten)
         return store(rows, superseding=rewritten, figures=figures | {"n_rows_raw": n_rows_raw})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import invoice_day
-from starmart.functions.lines import amount, customer_key, has_all, is_cancellation, order_line_id
+from starmart.functions.lines import amount, customer_key, is_cancellation, order_line_id
 from starmart.functions.text import strip
 from starmart.operators.cleaning import by_checkout, clean_lines, copies, tidy
 from starmart.operators.skew import Groups, running_count
@@ -36,31 +36,29 @@ def staging_lines(raw: DataFrame, by_time: bool = False) -> DataFrame:
     return by_checkout(raw).apply(raw, numbered, by_time)
 
 
-def sightings(raw: DataFrame, by_time: bool = False) -> DataFrame:
-    """The form in which staging lines are stored: one row for each line, as it was sent, and each file that holds it.
+def storable_lines(raw: DataFrame, by_time: bool = False) -> DataFrame:
+    """Staging lines in the form that is stored, from which ``tidy`` makes clean ones.
 
-    Only the row of a line's first file has a ``line_seq`` and the line's ``n_copies``. The others let the line stay if
-    that file is withdrawn.
+    Descriptions stay as they were sent, to be compared with later rows. ``later_files`` names any further files that
+    hold a line, so that it can stay if its first file is withdrawn.
     """
 
     def numbered(rows: DataFrame, checkouts: Groups) -> DataFrame:
-        files = F.sort_array(F.collect_set("source_file")).alias("files")
-        lines = copies(rows).agg(files, F.count("*").alias("n_copies"))
+        files = F.sort_array(F.collect_set("source_file"))
+        lines = copies(rows).agg(
+            F.get(files, 0).alias("source_file"),
+            F.when(F.size(files) > 1, F.slice(files, 2, F.size(files))).alias("later_files"),
+            F.count("*").alias("n_copies"),
+        )
         return with_line_seq(lines, checkouts, [*sequence_order(strip("description")), "description"])
 
-    seen = by_checkout(raw).apply(raw, numbered, by_time).select("*", F.posexplode_outer("files").alias("nth", "file"))
-    is_first = F.coalesce("nth", F.lit(0)) == 0
-    return seen.select(
-        *LINE_COLUMNS,
-        F.col("file").alias("source_file"),
-        invoice_day().alias("invoice_date_day"),
-        *(F.when(is_first, F.col(name)).alias(name) for name in ("line_seq", "n_copies")),
-    )
+    return by_checkout(raw).apply(raw, numbered, by_time).withColumn("invoice_date_day", invoice_day())
 
 
-def lines_of(stored: DataFrame) -> DataFrame:
-    """The clean, numbered lines among some sightings."""
-    return tidy(stored.where(has_all("line_seq")))
+def raw_rows_of(stored: DataFrame) -> DataFrame:
+    """Stored staging lines as raw rows again: one for each file that holds a line."""
+    files = F.array_prepend(F.coalesce("later_files", F.array()), F.col("source_file"))
+    return stored.select(*LINE_COLUMNS, F.explode(files).alias("source_file"))
 
 
 def with_staged_columns(lines: DataFrame) -> DataFrame:
