@@ -23,6 +23,8 @@ DEFAULT_PERIOD = WEEK
 
 
 class IncrementalTable(Protocol):
+    table: Table
+
     def apply(self, batch_no: BatchId, raw: DataFrame) -> object:
         """Take in a batch. Doing so again, after it finished or after a stop, gives the same table."""
 

@@ -19,18 +19,18 @@ class IngestedRows:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.rows = Table(spark, f"{path}/rows")
+        self.table = Table(spark, f"{path}/rows")
         self.malformed = Table(spark, f"{path}/malformed_lines")
 
     def apply(self, batch_no: BatchId, text_lines: DataFrame) -> None:
         """Append the rows of some whole files. A file with a wrong header is set aside, lest it block the stream."""
-        if self.rows.applied(batch_no) and self.malformed.applied(batch_no):
+        if self.table.applied(batch_no) and self.malformed.applied(batch_no):
             return
         with scratch_scope(self.spark):
             scan = parse_files(text_lines)
             side_by_side(
                 self.spark,
-                lambda: self.rows.add(scan.rows, batch_no),
+                lambda: self.table.add(scan.rows, batch_no),
                 lambda: self.malformed.add(scan.malformed, batch_no),
             )
         if scan.invalid_headers:
@@ -38,7 +38,7 @@ class IngestedRows:
         logger.info("batch %s: %d files, %d malformed lines", batch_no, scan.n_files, scan.n_malformed)
 
     def read(self) -> DataFrame:
-        return self.rows.read()
+        return self.table.read()
 
 
 def day_file_stream(spark: SparkSession, folder: str, max_files_per_batch: int = 1000) -> DataFrame:

@@ -93,6 +93,15 @@ def test_micro_batch_with_a_hot_invoice_leaves_no_scratch_folder(cramped_spark,
     assert set(scratch.glob("_work-*")) == before
 
 
+def test_many_micro_batches_leave_few_versions(spark, tmp_path):
+    for number in range(6):
+        arrive(tmp_path, [line(str(number))])
+    stream, target = stream_input(spark, str(tmp_path), "invoice_lines", max_files_per_batch=1), f"{tmp_path}/target"
+    counts = FileCounts(spark, target)
+    assert catch_up(null_counts_by_file(stream), counts, target).first().n_rows == 6
+    assert len(counts.table.folder.names()) == 4
+
+
 def test_each_day_file_is_ingested_once(spark, tmp_path):
     folder, target = tmp_path / "landing", f"{tmp_path}/target"
     folder.mkdir()
