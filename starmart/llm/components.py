@@ -4,27 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import Lookup
-from starmart.sources.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> Lookup:
-    """For each linked ``node`` the smallest that it can reach, as ``component``.
+def connected_components(links: DataFrame, n_links: int) -> Lookup:
+    """For each ``node`` that links lead from to a smaller one, the smallest such, as ``component``.
 
-    ``links`` is a stored table of ``larger`` and ``smaller`` ids. In each round every node takes its smallest neighbour
-    as its parent. The link to the parent moves on to the grandparent, and every other link to the parents of its ends
-    (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019). Links never become more,
-    and the number of rounds grows with the logarithm of the longest chain.
+    ``links`` is a stored table of ``n_links`` rows, each with a ``node`` and a smaller id as its ``component`` so far.
+    In each round every node takes its smallest neighbour as its parent. The link to the parent moves on to the
+    grandparent, and every other link to the parents of its ends (Liu and Tarjan, "Simple Concurrent Labeling
+    Algorithms for Connected Components", 2019). Links never become more, and chains shrink geometrically.
     """
-    node, larger, smaller = F.col("node"), F.col("larger"), F.col("smaller")
-    is_unsettled = (F.col("component") != node) & (F.col("n_rows") > 1)
+    larger, smaller = F.col("node"), F.col("component")
     while True:
-        ends = links.select(F.explode(F.array(larger, smaller)).alias("node"), smaller)
-        parents = ends.groupBy(node).agg(F.min(smaller).alias("component"), F.count("*").alias("n_rows"))
-        parents = Lookup.store(parents, "node", n_unsettled=F.count_if(is_unsettled))
-        if not parents.figures["n_unsettled"]:
-            return parents
+        ends = links.select(F.explode(F.array(larger, smaller)).alias("end"), smaller)
+        parents = ends.groupBy("end").agg(F.min(smaller).alias("parent"), F.count("*").alias("n_rows"))
+        parents = Lookup.of(parents, "end", 2 * n_links)
+        joined = parents.join(links.select(larger, smaller), "node", of_larger="parent")
+        joined = parents.join(joined, "component", of_smaller="parent")
 
-        joined = parents.join(parents.join(links, "larger", of_larger="component"), "smaller", of_smaller="component")
-        moved = (F.when(smaller == F.col("of_larger"), larger).otherwise(F.col("of_larger")), F.col("of_smaller"))
-        relinked = joined.select(F.greatest(*moved).alias("larger"), F.least(*moved).alias("smaller"))
-        links = materialize(relinked.where(larger != smaller).distinct())
+        new_ends = F.when(smaller == F.col("of_larger"), larger).otherwise(F.col("of_larger")), F.col("of_smaller")
+        has_moved = ((new_ends[0] != larger) | (new_ends[1] != smaller)).alias("has_moved")
+        moved = joined.select(F.greatest(*new_ends).alias("node"), F.least(*new_ends).alias("component"), has_moved)
+        distinct = moved.where(larger != smaller).groupBy(larger, smaller).agg(F.max("has_moved").alias("has_moved"))
+        components = Lookup.store(distinct, "node", n_moved=F.count_if("has_moved"))
+        if not components.figures["n_moved"]:
+            return components
+        links, n_links = components.table, components.max_keys

@@ -80,7 +80,7 @@ def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row of fixed width per key, to be joined to rows among which a key may be hot."""
+    """A table with one row of fixed width per key, to be joined to rows among which a key may be hot."""
 
     table: DataFrame
     key: str
@@ -95,9 +95,16 @@ class Lookup:
         stored, measured = materialize_with_figures(table, **sizes, **figures)
         return cls(stored, key, measured)
 
+    @classmethod
+    def of(cls, table: DataFrame, key: str, max_keys: int) -> Lookup:
+        """Like ``store``, for a table that serves one query. It is not stored if ``max_keys`` proves it short."""
+        if max_keys <= MAX_BROADCAST_ROWS.of(table.sparkSession):
+            return cls(table, key, {"n_keys": max_keys})
+        return cls.store(table, key)
+
     @property
-    def is_empty(self) -> bool:
-        return not self.figures["n_keys"]
+    def max_keys(self) -> int:
+        return self.figures["n_keys"]
 
     def join(self, rows: DataFrame, on: str, how: str = "inner", /, **columns: str) -> DataFrame:
         """An inner or left join on the rows' column ``on``, which adds ``columns``, given as new name = stored name.
@@ -105,7 +112,7 @@ class Lookup:
         A short table is broadcast. Of a long one only the hot keys are, so that their rows never meet in a shuffle.
         """
         wanted = [F.col(self.key).alias(on), *(F.col(stored).alias(name) for name, stored in columns.items())]
-        if self.figures["n_keys"] <= MAX_BROADCAST_ROWS.of(rows.sparkSession):
+        if self.max_keys <= MAX_BROADCAST_ROWS.of(rows.sparkSession):
             return rows.join(F.broadcast(self.table.select(*wanted)), on, how)
         most_cold_rows = max(1, self.figures["n_rows"] // MAX_HOT_KEYS)
         if self.figures["most_rows"] <= most_cold_rows:

@@ -68,8 +68,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         sketched = materialize(_sketched(texts, similarity))
         per_set = [F.min("doc_id").alias("node"), F.count("*").alias("n_rows"), F.first("buckets").alias("buckets")]
         nodes = Lookup.store(sketched.groupBy("set_id", "n_shingles").agg(*per_set), "set_id")
-        leaves = _leaves(nodes.table.where("n_shingles > 0 AND node IS NOT NULL"))
-        components = _components(leaves, texts, similarity)
+        components = _components(nodes.table.where("n_shingles > 0 AND node IS NOT NULL"), texts, similarity)
 
         labelled = components.join(nodes.table.drop("buckets"), "node", "left", component="component")
         members = replace(nodes, table=labelled).join(sketched, "set_id", node="node", component="component")
@@ -103,31 +102,32 @@ def _leaves(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n_rows"))
     shared = Lookup.store(buckets.where("n_rows > 1"), "bucket")
-    return materialize(shared.join(members, "bucket", centre="centre").where("node <> centre"))
+    return shared.join(members, "bucket", centre="centre").where("node <> centre")
 
 
-def _components(leaves: DataFrame, texts: DataFrame, similarity: Similarity) -> Lookup:
+def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Lookup:
     """Link along the stars, and then what they left open. A node has at most one centre for each band."""
+    leaves, n_leaves = _stored(_leaves(nodes))
     stars = leaves.groupBy("node").agg(F.sort_array(F.collect_set("centre")).alias("partners"))
-    links = _confirmed(stars.withColumn("anchor", F.array_min("partners")), texts, similarity)
-    components = connected_components(materialize(links))
+    stars = stars.withColumn("anchor", F.array_min("partners"))
+    components = connected_components(*_confirmed(stars, texts, similarity))
 
     placed = components.join(leaves, "node", "left", component="component")
-    undecided = _undecided(placed.withColumn("component", F.coalesce("component", "node")))
-    if undecided.is_empty:
+    undecided = _undecided(placed.withColumn("component", F.coalesce("component", "node")), n_leaves)
+    if not undecided.max_keys:
         return components
     pairs = _possible_links(_prefixes(undecided.join(texts, "node", component="component"), similarity), similarity)
-    late_links, counted = materialize_with_figures(_confirmed(pairs, texts, similarity), n=F.count("*"))
-    if not counted["n"]:
+    late_links, n_late = _confirmed(pairs, texts, similarity)
+    if not n_late:
         return components
-    known = components.table.where("node <> component").selectExpr("node AS larger", "component AS smaller")
-    return connected_components(known.unionByName(late_links))
+    all_links = late_links.union(components.table.select(*late_links.columns))
+    return connected_components(all_links, n_late + components.max_keys)
 
 
-def _undecided(leaves: DataFrame) -> Lookup:
+def _undecided(leaves: DataFrame, n_leaves: int) -> Lookup:
     """The ``component`` of each node that has a fellow leaf in another."""
     is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
-    mixed = Lookup.store(leaves.groupBy("bucket").agg(is_mixed, F.count("*").alias("n_rows")), "bucket")
+    mixed = Lookup.of(leaves.groupBy("bucket").agg(is_mixed, F.count("*").alias("n_rows")), "bucket", n_leaves)
     nodes = mixed.join(leaves, "bucket", is_mixed="is_mixed").where("is_mixed").select("node", "component")
     return Lookup.store(nodes.distinct(), "node")
 
@@ -154,7 +154,7 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     most_frequent_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
     ranked = counted.where("is_shared").withColumn("n_left", F.row_number().over(most_frequent_first).cast("long"))
     in_prefix = similarity.is_met(F.col("n_left"), F.col("size"), F.col("n_left"))
-    return materialize(ranked.where(in_prefix).drop("frequency", "is_shared"))
+    return ranked.where(in_prefix).drop("frequency", "is_shared")
 
 
 def _possible_links(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -163,6 +163,7 @@ def _possible_links(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     Each shingle's largest component stands on one side of the join only, so its members never meet each other. Nor is
     a shingle joined unless some node could be the smaller of a pair there, which takes a much shorter prefix.
     """
+    prefixes, n_prefixes = _stored(prefixes)
     can_be_smaller = similarity.is_met(F.col("n_left"), F.col("size"), F.col("size"))
     parts = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.max(can_be_smaller).alias("can"))
     shingles = parts.groupBy("shingle").agg(
@@ -170,7 +171,7 @@ def _possible_links(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         F.sum("n").alias("n_rows"),
         (F.max("can") & (F.count("*") > 1)).alias("can_link"),
     )
-    lookup = Lookup.store(shingles, "shingle")
+    lookup = Lookup.of(shingles, "shingle", n_prefixes)
     rows = lookup.join(prefixes, "shingle", largest="largest", n_rows="n_rows", can_link="can_link").where("can_link")
     few = rows.where("component <> largest").withColumn("salt", _every_salt()).alias("a")
     many = rows.withColumn("salt", _one_salt("node")).alias("b")
@@ -184,22 +185,24 @@ def _possible_links(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.distinct().select("node", F.array("partner").alias("partners"), "anchor")
 
 
-def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each ``node`` with its few smaller ``partners``, and return links that connect all the similar ones.
+def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
+    """Compare each ``node`` with its few smaller ``partners``; store and count links that connect the similar ones.
 
     Candidates with one ``anchor`` involve much the same texts, so they are compared together, in cells of bounded
     size. A text is sent once to each cell that needs it, not once for each pair.
     """
-    candidates = materialize(candidates)
+    candidates, n_candidates = _stored(candidates)
+    if not n_candidates:
+        return candidates.selectExpr("node", "anchor AS component"), 0
     sizes = candidates.groupBy("anchor").agg(F.count("*").alias("n_rows"), F.sum(F.size("partners")).alias("n_pairs"))
     part = F.pmod(F.xxhash64("node", "partners"), F.ceil(F.col("n_pairs") / _PAIRS_PER_CELL))
-    dealt = Lookup.store(sizes, "anchor").join(candidates, "anchor", n_pairs="n_pairs")
+    dealt = Lookup.of(sizes, "anchor", n_candidates).join(candidates, "anchor", n_pairs="n_pairs")
     pairs = dealt.select(F.xxhash64("anchor", part).alias("cell"), "node", F.explode("partners").alias("partner"))
     ends = pairs.select("cell", F.explode(F.array("node", "partner")).alias("node"), "partner")
     partners = F.collect_list(F.nullif(F.col("partner"), F.col("node"))).alias("partners")
-    needs = materialize(ends.groupBy("cell", "node").agg(partners))
+    needs, n_needs = _stored(ends.groupBy("cell", "node").agg(partners))
 
-    needed = Lookup.store(needs.groupBy("node").agg(F.count("*").alias("n_rows")), "node")
+    needed = Lookup.of(needs.groupBy("node").agg(F.count("*").alias("n_rows")), "node", n_needs)
     salted_needs = needed.join(needs, "node", n_rows="n_rows").withColumn("salt", _one_salt("cell"))
     salted_texts = needed.join(texts, "node", n_rows="n_rows").withColumn("salt", _every_salt())
     one_text_each = salted_texts.groupBy("node", "salt").agg(F.max("text").alias("text"))
@@ -214,10 +217,10 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
             for (key, node, its_partners), shingles in zip(rows, np.split(sets.hashes, sets.offsets[1:-1])):
                 cell = cell if key == cell.key else _Cell(key, similarity)
                 links += cell.add(node, shingles, its_partners)
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["larger", "smaller"])
+            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "component"])
 
     in_order = cells.repartition("cell").sortWithinPartitions("cell", "node")
-    return in_order.mapInArrow(compare, "larger long, smaller long")
+    return _stored(in_order.mapInArrow(compare, "node long, component long"))
 
 
 class _Cell:
@@ -247,6 +250,11 @@ class _Cell:
         return node
 
 
+def _stored(frame: DataFrame) -> tuple[DataFrame, int]:
+    stored, counted = materialize_with_figures(frame, n=F.count("*"))
+    return stored, counted["n"]
+
+
 def _n_salts() -> Column:
     return F.ceil(F.col("n_rows") / _ROWS_PER_SALT)
 

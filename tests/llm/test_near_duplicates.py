@@ -114,6 +114,7 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     chain = random.sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((199, n) for n in range(100, 199))]
     links += [random.sample(range(200, 400), 2) for _ in range(120)]
-    found = connected_components(frame(spark, [(max(x), min(x)) for x in links], "larger long, smaller long"))
+    stored_links = frame(spark, [(max(link), min(link)) for link in links], "node long, component long")
+    found = connected_components(stored_links, len(links)).table.select("node", "component")
     expected = smallest_reachable({node for link in links for node in link}, links)
-    assert dict(found.table.select("node", "component").collect()) == expected
+    assert sorted(found.collect()) == sorted((node, first) for node, first in expected.items() if node != first)
