@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.frames import Lookup
+from starmart.llm.lookups import Lookup
 
 
 def connected_components(links: DataFrame, n_links: int) -> Lookup:

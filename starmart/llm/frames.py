@@ -1,23 +1,10 @@
-"""DataFrame idioms that several corpus operators share. All of them stay within the JVM."""
+"""Column idioms that several corpus operators share. All of them stay within the JVM."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.settings import Setting
-from starmart.sources.scratch import materialize_with_figures
-
-# The most rows of a counted table of fixed width that are broadcast.
-MAX_BROADCAST_ROWS = Setting("spark.starmart.llm.maxBroadcastRows", 250_000)
-
-# A key is hot if it holds more than one in this many rows. So there are fewer hot keys than this.
-MAX_HOT_KEYS = 10_000
-
 _OTHER_WHITE_SPACE = "\t\n\v\f\r"
 
 
@@ -71,52 +58,3 @@ class Steps:
     def finish(self, **results: Column) -> DataFrame:
         """The input's columns and the results."""
         return self._frame.withColumns(results).drop(*self._names)
-
-
-def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a counted table of fixed width for broadcast, unless it is too long for that."""
-    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS.of(table.sparkSession) else table
-
-
-@dataclass(frozen=True)
-class Lookup:
-    """A table with one row of fixed width per key, to be joined to rows among which a key may be hot."""
-
-    table: DataFrame
-    key: str
-    figures: dict[str, Any]
-
-    @classmethod
-    def store(cls, table: DataFrame, key: str, **figures: Column) -> Lookup:
-        """Store the table. Its column ``n_rows``, if any, says how many rows will ask for each key; else one will."""
-        if "n_rows" not in table.columns:
-            table = table.withColumn("n_rows", F.lit(1))
-        sizes = {"n_keys": F.count("*"), "n_rows": F.sum("n_rows"), "most_rows": F.max("n_rows")}
-        stored, measured = materialize_with_figures(table, **sizes, **figures)
-        return cls(stored, key, measured)
-
-    @classmethod
-    def of(cls, table: DataFrame, key: str, max_keys: int) -> Lookup:
-        """Like ``store``, for a table that serves one query. It is not stored if ``max_keys`` proves it short."""
-        if max_keys <= MAX_BROADCAST_ROWS.of(table.sparkSession):
-            return cls(table, key, {"n_keys": max_keys})
-        return cls.store(table, key)
-
-    @property
-    def max_keys(self) -> int:
-        return self.figures["n_keys"]
-
-    def join(self, rows: DataFrame, on: str, how: str = "inner", /, **columns: str) -> DataFrame:
-        """An inner or left join on the rows' column ``on``, which adds ``columns``, given as new name = stored name.
-
-        A short table is broadcast. Of a long one only the hot keys are, so that their rows never meet in a shuffle.
-        """
-        wanted = [F.col(self.key).alias(on), *(F.col(stored).alias(name) for name, stored in columns.items())]
-        if self.max_keys <= MAX_BROADCAST_ROWS.of(rows.sparkSession):
-            return rows.join(F.broadcast(self.table.select(*wanted)), on, how)
-        most_cold_rows = max(1, self.figures["n_rows"] // MAX_HOT_KEYS)
-        if self.figures["most_rows"] <= most_cold_rows:
-            return rows.join(self.table.select(*wanted), on, how)
-        hot = F.broadcast(self.table.where(F.col("n_rows") > most_cold_rows).select(*wanted))
-        cold_rows = rows.join(hot, on, "left_anti")
-        return rows.join(hot, on).unionByName(cold_rows.join(self.table.select(*wanted), on, how))

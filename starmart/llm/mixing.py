@@ -16,7 +16,8 @@ from math import isqrt, log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.frames import broadcast_if_small, spare_name, split_words, text_or_empty
+from starmart.llm.frames import spare_name, split_words, text_or_empty
+from starmart.llm.lookups import broadcast_if_small
 from starmart.sources.scratch import materialize, materialize_with_figures
 
 _HALVINGS_PER_PASS, _PASSES = 6, 4

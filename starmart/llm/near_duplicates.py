@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.llm.frames import Lookup, broadcast_if_small, valid_text
+from starmart.llm.frames import valid_text
+from starmart.llm.lookups import Lookup
 from starmart.llm.minhash import ShingleSets
 from starmart.llm.workers import text_slices
 from starmart.sources.scratch import current_workspace, materialize, materialize_with_figures, scratch_scope
 
 # A task holds the sets of about this many comparisons at once. A join key is salted once for every so many rows.
-_PAIRS_PER_CELL = 256
+_PAIRS_PER_CELL = 128
 _ROWS_PER_SALT = 128
 
 
@@ -81,7 +82,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` whose id ``near_duplicates`` keeps, with all their columns."""
     dropped = near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return docs.join(broadcast_if_small(dropped, dropped.count()), docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return Lookup.of(dropped, "doc_id", dropped.count()).without(docs, "doc_id")
 
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -102,7 +103,7 @@ def _leaves(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n_rows"))
     shared = Lookup.store(buckets.where("n_rows > 1"), "bucket")
-    return shared.join(members, "bucket", centre="centre").where("node <> centre")
+    return shared.pick(members, "bucket", centre="centre").where("node <> centre")
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Lookup:
@@ -116,7 +117,7 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> L
     undecided = _undecided(placed.withColumn("component", F.coalesce("component", "node")), n_leaves)
     if not undecided.max_keys:
         return components
-    pairs = _possible_links(_prefixes(undecided.join(texts, "node", component="component"), similarity), similarity)
+    pairs = _possible_links(_prefixes(undecided.pick(texts, "node", component="component"), similarity), similarity)
     late_links, n_late = _confirmed(pairs, texts, similarity)
     if not n_late:
         return components
@@ -204,7 +205,7 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
 
     needed = Lookup.of(needs.groupBy("node").agg(F.count("*").alias("n_rows")), "node", n_needs)
     salted_needs = needed.join(needs, "node", n_rows="n_rows").withColumn("salt", _one_salt("cell"))
-    salted_texts = needed.join(texts, "node", n_rows="n_rows").withColumn("salt", _every_salt())
+    salted_texts = needed.pick(texts, "node", n_rows="n_rows").withColumn("salt", _every_salt())
     one_text_each = salted_texts.groupBy("node", "salt").agg(F.max("text").alias("text"))
     cells = salted_needs.join(one_text_each, ["node", "salt"]).select("cell", "node", "partners", "text")
 

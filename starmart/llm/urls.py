@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.bloom import BloomFilter, BloomSize
-from starmart.llm.frames import Lookup, Steps, ascii_lower, text_or_empty
+from starmart.llm.frames import Steps, ascii_lower, text_or_empty
+from starmart.llm.lookups import Lookup
 from starmart.sources.scratch import materialize, materialize_with_figures
 
 ALLOW, BLOCK = "allow", "block"

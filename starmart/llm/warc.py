@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmart.llm.frames import Lookup, text_or_empty
+from starmart.llm.frames import text_or_empty
+from starmart.llm.lookups import Lookup
 from starmart.llm.warc_frames import EMPTY_FRAME, compress_archive, read_archive
 from starmart.llm.workers import SLICE_BYTES, bundles
 from starmart.sources.files import Folder

@@ -1,6 +1,6 @@
 import pytest
 
-from starmart.llm.frames import MAX_BROADCAST_ROWS
+from starmart.llm.lookups import MAX_BROADCAST_ROWS
 
 
 @pytest.fixture(scope="session")

@@ -76,7 +76,9 @@ def test_two_leaves_are_linked_although_neither_is_like_their_centre(spark):
     assert [row.component_id for row in sorted(found.collect())] == [0, 1, 1]
 
 
-def test_dropping_keeps_other_columns_repeated_rows_and_rows_without_an_id(spark):
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_dropping_keeps_other_columns_repeated_rows_and_rows_without_an_id(request, session):
+    spark = request.getfixturevalue(session)
     text = prose(Random(2), 200)
     kept = [(1, text, "a"), (1, text, "a"), (None, text, "b"), (3, None, None), (4, None, None)]
     dropped = [(2, text + " more", "c"), (2, text + " more", "c"), (5, text.upper(), "d")]
