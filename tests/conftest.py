@@ -13,6 +13,9 @@ from tests.support import write_data_folder
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Most generated code runs once here, so the quick compiler and one class loader for all sessions save time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with summer time, to show that no result depends on the session's.
