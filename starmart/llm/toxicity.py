@@ -34,8 +34,9 @@ THRESHOLD = 0.5
 _STRIDE = 128
 
 # The log-likelihood ratio from which a feature counts as a sign of toxicity rather than chance.
-_MIN_EVIDENCE = 4.0
-_RIDGE, _N_STEPS, _STEP_SIZE = 0.01, 250, 0.3
+_MIN_EVIDENCE = 3.0
+
+_N_STEPS, _STEP_SIZE = 250, 0.3
 
 
 @dataclass(frozen=True)
@@ -111,9 +112,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         encoded = _encoded(examples, vocabulary).toArrow()
         changes = _counterfactual_changes(examples, vocabulary, training.identity_groups).toArrow()
 
-    # The weaker the evidence for a feature, the more its weight costs.
-    sparsity = (_MIN_EVIDENCE / np.array([*evidence.values()])) ** 2
-    *weights, bias = _minimise_loss(encoded, changes, sparsity, prior, training.counterfactual_weight).tolist()
+    log_ratios = np.array([*evidence.values()])
+    *weights, bias = _minimise_loss(encoded, changes, log_ratios, prior, training.counterfactual_weight).tolist()
     return ToxicityModel(bias, {name: weight for name, weight in zip(evidence, weights) if weight > 0})
 
 
@@ -189,10 +189,12 @@ def _counterfactual_changes(examples: DataFrame, vocabulary: pa.Array, groups: S
 
 
 def _minimise_loss(
-    examples: pa.Table, changes: pa.Table, sparsity: np.ndarray, prior: float, counterfactual_weight: float
+    examples: pa.Table, changes: pa.Table, evidence: np.ndarray, prior: float, counterfactual_weight: float
 ) -> np.ndarray:
     """The weights and then the bias, by projected Adam on the log loss and all penalties."""
-    n_features = len(sparsity)
+    n_features = len(evidence)
+    # An elastic net that is the tighter, the weaker the evidence for a feature.
+    lasso, ridge = 3.2 / evidence**2, 256 / evidence**4 + 0.005
     present = _Incidence(examples["features"], n_features)
     lost, gained = _Incidence(changes["lost"], n_features), _Incidence(changes["gained"], n_features)
     is_toxic, n_examples, n_pairs = (x.to_numpy() for x in (examples["toxic"], examples["count"], changes["count"]))
@@ -203,7 +205,7 @@ def _minimise_loss(
     for step in range(1, _N_STEPS + 1):
         errors = n_examples * (_logistic(parameters[-1] + present.per_row(weights)) - is_toxic)
         pulls = 2 * counterfactual_weight * n_pairs * (lost.per_row(weights) - gained.per_row(weights))
-        penalties = lost.per_feature(pulls) - gained.per_feature(pulls) + sparsity + _RIDGE * weights
+        penalties = lost.per_feature(pulls) - gained.per_feature(pulls) + lasso + ridge * weights
         gradient = np.append(present.per_feature(errors) + penalties, errors.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
