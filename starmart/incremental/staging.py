@@ -35,7 +35,7 @@ class StagingLines:
     """Clean lines that equal a full reload after every change, down to their files and sequence numbers.
 
     The table is partitioned by ``period``: by default as it is stored, and a new one by month. New lines are appended.
-    A period is rewritten only if one of its stored lines goes, is renumbered, or is credited to another file.
+    A period is rewritten only if one of its stored lines goes, is renumbered, or comes again in another file.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: str | None = None):

@@ -19,7 +19,7 @@ _open_scope: ContextVar[Workspace | None] = ContextVar("scratch_scope", default=
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may do without the setting; it then gets a temporary folder.
+    Only a single-machine session may do without the setting; it then gets a temporary folder that goes with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    context.setCheckpointDir(Folder(spark, f"file:{tempfile.gettempdir()}").new_workspace().path)
     return context.getCheckpointDir()
 
 
