@@ -94,7 +94,8 @@ def test_key_with_half_of_all_rows_does_not_end_up_in_one_task(uncoalesced):
 
 
 def test_copies_of_one_row_are_spread_in_a_lookup(uncoalesced):
-    rows = uncoalesced.range(600_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 997).alias("key"))
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 997)
+    rows = uncoalesced.range(600_000, numPartitions=8).select(key.alias("key"))
     table = uncoalesced.range(997).selectExpr("id AS key", "id AS label")
     assert largest_task_share(Groups.measure(rows, ["key"]).lookup(rows, table), "label") < 0.25
 
