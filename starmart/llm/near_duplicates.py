@@ -23,7 +23,7 @@ from starmart.llm.components import connected_components
 from starmart.llm.frames import valid_text
 from starmart.llm.lookups import Lookup
 from starmart.llm.minhash import ShingleSets
-from starmart.llm.workers import text_slices
+from starmart.llm.workers import map_batches, text_slices
 from starmart.sources.scratch import current_workspace, materialize, materialize_with_figures, scratch_scope
 
 # A task holds the sets of about this many comparisons at once. A join key is salted once for every so many rows.
@@ -95,7 +95,7 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 {"doc_id": batch["node"], "n_shingles": sets.sizes, "set_id": sets.digests(), "buckets": lists}
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, set_id binary, buckets array<long>")
+    return map_batches(texts, sketch, "doc_id long, n_shingles long, set_id binary, buckets array<long>")
 
 
 def _leaves(nodes: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
             sized = batch.select(["node", "component"]).append_column("size", pa.array(sets.sizes))
             yield sized.append_column("shingles", _long_lists(sets.hashes, sets.offsets))
 
-    sets = materialize(texts.mapInArrow(shingle, "node long, component long, size long, shingles array<long>"))
+    sets = materialize(map_batches(texts, shingle, "node long, component long, size long, shingles array<long>"))
     held = sets.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     is_shared = (F.min("component") != F.max("component")).alias("is_shared")
     counts = held.groupBy("shingle").agg(is_shared, F.count("*").alias("n_rows")).where("n_rows > 1")
@@ -221,7 +221,7 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "component"])
 
     in_order = cells.repartition("cell").sortWithinPartitions("cell", "node")
-    return _stored(in_order.mapInArrow(compare, "node long, component long"))
+    return _stored(map_batches(in_order, compare, "node long, component long"))
 
 
 class _Cell:

@@ -14,14 +14,13 @@ from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmart.llm.encoders import CachedEncoder, TokenizerFile
 from starmart.llm.frames import spare_name, valid_text
-from starmart.llm.workers import PerWorker, binary_array, offsets_of, run_indices, text_slices
+from starmart.llm.lookups import Lookup
+from starmart.llm.workers import PerWorker, binary_array, map_batches, offsets_of, run_indices, text_slices
 from starmart.sources.scratch import materialize_with_figures
 
 NORM, DOT = "norm", "dot"
@@ -82,7 +81,7 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, max_lengt
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: int = 8192) -> DataFrame:
@@ -90,10 +89,11 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: i
 
     Offsets run from 0 without gaps. Equally long pieces are placed in order of ``doc_id`` and ``piece``, and of equally
     good sequences the older is taken. Repeated rows and rows without an id are all packed, and spread over the pools.
-    A task holds about ``pool_size`` rows. A length that is null, negative or too long for a sequence is a ValueError.
+    A task places about ``pool_size`` pieces by their lengths alone; other columns never pass through Python. A length
+    that is null, negative or too long for a sequence is a ValueError.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    row, pool = spare_name(pieces, "row"), spare_name(pieces, "pool")
+    row = spare_name(pieces, "row")
     fits = F.col("length").between(0, capacity.longest_piece)
     # Once stored, the row numbers stay the same if a task is run again.
     numbered = pieces.withColumn(row, F.monotonically_increasing_id())
@@ -102,16 +102,15 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: i
         raise ValueError(f"every piece needs a length from 0 to {capacity.longest_piece}")
     n_pools = max(1, ceil(counted["n"] / pool_size))
 
-    def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        order = pc.sort_indices(rows, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        places = np.empty((2, len(rows)), np.int64)
-        places[:, order.to_numpy()] = best_fit(rows["length"].take(order).to_numpy(), capacity)
-        rows = rows.drop_columns(pool).append_column("sequence_id", pa.array(places[0] * n_pools + key[0].as_py()))
-        return pa.Table.from_batches(rows.append_column("offset", pa.array(places[1])).to_batches(1024))
+    def pack(key: tuple, pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", "row"))])
+        sequences, offsets = best_fit(pool["length"].to_numpy(), capacity)
+        return pa.table({"row": pool["row"], "sequence_id": sequences * n_pools + key[0].as_py(), "offset": offsets})
 
-    schema = StructType([*stored.drop(row).schema]).add("sequence_id", "long").add("offset", "long")
-    dealt = stored.withColumn(pool, F.pmod(F.xxhash64(row), F.lit(n_pools))).drop(row)
-    return dealt.groupBy(pool).applyInArrow(pack, schema)
+    sizes = stored.select("doc_id", "piece", "length", F.col(row).alias("row"))
+    pools = sizes.withColumn("pool", F.pmod(F.xxhash64("row"), F.lit(n_pools))).groupBy("pool")
+    places = Lookup.store(pools.applyInArrow(pack, "row long, sequence_id long, offset long"), "row")
+    return places.join(stored, row, sequence_id="sequence_id", offset="offset").drop(row)
 
 
 def pack_documents(

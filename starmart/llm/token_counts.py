@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.llm.encoders import CachedEncoder, Encoder, TokenizerFile
 from starmart.llm.frames import valid_text
 from starmart.llm.key_index import KeyIndex, keys_of
-from starmart.llm.workers import PerWorker, text_slices
+from starmart.llm.workers import PerWorker, map_batches, text_slices
 
 _MAX_FREQUENT_BYTES = 64
 _SUMMARY_SCHEMA = "summary array<struct<pre_token: binary, n: long>>"
@@ -49,10 +49,10 @@ class FrequentLengths:
             return _summary((row.values.flatten() for batch in batches for row in batch["summary"]), n_entries)
 
         texts = docs.select(valid_text())
-        summaries, n_summaries = texts.mapInArrow(summarize, _SUMMARY_SCHEMA), texts.rdd.getNumPartitions()
+        summaries, n_summaries = map_batches(texts, summarize, _SUMMARY_SCHEMA), texts.rdd.getNumPartitions()
         while n_summaries > 1:
             n_summaries = ceil(n_summaries / _FAN_IN)
-            summaries = summaries.repartition(n_summaries).mapInArrow(merge, _SUMMARY_SCHEMA)
+            summaries = map_batches(summaries.repartition(n_summaries), merge, _SUMMARY_SCHEMA)
         frequent = pc.list_flatten(summaries.select("summary.pre_token").toArrow()["pre_token"]).combine_chunks()
 
         index = KeyIndex(len(frequent))
@@ -84,7 +84,7 @@ def count_tokens(docs: DataFrame, frequent: FrequentLengths) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens})
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
-    return texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    return map_batches(texts, count, "doc_id long, n_bytes long, n_tokens long")
 
 
 def _summary(counted: Iterable[tuple], n_entries: int) -> Iterator[pa.RecordBatch]:

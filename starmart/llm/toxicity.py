@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starmart.llm.frames import valid_text
 from starmart.llm.identity_terms import IDENTITY_GROUPS, counterfactuals
 from starmart.llm.word_features import WordFeatures, distinct_pairs
-from starmart.llm.workers import SLICE_BYTES, bundles, offsets_of, text_slices
+from starmart.llm.workers import SLICE_BYTES, bundles, map_batches, offsets_of, text_slices, use_small_batches
 from starmart.sources.scratch import materialize_with_figures, scratch_scope
 
 THRESHOLD = 0.5
@@ -122,12 +122,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Nothing but the text is read. A null or empty one gets the model's lowest score.
     """
+    use_small_batches(docs.sparkSession)
     scored = docs.withColumn("score", model.score(valid_text()))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose ``text`` scores below the threshold, in the same columns."""
+    use_small_batches(docs.sparkSession)
     return docs.where(model.score(valid_text()) < threshold)
 
 
@@ -149,7 +151,7 @@ def _telling_features(examples: DataFrame, toxic_share: float, max_features: int
     n, n_toxic = F.sum("n"), F.sum("n_toxic")
     log_ratio = surprise(n_toxic, toxic_share) + surprise(n - n_toxic, 1 - toxic_share)
     evidence = F.when(n_toxic > n * toxic_share, log_ratio)
-    counts = examples.mapInArrow(count, "name string, n long, n_toxic long")
+    counts = map_batches(examples, count, "name string, n long, n_toxic long")
     rated = counts.groupBy("name").agg(evidence.alias("evidence"))
     telling = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "name")
     return dict(telling.limit(max_features).collect())
@@ -168,7 +170,7 @@ def _encoded(examples: DataFrame, vocabulary: pa.Array) -> DataFrame:
         for batch in text_slices(batches):
             yield pa.record_batch({"toxic": batch["toxic"], "features": _feature_lists(batch["text"], vocabulary)})
 
-    return examples.mapInArrow(encode, "toxic boolean, features array<int>").groupBy("toxic", "features").count()
+    return map_batches(examples, encode, "toxic boolean, features array<int>").groupBy("toxic", "features").count()
 
 
 def _counterfactual_changes(examples: DataFrame, vocabulary: pa.Array, groups: Sequence[Sequence[str]]) -> DataFrame:
@@ -184,7 +186,7 @@ def _counterfactual_changes(examples: DataFrame, vocabulary: pa.Array, groups: S
             lost, gained = (pa.array(side, pa.list_(pa.int32())) for side in zip(*changes))
             yield pa.record_batch({"lost": lost, "gained": gained, "count": list(changes.values())})
 
-    changed = examples.select("text").mapInArrow(compare, "lost array<int>, gained array<int>, count long")
+    changed = map_batches(examples.select("text"), compare, "lost array<int>, gained array<int>, count long")
     return changed.groupBy("lost", "gained").agg(F.sum("count").alias("count"))
 
 

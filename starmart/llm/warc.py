@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from starmart.llm.frames import text_or_empty
 from starmart.llm.lookups import Lookup
 from starmart.llm.warc_frames import EMPTY_FRAME, compress_archive, read_archive
-from starmart.llm.workers import SLICE_BYTES, bundles
+from starmart.llm.workers import SLICE_BYTES, bundles, map_batches
 from starmart.sources.files import Folder
 from starmart.sources.scratch import scratch_scope
 
@@ -57,7 +57,7 @@ def read_warc(spark: SparkSession, path: str, stream_above: int = 64 << 20) -> D
     streamed = archives.where(F.col("length") > stream_above).select(uri, F.lit(None).cast("binary"))
     headers, is_revisit = F.col("headers"), F.col("headers")["warc-type"] == "revisit"
     stated_bytes = F.col("http_headers")["content-length"].try_cast("long")
-    return whole.union(streamed).mapInArrow(decode, schema).select(
+    return map_batches(whole.union(streamed), decode, schema).select(
         "file",
         "offset",
         headers["warc-type"].alias("record_type"),
@@ -99,7 +99,7 @@ def write_warc(
     spark, folder, run = pages.sparkSession, Folder(pages.sparkSession, target), uuid4().hex[:12]
     with scratch_scope(spark), folder.new_workspace() as drafts:
         record = _record((crawled_at or datetime.now(UTC)).astimezone(UTC))
-        archives = _with_revisits(pages, min_revisit_bytes).select(record).mapInArrow(compress, "archive string")
+        archives = map_batches(_with_revisits(pages, min_revisit_bytes).select(record), compress, "archive string")
         # Spark's text writer copies bytes as they are, to any file system, and discards the files of failed attempts.
         # It insists on ending each row, so it is given an empty skippable frame to do that with.
         writer = archives.write.option("maxRecordsPerFile", 1)

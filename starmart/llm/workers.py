@@ -2,12 +2,14 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import starmart.llm
 
@@ -16,6 +18,28 @@ cloudpickle.register_pickle_by_value(starmart.llm)
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about a slice at a time, unless the session has a limit of its own.
+
+    A batch of the default 64 MB exists several times over outside the JVM's heap, for each running task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
+
+
+def map_batches(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in small batches. A worker gives its spare Arrow memory back before it waits for the next task."""
+
+    def work_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(wraps(work)(work_and_release), schema)
+
 
 class PerWorker[T]:
     """An object that each Python worker builds once, from a broadcast recipe, and keeps from task to task."""
