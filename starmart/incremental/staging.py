@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
@@ -21,6 +21,8 @@ from starmart.sources.tables import MONTH, BatchId, Table, Write, by_period
 
 logger = logging.getLogger(__name__)
 
+_HELD = ("held_seq", "held_repeats")
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -79,8 +81,7 @@ class StagingLines:
         with scratch_scope(self.table.spark):
             withdrawn = materialize(self.table.read().where(is_withdrawn | is_repeated_there))
             if (held := related_rows(self.table, withdrawn, CHECKOUT)) is not None:
-                held = materialize(held)
-                self._restage(held, raw_rows_of(held).where(~is_withdrawn), store, n_rows_raw=0)
+                self._restage(_as_raw(held).where(~is_withdrawn), store, 0, withdrawn)
             elif self.files() & set(files):
                 store(withdrawn)
 
@@ -89,7 +90,7 @@ class StagingLines:
         if (held := related_rows(self.table, raw, CHECKOUT, sizes)) is None:
             return self._store_new(raw, store)
         with scratch_scope(self.table.spark):
-            return self._restage(held, stack([raw, raw_rows_of(held)]), store, sum(sizes.values()))
+            return self._restage(stack([raw, _as_raw(held)]), store, sum(sizes.values()))
 
     def _store_new(self, raw: DataFrame, store: Callable[..., Write]) -> Write:
         """Store rows that share no period with stored ones. One shuffle drops copies, numbers and lays them out."""
@@ -103,22 +104,34 @@ class StagingLines:
             )
             return store(rows.drop("n_copies"), figures=figures, clustered=True)
 
-    def _restage(self, held: DataFrame, raw: DataFrame, store: Callable[..., Write], n_rows_raw: int) -> Write:
-        """Stage ``raw`` in place of the ``held`` rows, which make up whole checkouts, and store what differs."""
-        versions = stack([storable_lines(raw).withColumn("sign", F.lit(1)), held.withColumn("sign", F.lit(-1))])
-        sign = F.col("sign")
+    def _restage(
+        self, raw: DataFrame, store: Callable[..., Write], n_rows_raw: int, withdrawn: DataFrame | None = None
+    ) -> Write:
+        """Stage whole checkouts again, and store the lines that are new or changed. ``withdrawn`` stored rows go."""
+        is_held = F.isnotnull("held_seq")
+        is_unchanged = is_held & (F.col("held_seq") == F.col("line_seq")) & (F.col("held_repeats") == _n_later_files())
         changes, figures = materialize_with_figures(
-            versions.groupBy(*held.columns).agg(F.sum("sign").alias("sign")).where(sign != 0),
-            n_added=total(sign),
-            n_guest_lines=total(F.when(F.isnull("customer_id"), sign)),
-            rewritten=partitions_where(self.table, sign < 0),
+            storable_lines(raw, carrying=_HELD).where(~is_unchanged),
+            n_added=F.count_if(~is_held),
+            n_guest_lines=F.count_if(~is_held & F.isnull("customer_id")),
+            rewritten=partitions_where(self.table, is_held),
         )
-        rewritten = figures.pop("rewritten")
-        added, removed = changes.where(sign > 0).drop("sign"), changes.where(sign < 0)
-        rows = with_survivors(self.table, added, removed, LINE_COLUMNS, rewritten)
+        removed, rewritten = changes.where(is_held), set(figures.pop("rewritten"))
+        if withdrawn is not None:
+            removed, rewritten = stack([removed, withdrawn]), rewritten | self.table.partitions_touched_by(withdrawn)
+        rows = with_survivors(self.table, changes.drop("n_copies", *_HELD), removed, LINE_COLUMNS, rewritten)
         return store(rows, superseding=rewritten, figures=figures | {"n_rows_raw": n_rows_raw})
 
 
+def _as_raw(held: DataFrame) -> DataFrame:
+    """Stored lines as raw rows that say how they are stored. Files only come or only go, so a count will do."""
+    return raw_rows_of(held, F.col("line_seq").alias("held_seq"), _n_later_files().alias("held_repeats"))
+
+
+def _n_later_files() -> Column:
+    return F.coalesce(F.array_size("later_files"), F.lit(0))
+
+
 def _report(write: Write) -> MergeReport:
     figures = write.figures
     return MergeReport(figures["n_added"], figures["n_rows_raw"] - figures["n_added"], figures["n_guest_lines"])

@@ -36,11 +36,12 @@ def staging_lines(raw: DataFrame, by_time: bool = False) -> DataFrame:
     return by_checkout(raw).apply(raw, numbered, by_time)
 
 
-def storable_lines(raw: DataFrame, by_time: bool = False) -> DataFrame:
+def storable_lines(raw: DataFrame, by_time: bool = False, carrying: Sequence[str] = ()) -> DataFrame:
     """Staging lines in the form that is stored, from which ``tidy`` makes clean ones.
 
     Descriptions stay as they were sent, to be compared with later rows. ``later_files`` names any further files that
-    hold a line, so that it can stay if its first file is withdrawn.
+    hold a line, so that it can stay if its first file is withdrawn. Of the ``carrying`` columns, a line gets the
+    greatest value among its rows.
     """
 
     def numbered(rows: DataFrame, checkouts: Groups) -> DataFrame:
@@ -49,16 +50,17 @@ def storable_lines(raw: DataFrame, by_time: bool = False) -> DataFrame:
             F.get(files, 0).alias("source_file"),
             F.when(F.size(files) > 1, F.slice(files, 2, F.size(files))).alias("later_files"),
             F.count("*").alias("n_copies"),
+            *(F.max(name).alias(name) for name in carrying),
         )
         return with_line_seq(lines, checkouts, [*sequence_order(strip("description")), "description"])
 
     return by_checkout(raw).apply(raw, numbered, by_time).withColumn("invoice_date_day", invoice_day())
 
 
-def raw_rows_of(stored: DataFrame) -> DataFrame:
+def raw_rows_of(stored: DataFrame, *also: Column) -> DataFrame:
     """Stored staging lines as raw rows again: one for each file that holds a line."""
     files = F.array_prepend(F.coalesce("later_files", F.array()), F.col("source_file"))
-    return stored.select(*LINE_COLUMNS, F.explode(files).alias("source_file"))
+    return stored.select(*LINE_COLUMNS, F.explode(files).alias("source_file"), *also)
 
 
 def with_staged_columns(lines: DataFrame) -> DataFrame:
