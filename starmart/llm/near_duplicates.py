@@ -60,7 +60,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Words are parted by ASCII white space, with A-Z in lower case. A text's set holds its distinct shingles, or all
     its words as one if they are too few. ``component_id`` is the smallest id that links lead to, and only that document
     is ``kept``. A text that is null or without words has an empty set and no links, nor has a row without an id.
-    Rows that share an id are taken for one document, and get the same component. ``docs`` is read up to four times.
+    Rows that share an id are taken for one document and get the same component; if their texts differ, the greatest
+    is the one compared. ``docs`` is read up to four times.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), valid_text())
@@ -80,9 +81,18 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs`` whose id ``near_duplicates`` keeps, with all their columns."""
-    dropped = near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return Lookup.of(dropped, "doc_id", dropped.count()).without(docs, "doc_id")
+    """The rows of ``docs`` whose id ``near_duplicates`` keeps, with all their columns.
+
+    Of rows that agree in both id and text, one stays. Rows without an id all stay.
+    """
+    by_id = near_duplicates(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id")
+    verdicts = by_id.agg(F.min("kept").alias("kept"), F.count("*").alias("n_rows"))
+    affected = Lookup.store(verdicts.where("NOT kept OR n_rows > 1"), "doc_id", n_repeated=F.count_if("kept"))
+    unaffected = affected.without(docs, "doc_id")
+    if not affected.figures["n_repeated"]:
+        return unaffected
+    repeated = Lookup.of(affected.table.where("kept"), "doc_id", affected.figures["n_repeated"])
+    return unaffected.unionByName(repeated.pick(docs, "doc_id").dropDuplicates(["doc_id", "text"]))
 
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -77,11 +77,13 @@ def test_two_leaves_are_linked_although_neither_is_like_their_centre(spark):
 
 
 @pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
-def test_dropping_keeps_other_columns_repeated_rows_and_rows_without_an_id(request, session):
+def test_dropping_keeps_other_columns_one_of_repeated_rows_and_rows_without_an_id(request, session):
     spark = request.getfixturevalue(session)
     text = prose(Random(2), 200)
-    kept = [(1, text, "a"), (1, text, "a"), (None, text, "b"), (3, None, None), (4, None, None)]
+    kept = [(1, text, "a"), (None, text, "b"), (None, text, "b"), (3, None, None), (4, None, None)]
+    kept += [(6, "one text", "e"), (6, "another under the same id", "e")]
     dropped = [(2, text + " more", "c"), (2, text + " more", "c"), (5, text.upper(), "d")]
+    dropped += [(1, text, "a"), (3, None, None)]
     docs = frame(spark, kept + dropped, "doc_id long, text string, kept string")
     assert bag(drop_near_duplicates(docs)) == bag(frame(spark, kept, "doc_id long, text string, kept string"))
 
