@@ -5,6 +5,9 @@ of the document id. Every pass over a source (an epoch) visits its blocks in a n
 
 With n documents, a source has at most √n blocks of about √n documents at most. No window or join key holds more than
 that, however large one source is. The number of sources is not limited: they are never collected.
+
+The orders come from hashes, so a row can work out its own place in them. Drawing thus needs only the place at which
+each source's budget ends, and shuffles no text at any size of corpus, as long as the sources can be broadcast.
 """
 
 from __future__ import annotations
@@ -17,11 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import spare_name, split_words, text_or_empty
-from starmart.llm.lookups import broadcast_if_small
+from starmart.llm.lookups import Lookup, broadcast_if_small
 from starmart.sources.scratch import materialize, materialize_with_figures
 
 _HALVINGS_PER_PASS, _PASSES = 6, 4
 _ROUNDING = 1e-12
+_LAST_POSSIBLE_TURN = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -49,13 +53,15 @@ class Mixture:
     """A planned mixture.
 
     ``sizes`` has the ``doc_id``, ``source`` and ``n_tokens`` of each document. ``sources`` has each source's
-    ``n_tokens``, normalised ``weight`` and token ``budget``. ``schedule`` has a row for each visit to a block.
+    ``n_docs``, ``n_tokens``, normalised ``weight`` and token ``budget``. ``schedule`` has a row for each visit to a
+    block, and ``ends`` one for each source, with the last place that is drawn.
     """
 
     exponent: float
     sizes: DataFrame
     sources: DataFrame
     schedule: DataFrame
+    ends: Lookup
     n_visits: int
     n_blocks: int
     seed: int
@@ -64,14 +70,23 @@ class Mixture:
         """The rows of ``docs``, known by ``doc_id`` and ``source``, once for each time that they are drawn.
 
         It can add ``epoch`` (from 0), the source's ``weight``, and ``position``: how much of the source's budget, from
-        0 to 1, was spent before the row's block. Reading by ``position`` keeps to the weights all along.
+        0 to 1, was spent before the row's block. Reading by ``position`` keeps to the weights all along. Only
+        ``position`` needs the schedule, and costs a shuffle if that is too long to broadcast.
         """
-        name = spare_name(docs, "visit")
-        visit = F.col(name)
-        visits = broadcast_if_small(self.schedule.select(F.struct("*").alias(name)), self.n_visits)
-        is_in_block = (_source_key() == visit.source_key) & (_block(self.seed, self.n_blocks) == visit.block)
-        drawn = docs.join(visits, is_in_block & (visit.is_whole | (_turn(self.seed) <= visit.last_turn)))
-        return drawn.withColumns({column: visit[column] for column in adding}).drop(name)
+        names = {stem: spare_name(docs, f"drawn_{stem}") for stem in ("key", "end", "weight", "epoch", "visit")}
+        key, end, weight, epoch, visit = map(F.col, names.values())
+        keyed, block = docs.withColumn(names["key"], _source_key()), _block(self.seed, self.n_blocks)
+        rows = self.ends.join(keyed, names["key"], **{names["end"]: "end", names["weight"]: "weight"})
+
+        is_in_last_epoch = _place(self.seed, key, end.epoch, block, _turn(self.seed)) <= end
+        n_epochs = end.epoch + is_in_last_epoch.cast("int")
+        drawn = rows.withColumn(names["epoch"], F.explode(F.slice(F.sequence(F.lit(0), end.epoch), 1, n_epochs)))
+        if "position" in adding:
+            visits = self.schedule.select(F.struct("source_key", "block", "epoch", "position").alias(names["visit"]))
+            is_its_visit = (key == visit.source_key) & (block == visit.block) & (epoch == visit.epoch)
+            drawn = drawn.join(broadcast_if_small(visits, self.n_visits), is_its_visit)
+        added = {"epoch": epoch, "weight": weight, "position": visit.position}
+        return drawn.withColumns({column: added[column] for column in adding}).drop(*names.values())
 
 
 def plan_mixture(docs: DataFrame, target: MixingTarget = MixingTarget(), n_tokens: Column | None = None) -> Mixture:
@@ -88,8 +103,9 @@ def plan_mixture(docs: DataFrame, target: MixingTarget = MixingTarget(), n_token
     n_blocks, total = isqrt(corpus["n_docs"]) + 1, corpus["n_tokens"] or 1
 
     dealt = sizes.withColumn("block", _block(target.seed, n_blocks))
-    blocks = materialize(dealt.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens")))
-    totals = blocks.groupBy("source").agg(F.sum("block_tokens").alias("n_tokens"))
+    per_block = F.count("*").alias("block_docs"), F.sum("n_tokens").alias("block_tokens")
+    blocks = materialize(dealt.groupBy("source", "block").agg(*per_block))
+    totals = blocks.groupBy("source").agg(F.sum("block_docs").alias("n_docs"), F.sum("block_tokens").alias("n_tokens"))
     sources, counted = materialize_with_figures(totals, n=F.count("*"))
 
     share = F.col("n_tokens") / total
@@ -98,9 +114,9 @@ def plan_mixture(docs: DataFrame, target: MixingTarget = MixingTarget(), n_token
     budget = F.round(weight * total * target.budget_share).cast("long")
     sources = sources.withColumns({"weight": weight, "budget": budget})
 
-    visits = materialize(_visits(blocks, sources, target.seed))
-    schedule, counted = materialize_with_figures(_with_last_turns(visits, dealt, target.seed), n=F.count("*"))
-    return Mixture(exponent, sizes, sources, schedule, counted["n"], n_blocks, target.seed)
+    schedule, visits = materialize_with_figures(_visits(blocks, sources, target.seed), n=F.count("*"))
+    ends = Lookup.store(_ends(schedule, dealt, target.seed), "source_key")
+    return Mixture(exponent, sizes, sources, schedule, ends, visits["n"], n_blocks, target.seed)
 
 
 def mix_sources(docs: DataFrame, target: MixingTarget = MixingTarget(), n_tokens: Column | None = None) -> DataFrame:
@@ -143,9 +159,7 @@ def _visits(blocks: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     keyed = blocks.withColumn("source_key", _source_key()).drop("source")
     budgeted = keyed.join(sources.withColumn("source_key", _source_key()).where("budget > 0"), "source_key")
     epochs = budgeted.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("int((budget - 1) div n_tokens)"))))
-    permuted = Window.partitionBy("source_key", "epoch").orderBy(
-        F.xxhash64(F.lit(seed), "source_key", "epoch", "block"), "block"
-    )
+    permuted = Window.partitionBy("source_key", "epoch").orderBy(_lot(seed, "source_key", "epoch", "block"), "block")
     spent = F.col("epoch") * F.col("n_tokens") + F.sum("block_tokens").over(permuted) - F.col("block_tokens")
     room = F.col("budget") - F.col("spent")
     return (
@@ -156,6 +170,7 @@ def _visits(blocks: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
             "block",
             "epoch",
             "weight",
+            "n_docs",
             (F.col("spent") / F.col("budget")).alias("position"),
             room.alias("room"),
             (room >= F.col("block_tokens")).alias("is_whole"),
@@ -163,19 +178,31 @@ def _visits(blocks: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _with_last_turns(visits: DataFrame, dealt: DataFrame, seed: int) -> DataFrame:
-    """A budget ends within one block. Of that block, documents are taken in turn while at least half of one fits."""
+def _ends(visits: DataFrame, dealt: DataFrame, seed: int) -> DataFrame:
+    """Each source's last place. In the block where its budget ends, documents are taken while half of one fits."""
     turns = dealt.select(_source_key().alias("source_key"), "block", _turn(seed).alias("turn"), "n_tokens")
     in_turn = Window.partitionBy("source_key", "block").orderBy("turn")
     halfway = F.sum("n_tokens").over(in_turn) - F.sum("n_tokens").over(in_turn.rangeBetween(0, 0)) / 2
-    cut_short = (
+    of_last_blocks = (
         turns.join(visits.where(~F.col("is_whole")), ["source_key", "block"])
         .withColumn("fits", halfway <= F.col("room"))
         .where("fits")
-        .groupBy(*visits.columns)
-        .agg(F.max("turn").alias("last_turn"))
+        .select(*visits.columns, "turn")
     )
-    return visits.where("is_whole").unionByName(cut_short, allowMissingColumns=True).drop("room")
+    taken = visits.where("is_whole").withColumn("turn", F.lit(_LAST_POSSIBLE_TURN)).union(of_last_blocks)
+    end = F.max(_place(seed, *map(F.col, ("source_key", "epoch", "block", "turn"))))
+    return taken.groupBy("source_key", "weight", F.col("n_docs").alias("n_rows")).agg(end.alias("end"))
+
+
+def _place(seed: int, source_key: Column, epoch: Column, block: Column, turn: Column) -> Column:
+    """A value that sorts the draws from one source: by epoch, by the epoch's order of blocks, and then by turn."""
+    lot = _lot(seed, source_key, epoch, block)
+    return F.struct(epoch.alias("epoch"), lot.alias("lot"), block.alias("block"), turn.alias("turn"))
+
+
+def _lot(seed: int, source_key: Column | str, epoch: Column | str, block: Column | str) -> Column:
+    """A hash by which the blocks of a source are permuted, anew in each epoch."""
+    return F.xxhash64(F.lit(seed), source_key, epoch, block)
 
 
 def _source_key() -> Column:

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm.lookups import MAX_BROADCAST_ROWS
 from starmart.llm.mixing import MixingTarget, mix_sources, plan_mixture
 from starmart.llm.queries import source_mixture
 from tests.llm.support import frame
@@ -62,6 +63,17 @@ def test_the_draw_depends_on_neither_partitions_nor_broadcasts(spark, shuffling_
     assert bag(again) == bag(mixture.draw(corpus(spark)))
 
 
+def test_documents_are_drawn_without_a_shuffle_however_long_the_schedule(spark, mixture):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_ROWS.name, len(SIZES))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    planned = plan_mixture(corpus(session), MixingTarget(entropy=0.9, max_epochs=10), F.col("size"))
+    drawn = planned.draw(corpus(session), adding=["epoch"])
+    assert planned.n_visits > len(SIZES)
+    assert "hashpartitioning" not in drawn._jdf.queryExecution().executedPlan().toString()
+    assert bag(drawn) == bag(mixture.draw(corpus(spark)), *drawn.columns)
+
+
 def test_the_repetition_limit_wins_over_the_entropy(spark):
     limited = plan_mixture(corpus(spark), MixingTarget(entropy=1, max_epochs=2), F.col("size"))
     assert max(row.budget / row.n_tokens for row in limited.sources.collect()) == 2
