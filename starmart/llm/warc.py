@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -14,13 +15,14 @@ from pyspark.sql.types import StructType
 
 from starmart.llm.frames import text_or_empty
 from starmart.llm.lookups import Lookup
-from starmart.llm.warc_frames import EMPTY_FRAME, compress_archive, read_archive
+from starmart.llm.warc_frames import EMPTY_FRAME, compress_archive, read_archive, read_part
 from starmart.llm.workers import SLICE_BYTES, bundles, map_batches
 from starmart.sources.files import Folder
 from starmart.sources.scratch import scratch_scope
 
 SUFFIX = ".warc.zst"
 
+_RENAMES_AT_ONCE = 32
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _DECODED = (
     "file string, offset long, headers map<string, string>, http_headers map<string, string>, payload binary, "
@@ -28,7 +30,7 @@ _DECODED = (
 )
 
 
-def read_warc(spark: SparkSession, path: str, stream_above: int = 64 << 20) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, stream_above: int = 64 << 20, part_bytes: int = 64 << 20) -> DataFrame:
     """One row for each record of the archives at ``path``, which is a file, a folder or a pattern.
 
     Returns ``file`` and the ``offset`` of the record's frame; ``record_type``, ``record_id``, ``url``, ``page_id`` and
@@ -40,24 +42,29 @@ def read_warc(spark: SparkSession, path: str, stream_above: int = 64 << 20) -> D
     Empty files give no rows.
 
     Spark fetches each archive whole, from any file system that it knows. One of more than ``stream_above`` bytes is
-    instead streamed by its task, a record at a time, and must lie where pyarrow can open it.
+    instead streamed a record at a time, by one task for every ``part_bytes``, and must lie where pyarrow can open it.
     """
     schema = StructType.fromDDL(_DECODED)
     arrow_schema = to_arrow_schema(schema)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = ((name.as_py(), content) for batch in batches for name, content in zip(*batch.columns))
-        records = (record for name, content in files for record in _records_of(name, content))
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        records = (record for row in rows for record in _records_of(*row, part_bytes))
         for bundle in bundles(records, lambda record: 1000 + len(record.get("payload", b"")), SLICE_BYTES):
             yield pa.RecordBatch.from_pylist(bundle, arrow_schema)
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
     uri = F.col("_metadata.file_path").alias("file")
-    whole = archives.where(F.col("length") <= stream_above).select(uri, "content")
-    streamed = archives.where(F.col("length") > stream_above).select(uri, F.lit(None).cast("binary"))
+    whole = archives.where(F.col("length") <= stream_above).select(uri, "content", F.lit(0).alias("start"))
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(part_bytes))).alias("start")
+    parts = archives.where(F.col("length") > stream_above).select(uri, F.lit(None).cast("binary"), starts)
+    # The rows that name parts are tiny, so Spark would give them all to one task unless it is told how many to use.
+    n_parts = parts.count()
+    to_read = whole.union(parts.repartitionByRange(n_parts, "file", "start")) if n_parts else whole
+
     headers, is_revisit = F.col("headers"), F.col("headers")["warc-type"] == "revisit"
     stated_bytes = F.col("http_headers")["content-length"].try_cast("long")
-    return map_batches(whole.union(streamed), decode, schema).select(
+    return map_batches(to_read, decode, schema).select(
         "file",
         "offset",
         headers["warc-type"].alias("record_type"),
@@ -104,18 +111,22 @@ def write_warc(
         # It insists on ending each row, so it is given an empty skippable frame to do that with.
         writer = archives.write.option("maxRecordsPerFile", 1)
         writer.text(f"{drafts.path}/parts", compression="none", lineSep=EMPTY_FRAME.decode())
-        for number, name in enumerate(folder.names(f"{drafts.name}/parts")):
-            folder.publish(f"{drafts.name}/parts/{name}", f"pages-{run}-{number:06d}{SUFFIX}")
+        written = [f"{drafts.name}/parts/{name}" for name in folder.names(f"{drafts.name}/parts")]
+        names = [f"pages-{run}-{number:06d}{SUFFIX}" for number in range(len(written))]
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(folder.publish, written, names))
 
 
-def _records_of(uri: str, content: pa.BinaryScalar) -> Iterator[dict]:
+def _records_of(name: pa.Scalar, content: pa.Scalar, start: pa.Scalar, part_bytes: int) -> Iterator[dict]:
+    """The records of an archive whose ``content`` is given, or else of its part from ``start``."""
+    uri = name.as_py()
     if content.is_valid:
         raw = pa.BufferReader(content.as_buffer())
     else:
         file_system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         raw = file_system.open_input_file(path)
     with io.BufferedReader(raw, 1 << 20) as file:
-        for record in read_archive(file):
+        for record in read_archive(file) if content.is_valid else read_part(file, start.as_py(), part_bytes):
             yield {"file": uri, **record}
 
 

@@ -2,12 +2,19 @@
 
 The file may start with a skippable frame that holds a dictionary, itself compressed or not. Every record is then one
 frame of its own, so that it can be read from its offset alone. Other skippable frames mean nothing.
+
+No index says where frames start, so a task that reads a part of a file must find one. The bytes of a frame may also
+lie inside another, if a record holds an archive. But the outer frame interrupts them with a block header at least
+every 128 KiB, so a longer run of sound records is the file's own.
 """
 
 import struct
 from base64 import b32encode
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from hashlib import sha1
+from io import SEEK_END
+from math import inf
 from typing import BinaryIO
 
 import zstandard
@@ -54,10 +61,51 @@ def compress_archive(records: Sequence[bytes], level: int = 3) -> bytes:
 
 def read_archive(file: BinaryIO) -> Iterator[dict]:
     """The fields of each record in a seekable file. Damage gives a ``problem``, and reading goes on after it."""
-    decompressor = zstandard.ZstdDecompressor()
-    while start := file.read(_HEADER_BYTES):
+    return _read_frames(file, zstandard.ZstdDecompressor(), 0)
+
+
+def read_part(file: BinaryIO, start: int, part_bytes: int) -> Iterator[dict]:
+    """The records of one part, where ``start`` is a multiple of ``part_bytes``. All parts give what the whole does.
+
+    A part begins at its first sure start of a frame, and is empty without one. It ends where a later part begins.
+    """
+    decompressor, size = _leading_decompressor(file), file.seek(0, SEEK_END)
+    beginnings = (_sure_start(file, decompressor, at, at + part_bytes) for at in range(start, size, part_bytes))
+    if (first := next(beginnings, None)) is not None:
+        yield from _read_frames(file, decompressor, first, next(filter(None, beginnings), size))
+
+
+def _leading_decompressor(file: BinaryIO) -> zstandard.ZstdDecompressor:
+    """A decompressor with the file's dictionary, if it has a sound one. The first part reports a damaged one."""
+    file.seek(0)
+    magic, size = _magic_and_size(file.read(_HEADER_BYTES))
+    if magic == _DICTIONARY_MAGIC and size <= _MAX_RECORD_BYTES:
+        with suppress(zstandard.ZstdError):
+            return _decompressor_for(file.read(size))
+    return zstandard.ZstdDecompressor()
+
+
+def _sure_start(file: BinaryIO, decompressor: zstandard.ZstdDecompressor, offset: int, stop: int) -> int | None:
+    """The first place before ``stop`` from which sound records run on for more than a block, or to the file's end."""
+    if offset == 0:
+        return 0
+    while _seek_frame(file, offset, stop):
+        candidate = file.tell()
+        run = _read_frames(file, decompressor, candidate)
+        last = next((x for x in run if x["problem"] or x["offset"] > candidate + zstandard.BLOCKSIZE_MAX), None)
+        if last is None or not last["problem"]:
+            return candidate
+        offset = last["offset"] + 1
+    return None
+
+
+def _read_frames(
+    file: BinaryIO, decompressor: zstandard.ZstdDecompressor, offset: int, stop: float = inf
+) -> Iterator[dict]:
+    file.seek(offset)
+    while file.tell() < stop and (start := file.read(_HEADER_BYTES)):
         offset = file.tell() - len(start)
-        magic, size = struct.unpack(_MAGIC_AND_SIZE, start.ljust(_HEADER_BYTES, b"\xff"))
+        magic, size = _magic_and_size(start)
         try:
             if magic not in _SKIPPABLE_MAGICS:
                 file.seek(offset)
@@ -71,6 +119,10 @@ def read_archive(file: BinaryIO) -> Iterator[dict]:
             _seek_frame(file, offset + 1)
 
 
+def _magic_and_size(header: bytes) -> tuple[int, int]:
+    return struct.unpack(_MAGIC_AND_SIZE, header.ljust(_HEADER_BYTES, b"\xff"))
+
+
 def _decompressor_for(dictionary: bytes) -> zstandard.ZstdDecompressor:
     if dictionary.startswith(zstandard.FRAME_HEADER):
         dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
@@ -89,15 +141,16 @@ def _decode_frame(file: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> b
     return bytes(record)
 
 
-def _seek_frame(file: BinaryIO, offset: int) -> None:
-    """Go to the first thing from ``offset`` on that looks like a frame, or else to the end."""
+def _seek_frame(file: BinaryIO, offset: int, stop: float = inf) -> bool:
+    """Go to the first thing from ``offset`` on that looks like a frame, and say if there is one before ``stop``."""
     overlap = len(zstandard.FRAME_HEADER) - 1
     file.seek(offset)
-    while len(chunk := file.read(1 << 16)) > overlap:
+    while offset < stop and len(chunk := file.read(1 << 16)) > overlap:
         found = chunk.find(zstandard.FRAME_HEADER)
         offset = file.seek(offset + (found if found >= 0 else len(chunk) - overlap))
         if found >= 0:
-            return
+            return offset < stop
+    return False
 
 
 def _parse_record(record: bytes) -> dict:

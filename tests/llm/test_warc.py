@@ -6,10 +6,11 @@ from random import Random
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from starmart.llm.queries import archived_pages
 from starmart.llm.warc import read_warc, write_warc
-from starmart.llm.warc_frames import read_archive
+from starmart.llm.warc_frames import compress_archive, read_archive, read_part
 from tests.llm.support import frame, prose, stored
 from tests.support import bag, records
 
@@ -76,6 +77,39 @@ def test_reading_goes_on_after_a_broken_frame():
     assert [bool(row["problem"]) for row in found] == [True, False, True, False, True]
 
 
+def long_archive(kind):
+    random = Random(4)
+    pages = [record(prose(random, random.randrange(900)).encode()) for _ in range(800)]
+    if kind == "nested":
+        # Random bytes do not shrink, so the inner archive's frames stand as they are in the outer frame.
+        inner = b"".join(zstandard.compress(record(random.randbytes(30_000))) for _ in range(12))
+        return b"".join(map(zstandard.compress, [*pages[:400], record(inner), *pages[400:], record(inner)]))
+    if kind == "joined":
+        return compress_archive(pages[:400]) + compress_archive(pages[400:])
+    sound = compress_archive(pages)
+    # The gap, the rubbish and the lost end are made on purpose.
+    damaged = sound[:200_100] + sound[200_300:600_000] + b"rubbish" * 30_000 + sound[600_000:-9]
+    return damaged if kind == "damaged" else sound
+
+
+@pytest.mark.parametrize("kind", ["sound", "damaged", "nested", "joined"])
+@pytest.mark.parametrize("part_bytes", [9_973, 100_000, 1 << 30])
+def test_the_parts_of_an_archive_give_what_the_whole_does(kind, part_bytes):
+    data = long_archive(kind)
+    parts = [list(read_part(io.BytesIO(data), start, part_bytes)) for start in range(0, len(data), part_bytes)]
+    assert [row for part in parts for row in part] == read(data)
+    assert sum(map(bool, parts)) >= min(3, len(parts))
+
+
+def test_one_large_archive_is_read_by_many_tasks(spark, tmp_path):
+    data = long_archive("sound")
+    (tmp_path / "large.warc.zst").write_bytes(data)
+    found = read_warc(spark, str(tmp_path), stream_above=0, part_bytes=len(data) // 8 + 1)
+    found = found.select("offset", "payload", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(row["offset"], row["payload"]) for row in read(data)]
+    assert len({row.task for row in found}) == 8
+
+
 def test_odd_pages_come_back_with_each_payload_stored_once(shuffling_spark, tmp_path):
     rows = [(n, f"http://a.example/{n}", "<p>hot</p>", "mine") for n in range(40)]
     rows += [(50, None, None, None), (51, "", "", None), (52, "a b\r\nWARC-Type: x", "é😀\r\n\r\nWARC/1.1\0", None)]
