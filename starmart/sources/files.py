@@ -57,6 +57,9 @@ class Folder:
     def size(self, name: str) -> int:
         return self._fs.getFileStatus(self._at(name)).getLen()
 
+    def total_size(self, subfolder: str) -> int:
+        return self._fs.getContentSummary(self._at(subfolder)).getLength()
+
     def stamp(self, name: str) -> list[int] | None:
         """A file's size and time of change, by which it can be told from one that takes its place."""
         if not self.exists(name):

@@ -36,6 +36,9 @@ UNDATED = "0001-01-01"
 # A table remembers the folders of this many earlier versions.
 MAX_KEPT_VERSIONS = 30
 
+# A stream repeats only its last batch, so a table remembers no more than this many of each stream.
+MAX_KEPT_MICRO_BATCHES = 100
+
 _CURRENT = "_current.json"
 _PART = "part"
 _WHOLE_TABLE = ""
@@ -188,8 +191,13 @@ class Table:
         return {name.removeprefix(f"{_PART}="): f"{write.folder}/{name}" for name in self.folder.names(write.folder)}
 
     def applied(self, batch: BatchId) -> Write | None:
-        """The write that applied the batch, if there was one."""
-        record = self._state()["batches"].get(_label(batch))
+        """The write that applied the batch, if there was one. Asking for a forgotten micro-batch is a ValueError."""
+        known = self._state()["batches"]
+        if isinstance(batch, MicroBatch):
+            newest = max(_micro_batches(known, batch.stream_id).values(), default=0)
+            if batch.number <= newest - MAX_KEPT_MICRO_BATCHES:
+                raise ValueError(f"{self.folder.path} is at batch {newest}, too far on to recognise {batch.number}")
+        record = known.get(_label(batch))
         return record and Write(**record)
 
     def replace(
@@ -208,7 +216,14 @@ class Table:
         clustered: bool = False,
     ) -> Write:
         """Add the rows of a batch, in place of the partitions in ``superseding``. A known batch changes nothing."""
-        return self.applied(batch) or self._write(frame, self._without(superseding), clustered, _label(batch), figures)
+        if done := self.applied(batch):
+            return done
+        state = self._without(superseding)
+        if isinstance(batch, MicroBatch):
+            for label, number in _micro_batches(state["batches"], batch.stream_id).items():
+                if number <= batch.number - MAX_KEPT_MICRO_BATCHES:
+                    del state["batches"][label]
+        return self._write(frame, state, clustered, _label(batch), figures)
 
     def revise(
         self,
@@ -223,12 +238,21 @@ class Table:
         return self._write(frame, state | {"notes": state.get("notes", {}) | (notes or {})}, clustered, None, figures)
 
     def compact(self, max_folders: int = 8) -> set[str]:
-        """Rewrite the partitions that many small batches have added to, and name them."""
-        scattered = {name for name, folders in self.folders().items() if len(folders) > max_folders}
+        """Combine the small folders of the partitions that have more than ``max_folders``, and name those partitions.
+
+        A folder stays as long as it outweighs all smaller ones together. So a row is rewritten only when its folder
+        can double in size, and the work follows what was added rather than what is stored.
+        """
+        before = self._state()
+        scattered = {name: folders for name, folders in before["partitions"].items() if len(folders) > max_folders}
         if scattered:
-            rows = self.read(scattered)
-            self.revise(rows if self.layout else rows.hint("rebalance"), scattered)
-        return scattered
+            state = self._without(scattered)
+            for name, folders in scattered.items():
+                if settled := self._outweighing(folders)[: max(0, max_folders - 1)]:
+                    state["partitions"][name] = settled
+            rows = self._scan(before, sorted(_folders_of(before) - _folders_of(state)))
+            self._write(rows if self.layout else rows.hint("rebalance"), state, clustered=False)
+        return set(scattered)
 
     def superseded_folders(self, keep_versions: int = 0) -> list[str]:
         """The folders that neither the table nor its last earlier versions need. A running write is never listed."""
@@ -241,6 +265,17 @@ class Table:
             self.folder.remove_own(name)
         return [self.folder / name for name in superseded if not self.folder.is_own(name)]
 
+    def _outweighing(self, folders: Collection[str]) -> list[str]:
+        """The largest folders, for as long as each holds more bytes than all the smaller ones."""
+        sizes = {folder: self.folder.total_size(folder) for folder in folders}
+        found, rest = [], sum(sizes.values())
+        for folder in sorted(sizes, key=sizes.get, reverse=True):
+            rest -= sizes[folder]
+            if sizes[folder] <= rest:
+                break
+            found.append(folder)
+        return found
+
     def _superseded(self, keep_versions: int) -> list[str]:
         if not 0 <= keep_versions <= MAX_KEPT_VERSIONS:
             raise ValueError(f"from 0 to {MAX_KEPT_VERSIONS} earlier versions can be kept")
@@ -321,6 +356,12 @@ def _label(batch: BatchId) -> str:
     return "initial" if batch is None else str(batch)
 
 
+def _micro_batches(labels: Collection[str], stream_id: str) -> dict[str, int]:
+    """The labels that stand for batches of one stream, with their numbers."""
+    prefix = f"{stream_id}/"
+    return {label: int(label.removeprefix(prefix)) for label in labels if label.startswith(prefix)}
+
+
 def _folders_of(state: dict) -> set[str]:
     return set().union(*state["partitions"].values())
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.errors import TableNotFound
+from starmart.sources import tables
 from starmart.sources.scratch import CHECKPOINT_SETTING, materialize, new_workspace, shared_folder
-from starmart.sources.tables import DAY, MONTH, WEEK, Table, by_name, by_period
+from starmart.sources.tables import DAY, MONTH, WEEK, MicroBatch, Table, by_name, by_period
 from tests.support import bag, line, raw_frame
 
 
@@ -67,6 +68,28 @@ def test_compaction_keeps_rows_and_applied_batches(spark, table):
     assert len(table.read(["2020-01-01"]).inputFiles()) == 1
 
 
+def test_compaction_leaves_a_large_folder_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    history = table.add(spark.range(100_000), None)
+    for batch_no in range(3):
+        table.add(spark.range(1), batch_no)
+    table.compact(max_folders=3)
+    ((first, combined),) = table.folders().values()
+    assert first == history.folder and table.read_folders([combined]).count() == 3
+    assert table.read().count() == 100_003
+
+
+def test_old_micro_batches_are_forgotten_but_never_applied_again(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_KEPT_MICRO_BATCHES", 2)
+    rows, others = dated(spark, "2020-01-05"), [0, MicroBatch("other", 0)]
+    for batch in [*others, *(MicroBatch("long", number) for number in (0, 1, 2, 3, 3))]:
+        table.add(rows, batch)
+    assert len(table.folder.read_json("_current.json")["batches"]) == 4 and all(map(table.applied, others))
+    with pytest.raises(ValueError, match="too far on"):
+        table.add(rows, MicroBatch("long", 1))
+    assert table.read().count() == 6
+
+
 @pytest.mark.parametrize(("period", "name"), [(DAY, "2021-01-02"), (WEEK, "2020-12-28"), (MONTH, "2021-01-01")])
 def test_partition_is_named_for_its_first_day(spark, tmp_path, period, name):
     table, rows = Table(spark, str(tmp_path), by_period("invoice_date", period)), dated(spark, "2021-01-02 23:59", None)
