@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +22,31 @@ INITIAL_LOAD = None
 DEFAULT_PERIOD = WEEK
 
 
-class IncrementalTable(Protocol):
+class IncrementalTable(ABC):
+    """A result that is stored in ``table``. Its ``side_tables`` hold what else it must remember of earlier batches."""
+
     table: Table
+    side_tables: Sequence[Table] = ()
 
+    @abstractmethod
     def apply(self, batch_no: BatchId, raw: DataFrame) -> object:
         """Take in a batch. Doing so again, after it finished or after a stop, gives the same table."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The current rows. Later batches do not change the result."""
 
+    def maintain(self, keep_versions: int = 1, max_folders: int = 8) -> list[str]:
+        """After a finished batch, combine small files and free superseded ones in all the tables. No row changes.
+
+        Only what this process wrote is removed. Returns the superseded folders of earlier runs, for a retention job.
+        """
+        left = []
+        for table in (self.table, *self.side_tables):
+            table.compact(max_folders)
+            left += table.reclaim(keep_versions)
+        return left
+
 
 def apply_batches(table: IncrementalTable, incoming: DataFrame) -> None:
     """Take in rows that carry a ``batch_no``, one batch after the other."""

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.lines import has_all, is_sale
-from starmart.incremental.base import DEFAULT_PERIOD, Ledger, LineLedger
+from starmart.incremental.base import DEFAULT_PERIOD, IncrementalTable, Ledger, LineLedger
 from starmart.operators import dimensions
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.tables import BatchId, Table, Write, by_hash
@@ -24,12 +24,13 @@ _ORDER = ("customer_id", "invoice_no")
 _INVOICE_RANGE = "left(invoice_no, length(invoice_no) - 6)"
 
 
-class CustomerDimension:
+class CustomerDimension(IncrementalTable):
     """The customer dimension. A late row never overrides the country of a newer one."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, f"{path}/members")
         self.orders = Ledger(Table(spark, f"{path}/orders", by_hash(_INVOICE_RANGE, 4096)), _ORDER)
+        self.side_tables = [self.orders.table]
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
         if done := self.table.applied(batch_no):
@@ -42,12 +43,13 @@ class CustomerDimension:
         return dimensions.customers_from(dimensions.merge_customer_summaries(self.table.read()))
 
 
-class ProductDimension:
+class ProductDimension(IncrementalTable):
     """The product dimension. A line that is sent again is not counted again."""
 
     def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
         self.table = Table(spark, f"{path}/members")
         self.sales = LineLedger(spark, f"{path}/sales", period)
+        self.side_tables = [self.sales.table]
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
         if done := self.table.applied(batch_no):

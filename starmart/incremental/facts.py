@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.lines import has_all, lacks_any
 from starmart.functions.text import strip
-from starmart.incremental.base import DEFAULT_PERIOD, partitions_where, related_rows, upsert
+from starmart.incremental.base import DEFAULT_PERIOD, IncrementalTable, partitions_where, related_rows, upsert
 from starmart.operators.cleaning import CHECKOUT, by_checkout, copies
 from starmart.operators.frames import stack
 from starmart.operators.skew import Groups
@@ -39,7 +39,7 @@ class UpsertReport:
     n_replaced: int
 
 
-class UpsertedFacts:
+class UpsertedFacts(IncrementalTable):
     """Facts upserted by surrogate key. Each batch is keyed on its own, so a corrected line replaces its original.
 
     A key contains its line's time, so the rows that it replaces can only lie in the same partition. Rows without a
@@ -50,6 +50,7 @@ class UpsertedFacts:
         self.spark = spark
         self.table = Table(spark, f"{path}/facts", by_period("date_day", period))
         self.unkeyed = Table(spark, f"{path}/unkeyed")
+        self.side_tables = [self.unkeyed]
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
         keyed, unkeyed = raw.where(has_all(*NATURAL_KEY)), raw.where(lacks_any(*NATURAL_KEY))
@@ -91,7 +92,7 @@ def _facts_of_batch(batch_no: BatchId, raw: DataFrame, by_time: bool = False) ->
     return facts_from_raw(raw, by_time).withColumn("batch_no", F.lit(batch_number(batch_no) or 0))
 
 
-class AccumulatedFacts:
+class AccumulatedFacts(IncrementalTable):
     """Facts that equal a full rebuild from all rows so far, whatever their order of arrival.
 
     Beside each fact, the table keeps the rest of its line as it was sent, to recognise copies and to renumber.

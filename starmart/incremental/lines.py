@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.incremental.base import DEFAULT_PERIOD, LineLedger
+from starmart.incremental.base import DEFAULT_PERIOD, IncrementalTable, LineLedger
 from starmart.operators.cleaning import CLEAN_COLUMNS, tidy
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.tables import BatchId, Table, Write, batch_number, by_name
 
 
-class RawFiles:
+class RawFiles(IncrementalTable):
     """Raw rows with one partition per source file. A file that is sent again replaces its earlier version."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -24,7 +24,7 @@ class RawFiles:
         return self.table.read()
 
 
-class CleanLines:
+class CleanLines(IncrementalTable):
     """Clean lines that are only ever appended. A line keeps the file that it first arrived in.
 
     Later rows are compared with the lines as they were sent, so descriptions are stored so and stripped on reading.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import each_day, invoice_day
 from starmart.functions.lines import has_all, is_cancellation
-from starmart.incremental.base import DEFAULT_PERIOD, LineLedger, partitions_where, with_survivors
+from starmart.incremental.base import DEFAULT_PERIOD, IncrementalTable, LineLedger, partitions_where, with_survivors
 from starmart.operators.frames import narrowed, stack
 from starmart.operators.returns import LINK_COLUMNS, LOOK_BACK, TIMELINE, link_to_sales, linkable_purchases
 from starmart.parallel import side_by_side
@@ -16,7 +16,7 @@ from starmart.sources.scratch import materialize_with_figures, scratch_scope
 from starmart.sources.tables import MONTH, BatchId, Table, Write, by_period
 
 
-class CancellationLinks:
+class CancellationLinks(IncrementalTable):
     """Each cancellation with the best sale seen so far.
 
     Only cancellations need a ledger. A purchase that comes twice changes no link, so purchases are simply appended.
@@ -26,6 +26,7 @@ class CancellationLinks:
         self.table = Table(spark, f"{path}/links", by_period("invoice_date", MONTH))
         self.cancellations = LineLedger(spark, f"{path}/cancellations", MONTH)
         self.purchases = Table(spark, f"{path}/purchases", by_period("invoice_date", period))
+        self.side_tables = [self.cancellations.table, self.purchases]
         self.look_back = look_back
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:

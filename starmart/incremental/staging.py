@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
-from starmart.incremental.base import partitions_where, related_rows, with_survivors
+from starmart.incremental.base import IncrementalTable, partitions_where, related_rows, with_survivors
 from starmart.operators.cleaning import CHECKOUT, CLEAN_COLUMNS, tidy
 from starmart.operators.frames import stack
 from starmart.operators.staging import raw_rows_of, storable_lines
@@ -33,7 +33,7 @@ class MergeReport:
     n_guest_lines: int = 0
 
 
-class StagingLines:
+class StagingLines(IncrementalTable):
     """Clean lines that equal a full reload after every change, down to their files and sequence numbers.
 
     The table is partitioned by ``period``: by default as it is stored, and a new one by month. New lines are appended.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import cancelled_amount, money_total, revenue, total
 from starmart.functions.dates import invoice_day
 from starmart.functions.lines import has_all
-from starmart.incremental.base import DEFAULT_PERIOD, LineLedger, merge_into
+from starmart.incremental.base import DEFAULT_PERIOD, IncrementalTable, LineLedger, merge_into
 from starmart.operators.revenue import hourly_totals
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.tables import MONTH, BatchId, Table, Write, batch_number, by_period
@@ -16,12 +16,13 @@ def _dated_rows(raw: DataFrame) -> DataFrame:
     return raw.where(has_all("invoice_date")).select(*LINE_COLUMNS)
 
 
-class DailyTotals:
+class DailyTotals(IncrementalTable):
     """Lines, invoices and money per day, with the last batch that brought the day a line."""
 
     def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
         self.table = Table(spark, f"{path}/totals", by_period("date_day", MONTH))
         self.lines = LineLedger(spark, f"{path}/lines", period)
+        self.side_tables = [self.lines.table]
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
         """Sum up again the days that gain a line. Adding to them would not do, as an invoice may span batches."""
@@ -54,12 +55,13 @@ class DailyTotals:
         )
 
 
-class HourlyTotals:
+class HourlyTotals(IncrementalTable):
     """Lines and money per hour and country."""
 
     def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
         self.table = Table(spark, f"{path}/totals", by_period("hour_start", MONTH))
         self.lines = LineLedger(spark, f"{path}/lines", period)
+        self.side_tables = [self.lines.table]
 
     def apply(self, batch_no: BatchId, raw: DataFrame) -> Write:
         """Add the totals of the new lines to the stored ones."""

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.incremental.base import IncrementalTable
 from starmart.parallel import side_by_side
 from starmart.sources.day_files import TEXT_OPTIONS, parse_files, with_origin
 from starmart.sources.inputs import stream_options
@@ -14,13 +15,14 @@ from starmart.streaming.runner import catch_up
 logger = logging.getLogger(__name__)
 
 
-class IngestedRows:
+class IngestedRows(IncrementalTable):
     """The typed rows of all files taken in so far, and apart from them the lines that could not be typed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.table = Table(spark, f"{path}/rows")
         self.malformed = Table(spark, f"{path}/malformed_lines")
+        self.side_tables = [self.malformed]
 
     def apply(self, batch_no: BatchId, text_lines: DataFrame) -> None:
         """Append the rows of some whole files. A file with a wrong header is set aside, lest it block the stream."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.incremental.base import IncrementalTable
 from starmart.schemas import REQUIRED_COLUMNS
 from starmart.sources.scratch import materialize, new_workspace
 from starmart.sources.tables import BatchId, Table, Write
@@ -16,7 +17,7 @@ def null_counts_by_file(raw: DataFrame) -> DataFrame:
     return counts.withColumn("status", F.when(worst > 0, "fail").otherwise("pass"))
 
 
-class FileCounts:
+class FileCounts(IncrementalTable):
     """The latest counts of each file, upserted from the updates of a streaming aggregate."""
 
     def __init__(self, spark: SparkSession, path: str):

@@ -10,11 +10,14 @@ from starmart.sources.inputs import no_rows
 from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import MicroBatch
 
-_MAX_FOLDERS = 32
-
 
 def follow(
-    stream: DataFrame, table: IncrementalTable, target: str, interval: str | None = None, keep_versions: int = 3
+    stream: DataFrame,
+    table: IncrementalTable,
+    target: str,
+    interval: str | None = None,
+    keep_versions: int = 3,
+    max_folders: int = 32,
 ) -> StreamingQuery:
     """Start applying the stream's micro-batches to the table that is stored under ``target``.
 
@@ -23,15 +26,15 @@ def follow(
     stream's progress is kept under ``target`` too, so that it cannot get out of step with the table. Batches are known
     by the stream's id as well, so none is mistaken for a scheduled batch or for one of an earlier stream.
 
-    After each batch, small files are combined, and what this process wrote before the last ``keep_versions`` is freed.
+    After each batch, small files are combined until no partition has more than ``max_folders``, and what this process
+    wrote before the last ``keep_versions`` is freed.
     """
     progress = Folder(stream.sparkSession, f"{target}/_progress")
 
     def apply(rows: DataFrame, number: int) -> None:
         with scratch_scope(stream.sparkSession):
             table.apply(MicroBatch(progress.read_json("metadata")["id"], number), rows)
-        table.table.compact(_MAX_FOLDERS)
-        table.table.reclaim(keep_versions)
+        table.maintain(keep_versions, max_folders)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -14,7 +14,7 @@ from starmart.sources.inputs import stream_input
 from starmart.sources.scratch import shared_folder
 from starmart.streaming.ingest import IngestedRows, ingest_new_files
 from starmart.streaming.monitor import FileCounts, null_counts_by_file
-from starmart.streaming.runner import catch_up
+from starmart.streaming.runner import catch_up, follow
 from tests.odd_data import raw_rows
 from tests.support import bag, csv_line, duck, line, raw_frame, write_csv, write_data_folder, write_parquet
 
@@ -102,6 +102,16 @@ def test_many_micro_batches_leave_few_versions(spark, tmp_path):
     assert len(counts.table.folder.names()) == 4
 
 
+def test_the_ledger_behind_a_stream_is_kept_compact_and_still_knows_repeats(spark, tmp_path):
+    for number in (0, 1, 2, 3, 4, 0):
+        arrive(tmp_path, [line(str(number))])
+    stream, target = stream_input(spark, str(tmp_path), "invoice_lines", max_files_per_batch=1), f"{tmp_path}/target"
+    totals = HourlyTotals(spark, target)
+    follow(stream, totals, target, keep_versions=0, max_folders=2).awaitTermination()
+    assert totals.read().first().n_lines == 5
+    assert len(totals.lines.table.folder.names()) <= 2
+
+
 def test_each_day_file_is_ingested_once(spark, tmp_path):
     folder, target = tmp_path / "landing", f"{tmp_path}/target"
     folder.mkdir()
