@@ -26,11 +26,11 @@ def fill_missing_values(raw: DataFrame) -> DataFrame:
 
     headings = narrowed(raw, gaps, ["invoice_no"]).select("invoice_no", *_FROM_INVOICE).distinct()
     agreed = (F.when(F.min(name) == F.max(name), F.min(name)).alias(f"likely_{name}") for name in _FROM_INVOICE)
-    filled = Groups.measure(gaps, ["invoice_no"]).lookup(gaps, headings.groupBy("invoice_no").agg(*agreed))
+    by_invoice, by_product = Groups.measure_each(gaps, ["invoice_no"], ["stock_code"])
+    filled = by_invoice.lookup(gaps, headings.groupBy("invoice_no").agg(*agreed))
 
     offers = raw.where(is_sale() & (F.col("unit_price") > 0)).groupBy("stock_code", *_FROM_PRODUCT).count()
     offers = materialize(offers.withColumn("description", F.nullif(strip("description"), F.lit(""))))
-    by_product = Groups.measure(gaps, ["stock_code"])
     for name in _FROM_PRODUCT:
         filled = by_product.lookup(filled, _most_common(offers, name))
 

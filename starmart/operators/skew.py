@@ -96,20 +96,34 @@ class Groups:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], distinct_by: Sequence[str] = ()) -> Groups:
         """Estimate the group sizes. With ``distinct_by``, rows of a group that agree on those columns count once."""
-        spark = rows.sparkSession
-        min_block_rows = MIN_BLOCK_ROWS.of(spark)
-        every = max(1, min_block_rows // _SAMPLES_PER_BLOCK)
-        if distinct_by:
-            sample = rows.select(*keys, *distinct_by).where(F.xxhash64(*keys, *distinct_by) % every == 0).distinct()
-        else:
-            sample = rows.select(*keys).sample(1 / every, seed=0)
-        # The rollup adds the size of the whole input, under a null key.
-        counts = sample.selectExpr(f"{_key_hash(keys)} AS key").rollup("key").agg((F.count("*") * every).alias("n"))
+        if not distinct_by:
+            return cls.measure_each(rows, keys)[0]
+        is_drawn = F.xxhash64(*keys, *distinct_by) % _sampling_step(rows.sparkSession) == 0
+        return cls._from_sample(rows.select(*keys, *distinct_by).where(is_drawn).distinct(), [keys])[0]
+
+    @classmethod
+    def measure_each(cls, rows: DataFrame, *groupings: Sequence[str]) -> list[Groups]:
+        """Estimate the group sizes under each of several lists of keys, in one scan."""
+        columns = dict.fromkeys(key for keys in groupings for key in keys)
+        return cls._from_sample(rows.select(*columns).sample(1 / _sampling_step(rows.sparkSession), seed=0), groupings)
+
+    @classmethod
+    def _from_sample(cls, sample: DataFrame, groupings: Sequence[Sequence[str]]) -> list[Groups]:
+        spark = sample.sparkSession
+        # The last hash is null for every row, so its count is the size of the whole input.
+        hashes = sample.selectExpr(f"posexplode(array({', '.join(map(_key_hash, groupings))}, NULL)) AS (place, key)")
+        counts = hashes.groupBy("place", "key").agg((F.count("*") * _sampling_step(spark)).alias("n"))
         # An oversized group fills more than two blocks, so there are fewer of them than blocks, and none is missed.
-        sizes = dict(counts.where(F.col("n") > 2 * min_block_rows).orderBy(F.desc("n")).limit(MAX_BLOCKS).collect())
-        block_rows = _block_rows(spark, n_rows=sizes.pop(None, 0))
-        oversized = tuple(key for key, size in sizes.items() if size > 2 * block_rows)
-        return cls(tuple(keys), block_rows, oversized, math.ceil(max(sizes.values(), default=0) / block_rows))
+        large = counts.where(F.col("n") > 2 * MIN_BLOCK_ROWS.of(spark)).orderBy(F.desc("n"))
+        found = large.limit(MAX_BLOCKS * len(groupings)).collect()
+        block_rows = _block_rows(spark, n_rows=max((row.n for row in found), default=0))
+
+        def groups(place: int, keys: Sequence[str]) -> Groups:
+            sizes = {row.key: row.n for row in found if row.place == place}
+            oversized = tuple(key for key, size in sizes.items() if size > 2 * block_rows)
+            return cls(tuple(keys), block_rows, oversized, math.ceil(max(sizes.values(), default=0) / block_rows))
+
+        return [groups(place, keys) for place, keys in enumerate(groupings)]
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle once by the keys, if that is safe, so that later aggregates on the same keys need no shuffle."""
@@ -219,6 +233,11 @@ class Groups:
         return materialize(rows.drop("_group", "_cuts", "_position"))
 
 
+def _sampling_step(spark: SparkSession) -> int:
+    """How many rows one sampled row stands for."""
+    return max(1, MIN_BLOCK_ROWS.of(spark) // _SAMPLES_PER_BLOCK)
+
+
 def _block_rows(spark: SparkSession, n_rows: int) -> int:
     """The size of a block: a fraction of what a task gets anyway, so that no smaller group can upset the balance."""
     rows_per_task = min(n_rows // int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_TASK_ROWS)

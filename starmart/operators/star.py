@@ -66,7 +66,8 @@ def star_join(models: Models) -> DataFrame:
     days = models["dim_date"].select("date_day", "iso_week", "is_weekend")
     own = ["order_line_id", "invoice_no", "stock_code", "customer_id", "date_day", "line_amount", "is_cancellation"]
 
-    wide = Groups.measure(facts, ["customer_id"]).lookup(facts.select(*own), customers)
-    wide = Groups.measure(facts, ["stock_code"]).lookup(wide, products)
-    wide = Groups.measure(facts, ["date_day"]).lookup(wide, days)
+    by_customer, by_product, by_day = Groups.measure_each(facts, ["customer_id"], ["stock_code"], ["date_day"])
+    wide = by_customer.lookup(facts.select(*own), customers)
+    wide = by_product.lookup(wide, products)
+    wide = by_day.lookup(wide, days)
     return wide.select(*own, "customer_country", "n_orders", "description", "n_times_sold", "iso_week", "is_weekend")

@@ -50,6 +50,15 @@ def largest_task_share(frame, computed):
     return max(sizes) / sum(sizes)
 
 
+def test_several_groupings_are_measured_together_as_they_are_alone(frame):
+    groupings = [["key"], ["place"], ["key", "value"], []]
+    together = Groups.measure_each(frame, *groupings)
+    assert [len(together[place].oversized) for place in (0, 1, 3)] == [2, 0, 1]
+    for groups, keys in zip(together, groupings):
+        alone = Groups.measure(frame, keys)
+        assert set(groups.oversized) == set(alone.oversized) and replace(groups, oversized=alone.oversized) == alone
+
+
 @pytest.mark.parametrize("keys, also_by, nulls_last", [(["key"], [], False), ([], [], False), ([], ["key"], True)])
 def test_scan_in_blocks_equals_a_scan_row_by_row(frame, rows, keys, also_by, nulls_last):
     cases = {f"{plain.__name__}_{span.name}": (make, span) for make, plain in AGGREGATES.items() for span in Span}
