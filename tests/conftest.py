@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
+        # Some tests lose shuffle files far more often than any cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with summer time, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "Europe/Berlin",
