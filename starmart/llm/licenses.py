@@ -4,6 +4,7 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in
 only the words that occur in some template are kept of each block.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -77,6 +78,15 @@ def scan_licenses(
     return LicenseScan(documents, matches.select("doc_id", "block", "template", "label", "containment"))
 
 
+def templates_of(label: str, license_text: str, min_words: int = 15) -> list[Wording]:
+    """A template for each block of a licence's full text, since no one block of a document could contain them all.
+
+    Blocks of fewer than ``min_words`` distinct words, such as headings, would match too much and are left out.
+    """
+    blocks = re.split(BLOCK_END, license_text)
+    return [Wording(label, block.strip()) for block in blocks if len(set(_words_of(block))) >= min_words]
+
+
 def _words_of(text: str) -> list[str]:
     return [word for word in text.translate(str.maketrans(_FOLD_FROM, _FOLD_TO)).split(" ") if word]
 

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 
 from starmart.llm.containment import containment_join
-from starmart.llm.licenses import scan_licenses
+from starmart.llm.licenses import scan_licenses, templates_of
 from starmart.llm.queries import license_labels
 from tests.llm.support import ODD_TEXTS, documents, frame, lower_a_to_z, prose, stored
 from tests.support import bag, records
@@ -74,6 +74,16 @@ def test_notices_add_labels_and_the_better_match_wins(spark):
     assert bag(scan.matches.where("block = 1"), "label") == {("all-rights-reserved",): 2}
 
 
+def test_a_full_licence_is_found_by_any_of_its_paragraphs(spark):
+    random = Random(2)
+    paragraphs = [prose(random, 20) for _ in range(3)]
+    templates = templates_of("made-up", "\n\n".join(["Terms", *paragraphs]))
+    texts = [f"{prose(random, 60)}\n{paragraphs[1].partition(' ')[2]}", "Terms", prose(random, 60)]
+    scan = scan_licenses(documents(spark, texts), templates)
+    assert [template.text for template in templates] == paragraphs
+    assert bag(scan.matches) == {(0, 3, 1, "made-up", 0.95): 1}
+
+
 def test_no_documents(spark):
     assert scan_licenses(documents(spark, [])).documents.count() == 0
 
