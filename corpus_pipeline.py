@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 folder. All but the last return rows in the columns of ``docs``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm import corpus
@@ -14,6 +16,7 @@ from starmart.llm.packing import pack_documents
 from starmart.llm.quality import clean_documents
 from starmart.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, toxicity_model
 from starmart.llm.toxicity import drop_toxic
+from starmart.session import build_session
 from starmart.sources.scratch import current_workspace, materialize, scratch_scope
 
 # No document is drawn twice, which would undo the removal of copies. Evening out the sources must then be paid for
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = materialize(stage(spark, docs, sf_dir), results)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into pieces of packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the pieces, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
