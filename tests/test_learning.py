@@ -135,3 +135,37 @@ def test_customer_with_a_tiny_share_of_every_product_is_found(spark):
     rows += [line("guest", code, customer_id=None) for code in tastes[77]]
     found = attribution.attribute_guest_invoices(raw_frame(spark, rows))
     assert bag(found, "suggested_customer_id", "n_known_products") == {(77, 3): 1}
+
+
+def basket_lines(baskets, guest_codes):
+    """The lines of one invoice per pair of a customer and their products, and of one guest invoice."""
+    invoices = enumerate([*baskets, (None, guest_codes)])
+    return [line(str(no), code, customer_id=customer) for no, (customer, codes) in invoices for code in codes]
+
+
+def likeliest_buyer(baskets, guest_codes):
+    """The suggestion, its confidence and its known products, scored product by product, for one day and country."""
+    demand = Counter(code for _, codes in baskets for code in codes)
+    odds, n_known = {}, {}
+    for customer, n_invoices in Counter(customer for customer, _ in baskets).items():
+        own = Counter(code for buyer, codes in baskets if buyer == customer for code in codes)
+        weights = np.array([own[code] and own[code] / demand[code] * demand.total() for code in guest_codes])
+        if weights.any():
+            likelihood = np.prod((weights + 100) / (own.total() + 100)) ** (1 / np.sqrt(len(guest_codes)))
+            odds[customer], n_known[customer] = n_invoices / len(baskets) * likelihood, np.count_nonzero(weights)
+    best = max(sorted(odds), key=odds.get)
+    return best, round(float(odds[best] / (sum(odds.values()) + 1)), 4), n_known[best]
+
+
+def suggested_buyer(spark, baskets, guest_codes):
+    (row,) = attribution.attribute_guest_invoices(raw_frame(spark, basket_lines(baskets, guest_codes))).collect()
+    return row.suggested_customer_id, row.confidence, row.n_known_products
+
+
+def test_best_customer_is_found_behind_many_busier_ones(spark):
+    # The twelve regulars lead on the one shared product, but their long histories speak against all the others.
+    baskets = [(customer, "ABCDEFGHIJ") for customer in range(12) for _ in range(10)] + [(99, "A")]
+    guest_codes = ["A", *(f"new {no}" for no in range(24))]
+    found = suggested_buyer(spark, baskets, guest_codes)
+    assert found[0] == 99
+    assert found == likeliest_buyer(baskets, guest_codes)
