@@ -169,3 +169,12 @@ def test_best_customer_is_found_behind_many_busier_ones(spark):
     found = suggested_buyer(spark, baskets, guest_codes)
     assert found[0] == 99
     assert found == likeliest_buyer(baskets, guest_codes)
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_customer_with_a_broad_history_is_found_by_their_least_telling_products(request, session):
+    # Customer 99 has 30 products to themselves, and a share of about 3% in each of the guest's.
+    baskets = [*enumerate("ABC" * 30), (99, "ABC"), *((99, [f"own {no}"]) for no in range(30))]
+    found = suggested_buyer(request.getfixturevalue(session), baskets, "ABC")
+    assert found[0] == 99
+    assert found == likeliest_buyer(baskets, "ABC")
