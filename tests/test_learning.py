@@ -14,6 +14,8 @@ from starmart.learning.storage import load_model
 from starmart.operators.cleaning import distinct_lines
 from starmart.queries import predictions
 from starmart.sources.inputs import invoice_lines
+from tests.costs import cost_of
+from tests.odd_data import raw_rows
 from tests.support import bag, line, raw_frame, records
 
 TODAY = date(2020, 11, 1)
@@ -178,3 +180,22 @@ def test_customer_with_a_broad_history_is_found_by_their_least_telling_products(
     found = suggested_buyer(request.getfixturevalue(session), baskets, "ABC")
     assert found[0] == 99
     assert found == likeliest_buyer(baskets, "ABC")
+
+
+def test_best_seller_shuffles_no_row_for_each_pair_of_guest_and_buyer(spark):
+    rows = [line(str(no), customer_id=no if no < 500 else None) for no in range(1000)]
+    with cost_of(spark) as cost:
+        found = bag(attribution.attribute_guest_invoices(raw_frame(spark, rows)), "suggested_customer_id", "confidence")
+    assert found == {(0, 0.001): 500}
+    assert cost.shuffled_rows < 20 * len(rows)
+
+
+def test_attribution_does_not_depend_on_the_size_of_its_tiles(spark):
+    rows = [
+        line(str(no), f"P{no * step % 7}", time=f"2020-03-{no % 28 + 1:02}" if no % 9 else None, customer_id=customer)
+        for no, customer in enumerate([*range(20), *range(10), *[None] * 15])
+        for step in (1, 2, 3)
+    ]
+    lines = raw_frame(spark, rows + raw_rows(60, seed=5))
+    whole = bag(attribution.attribute_guest_invoices(lines))
+    assert bag(attribution.attribute_guest_invoices(lines, tile_items=16)) == whole
