@@ -1,12 +1,15 @@
 """Differences between two versions of a table or a file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.aggregates import total
 from starmart.functions.lines import has_all, order_line_id
 from starmart.functions.text import strip
 from starmart.operators.cleaning import by_checkout, copies
-from starmart.operators.frames import join_on_values, narrowed, stack
+from starmart.operators.frames import join_on_values, narrowed, one_row_of, stack
 from starmart.operators.skew import Groups, running_count, running_sum
 from starmart.operators.staging import sequence_order
 from starmart.schemas import LINE_COLUMNS, NATURAL_KEY
@@ -21,6 +24,27 @@ def with_change_kind(after: DataFrame, before: DataFrame, key: str) -> DataFrame
     return compared.select(*after.columns, kind.alias("change_kind"))
 
 
+def count_changes(before: DataFrame, after: DataFrame, sections: Sequence[str] = ()) -> DataFrame:
+    """One row with the sizes of two versions of a table, and how many rows were removed and added. Copies count.
+
+    Name as ``sections`` some columns in which changes cluster, such as a time. Both versions are still read in full,
+    but rows are shuffled and compared only where a section's size or 128-bit checksum differs.
+    """
+    columns, sign = before.columns, F.col("_sign")
+    both = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
+    sizes = both.agg(F.count_if(sign < 0).alias("n_rows_before"), F.count_if(sign > 0).alias("n_rows_after"))
+    if sections:
+        # The hash skips nulls, so it is told where they are. Halves of a hash can be summed without overflow.
+        hashes = [F.xxhash64(F.lit(salt), *columns, *map(F.isnull, columns)) for salt in range(2)]
+        halves = [F.shiftright(value, shift).bitwiseAND(0xFFFFFFFF) for value in hashes for shift in (0, 32)]
+        gaps = (F.abs(F.sum(sign * part)) for part in (F.lit(1), *halves))
+        changed = both.groupBy(*sections).agg(F.greatest(*gaps).alias("_gap")).where("_gap > 0")
+        both = narrowed(both, materialize(changed.drop("_gap")), sections)
+    net = both.groupBy(*columns).agg(F.sum(sign).alias("_sign"))
+    removed, added = total(F.when(sign < 0, -sign)), total(F.when(sign > 0, sign))
+    return one_row_of(sizes, net.agg(removed.alias("n_removed"), added.alias("n_added")))
+
+
 def resent_file_changes(held: DataFrame, incoming: DataFrame) -> DataFrame:
     """The lines ``added`` and ``removed`` each time a batch brought a file again.
 

@@ -20,7 +20,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.settings import MIN_BLOCK_ROWS
+from starmart.settings import MIN_BLOCK_ROWS, TASK_ROWS
 from starmart.sources.scratch import materialize
 
 # No input has more blocks than this, which bounds everything that is collected or broadcast here.
@@ -85,13 +85,15 @@ def running_max(value: Column, span: Span = Span.UP_TO) -> Running:
 class Groups:
     """What is known of the sizes of the groups under some key columns. No keys make all rows one group.
 
-    ``oversized`` holds the hashes of the keys with more than two blocks of ``block_rows`` rows.
+    ``oversized`` holds the hashes of the keys with more than two blocks of ``block_rows`` rows. ``n_rows`` is the
+    estimated size of the whole input, or 0 if it is too small for any group to be oversized.
     """
 
     keys: tuple[str, ...]
     block_rows: int
     oversized: tuple[int, ...]
     blocks_in_largest: int
+    n_rows: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], distinct_by: Sequence[str] = ()) -> Groups:
@@ -116,21 +118,32 @@ class Groups:
         # An oversized group fills more than two blocks, so there are fewer of them than blocks, and none is missed.
         large = counts.where(F.col("n") > 2 * MIN_BLOCK_ROWS.of(spark)).orderBy(F.desc("n"))
         found = large.limit(MAX_BLOCKS * len(groupings)).collect()
-        block_rows = _block_rows(spark, n_rows=max((row.n for row in found), default=0))
+        n_rows = max((row.n for row in found), default=0)
+        block_rows = _block_rows(spark, n_rows)
 
         def groups(place: int, keys: Sequence[str]) -> Groups:
             sizes = {row.key: row.n for row in found if row.place == place}
             oversized = tuple(key for key, size in sizes.items() if size > 2 * block_rows)
-            return cls(tuple(keys), block_rows, oversized, math.ceil(max(sizes.values(), default=0) / block_rows))
+            blocks_in_largest = math.ceil(max(sizes.values(), default=0) / block_rows)
+            return cls(tuple(keys), block_rows, oversized, blocks_in_largest, n_rows)
 
         return [groups(place, keys) for place, keys in enumerate(groupings)]
 
+    def n_tasks(self, spark: SparkSession, width: float = 1) -> int | None:
+        """How many tasks the measured rows need; ``None`` if they are few enough to leave that to Spark.
+
+        Spark sizes tasks by compressed bytes, which take many times the room once they are hashed and sorted.
+        ``width`` is the memory that a row needs, compared with an invoice line.
+        """
+        n_tasks = math.ceil(self.n_rows * width / TASK_ROWS.of(spark))
+        return max(n_tasks, spark.sparkContext.defaultParallelism) if n_tasks > 1 else None
+
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle once by the keys, if that is safe, so that later aggregates on the same keys need no shuffle."""
-        return rows if self.oversized else rows.repartition(*self.keys)
+        return rows if self.oversized else self._shuffled(rows)
 
     def apply(
-        self, rows: DataFrame, steps: Callable[[DataFrame, Groups], DataFrame], ranged: bool = False
+        self, rows: DataFrame, steps: Callable[[DataFrame, Groups], DataFrame], ranged: bool = False, width: float = 1
     ) -> DataFrame:
         """Run ``steps`` that work within groups. They get some whole groups, and what is known of those.
 
@@ -138,25 +151,38 @@ class Groups:
         Oversized groups go through the steps apart and unshuffled, to be pre-aggregated and cut into blocks there.
         """
         ordinary = rows.where(~self._is_oversized()) if self.oversized else rows
-        shuffled = ordinary.repartitionByRange(*self.keys) if ranged else ordinary.repartition(*self.keys)
-        result = steps(shuffled, replace(self, oversized=()))
+        result = steps(self._shuffled(ordinary, ranged, width), replace(self, oversized=()))
         return result.unionByName(steps(rows.where(self._is_oversized()), self)) if self.oversized else result
 
-    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left", also_on: Sequence[str] = ()) -> DataFrame:
+    def lookup(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        how: str = "left",
+        also_on: Sequence[str] = (),
+        n_tasks: int | None = None,
+    ) -> DataFrame:
         """Join the measured rows to a table with few rows per key, on the keys and any columns in ``also_on``.
 
         Spark broadcasts the table if it finds it small enough. For when it does not, the rows of oversized groups
-        are salted, and only the table's rows for those groups are repeated for each salt.
+        are salted, and only the table's rows for those groups are repeated for each salt. A join that multiplies
+        its rows can ask for the ``n_tasks`` that its result needs.
         """
+
+        def joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+            if n_tasks:
+                left, right = left.repartition(n_tasks, *keys), right.repartition(n_tasks, *keys)
+            return left.join(right, list(keys), how)
+
         if not self.oversized:
-            return rows.join(table, [*self.keys, *also_on], how)
+            return joined(rows, table, *self.keys, *also_on)
         is_oversized, n_salts = self._is_oversized(), _SALTS_PER_BLOCK * self.blocks_in_largest
         # The partition parts copies of one row. Unlike a random number, it is the same when a lost task runs again.
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_salts))
         salted = rows.withColumn("_salt", F.when(is_oversized, salt).otherwise(0))
         last_salt = F.when(is_oversized, n_salts - 1).otherwise(0)
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return salted.join(repeated, [*self.keys, *also_on, "_salt"], how).drop("_salt")
+        return joined(salted, repeated, *self.keys, *also_on, "_salt").drop("_salt")
 
     def scan(
         self,
@@ -201,6 +227,11 @@ class Groups:
             .drop("_group", "_block", "_is_cut", *carries)
         )
 
+    def _shuffled(self, rows: DataFrame, ranged: bool = False, width: float = 1) -> DataFrame:
+        shuffle = rows.repartitionByRange if ranged else rows.repartition
+        n_tasks = self.n_tasks(rows.sparkSession, width)
+        return shuffle(n_tasks, *self.keys) if n_tasks else shuffle(*self.keys)
+
     def _is_oversized(self) -> Column:
         # As text, thousands of hashes reach the JVM in one call.
         return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(map(str, self.oversized))})")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import money_total, total
 from starmart.incremental.base import apply_batches
+from starmart.operators.changes import count_changes
 from starmart.operators.frames import one_row_of, stack
 from starmart.operators.star import FACT, STAGING
 from starmart.plans.publishing import PUBLISHED_TABLES, publish
@@ -113,17 +114,8 @@ def withdraw_day_files(
 
 
 def _difference(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
-    old, new = F.col("old"), F.col("new")
-    counts = F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
-    copies = both.groupBy(*before.columns).agg(*counts)
-    return copies.agg(
-        F.lit(name).alias("table_name"),
-        total(old).alias("n_rows_before"),
-        total(new).alias("n_rows_after"),
-        total(F.when(old > new, old - new)).alias("n_removed"),
-        total(F.when(new > old, new - old)).alias("n_added"),
-    )
+    sections = ["invoice_date"] if name in (STAGING, FACT) else []
+    return count_changes(before, after, sections).select(F.lit(name).alias("table_name"), "*")
 
 
 WITHDRAWAL_CHANGES_SQL = " UNION ALL ".join(

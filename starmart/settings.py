@@ -19,3 +19,6 @@ MIN_BLOCK_ROWS = Setting("spark.starmart.minBlockRows", 20_000)
 
 # The most keys that are broadcast to filter a scan, as hashes of eight bytes each.
 MAX_BROADCAST_KEYS = Setting("spark.starmart.maxBroadcastKeys", 2_000_000)
+
+# About how many lines a task gets when many are grouped. More lines make more tasks, rather than larger ones.
+TASK_ROWS = Setting("spark.starmart.taskRows", 500_000)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from starmart.session import build_session
-from starmart.settings import MAX_BROADCAST_KEYS, MIN_BLOCK_ROWS
+from starmart.settings import MAX_BROADCAST_KEYS, MIN_BLOCK_ROWS, TASK_ROWS
 from tests import odd_data
 from tests.support import write_data_folder
 
@@ -41,6 +41,16 @@ def cramped_spark(spark):
     return session
 
 
+@pytest.fixture
+def small_task_spark(spark):
+    """A session in which a few hundred rows are more than one task should get, and joins shuffle both sides."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS.name, "100")
+    session.conf.set(MIN_BLOCK_ROWS.name, "20")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def _data_folder(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
