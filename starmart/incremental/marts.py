@@ -19,8 +19,7 @@ from starmart.operators.calendar import dim_date
 from starmart.operators.frames import join_on_values, narrowed, stack
 from starmart.operators.staging import fact_order_lines, stage_lines
 from starmart.operators.star import FACT
-from starmart.schemas import LINE_COLUMNS
-from starmart.sources.scratch import materialize_with_figures, scratch_scope
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.tables import UNDATED, Table, by_period
 
 
@@ -94,18 +93,20 @@ class Facts(Mart):
 
 @dataclass(frozen=True)
 class _Members:
-    """How a dimension is summed up. ``summaries`` takes new lines and, if there are any, the earlier ones."""
+    """How a dimension is summed up. ``summaries`` takes some lines and, if there are any, all the others."""
 
     key: str
     key_of_line: Callable[[], Column]
     latest: str
+    count: str
     summaries: Callable[[DataFrame, DataFrame | None], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
 
 
 class Dimension(Mart):
-    """New lines are added to the stored members. Only a member that has lost a line is summed up again.
+    """New lines are added to the stored members. Rewritten folders are compared by summary, never line by line.
 
+    Counts can be taken back, so a member is summed up again only if it may have lost a least or a greatest value.
     Beside its ``latest`` value, each member is stored with the time ``as_of`` which that holds.
     """
 
@@ -121,23 +122,23 @@ class Dimension(Mart):
         if not all(map(self.staging.folder.exists, gone)):
             self.build()
             return
-        members, sign = self.members, F.col("sign")
+        members, kept = self.members, self._lines(self._sources - come)
         stored = self.table.read().withColumn(members.latest, dated(F.col(members.latest), F.col("as_of")))
-        signed = stack(self._lines(folders).withColumn("sign", F.lit(n)) for folders, n in ((come, 1), (gone, -1)))
+        stored, gains = stored.drop("as_of"), members.summaries(self._lines(come), kept)
+        if not gone:
+            self._store(stack([stored, gains]))
+            return
         with scratch_scope(self.table.spark):
-            net = signed.groupBy(*LINE_COLUMNS).agg(F.sum("sign").alias("sign")).where(sign != 0)
-            changes, counted = materialize_with_figures(net, n_lost=F.count_if(sign < 0))
-            gains = members.summaries(changes.where(sign > 0), self._lines((self._sources - come) | gone))
-            summaries = stack([stored.drop("as_of"), gains])
-            if counted["n_lost"]:
-                summaries = self._with_losses(members.merge(summaries), changes.where(sign < 0))
-            self._store(summaries)
-
-    def _with_losses(self, merged: DataFrame, lost_lines: DataFrame) -> DataFrame:
+            gains = materialize(members.merge(gains))
+            losses = members.summaries(self._lines(gone), kept).withColumn(members.count, -F.col(members.count))
+            net = materialize(members.merge(stack([gains, losses])))
+            losers = materialize(net.drop(members.count).subtract(gains.drop(members.count)).select(members.key))
+            summaries = stack([stored, net])
+            self._store(summaries if losers.isEmpty() else self._with_losses(members.merge(summaries), losers))
+
+    def _with_losses(self, merged: DataFrame, keys: DataFrame) -> DataFrame:
         members, member = self.members, self.members.key_of_line().alias("member")
-        losers = lost_lines.select(member).distinct()
-        lines = narrowed(self._lines(self._sources).select("*", member), losers, ["member"])
-        keys = losers.withColumnRenamed("member", members.key)
+        lines = narrowed(self._lines(self._sources).select("*", member), keys.toDF("member"), ["member"])
         anew = join_on_values(members.merge(members.summaries(lines, None)), keys, [members.key], "left_semi")
         return join_on_values(merged, keys, [members.key], "left_anti").unionByName(anew)
 
@@ -161,12 +162,19 @@ def _product_summaries(lines: DataFrame, earlier: DataFrame | None) -> DataFrame
 
 
 class Customers(Dimension):
-    members = _Members("customer_id", customer_key, "country", _customer_summaries, dimensions.merge_customer_summaries)
+    members = _Members(
+        "customer_id", customer_key, "country", "n_orders", _customer_summaries, dimensions.merge_customer_summaries
+    )
 
 
 class Products(Dimension):
     members = _Members(
-        "stock_code", lambda: F.col("stock_code"), "description", _product_summaries, dimensions.merge_product_summaries
+        "stock_code",
+        lambda: F.col("stock_code"),
+        "description",
+        "n_times_sold",
+        _product_summaries,
+        dimensions.merge_product_summaries,
     )
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from starmart.operators.changes import count_changes
+from starmart.operators.star import star_models
+from starmart.plans.warehouse import build_warehouse
 from starmart.queries import upkeep
 from tests.costs import cost_of
 from tests.support import bag, line, raw_frame, write_data_folder
@@ -30,3 +32,15 @@ def test_changes_count_copies_and_nulls_that_move(spark):
     before, after = (raw_frame(spark, rows).select(*columns) for rows in (before, after))
     assert bag(count_changes(before, after, ["invoice_date"])) == {(5, 3, 3, 1): 1}
     assert bag(count_changes(before, after.where(F.lit(False)), ["invoice_date"])) == {(5, 0, 5, 0): 1}
+
+
+def test_dimensions_follow_a_compaction_without_shuffling_its_lines(spark, tmp_path):
+    rows, batch = [line("0", time="2020-01-01"), *many_lines()], [line("1", "P3", price="9")]
+    warehouse = build_warehouse(raw_frame(spark, rows), str(tmp_path))
+    warehouse.staging.apply(1, raw_frame(spark, batch))
+    assert warehouse.staging.table.compact(max_folders=1)
+    with cost_of(spark) as cost:
+        refreshed = warehouse.refresh_marts(["dim_customers", "dim_products"])
+    rebuilt = star_models(raw_frame(spark, rows + batch))
+    assert all(bag(warehouse.read(name)) == bag(rebuilt[name]) for name in refreshed)
+    assert cost.shuffled_rows < N_LINES
