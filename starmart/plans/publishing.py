@@ -17,7 +17,7 @@ from starmart.operators.star import FACT, MARTS, STAGING
 from starmart.parallel import side_by_side
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.files import Folder
-from starmart.sources.tables import MONTH, by_period
+from starmart.sources.tables import MONTH, by_period, write_parquet
 
 PUBLISHED_TABLES = (STAGING, *MARTS)
 MONTH_COLUMN = "invoice_month"
@@ -66,7 +66,7 @@ def _write(warehouse: Warehouse, name: str, folder: Folder, edition: dict) -> No
     if name in (STAGING, FACT) and edition:
         rows = rows.withColumn(MONTH_COLUMN, by_period("invoice_date", MONTH).partition)
         partition_by = MONTH_COLUMN
-    rows.write.parquet(folder.path, partitionBy=partition_by)
+    write_parquet(rows, folder.path, partition_by)
     folder.publish_json(_EDITION, edition)
 
 

@@ -39,6 +39,10 @@ MAX_KEPT_VERSIONS = 30
 # A stream repeats only its last batch, so a table remembers no more than this many of each stream.
 MAX_KEPT_MICRO_BATCHES = 100
 
+# A scan task reads at most 32 files by Spark's defaults, so it never meets more partitions than this.
+_MAX_OPEN_FILES = 40
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 _CURRENT = "_current.json"
 _PART = "part"
 _WHOLE_TABLE = ""
@@ -90,6 +94,18 @@ def by_hash(key: str, n_partitions: int) -> Layout:
     return Layout(f"{n_partitions} hashes of {key}", F.pmod(F.xxhash64(F.expr(key)), F.lit(n_partitions)))
 
 
+def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a table's files. Unlike Snappy, Zstandard halves hexadecimal keys, which are most of a fact table.
+
+    With one open file, a task would sort all its rows by partition, and spill them. So the session is allowed several,
+    unless it has a limit of its own. That stays so, since writes in other threads may have been planned with it.
+    """
+    settings = frame.sparkSession.conf
+    if partition_by and settings.get(_OPEN_FILES_SETTING, None) is None:
+        settings.set(_OPEN_FILES_SETTING, _MAX_OPEN_FILES)
+    frame.write.parquet(path, partitionBy=partition_by, compression="zstd")
+
+
 @dataclass(frozen=True)
 class Write:
     """One finished write: where its rows are, how many, and the figures its author wanted kept with it."""
@@ -151,6 +167,13 @@ class Table:
         counts = frame.groupBy(self.layout.partition.alias(_PART)).count()
         return dict(counts.select(F.col(_PART).cast("string"), "count").collect())
 
+    def laid_out(self, frame: DataFrame) -> DataFrame:
+        """The rows shuffled by partition, so that they can be written as ``clustered``."""
+        if self.layout is None:
+            return frame
+        # Rebalancing spreads a huge partition over many tasks, and as a rule gives a small one a single file.
+        return frame.withColumn(_PART, self.layout.partition).hint("rebalance", _PART).drop(_PART)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones. Later writes do not change the result."""
         state = self._finished_state()
@@ -341,12 +364,10 @@ class Table:
     def _write_files(self, frame: DataFrame, folder: str, clustered: bool) -> int:
         """Write the frame as Parquet and count its rows on the way."""
         if self.layout:
-            frame = frame.withColumn(_PART, self.layout.partition)
-            # Rebalancing spreads a huge partition over many tasks, and as a rule gives a small one a single file.
-            frame = frame if clustered else frame.hint("rebalance", _PART)
+            frame = (frame if clustered else self.laid_out(frame)).withColumn(_PART, self.layout.partition)
         counter = Observation()
-        writer = frame.observe(counter, F.count("*").alias("n")).write
-        writer.parquet(self.folder / folder, partitionBy=_PART if self.layout else None)
+        counted = frame.observe(counter, F.count("*").alias("n"))
+        write_parquet(counted, self.folder / folder, _PART if self.layout else None)
         return counter.get["n"]
 
 

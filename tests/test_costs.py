@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.changes import count_changes
 from starmart.operators.star import star_models
+from starmart.plans.publishing import publish
 from starmart.plans.warehouse import build_warehouse
 from starmart.queries import upkeep
 from tests.costs import cost_of
@@ -44,3 +45,11 @@ def test_dimensions_follow_a_compaction_without_shuffling_its_lines(spark, tmp_p
     rebuilt = star_models(raw_frame(spark, rows + batch))
     assert all(bag(warehouse.read(name)) == bag(rebuilt[name]) for name in refreshed)
     assert cost.shuffled_rows < N_LINES
+
+
+def test_publishing_sorts_nothing_and_stores_a_fact_in_less_than_the_text_of_its_key(spark, tmp_path):
+    warehouse = build_warehouse(raw_frame(spark, many_lines()), f"{tmp_path}/w")
+    with cost_of(spark) as cost:
+        publish(warehouse, f"{tmp_path}/place")
+    assert cost.writing_memory == 0
+    assert sum(file.stat().st_size for file in tmp_path.glob("place/fact_order_lines/*/*.parquet")) < 32 * N_LINES
