@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import CHECKOUT, by_checkout
-from starmart.operators.frames import join_on_values, narrowed, stack
+from starmart.operators.frames import join_on_values, narrowed, sifted, stack
 from starmart.schemas import LINE_COLUMNS
+from starmart.settings import TASK_ROWS
 from starmart.sources.inputs import batches
 from starmart.sources.scratch import materialize_with_figures, new_workspace, scratch_scope
 from starmart.sources.tables import WEEK, BatchId, Table, Write, by_period
@@ -85,17 +86,28 @@ def upsert(
     figures: Mapping[str, int] | None = None,
 ) -> Write:
     """Store rows in place of those with the same key, which all lie in ``rewritten``. Other partitions only grow."""
-    return table.add(with_survivors(table, rows, rows, key, rewritten), batch, rewritten, figures)
+    return table.add(with_survivors(table, rows, rows, key, rewritten), batch, rewritten, figures, clustered=True)
 
 
 def with_survivors(
     table: Table, added: DataFrame, removed: DataFrame, key: Sequence[str], rewritten: Collection[str]
 ) -> DataFrame:
-    """The ``added`` rows, and those of the ``rewritten`` partitions whose key is not that of a ``removed`` one."""
+    """The ``added`` rows, and those of the ``rewritten`` partitions whose key is not that of a ``removed`` one.
+
+    The result can be written as ``clustered``. Of many stored rows, only those that may be removed are shuffled, and
+    the others are copied as they lie. Few are all shuffled, which leaves a small partition with a single file.
+    """
     if not rewritten:
-        return added
-    gone = removed.where(table.partition_name.isin(*rewritten)).select(*key)
-    return added.unionByName(join_on_values(table.read(rewritten), gone, key, "left_anti"))
+        return table.laid_out(added)
+    stored, gone = table.read(rewritten), removed.where(table.partition_name.isin(*rewritten)).select(*key)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return table.laid_out(added.unionByName(join_on_values(rows, gone, key, "left_anti")))
+
+    if stored.count() <= TASK_ROWS.of(table.spark):
+        return merged(stored)
+    at_risk, spared = sifted(stored, gone, key)
+    return merged(at_risk).unionByName(spared)
 
 
 def merge_into(table: Table, batch: BatchId, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Write:

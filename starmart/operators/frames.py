@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from starmart.settings import MAX_BROADCAST_KEYS
 
+# A Bloom filter with more keys than this in each word of 64 bits lets most rows through.
+_MAX_KEYS_PER_WORD = 32
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, aligned by column name. A column that a frame lacks is null in its rows."""
@@ -21,15 +24,33 @@ def one_row_of(*frames: DataFrame) -> DataFrame:
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int | None = None) -> DataFrame:
-    """At least those rows whose keys occur in ``wanted``, nulls being equal. It only spares a later shuffle work.
+    """At least those rows whose keys occur in ``wanted``, nulls being equal. It only spares a later shuffle work."""
+    return sifted(rows, wanted, keys, n_wanted)[0]
+
+
+def sifted(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Part the rows at the scan into those whose keys may occur in ``wanted``, and those whose keys surely do not.
 
-    ``wanted`` is counted, unless ``n_wanted`` says how many rows it has. If they are few enough to broadcast their
-    hashes, nearly all other rows are dropped at the scan. Otherwise all rows are returned.
+    ``wanted`` is counted, unless ``n_wanted`` says how many rows it has. If they are few enough, their hashes are
+    broadcast, and otherwise a Bloom filter of as many words. If they would fill that too, all rows may be wanted.
     """
-    if (wanted.count() if n_wanted is None else n_wanted) > MAX_BROADCAST_KEYS.of(rows.sparkSession):
-        return rows
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    n_wanted, limit = wanted.count() if n_wanted is None else n_wanted, MAX_BROADCAST_KEYS.of(rows.sparkSession)
+    if n_wanted > limit * _MAX_KEYS_PER_WORD:
+        return rows, rows.where(F.lit(False))
+    key = F.xxhash64(*keys)
+    if n_wanted <= limit:
+        marks, is_marked = wanted.select(key.alias("_wanted")), key == F.col("_wanted")
+    else:
+        word, one = F.pmod(key, F.lit(limit)), F.lit(1).cast("bigint")
+        places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+        first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+        bits = first.bitwiseOR(second).bitwiseOR(third)
+        marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    marks = F.broadcast(marks)
+    return rows.join(marks, is_marked, "left_semi"), rows.join(marks, is_marked, "left_anti")
 
 
 def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

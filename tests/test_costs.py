@@ -2,11 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from starmart.incremental.base import INITIAL_LOAD
+from starmart.incremental.facts import UpsertedFacts, UpsertReport
 from starmart.operators.changes import count_changes
+from starmart.operators.frames import sifted
 from starmart.operators.star import star_models
 from starmart.plans.publishing import publish
 from starmart.plans.warehouse import build_warehouse
 from starmart.queries import upkeep
+from starmart.settings import MAX_BROADCAST_KEYS, TASK_ROWS
 from tests.costs import cost_of
 from tests.support import bag, line, raw_frame, write_data_folder
 
@@ -53,3 +57,23 @@ def test_publishing_sorts_nothing_and_stores_a_fact_in_less_than_the_text_of_its
         publish(warehouse, f"{tmp_path}/place")
     assert cost.writing_memory == 0
     assert sum(file.stat().st_size for file in tmp_path.glob("place/fact_order_lines/*/*.parquet")) < 32 * N_LINES
+
+
+def test_upsert_does_not_shuffle_the_facts_that_stay(small_task_spark, tmp_path):
+    small_task_spark.conf.set(TASK_ROWS.name, N_LINES // 4)
+    table = UpsertedFacts(small_task_spark, str(tmp_path))
+    table.apply(INITIAL_LOAD, raw_frame(small_task_spark, many_lines()))
+    with cost_of(small_task_spark) as cost:
+        table.apply(1, raw_frame(small_task_spark, [line("N0-", "P0", quantity=8), line("new")]))
+    assert table.report(1) == UpsertReport(1, 1)
+    assert bag(table.read(), "quantity", "batch_no") == {(1, 0): N_LINES - 1, (8, 1): 1, (1, 1): 1}
+    assert cost.shuffled_rows < N_LINES / 4
+
+
+def test_more_keys_than_can_be_broadcast_still_sift_the_rows(small_task_spark):
+    small_task_spark.conf.set(MAX_BROADCAST_KEYS.name, "25")
+    rows = small_task_spark.range(N_LINES).select(F.nullif("id", F.lit(0)).alias("key"))
+    wanted = rows.where("key IS NULL OR key < 100")
+    possible, others = map(bag, sifted(rows, wanted, ["key"]))
+    assert possible + others == bag(rows)
+    assert bag(wanted) <= possible and possible.total() < 200
