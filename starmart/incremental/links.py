@@ -68,7 +68,7 @@ class CancellationLinks(IncrementalTable):
             )
             revised, rewritten = changes.where(is_held), found["rewritten"]
             rows = with_survivors(self.table, changes.drop("held_sale"), revised, LINK_COLUMNS, rewritten)
-            return self.table.add(rows, batch_no, rewritten)
+            return self.table.add(rows, batch_no, rewritten, clustered=True)
 
 
 def _days_around(lines: DataFrame, first_offset: int, last_offset: int) -> DataFrame:

@@ -120,7 +120,7 @@ class StagingLines(IncrementalTable):
         if withdrawn is not None:
             removed, rewritten = stack([removed, withdrawn]), rewritten | self.table.partitions_touched_by(withdrawn)
         rows = with_survivors(self.table, changes.drop("n_copies", *_HELD), removed, LINE_COLUMNS, rewritten)
-        return store(rows, superseding=rewritten, figures=figures | {"n_rows_raw": n_rows_raw})
+        return store(rows, superseding=rewritten, figures=figures | {"n_rows_raw": n_rows_raw}, clustered=True)
 
 
 def _as_raw(held: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from starmart.incremental.base import INITIAL_LOAD
 from starmart.incremental.facts import UpsertedFacts, UpsertReport
+from starmart.incremental.staging import StagingLines
 from starmart.operators.changes import count_changes
 from starmart.operators.frames import sifted
 from starmart.operators.star import star_models
@@ -77,3 +78,13 @@ def test_more_keys_than_can_be_broadcast_still_sift_the_rows(small_task_spark):
     possible, others = map(bag, sifted(rows, wanted, ["key"]))
     assert possible + others == bag(rows)
     assert bag(wanted) <= possible and possible.total() < 200
+
+
+def test_merge_does_not_shuffle_the_lines_that_stay(small_task_spark, tmp_path):
+    table = StagingLines(small_task_spark, str(tmp_path))
+    table.apply(INITIAL_LOAD, raw_frame(small_task_spark, [*many_lines(), line(None, None, time=None)]))
+    batch = [line("N0-", "P0", price="1"), line(None, None, time=None, price="1")]
+    with cost_of(small_task_spark) as cost:
+        table.apply(1, raw_frame(small_task_spark, batch))
+    assert bag(table.numbered(), "line_seq") == {(1,): N_LINES + 1, (2,): 2}
+    assert cost.shuffled_rows < N_LINES / 4
