@@ -20,6 +20,9 @@ _HALF_LIFE_DAYS = 45
 # Weights are whole millionths, so that their sums, and hence the ranks, do not depend on the order of the rows.
 _UNIT = 1_000_000
 
+# An offer is four numbers, about a quarter of an invoice line.
+_OFFER_WIDTH = 0.25
+
 
 @dataclass(frozen=True)
 class RuleThresholds:
@@ -65,22 +68,41 @@ def recommend_products(
     )
     rules, by_product, popular = side_by_side(
         lines.sparkSession,
-        lambda: materialize(association_rules(baskets, thresholds)),
+        lambda: _rules_by_place(materialize(association_rules(baskets, thresholds)), products),
         lambda: Groups.measure(owned, ["stock_code"]),
         lambda: _popular_offers(owned, products, n_suggestions, baskets.n_baskets),
     )
-    votes = by_product.lookup(owned, rules, "inner").select(
-        "customer_id", F.col("suggestion").alias("stock_code"), (F.col("n_days") * F.col("weight")).alias("votes")
-    )
-    offers = stack([votes, popular, owned])
-    candidates = offers.groupBy("customer_id", "stock_code")
-    candidates = candidates.agg(total("votes").alias("votes"), (F.count("n_days") == 0).alias("is_new"))
-    candidates = by_product.lookup(candidates.where("is_new"), products, "inner")
 
-    # Spark applies the limit within each task before the shuffle, so no task ranks all of a large customer's offers.
-    best_first = Window.partitionBy("customer_id").orderBy((F.col("votes") * F.col("freshness")).desc(), "place")
-    ranked = candidates.select("customer_id", F.row_number().over(best_first).alias("suggestion_rank"), "stock_code")
-    return ranked.where(F.col("suggestion_rank") <= n_suggestions)
+    def offers(n_tasks: int | None = None) -> DataFrame:
+        votes = (F.col("n_days") * F.col("weight")).alias("votes")
+        voted = by_product.lookup(owned, rules, "inner", n_tasks=n_tasks)
+        return stack([voted.select("customer_id", "place", "freshness", votes), popular])
+
+    def best_offers(rows: DataFrame, _: Groups) -> DataFrame:
+        candidates = rows.groupBy("customer_id", "place").agg(
+            (total("votes") * F.max("freshness")).alias("score"), F.bool_and(F.isnotnull("votes")).alias("is_new")
+        )
+        # Spark applies the limit within each task first, so no task ranks all of a large customer's offers.
+        rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "place"))
+        ranked = candidates.where("is_new").select("customer_id", rank.alias("suggestion_rank"), "place")
+        return ranked.where(F.col("suggestion_rank") <= n_suggestions)
+
+    # Offers far outnumber the purchases. They carry all that their rank depends on, so they are shuffled only once.
+    customers = Groups.measure(offers(), ["customer_id"])
+    n_tasks = customers.n_tasks(lines.sparkSession, _OFFER_WIDTH)
+    best = materialize(customers.apply(offers(n_tasks), best_offers, width=_OFFER_WIDTH))
+    named = Groups.measure(best, ["place"]).lookup(best, products.select("place", "stock_code"), "inner")
+    return named.select("customer_id", "suggestion_rank", "stock_code")
+
+
+def _rules_by_place(rules: DataFrame, products: DataFrame) -> DataFrame:
+    """The rules with the ``place`` and ``freshness`` of what they suggest.
+
+    Each product also leads to its own place, without a weight. That marks it as no new product for its buyers.
+    """
+    suggested = products.select(F.col("stock_code").alias("suggestion"), "place", "freshness")
+    placed = Groups.measure(rules, ["suggestion"]).lookup(rules, suggested, "inner").drop("suggestion")
+    return materialize(stack([placed, products.select("stock_code", "place")]))
 
 
 def _ownership(purchases: DataFrame, today: date) -> tuple[DataFrame, DataFrame]:
@@ -110,4 +132,4 @@ def _popular_offers(owned: DataFrame, products: DataFrame, n_suggestions: int, n
     places = places.select("customer_id", "n_voters", place.alias("place"))
     offers = Groups.measure(places, ["place"]).lookup(places, products, "inner")
     weight = F.floor(_UNIT * F.col("n_purchases") / max(n_baskets, 1))
-    return offers.select("customer_id", "stock_code", (F.col("n_voters") * weight).alias("votes"))
+    return offers.select("customer_id", "place", "freshness", (F.col("n_voters") * weight).alias("votes"))

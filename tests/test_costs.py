@@ -1,10 +1,13 @@
 """What jobs shuffle, sort and hold in memory as their input grows. The lines are made up for the tests."""
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from starmart.incremental.base import INITIAL_LOAD
 from starmart.incremental.facts import UpsertedFacts, UpsertReport
 from starmart.incremental.staging import StagingLines
+from starmart.learning import recommendations
 from starmart.operators.changes import count_changes
 from starmart.operators.frames import sifted
 from starmart.operators.star import star_models
@@ -13,7 +16,7 @@ from starmart.plans.warehouse import build_warehouse
 from starmart.queries import upkeep
 from starmart.settings import MAX_BROADCAST_KEYS, TASK_ROWS
 from tests.costs import cost_of
-from tests.support import bag, line, raw_frame, write_data_folder
+from tests.support import bag, line, plan_of, raw_frame, write_data_folder
 
 N_LINES = 2000
 
@@ -88,3 +91,18 @@ def test_merge_does_not_shuffle_the_lines_that_stay(small_task_spark, tmp_path):
         table.apply(1, raw_frame(small_task_spark, batch))
     assert bag(table.numbered(), "line_seq") == {(1,): N_LINES + 1, (2,): 2}
     assert cost.shuffled_rows < N_LINES / 4
+
+
+def test_offers_are_summed_and_ranked_in_one_shuffle(spark, small_task_spark, monkeypatch):
+    rows = [line(str(no // 4), f"P{no % 23}", customer_id=no // 8) for no in range(600)]
+    today, materialize, plans = date(2020, 11, 1), recommendations.materialize, []
+    expected = bag(recommendations.recommend_products(raw_frame(spark, rows), today))
+
+    def watched(frame):
+        plans.append(plan_of(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(recommendations, "materialize", watched)
+    assert bag(watched(recommendations.recommend_products(raw_frame(small_task_spark, rows), today))) == expected
+    (ranking,) = (plan for plan in plans if "row_number" in plan)
+    assert "partial_sum(votes" in ranking.partition("Exchange")[0]
