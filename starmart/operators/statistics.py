@@ -9,6 +9,7 @@ from starmart.functions.lines import is_cancellation, is_sale
 from starmart.functions.text import strip
 from starmart.operators.cleaning import by_checkout, distinct_lines, first_copies
 from starmart.operators.frames import one_row_of, stack
+from starmart.operators.repeats import count_keys
 from starmart.operators.star import MODEL_KEYS, Models
 from starmart.schemas import LINE_COLUMNS, MONEY
 
@@ -58,13 +59,9 @@ def run_statistics(raw: DataFrame) -> DataFrame:
 
 def model_sizes(models: Models) -> DataFrame:
     """For each model of the star schema, its rows and the distinct values of its key."""
-    keys = stack(
-        models[name].select(F.lit(name).alias("model_name"), F.col(key).cast("string").alias("key"))
-        for name, key in MODEL_KEYS.items()
+    return stack(
+        count_keys(models[name], key).select(F.lit(name).alias("model_name"), "*") for name, key in MODEL_KEYS.items()
     )
-    sizes = keys.groupBy("model_name").agg(F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys"))
-    names = keys.sparkSession.range(1).select(F.explode(F.lit(list(MODEL_KEYS))).alias("model_name"))
-    return names.join(sizes, "model_name", "left").fillna(0)
 
 
 def column_profile(raw: DataFrame) -> DataFrame:

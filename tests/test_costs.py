@@ -11,6 +11,7 @@ from starmart.learning import recommendations
 from starmart.operators.changes import count_changes
 from starmart.operators.frames import sifted
 from starmart.operators.star import star_models
+from starmart.operators.statistics import model_sizes
 from starmart.plans.publishing import publish
 from starmart.plans.warehouse import build_warehouse
 from starmart.queries import upkeep
@@ -106,3 +107,22 @@ def test_offers_are_summed_and_ranked_in_one_shuffle(spark, small_task_spark, mo
     assert bag(watched(recommendations.recommend_products(raw_frame(small_task_spark, rows), today))) == expected
     (ranking,) = (plan for plan in plans if "row_number" in plan)
     assert "partial_sum(votes" in ranking.partition("Exchange")[0]
+
+
+# Enough keys for their bytes to outweigh those that every shuffle file starts with.
+N_KEYS = 20_000
+
+
+def keyed_warehouse(session, path):
+    """A warehouse with more keys than a task should get. One key is shared by two lines, and one line has none."""
+    session.conf.set(TASK_ROWS.name, N_KEYS // 4)
+    rows = [*many_lines(N_KEYS - 1), line("10", "1A"), line("101", "A"), line(None)]
+    return build_warehouse(raw_frame(session, rows), str(path))
+
+
+def test_keys_are_counted_without_shuffling_their_text(spark, tmp_path):
+    models = keyed_warehouse(spark.newSession(), tmp_path).models()
+    with cost_of(spark) as cost:
+        sizes = bag(model_sizes(models))
+    assert all((name, N_KEYS + 2, N_KEYS) in sizes for name in ("stage_lines", "fact_order_lines"))
+    assert cost.shuffled_bytes < 2 * 24 * N_KEYS
