@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.lines import has_all
 from starmart.operators.frames import stack
+from starmart.operators.repeats import repeated_values
 from starmart.operators.skew import Groups
 from starmart.operators.star import FACT, MARTS, MODEL_KEYS, STAGED, Models
 from starmart.schemas import REQUIRED_COLUMNS
@@ -64,8 +65,8 @@ STANDARD_RULES = (
 def count_failures(models: Models, rules: Iterable[Rule]) -> dict[Rule, int | None]:
     """The number of failures of each rule, or ``None`` for a rule that cannot run.
 
-    All rules run as one query. The not-null rules of a model share a pass, and so do its relationships.
-    There is no join: values are counted before they are shuffled, so a hot or a large parent does no harm.
+    All rules are counted in one query. The not-null rules of a model share a pass, and so do its relationships.
+    Those need no join: values are counted before they are shuffled, so a hot or a large parent does no harm.
     """
     failures = {rule: 0 if rule.can_run_on(models) else None for rule in rules}
     numbered = dict(enumerate(rule for rule, count in failures.items() if count is not None))
@@ -89,7 +90,7 @@ def failing_rows(models: Models, rule: Rule) -> DataFrame:
     if rule.test_kind == NOT_NULL:
         return rows.where(F.isnull(column))
     if rule.test_kind == UNIQUE:
-        return rows.where(has_all(column)).groupBy(column).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+        return repeated_values(rows.where(has_all(column)), [column])
     if rule.test_kind == RELATIONSHIPS:
         parent = models[rule.parent_model].select(F.col(rule.parent_column).alias(column)).distinct()
         return Groups.measure(rows, [column]).lookup(rows.where(has_all(column)), parent, "left_anti")

@@ -20,7 +20,7 @@ from starmart.operators.star import Models
 from starmart.parallel import side_by_side
 from starmart.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
 from starmart.sources.inputs import report_frame
-from starmart.sources.scratch import materialize, new_workspace
+from starmart.sources.scratch import materialize, new_workspace, scratch_scope
 from starmart.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -50,7 +50,8 @@ class Verdict:
 
 def run_rules(models: Models, results: Table, rules: Iterable[Rule] = STANDARD_RULES) -> Verdict:
     """Run the rules on the models and replace the ``results`` table with their failures and status."""
-    failures = count_failures(models, rules)
+    with scratch_scope(results.spark):
+        failures = count_failures(models, rules)
     results.replace(_results_frame(results, failures).withColumn("status", _status()))
     return _verdict(results.read(), sum(count != 0 for count in failures.values()), results)
 
@@ -75,7 +76,8 @@ def run_rule_table(models: Models, rules: DataFrame, results: Table) -> Verdict:
         exists("model_name", "column_name")
         & (F.col("test_kind").isin(NOT_NULL, UNIQUE) | exists("parent_model", "parent_column"))
     )
-    failures = count_failures(models, (Rule(*row) for row in plausible.select(*definition).distinct().collect()))
+    with scratch_scope(results.spark):
+        failures = count_failures(models, (Rule(*row) for row in plausible.select(*definition).distinct().collect()))
 
     rule = F.struct(*definition).alias("rule")
     counted = _results_frame(results, failures).select(rule, "failures")

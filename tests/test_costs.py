@@ -126,3 +126,11 @@ def test_keys_are_counted_without_shuffling_their_text(spark, tmp_path):
         sizes = bag(model_sizes(models))
     assert all((name, N_KEYS + 2, N_KEYS) in sizes for name in ("stage_lines", "fact_order_lines"))
     assert cost.shuffled_bytes < 2 * 24 * N_KEYS
+
+
+def test_standard_tests_find_a_shared_key_without_shuffling_all_keys(spark, tmp_path):
+    warehouse = keyed_warehouse(spark.newSession(), tmp_path)
+    with cost_of(spark) as cost:
+        report = warehouse.test().report
+    assert ("order_line_id", "unique", 1) in bag(report, "column_name", "test_kind", "failures")
+    assert cost.shuffled_bytes < 24 * N_KEYS
