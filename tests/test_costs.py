@@ -10,6 +10,7 @@ from starmart.incremental.staging import StagingLines
 from starmart.learning import recommendations
 from starmart.operators.changes import count_changes
 from starmart.operators.frames import sifted
+from starmart.operators.staging import storable_lines
 from starmart.operators.star import star_models
 from starmart.operators.statistics import model_sizes
 from starmart.plans.publishing import publish
@@ -134,3 +135,10 @@ def test_standard_tests_find_a_shared_key_without_shuffling_all_keys(spark, tmp_
         report = warehouse.test().report
     assert ("order_line_id", "unique", 1) in bag(report, "column_name", "test_kind", "failures")
     assert cost.shuffled_bytes < 24 * N_KEYS
+
+
+def test_load_of_many_lines_takes_more_tasks_instead_of_larger_ones(small_task_spark):
+    lines = storable_lines(raw_frame(small_task_spark, many_lines()), by_time=True)
+    tasks = bag(lines.withColumn("task", F.spark_partition_id()), "task")
+    assert tasks.total() == N_LINES
+    assert max(tasks.values()) <= 2 * TASK_ROWS.of(small_task_spark)
