@@ -10,6 +10,7 @@ from starmart.functions.aggregates import money_total, total
 from starmart.incremental.base import apply_batches
 from starmart.operators.changes import count_changes
 from starmart.operators.frames import one_row_of, stack
+from starmart.operators.repeats import count_keys
 from starmart.operators.star import FACT, STAGING
 from starmart.plans.publishing import PUBLISHED_TABLES, publish
 from starmart.plans.runs import RunResult, run_daily
@@ -58,7 +59,8 @@ def _run_figures(run: RunResult) -> dict:
     read = run.warehouse.read
     revenue = money_total(F.when(~F.col("is_cancellation"), F.col("line_amount")))
     stored = one_row_of(
-        read(FACT).agg(F.count_distinct("order_line_id").alias("n_keys"), revenue.alias("net_revenue")),
+        count_keys(read(FACT), "order_line_id").select("n_keys"),
+        read(FACT).agg(revenue.alias("net_revenue")),
         read("dim_customers").agg(total("n_orders").alias("total_orders")),
         read("dim_products").agg(total("n_times_sold").alias("total_times_sold")),
     )

@@ -14,6 +14,7 @@ from starmart.operators.staging import storable_lines
 from starmart.operators.star import star_models
 from starmart.operators.statistics import model_sizes
 from starmart.plans.publishing import publish
+from starmart.plans.runs import run_from_rows
 from starmart.plans.warehouse import build_warehouse
 from starmart.queries import upkeep
 from starmart.settings import MAX_BROADCAST_KEYS, TASK_ROWS
@@ -142,3 +143,12 @@ def test_load_of_many_lines_takes_more_tasks_instead_of_larger_ones(small_task_s
     tasks = bag(lines.withColumn("task", F.spark_partition_id()), "task")
     assert tasks.total() == N_LINES
     assert max(tasks.values()) <= 2 * TASK_ROWS.of(small_task_spark)
+
+
+def test_figures_of_a_run_count_keys_without_shuffling_their_text(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS.name, N_KEYS // 4)
+    run = run_from_rows(raw_frame(session, many_lines(N_KEYS)), str(tmp_path))
+    with cost_of(spark) as cost:
+        assert upkeep._run_figures(run)["n_keys"] == N_KEYS
+    assert cost.shuffled_bytes < 24 * N_KEYS
