@@ -12,6 +12,7 @@ from starmart.operators.calendar import trading_days
 from starmart.operators.cleaning import by_checkout, distinct_lines, first_copies
 from starmart.operators.frames import narrowed, stack
 from starmart.operators.ranks import exact_quantiles
+from starmart.operators.repeats import repeated_values
 from starmart.operators.skew import Groups, Span, running_count
 from starmart.schemas import LINE_COLUMNS, NATURAL_KEY, REQUIRED_COLUMNS
 from starmart.sources.scratch import materialize
@@ -125,7 +126,7 @@ def price_outliers(raw: DataFrame, factor: int = 5) -> DataFrame:
 
 def reconcile(raw: DataFrame, facts: DataFrame) -> DataFrame:
     """Month by month, whether the raw rows and their money equal the removed duplicates plus the fact table."""
-    copies = raw.groupBy(*LINE_COLUMNS).agg((F.count("*") - 1).alias("n_surplus")).where("n_surplus > 0")
+    copies = repeated_values(raw, LINE_COLUMNS).withColumn("n_surplus", F.col("n_rows") - 1)
     sides = {
         ("n_raw", "raw_amount"): (raw, F.lit(1), amount()),
         ("n_duplicates", "duplicate_amount"): (copies, F.col("n_surplus"), F.col("n_surplus") * amount()),

@@ -8,6 +8,7 @@ from starmart.incremental.base import INITIAL_LOAD
 from starmart.incremental.facts import UpsertedFacts, UpsertReport
 from starmart.incremental.staging import StagingLines
 from starmart.learning import recommendations
+from starmart.operators.audits import reconcile
 from starmart.operators.changes import count_changes
 from starmart.operators.frames import sifted
 from starmart.operators.staging import storable_lines
@@ -152,3 +153,14 @@ def test_figures_of_a_run_count_keys_without_shuffling_their_text(spark, tmp_pat
     with cost_of(spark) as cost:
         assert upkeep._run_figures(run)["n_keys"] == N_KEYS
     assert cost.shuffled_bytes < 24 * N_KEYS
+
+
+def test_reconciling_shuffles_only_the_lines_that_may_have_copies(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS.name, N_KEYS // 4)
+    rows = [*many_lines(N_KEYS), *[line(None, customer_id=None)] * 3]
+    raw = raw_frame(session, rows).withColumn("description", F.md5(F.concat("invoice_no", "stock_code")))
+    with cost_of(spark) as cost:
+        months = reconcile(raw, raw.withColumn("line_amount", F.col("unit_price")))
+        assert bag(months, "n_raw", "n_duplicates", "duplicate_amount") == {(N_KEYS + 3, 2, 5): 1}
+    assert cost.shuffled_bytes < 24 * N_KEYS
