@@ -18,6 +18,7 @@ from starmart.plans.publishing import publish
 from starmart.plans.runs import run_from_rows
 from starmart.plans.warehouse import build_warehouse
 from starmart.queries import upkeep
+from starmart.schemas import INPUT_TABLES
 from starmart.settings import MAX_BROADCAST_KEYS, TASK_ROWS
 from tests.costs import cost_of
 from tests.support import bag, line, plan_of, raw_frame, write_data_folder
@@ -164,3 +165,13 @@ def test_reconciling_shuffles_only_the_lines_that_may_have_copies(spark):
         months = reconcile(raw, raw.withColumn("line_amount", F.col("unit_price")))
         assert bag(months, "n_raw", "n_duplicates", "duplicate_amount") == {(N_KEYS + 3, 2, 5): 1}
     assert cost.shuffled_bytes < 24 * N_KEYS
+
+
+def test_declared_uniqueness_is_exact_and_cheap_for_rare_and_frequent_values(spark, tmp_path):
+    warehouse = keyed_warehouse(spark.newSession(), tmp_path)
+    columns = ["order_line_id", "stock_code"]
+    rules = [(no, "stage_lines", column, "unique", None, None, False) for no, column in enumerate(columns)]
+    with cost_of(spark) as cost:
+        verdict = warehouse.test_declared(warehouse.spark.createDataFrame(rules, INPUT_TABLES["quality_rules"]))
+    assert bag(verdict.report, "rule_id", "failures") == {(0, 1): 1, (1, 21): 1}
+    assert cost.shuffled_bytes < 24 * N_KEYS
