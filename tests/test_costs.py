@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.incremental.base import INITIAL_LOAD
@@ -18,6 +19,7 @@ from starmart.plans.publishing import publish
 from starmart.plans.runs import run_from_rows
 from starmart.plans.warehouse import build_warehouse
 from starmart.queries import upkeep
+from starmart.queries.catalog import ready_made
 from starmart.schemas import INPUT_TABLES
 from starmart.settings import MAX_BROADCAST_KEYS, TASK_ROWS
 from tests.costs import cost_of
@@ -175,3 +177,18 @@ def test_declared_uniqueness_is_exact_and_cheap_for_rare_and_frequent_values(spa
         verdict = warehouse.test_declared(warehouse.spark.createDataFrame(rules, INPUT_TABLES["quality_rules"]))
     assert bag(verdict.report, "rule_id", "failures") == {(0, 1): 1, (1, 21): 1}
     assert cost.shuffled_bytes < 24 * N_KEYS
+
+
+@pytest.fixture(scope="module")
+def many_lines_data(tmp_path_factory):
+    incoming = [line("N0-", "P0", price="1", batch_no=1), *(line(str(no), batch_no=1) for no in range(30))]
+    held = [*many_lines(), *many_lines(5)]
+    return write_data_folder(tmp_path_factory.mktemp("many"), invoice_lines=held, incoming_lines=incoming)
+
+
+def test_many_incoming_lines_do_not_have_all_held_ones_numbered(small_task_spark, many_lines_data):
+    small_task_spark.conf.set(MAX_BROADCAST_KEYS.name, "10")
+    with cost_of(small_task_spark) as cost:
+        shifted = ready_made()["shifted_line_keys"](small_task_spark, many_lines_data)
+        assert bag(shifted, "invoice_no", "stock_code") == {("N0-", "P0"): 1}
+    assert cost.shuffled_rows < N_LINES / 4
