@@ -9,7 +9,7 @@ from starmart.functions.aggregates import money_total, total
 from starmart.functions.dates import invoice_day, month_start
 from starmart.functions.lines import amount, customer_key, has_all, is_cancellation, is_sale, lacks_any
 from starmart.operators.calendar import trading_days
-from starmart.operators.cleaning import by_checkout, distinct_lines, first_copies
+from starmart.operators.cleaning import by_checkout, distinct_lines, drop_copies, first_copies
 from starmart.operators.frames import narrowed, stack
 from starmart.operators.ranks import exact_quantiles
 from starmart.operators.repeats import repeated_values
@@ -31,10 +31,10 @@ def repeated_natural_keys(raw: DataFrame) -> DataFrame:
 
     def repeats(rows: DataFrame, checkouts: Groups) -> DataFrame:
         # Distinct counts are dear, so they are taken only for the few keys that have several rows.
-        rows = distinct_lines(rows) if checkouts.oversized else rows
+        rows = drop_copies(rows) if checkouts.oversized else rows
         counted = checkouts.scan(rows, LINE_COLUMNS, ["stock_code"], n_rows=running_count(Span.ALL))
         return (
-            distinct_lines(counted.where("n_rows > 1"))
+            drop_copies(counted.where("n_rows > 1"))
             .groupBy(*NATURAL_KEY)
             .agg(
                 F.count("*").alias("n_lines"),

@@ -11,6 +11,7 @@ from starmart.functions.lines import is_cancellation
 from starmart.functions.text import strip
 from starmart.operators.skew import Groups
 from starmart.schemas import LINE_COLUMNS
+from starmart.settings import TASK_ROWS
 
 CLEAN_COLUMNS = (*LINE_COLUMNS, "source_file", "is_cancellation")
 
@@ -31,14 +32,25 @@ def copies(raw: DataFrame) -> GroupedData:
     return raw.groupBy(*CHECKOUT, *(name for name in LINE_COLUMNS if name not in CHECKOUT))
 
 
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """Each line once, without lineage, for rows that are few or have been shuffled already."""
+    return rows.select(*LINE_COLUMNS).distinct()
+
+
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """Each line once, without lineage. Filters put on the result reach the scan, ahead of the shuffle."""
-    return raw.select(*LINE_COLUMNS).distinct()
+    """Each line once, without lineage. Filters put on the result reach the scan, ahead of the shuffle.
+
+    Copies are rare, so a task that dropped them as it reads would hold all its rows. Many rows are shuffled first.
+    """
+    checkouts = by_checkout(raw)
+    if checkouts.n_rows <= TASK_ROWS.of(raw.sparkSession):
+        return drop_copies(raw)
+    return checkouts.apply(raw.select(*LINE_COLUMNS), lambda rows, _: drop_copies(rows))
 
 
 def lines_by_invoice(raw: DataFrame) -> DataFrame:
     """Each line once, shuffled so that counting or summing by invoice needs no second shuffle."""
-    return distinct_lines(Groups.measure(raw, ["invoice_no"]).cluster(raw))
+    return drop_copies(Groups.measure(raw, ["invoice_no"]).cluster(raw))
 
 
 def first_copies(raw: DataFrame) -> DataFrame:

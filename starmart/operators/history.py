@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import dated, total
 from starmart.functions.lines import has_all, is_sale
 from starmart.functions.text import strip
-from starmart.operators.cleaning import distinct_lines
+from starmart.operators.cleaning import distinct_lines, drop_copies
 from starmart.operators.frames import narrowed
 from starmart.operators.skew import Groups, Span, running_count, running_max, running_min, running_sum
 from starmart.sources.scratch import materialize
@@ -57,7 +57,7 @@ def product_description_history(raw: DataFrame) -> DataFrame:
     sales = raw.where(is_sale() & has_all("stock_code", "invoice_date"))
 
     def history(rows: DataFrame, products: Groups) -> DataFrame:
-        return versions(distinct_lines(rows).withColumn("description", strip("description")), products, "description")
+        return versions(drop_copies(rows).withColumn("description", strip("description")), products, "description")
 
     return Groups.measure(sales, ["stock_code"]).apply(sales, history)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import cancelled_amount, money_total, ratio, revenue, total
 from starmart.functions.dates import month_start
 from starmart.functions.lines import amount, has_all, is_cancellation, is_purchase, is_return, is_sale
-from starmart.operators.cleaning import distinct_lines
+from starmart.operators.cleaning import distinct_lines, drop_copies
 from starmart.operators.frames import narrowed, stack
 from starmart.operators.skew import Groups, Span, running_max, running_min, running_sum
 from starmart.schemas import MONEY
@@ -108,7 +108,7 @@ def allocate_returns(raw: DataFrame) -> DataFrame:
 
 
 def _allocations(movements: DataFrame, timelines: Groups) -> DataFrame:
-    ends = _stretch_ends(distinct_lines(movements), timelines)
+    ends = _stretch_ends(drop_copies(movements), timelines)
     # The units between one end and the next belong to the first purchase and the first return that end there or later.
     at, returns = F.col("invoice_date"), F.col("excess").isNotNull()
     overlaps = timelines.scan(

@@ -192,3 +192,23 @@ def test_many_incoming_lines_do_not_have_all_held_ones_numbered(small_task_spark
         shifted = ready_made()["shifted_line_keys"](small_task_spark, many_lines_data)
         assert bag(shifted, "invoice_no", "stock_code") == {("N0-", "P0"): 1}
     assert cost.shuffled_rows < N_LINES / 4
+
+
+REPORTS_ON_DISTINCT_LINES = [
+    "column_profile",
+]
+
+
+@pytest.mark.parametrize("name", REPORTS_ON_DISTINCT_LINES)
+def test_copies_are_dropped_in_tasks_of_bounded_size(spark, small_task_spark, many_lines_data, monkeypatch, name):
+    query, frame_class, task_sizes = ready_made()[name], type(spark.range(0)), []
+    expected, distinct = bag(query(spark, many_lines_data)), frame_class.distinct
+
+    def watched(rows):
+        if {"description", "quantity"} <= set(rows.columns):
+            task_sizes.extend(bag(rows.select(F.spark_partition_id())).values())
+        return distinct(rows)
+
+    monkeypatch.setattr(frame_class, "distinct", watched)
+    assert bag(query(small_task_spark, many_lines_data)) == expected
+    assert max(task_sizes) <= 3 * TASK_ROWS.of(small_task_spark)
