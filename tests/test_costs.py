@@ -197,6 +197,7 @@ def test_many_incoming_lines_do_not_have_all_held_ones_numbered(small_task_spark
 REPORTS_ON_DISTINCT_LINES = [
     "column_profile",
     "daily_volume_anomalies",
+    "dim_products",
 ]
 
 
