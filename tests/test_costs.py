@@ -198,6 +198,7 @@ REPORTS_ON_DISTINCT_LINES = [
     "column_profile",
     "daily_volume_anomalies",
     "dim_products",
+    "run_statistics",
 ]
 
 
