@@ -199,6 +199,7 @@ REPORTS_ON_DISTINCT_LINES = [
     "daily_volume_anomalies",
     "dim_products",
     "run_statistics",
+    "fiscal_holiday_revenue",
 ]
 
 
