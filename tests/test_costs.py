@@ -200,6 +200,7 @@ REPORTS_ON_DISTINCT_LINES = [
     "dim_products",
     "run_statistics",
     "fiscal_holiday_revenue",
+    "product_abc_classes",
 ]
 
 
