@@ -201,6 +201,7 @@ REPORTS_ON_DISTINCT_LINES = [
     "run_statistics",
     "fiscal_holiday_revenue",
     "product_abc_classes",
+    "product_return_rates",
 ]
 
 
