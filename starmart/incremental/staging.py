@@ -14,7 +14,8 @@ from starmart.functions.aggregates import total
 from starmart.incremental.base import IncrementalTable, partitions_where, related_rows, with_survivors
 from starmart.operators.cleaning import CHECKOUT, CLEAN_COLUMNS, tidy
 from starmart.operators.frames import stack
-from starmart.operators.staging import raw_rows_of, storable_lines
+from starmart.operators.repeats import is_worth_sifting
+from starmart.operators.staging import raw_rows_of, storable_in_place, storable_lines
 from starmart.schemas import LINE_COLUMNS
 from starmart.sources.scratch import materialize, materialize_with_figures, scratch_scope
 from starmart.sources.tables import MONTH, BatchId, Table, Write, by_period
@@ -93,10 +94,14 @@ class StagingLines(IncrementalTable):
             return self._restage(stack([raw, _as_raw(held)]), store, sum(sizes.values()))
 
     def _store_new(self, raw: DataFrame, store: Callable[..., Write]) -> Write:
-        """Store rows that share no period with stored ones. One shuffle drops copies, numbers and lays them out."""
-        figures = Observation()
+        """Store rows that share no period with stored ones. One shuffle drops copies, numbers and lays them out.
+
+        Of many rows that need no laying out, only those that may share their natural key go through it.
+        """
+        figures, in_place = Observation(), is_worth_sifting(raw) and self.table.is_clustered(raw)
         with scratch_scope(self.table.spark):
-            rows = storable_lines(raw, by_time=True).observe(
+            lines = storable_in_place(raw) if in_place else storable_lines(raw, by_time=True)
+            rows = lines.observe(
                 figures,
                 total("n_copies").alias("n_rows_raw"),
                 F.count("*").alias("n_added"),

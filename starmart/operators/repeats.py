@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
 from starmart.functions.lines import has_all
-from starmart.operators.frames import narrowed, one_row_of
+from starmart.operators.frames import narrowed, one_row_of, sifted
 from starmart.operators.skew import Groups
 from starmart.settings import TASK_ROWS
 from starmart.sources.scratch import materialize
 
+# Rows for no more tasks than this are shuffled whole in less time than it takes to sift them.
+_MAX_UNSIFTED_TASKS = 4
+
 
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The combinations of the columns that several rows have, with their ``n_rows``. Nulls are equal.
@@ -22,12 +25,25 @@ def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = rows.select(*columns, F.xxhash64(*columns).alias("_hash"))
     n_rows, n_distinct = values.agg(F.count("*"), F.approx_count_distinct("_hash")).first()
     if n_distinct > max(TASK_ROWS.of(rows.sparkSession), n_rows / 2):
-        hashes = values.select("_hash")
-        suspects = Groups.measure(hashes, ["_hash"]).apply(hashes, lambda group, _: _repeats(group))
-        values = narrowed(values, materialize(suspects), ["_hash"])
+        values = narrowed(values, _repeated_hashes(values), ["_hash"])
     return _repeats(values.drop("_hash"))
 
 
+def is_worth_sifting(rows: DataFrame) -> bool:
+    """Whether there are enough rows for ``sift_repeats`` to pay."""
+    return rows.count() > _MAX_UNSIFTED_TASKS * TASK_ROWS.of(rows.sparkSession)
+
+
+def sift_repeats(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part the rows into those that may equal another in the columns, and those that surely do not. Nulls are equal.
+
+    Only hashes are shuffled. The first part is stored, to be compared by value; the second stays where it is read.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    suspects, singles = sifted(hashed, _repeated_hashes(hashed), ["_hash"])
+    return materialize(suspects.drop("_hash")), singles.drop("_hash")
+
+
 def count_keys(rows: DataFrame, key: str) -> DataFrame:
     """One row with the number of rows, ``n_rows``, and of distinct non-null values of a key, ``n_keys``."""
     repeats = repeated_values(rows.where(has_all(key)), [key])
@@ -38,5 +54,10 @@ def count_keys(rows: DataFrame, key: str) -> DataFrame:
     return figures.selectExpr("n_rows", "n_rows - n_null - n_surplus AS n_keys")
 
 
+def _repeated_hashes(hashed: DataFrame) -> DataFrame:
+    hashes = hashed.select("_hash")
+    return materialize(Groups.measure(hashes, ["_hash"]).apply(hashes, lambda group, _: _repeats(group)))
+
+
 def _repeats(values: DataFrame) -> DataFrame:
     return values.groupBy(*values.columns).agg(F.count("*").alias("n_rows")).where("n_rows > 1")

@@ -9,8 +9,10 @@ from starmart.functions.dates import invoice_day
 from starmart.functions.lines import amount, customer_key, is_cancellation, order_line_id
 from starmart.functions.text import strip
 from starmart.operators.cleaning import by_checkout, clean_lines, copies, tidy
+from starmart.operators.frames import stack
+from starmart.operators.repeats import sift_repeats
 from starmart.operators.skew import Groups, running_count
-from starmart.schemas import FACT_COLUMNS, LINE_AMOUNT, LINE_COLUMNS, STAGED_COLUMNS
+from starmart.schemas import FACT_COLUMNS, LINE_AMOUNT, LINE_COLUMNS, NATURAL_KEY, STAGED_COLUMNS
 
 
 def sequence_order(stripped_description: Column | str = "description") -> list[Column | str]:
@@ -57,6 +59,17 @@ def storable_lines(raw: DataFrame, by_time: bool = False, carrying: Sequence[str
     return by_checkout(raw).apply(raw, numbered, by_time).withColumn("invoice_date_day", invoice_day())
 
 
+def storable_in_place(raw: DataFrame) -> DataFrame:
+    """The rows of ``storable_lines``, most of them left in the task that reads them.
+
+    A row that is alone with its natural key has no copy and gets the number 1, so only the others are shuffled.
+    """
+    suspects, singles = sift_repeats(raw.select(*LINE_COLUMNS, "source_file"), NATURAL_KEY)
+    numbered = storable_lines(suspects, by_time=True)
+    singles = singles.withColumns({"n_copies": F.lit(1), "line_seq": F.lit(1), "invoice_date_day": invoice_day()})
+    return stack([singles, numbered]).select(*numbered.columns)
+
+
 def raw_rows_of(stored: DataFrame, *also: Column) -> DataFrame:
     """Stored staging lines as raw rows again: one for each file that holds a line."""
     files = F.array_prepend(F.coalesce("later_files", F.array()), F.col("source_file"))

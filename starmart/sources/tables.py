@@ -167,6 +167,11 @@ class Table:
         counts = frame.groupBy(self.layout.partition.alias(_PART)).count()
         return dict(counts.select(F.col(_PART).cast("string"), "count").collect())
 
+    def is_clustered(self, frame: DataFrame) -> bool:
+        """Whether the rows can be written as they lie: no task meets more partitions than it can keep files open."""
+        files = frame.select(F.spark_partition_id().alias("task"), self.layout.partition).distinct()
+        return files.groupBy("task").count().where(F.col("count") > _max_open_files(self.spark)).isEmpty()
+
     def laid_out(self, frame: DataFrame) -> DataFrame:
         """The rows shuffled by partition, so that they can be written as ``clustered``."""
         if self.layout is None:
@@ -371,6 +376,10 @@ class Table:
         return counter.get["n"]
 
 
+def _max_open_files(spark: SparkSession) -> int:
+    return max(1, int(spark.conf.get(_OPEN_FILES_SETTING, None) or _MAX_OPEN_FILES))
+
+
 def _label(batch: BatchId) -> str:
     if isinstance(batch, MicroBatch):
         return f"{batch.stream_id}/{batch.number}"
