@@ -72,3 +72,10 @@ def test_load_of_lines_scattered_over_many_days_leaves_few_files(small_task_spar
     rows = [line(str(no), time=str(date(2020, 1, 1) + timedelta(no % n_days))) for no in range(20 * n_days)]
     StagingLines(small_task_spark, str(tmp_path), "day").replace(raw_frame(small_task_spark, rows).coalesce(4))
     assert n_days <= len(list(tmp_path.rglob("*.parquet"))) < 3 * n_days
+
+
+def test_declared_checks_shuffle_hashes_instead_of_lines(spark, sifting_spark, varied_data):
+    with cost_of(spark) as cost:
+        report = bag(ready_made()["run_declared_checks"](sifting_spark, varied_data))
+    assert report == {(0, 0, "pass"): 1, (1, 21, "fail"): 1}
+    assert cost.shuffled_bytes < 2 * HASH_BYTES
