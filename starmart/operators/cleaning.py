@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.lines import is_cancellation
 from starmart.functions.text import strip
+from starmart.operators.repeats import is_worth_sifting, sift_repeats
 from starmart.operators.skew import Groups
 from starmart.schemas import LINE_COLUMNS
 from starmart.settings import TASK_ROWS
@@ -38,14 +39,23 @@ def drop_copies(rows: DataFrame) -> DataFrame:
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """Each line once, without lineage. Filters put on the result reach the scan, ahead of the shuffle.
+    """Each line once, without lineage. Filters put on the result reach the scan that yields it.
 
-    Copies are rare, so a task that dropped them as it reads would hold all its rows. Many rows are shuffled first.
+    Copies are rare, so a task that dropped them as it reads would hold all its rows, and so would one that sorts them
+    for a wide shuffle. Of many rows, only those whose hash repeats are shuffled and compared.
     """
-    checkouts = by_checkout(raw)
-    if checkouts.n_rows <= TASK_ROWS.of(raw.sparkSession):
-        return drop_copies(raw)
-    return checkouts.apply(raw.select(*LINE_COLUMNS), lambda rows, _: drop_copies(rows))
+
+    def compared(rows: DataFrame) -> DataFrame:
+        checkouts = by_checkout(rows)
+        if checkouts.n_rows <= TASK_ROWS.of(rows.sparkSession):
+            return drop_copies(rows)
+        return checkouts.apply(rows, lambda group, _: drop_copies(group))
+
+    lines = raw.select(*LINE_COLUMNS)
+    if not is_worth_sifting(lines):
+        return compared(lines)
+    suspects, singles = sift_repeats(lines, LINE_COLUMNS)
+    return singles.unionByName(compared(suspects))
 
 
 def lines_by_invoice(raw: DataFrame) -> DataFrame:

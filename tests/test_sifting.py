@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from starmart.incremental.staging import StagingLines
+from starmart.operators.cleaning import distinct_lines, drop_copies
 from starmart.queries.catalog import ready_made
 from starmart.settings import MAX_BROADCAST_KEYS, TASK_ROWS
 from tests.costs import cost_of
@@ -79,3 +80,24 @@ def test_declared_checks_shuffle_hashes_instead_of_lines(spark, sifting_spark, v
         report = bag(ready_made()["run_declared_checks"](sifting_spark, varied_data))
     assert report == {(0, 0, "pass"): 1, (1, 21, "fail"): 1}
     assert cost.shuffled_bytes < 2 * HASH_BYTES
+
+
+@pytest.mark.parametrize("max_keys", KEY_LIMITS)
+def test_sifting_drops_exactly_the_copies(small_task_spark, max_keys):
+    small_task_spark.conf.set(MAX_BROADCAST_KEYS.name, max_keys)
+    raw = raw_frame(small_task_spark, varied_lines(500))
+    assert bag(distinct_lines(raw)) == bag(drop_copies(raw))
+
+
+REPORTS = [
+    "daily_volume_anomalies",
+]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_shuffles_hashes_instead_of_lines(spark, sifting_spark, varied_data, name):
+    query = ready_made()[name]
+    with cost_of(spark) as cost:
+        report = bag(query(sifting_spark, varied_data))
+    assert cost.shuffled_bytes < HASH_BYTES
+    assert report == bag(query(spark, varied_data))
