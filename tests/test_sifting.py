@@ -92,6 +92,7 @@ def test_sifting_drops_exactly_the_copies(small_task_spark, max_keys):
 REPORTS = [
     "daily_volume_anomalies",
     "dim_products",
+    "run_statistics",
 ]
 
 
